@@ -1,0 +1,49 @@
+"""Importing intervals, periods, arrays and other types that Spark cannot read, as the source's own text."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lakemover.functions.sql_text import named
+from lakemover.sources.connection import JdbcType, RemoteColumn
+from lakemover.sources.dialects import Dialect, quote_identifier
+
+MAX_DECIMAL_DIGITS = 38
+
+
+def needs_text(column: RemoteColumn) -> bool:
+    """Whether no Spark type holds every value of the column."""
+    if column.jdbc_type in (JdbcType.DECIMAL, JdbcType.NUMERIC):
+        return not (1 <= column.size <= MAX_DECIMAL_DIGITS and 0 <= column.scale <= column.size)
+    return column.jdbc_type is None
+
+
+def readable_relation(dialect: Dialect, table: str, columns: Sequence[RemoteColumn]) -> str:
+    """The table itself, or a subquery in which the source turns its vendor columns into text."""
+    if not any(map(needs_text, columns)):
+        return table
+
+    def selected(column: RemoteColumn) -> str:
+        name = quote_identifier(column.name)
+        cast = dialect.text_casts.get(column.type_name, dialect.text_cast)
+        return f"{cast.format(column=name, width=dialect.text_width)} AS {name}" if needs_text(column) else name
+
+    return f"(SELECT {', '.join(map(selected, columns))} FROM {table}) readable"
+
+
+def refuse_cut_text(rows: DataFrame, dialect: Dialect, columns: Sequence[RemoteColumn]) -> DataFrame:
+    """Fail the scan on a value that fills its cast's whole width, since some databases cut it silently."""
+
+    def whole(name: str) -> Column:
+        refusal = F.raise_error(f"A value of {name} may not fit {dialect.text_width} characters of text")
+        return F.when(F.length(named(name)) >= dialect.text_width, refusal).otherwise(named(name))
+
+    limited = [
+        column.name
+        for column in filter(needs_text, columns)
+        if "{width}" in dialect.text_casts.get(column.type_name, dialect.text_cast)
+    ]
+    return rows.withColumns({name: whole(name) for name in limited})
