@@ -11,12 +11,13 @@ from lakemover.plans.migration import (
 )
 from lakemover.plans.resume import migrate_resumably
 from lakemover.plans.runs import MigrationFailed, Run, read_run_log
-from lakemover.reconcile.counts import reconcile_database, row_counts
+from lakemover.reconcile.counts import row_counts
 from lakemover.session import build_session
 from lakemover.sources.connection import Connection
 from lakemover.sources.folder import Extract, FolderSource
 from lakemover.sources.jdbc import JdbcSource
 from lakemover.tables import DelimitedText, Lake, Parquet, QuotedText
+from lakemover.warehouse.managed import reconcile_database
 from lakemover.warehouse.remote import RemoteWarehouse
 
 __all__ = [

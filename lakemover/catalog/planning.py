@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemover.functions.names import EXTERNAL_SUFFIX, lake_name_of
-from lakemover.operators.frames import stack_by
+from lakemover.operators.frames import stack_by, stage
 from lakemover.operators.joins import join_lookup
 from lakemover.operators.ordering import with_position
 from lakemover.sources.base import BASE_TABLE
@@ -45,9 +45,8 @@ def map_lake_names(tables_by_source: Mapping[str, DataFrame]) -> DataFrame:
     """
     trimmed = [F.rtrim(name).alias(name) for name in _NAMES]
     listed = stack_by("source_name", {name: tables.select(trimmed) for name, tables in tables_by_source.items()})
-    mapped = listed.distinct().withColumns(
-        {"lake_database": lake_name_of("database_name"), "lake_table": lake_name_of("table_name")}
-    )
+    lake_names = {"lake_database": lake_name_of("database_name"), "lake_table": lake_name_of("table_name")}
+    mapped = stage(listed.distinct().withColumns(lake_names)).rows
     origin = F.struct("source_name", "database_name")
     collisions = mapped.groupBy("lake_database", "lake_table").count().where(F.col("count") > 1)
     shared = mapped.groupBy("lake_database").agg((F.min(origin) != F.max(origin)).alias("shared")).where("shared")

@@ -36,6 +36,9 @@ TIMESTAMP_TYPES = (T.TimestampType, T.TimestampNTZType)
 FLOATING_TYPES = (T.FloatType, T.DoubleType)
 _SPELLED_TYPES = (T.StringType, T.NumericType, T.BooleanType, T.DateType, *TIMESTAMP_TYPES)
 
+# Readers drop this character if a file starts with it.
+_BYTE_ORDER_MARK = "\ufeff"
+
 # Above this scale, casting a small decimal to text may give an exponent.
 _MAX_PLAIN_SCALE = 6
 
@@ -64,10 +67,35 @@ def spell(value: Column, data_type: T.DataType) -> Column:
 def spell_line(schema: T.StructType, delimiter: str, null_marker: str) -> Column:
     """A whole row as one line."""
     require_spellable(schema)
+    require_safe_delimiter(delimiter)
     fields = [F.coalesce(spell(named(field.name), field.dataType), F.lit(null_marker)) for field in schema]
     return F.concat_ws(delimiter, *fields)
 
 
+def spell_quoted_line(schema: T.StructType, delimiter: str, null_field: str) -> Column:
+    """A whole row as one record of CSV, with text in quotes wherever a reader could otherwise change it."""
+    require_spellable(schema)
+    require_safe_delimiter(delimiter)
+    needs_quotes = rf'["\r\n]|{re.escape(delimiter)}|\A([\x00- {_BYTE_ORDER_MARK}]|\z)|[\x00- ]\z'
+
+    def quoted(value: Column, data_type: T.DataType) -> Column:
+        if isinstance(data_type, T.TimestampType):
+            return F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX")
+        if not isinstance(data_type, T.StringType):
+            return spell(value, data_type)
+        in_quotes = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.rlike(needs_quotes), in_quotes).otherwise(value)
+
+    fields = [F.coalesce(quoted(named(field.name), field.dataType), F.lit(null_field)) for field in schema]
+    return F.concat_ws(delimiter, *fields)
+
+
+def require_safe_delimiter(delimiter: str) -> None:
+    """Refuse a delimiter that a number, a date, a quote or the null marker could hold."""
+    if not re.fullmatch(r'[^0-9A-Za-z .:+\-"\\\r\n]', delimiter):
+        raise ValueError(f"The delimiter {delimiter!r} must be one character that only text can hold")
+
+
 def has_line_break(text: Column) -> Column:
     """Whether a text holds CR or LF."""
     return text.contains("\n") | text.contains("\r")
@@ -76,13 +104,14 @@ def has_line_break(text: Column) -> Column:
 def unsafe_reason(schema: T.StructType, delimiter: str, null_marker: str) -> Column:
     """Why a row would not come back from its line unchanged; null if it would."""
     reasons = []
-    for field in schema:
+    for index, field in enumerate(schema):
         value = named(field.name)
         if isinstance(field.dataType, T.StringType):
             reasons.append(
                 F.when(value.contains(delimiter), f"{field.name} holds the delimiter")
                 .when(has_line_break(value), f"{field.name} holds a line break")
                 .when(value == null_marker, f"{field.name} is the null marker")
+                .when(value.startswith(_BYTE_ORDER_MARK) & (index == 0), f"{field.name} starts with a byte order mark")
             )
         elif isinstance(field.dataType, FLOATING_TYPES):
             reasons.append(F.when(F.abs(value) >= float("inf"), f"{field.name} is not a finite number"))

@@ -82,7 +82,7 @@ def estimate_failure_risks(history: DataFrame, cutoff: date) -> DataFrame:
         (F.col("earlier") == 0).cast("double"),
     ]
     examples = _with_track_record(attempts)
-    log_odds = _fitted_score(LogisticRegression(regParam=3e-3, tol=1e-4), examples, traits)
+    log_odds = _fitted_score(LogisticRegression(regParam=3e-3, tol=1e-3, family="binomial"), examples, traits)
     risk = 1 / (1 + F.exp(-log_odds))
     return examples.where("NOT is_training").select("attempt_id", "did_fail", risk.alias("failure_risk"))
 
@@ -133,8 +133,9 @@ def _fitted_score(learner: Estimator, attempts: DataFrame, traits: Sequence[Colu
     """
     is_lake, is_managed = ((F.col("stage") == name).cast("double") for name in (LAKE, MANAGED))
     features = [is_lake, is_managed, *traits, *[trait * is_lake for trait in traits]]
-    training = attempts.where("is_training").select("label", array_to_vector(F.array(features)).alias("features"))
-    model = learner.fit(training)
+    training = stage(attempts.where("is_training").select("label", F.array(features).alias("features")))
+    model = learner.fit(training.rows.withColumn("features", array_to_vector(F.col("features"))))
+    training.discard()
     return sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), model.intercept)
 
 

@@ -9,12 +9,29 @@ from lakemover.functions.aggregates import sum_or_zero
 from lakemover.operators.frames import stage
 from lakemover.operators.joins import join_lookup
 from lakemover.operators.ordering import with_previous
-from lakemover.plans.runs import LAKE, MANAGED
+from lakemover.plans.runs import LAKE, MANAGED, read_run_log
+from lakemover.tables import Lake
 
 _TABLE = ["database_name", "table_name"]
 _ORDER = ["started_at", "attempt_id"]
 
 
+def history_of(lake: Lake) -> DataFrame:
+    """The attempts in a lake's own run log, in the form that these reports take."""
+    steps = read_run_log(lake).select("run_id", F.inline("steps")).where(F.col("status") != "skipped")
+    return steps.select(
+        F.xxhash64("run_id", *_TABLE, "stage").alias("attempt_id"),
+        "run_id",
+        *_TABLE,
+        "stage",
+        "status",
+        "started_at",
+        "row_count",
+        (F.col("seconds") * 1000).cast("long").alias("elapsed_ms"),
+        F.col("error").alias("error_text"),
+    )
+
+
 def summarise_runs(history: DataFrame) -> DataFrame:
     """Each run's start, end and duration, the tables and rows that it promoted, and whether it promoted all."""
     elapsed = F.greatest("elapsed_ms", F.lit(0)) * F.expr("INTERVAL '0.001' SECOND")

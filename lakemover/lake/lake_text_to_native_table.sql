@@ -6,7 +6,8 @@ WITH split AS (
     SELECT file_name, line_no, f,
            if(regexp_full_match(f[1], '-?[0-9]+'), try_cast(f[1] AS BIGINT), NULL) AS wire_id,
            if(regexp_full_match(f[2], '-?[0-9]+'), try_cast(f[2] AS BIGINT), NULL) AS payer_id,
-           if(regexp_full_match(f[3], '\d{4}-\d\d-\d\d') AND f[3] >= '0001', try_cast(f[3] AS DATE), NULL) AS value_date,
+           if(regexp_full_match(f[3], '\d{4}-\d\d-\d\d') AND f[3] >= '0001',
+              try_cast(f[3] AS DATE), NULL) AS value_date,
            f[4] AS instructions,
            if(regexp_full_match(f[5], '-?\d{1,16}(\.\d{1,2})?'), try_cast(f[5] AS DECIMAL(18, 2)), NULL) AS amount,
            f[6] AS currency,

@@ -1,30 +1,17 @@
-"""Loading lake tables, with a quarantine for the rows that do not fit."""
+"""Starting a lake database afresh, and loading a table in monthly partitions."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemover import storage
 from lakemover.functions.aggregates import exact_total
 from lakemover.functions.sql_text import named
-from lakemover.reconcile.counts import confirm_count
-from lakemover.tables import DelimitedText, Lake, Parquet, StoredFiles, Table
-from lakemover.tables.formats import column_list
+from lakemover.tables import Lake, Parquet, Table
 from lakemover.tables.table import WriteMode
 
-REASON = "quarantine_reason"
-
-
-class Sorted(NamedTuple):
-    """How many rows went to the table and how many to the quarantine."""
-
-    kept: int
-    quarantined: int
-
 
 def reset_databases(lake: Lake, databases: Sequence[str]) -> None:
     """Start a full refresh: drop the lake databases and their quarantines, and create them again, empty.
@@ -39,48 +26,8 @@ def reset_databases(lake: Lake, databases: Sequence[str]) -> None:
         namespace.reset()
 
 
-def load_text_table(
-    rows: DataFrame, table: Table, quarantine: Table, text: DelimitedText = DelimitedText(), mode: WriteMode = "create"
-) -> Sorted:
-    """Write rows as delimited text. Those that it would corrupt go unchanged to the quarantine, with the reason."""
-    seen = Observation()
-    checked = rows.withColumn(REASON, text.unsafe_reason(rows.schema))
-    safe = checked.observe(seen, F.count(REASON).alias("unsafe")).where(F.col(REASON).isNull()).drop(REASON)
-    kept = table.save(safe, mode, text)
-    # The source is scanned a second time only if there is something to set aside.
-    unsafe = checked.where(F.col(REASON).isNotNull() & F.lit(seen.get["unsafe"] > 0))
-    return Sorted(kept, quarantine.save(unsafe, "overwrite"))
-
-
-def load_checked_rows(
-    checked: DataFrame, table: Table, columns: Sequence[str], quarantine: Table, quarantine_columns: Sequence[str]
-) -> Sorted:
-    """Replace a Parquet table by the rows whose `REASON` is null, and its quarantine by the others.
-
-    Both are written in one pass, and are registered only after their files add up to the input.
-    """
-    spark, is_kept = checked.sparkSession, F.col(REASON).isNull()
-    set_aside = [*quarantine_columns, REASON]
-    values = [
-        F.when(F.when(is_kept, name in columns).otherwise(name in set_aside), named(name)).alias(name)
-        for name in dict.fromkeys([*columns, *set_aside])
-    ]
-    seen = Observation()
-    routed = checked.select(*values, F.when(is_kept, "table").otherwise("quarantine").alias("goes_to"))
-    with table.drafting() as folder:
-        counted = routed.observe(seen, F.count(F.lit(1)).alias("rows"))
-        counted.write.parquet(folder, partitionBy="goes_to", compression=Parquet.compression)
-        kept = _side(checked.select(*map(named, columns)), folder, "table")
-        rejected = _side(checked.select(*map(named, set_aside)), folder, "quarantine")
-        counts = Sorted(kept.read(spark).count(), rejected.read(spark).count())
-        confirm_count(f"{table.name} and its quarantine", sum(counts), seen.get["rows"])
-    quarantine.adopt(rejected)
-    table.adopt(kept)
-    return counts
-
-
 def with_month(rows: DataFrame, day: str, month: str) -> DataFrame:
-    """Add a column `month` with the first day of the month of the date column `day`."""
+    """Add a column `month` with the first day of the month of the date or timestamp `day`."""
     return rows.withColumn(month, F.trunc(named(day), "month"))
 
 
@@ -98,10 +45,3 @@ def partition_totals(table: Table, amount: str, stamp: str) -> DataFrame:
         F.max(named(stamp)).alias(f"last_{stamp}"),
         F.count_distinct("_file").alias("file_count"),
     )
-
-
-def _side(shape: DataFrame, folder: str, side: str) -> StoredFiles:
-    """The files of one side of a routed write. A side without rows gets an empty folder."""
-    location = storage.own_subfolder(folder, f"goes_to={side}")
-    storage.make_folder(shape.sparkSession, location)
-    return StoredFiles(location, column_list(shape.schema))

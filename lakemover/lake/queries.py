@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from lakemover.functions.text_fields import CONTROL_A
 from lakemover.functions.type_profiles import convert_schema
 from lakemover.lake import audit, loading, repair, text_tables
+from lakemover.lake.quarantine import REASON, load_text_table
 from lakemover.sources.folder import read_parquet_table, read_parquet_tables
 from lakemover.tables import QuotedText, Table
 from lakemover.tables.rehearsal import scratch_lake
@@ -34,7 +35,7 @@ def convert_legacy_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_delimited_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the postings, written as compressed text and read back; unsafe rows are in quarantine."""
     table, quarantine = _table_and_quarantine(spark, "ledger", "postings")
-    loading.load_text_table(read_parquet_table(spark, data_dir, "postings"), table, quarantine)
+    load_text_table(read_parquet_table(spark, data_dir, "postings"), table, quarantine)
     return table.read()
 
 
@@ -93,7 +94,7 @@ def lake_stitch_broken_records(spark: SparkSession, data_dir: str) -> DataFrame:
     table, quarantine = _table_and_quarantine(spark, "wires", "wire_orders")
     field_count = len(StructType.fromDDL(_WIRE_COLUMNS))
     repair.repair_broken_records(_lines_of(spark, data_dir, _WIRES_FOLDER), CONTROL_A, field_count, table, quarantine)
-    incomplete = quarantine.read().drop(loading.REASON).withColumn("is_complete", F.lit(False))
+    incomplete = quarantine.read().drop(REASON).withColumn("is_complete", F.lit(False))
     return table.read().withColumn("is_complete", F.lit(True)).unionByName(incomplete)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from lakemover.functions import text_fields
 from lakemover.functions.sql_text import named, quote_name, quote_text
 from lakemover.functions.text_fields import NULL_MARKER, NULL_WORD, null_if_sql, parse_sql, split_sql
-from lakemover.lake.loading import REASON, Sorted, load_checked_rows
+from lakemover.lake.quarantine import REASON, Sorted, load_checked_rows
 from lakemover.lake.text_tables import PLACE
 from lakemover.tables import Table
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,8 @@ from lakemover import storage
 from lakemover.functions import text_fields
 from lakemover.functions.names import EXTERNAL_SUFFIX, distinct_names, lake_name
 from lakemover.functions.sql_text import quote_name, quote_text
+from lakemover.operators.frames import stage
+from lakemover.operators.joins import join_lookup
 from lakemover.tables import DelimitedText, Lake
 
 PLACE = ("file_name", "line_no")
@@ -37,6 +39,32 @@ class TextTable:
     schema: T.StructType
 
 
+def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The `lines` of all text files below `root`, compressed or not, with folders relative to it.
+
+    Lines are numbered within the split of the file that a task read, and then shifted by the line
+    counts of the splits before it, so no file has to be sorted or read by one task.
+    """
+    raw = spark.read.text(root, recursiveFileLookup=True)
+    split, row_id = ["file_path", "file_block_start"], F.monotonically_increasing_id().alias("id")
+    numbered = stage(raw.select(*[f"_metadata.{name}" for name in split], "value", row_id)).rows
+    up_to_here = Window.partitionBy("file_path").orderBy("file_block_start")
+    shifts = (
+        numbered.groupBy(split)
+        .agg(F.count(F.lit(1)).alias("lines"), F.max("id").alias("last_id"))
+        .select(*split, (F.sum("lines").over(up_to_here) - F.col("last_id")).alias("shift"))
+    )
+    # A file's path is a URL, in which a plus sign is no space.
+    decoded = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    path = F.substr(decoded, F.lit(len(storage.join_path(storage.qualified(spark, root), "")) + 1))
+    named_shifts = shifts.withColumns(
+        {"folder": F.regexp_replace(path, r"/?[^/]*\z", ""), "file_name": F.substring_index(path, "/", -1)}
+    )
+    return join_lookup(numbered, named_shifts, split).select(
+        "folder", "file_name", (F.col("id") + F.col("shift")).alias("line_no"), F.col("value").alias("line")
+    )
+
+
 def table_delimiter() -> Column:
     """The delimiter of a catalog row: its `field_delimiter`, or U+0001 if that is null or empty."""
     return F.coalesce(F.nullif("field_delimiter", F.lit("")), F.lit(text_fields.CONTROL_A))
@@ -50,7 +78,7 @@ def listed_tables(catalog: DataFrame, database: str) -> DataFrame:
 def text_tables(catalog: DataFrame, database: str) -> list[TextTable]:
     """The definitions of one lake database's tables, each of which needs a table of its own schema."""
     listed = listed_tables(catalog, database).select("tablename", "folder", table_delimiter(), "lake_columns")
-    entries = sorted(listed.toLocalIterator(), key=lambda row: (lake_name(row[0]) != row[0], row[0], row[1]))
+    entries = sorted(listed.collect(), key=lambda row: (lake_name(row[0]) != row[0], row[0], row[1]))
     names = distinct_names(lake_name(entry.tablename) for entry in entries)
     return [
         TextTable(folder, database, name, listed_as, delimiter, _schema(columns))

@@ -6,21 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from lakemover.functions.json_values import flattened
 from lakemover.functions.sql_text import named
 
 # Two 64-bit hashes of each row are summed in 16-bit parts, which cannot overflow below 2^47 rows.
 _HASHES = ("_hash_1", "_hash_2")
 _PART_BITS = 16
 
-_EXACT_JSON = {
-    "ignoreNullFields": "false",
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
-
 
 def fingerprint_bags(
     rows: DataFrame, keys: Sequence[str] = (), columns: Sequence[str] | None = None, also: Sequence[Column] = ()
@@ -49,9 +42,3 @@ def fingerprint_bags(
             *also,
         )
     )
-
-
-def flattened(field: T.StructField) -> Column:
-    """A column as it is, or, if nested, as JSON, which keeps the inner nulls and boundaries that a hash skips."""
-    is_nested = isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType))
-    return F.to_json(named(field.name), _EXACT_JSON) if is_nested else named(field.name)

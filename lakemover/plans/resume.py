@@ -77,7 +77,7 @@ def migrate_resumably(source: Source, database: str, lake: Lake, migration: str,
     """
     journal = Journal(lake, database.lower(), migration)
     with start_run("migrate_resumably", source, lake, options) as run:
-        work = plan_work(lake, list_base_tables(source, database).toLocalIterator())
+        work = plan_work(lake, list_base_tables(source, database).collect())
         run_no, finished = journal.start_run(), _recover(journal, options)
 
         def finish(table: str, stage: str, write: Callable[[], Outcome]) -> Outcome:

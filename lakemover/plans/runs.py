@@ -13,8 +13,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from lakemover import storage
+from lakemover.errors import TableExists
 from lakemover.operators.frames import local_frame
-from lakemover.tables import Lake, TableExists
+from lakemover.tables import Lake
 from lakemover.warehouse.managed import Outcome
 
 LAKE, MANAGED = "lake", "managed"

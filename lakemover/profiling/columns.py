@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 
 from lakemover.functions import text_fields
 from lakemover.functions.aggregates import sum_or_zero
+from lakemover.functions.json_values import flattened
 from lakemover.functions.sql_text import named, quote_name
-from lakemover.operators.fingerprints import flattened
 from lakemover.operators.frames import local_frame, measure_each, stack_by
 
 # A double holds every decimal of up to this many significant digits.

@@ -4,7 +4,8 @@ WITH cells AS (
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'accounts', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM (SELECT * REPLACE (if(risk_score = 0, 0, risk_score) AS risk_score) FROM accounts))
+    FROM (SELECT COLUMNS(*)::VARCHAR
+          FROM (SELECT * REPLACE (if(risk_score = 0, 0, risk_score) AS risk_score) FROM accounts))
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ), frequencies AS (
     SELECT *, count(*) AS n FROM cells GROUP BY ALL

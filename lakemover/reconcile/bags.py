@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemover.functions.aggregates import exact_total, sum_or_zero
+from lakemover.functions.json_values import flattened
 from lakemover.functions.sql_text import named
-from lakemover.operators.fingerprints import fingerprint_bags, flattened
+from lakemover.operators.fingerprints import fingerprint_bags
 from lakemover.operators.frames import measure_each
 from lakemover.operators.sketches import by_task_group
 

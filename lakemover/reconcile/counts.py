@@ -11,18 +11,7 @@ from lakemover.functions.names import lake_name_of
 from lakemover.operators.frames import local_frame, stack_by
 from lakemover.sources.base import Source
 from lakemover.sources.discovery import list_base_tables
-from lakemover.tables import Lake, Namespace
-
-
-class CountMismatch(Exception):
-    """A table does not hold as many rows as were sent to it."""
-
-
-def confirm_count(what: str, counted: int, expected: int) -> int:
-    """Return a count if it is the expected one, and fail otherwise."""
-    if counted != expected:
-        raise CountMismatch(f"{what} should hold {expected} rows but holds {counted}")
-    return counted
+from lakemover.tables import Namespace
 
 
 def count_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -38,7 +27,7 @@ def row_counts(schema: Namespace) -> DataFrame:
 def source_row_counts(source: Source, database: str) -> DataFrame:
     """`(table_name, row_count)` of a database's base tables, counted by the source, under their lake names."""
     listed = list_base_tables(source, database)
-    counts = {row.table_name: source.count(database, row.table_name) for row in listed.toLocalIterator()}
+    counts = {row.table_name: source.count(database, row.table_name) for row in listed.collect()}
     return _stack(listed.sparkSession, counts).withColumn("table_name", lake_name_of("table_name"))
 
 
@@ -55,10 +44,5 @@ def compare_counts(source_counts: DataFrame, target_counts: DataFrame) -> DataFr
     return source.join(target, "table_name", "full").withColumn("status", status)
 
 
-def reconcile_database(source: Source, database: str, lake: Lake) -> DataFrame:
-    """Compare the row counts of a source database with those of its managed schema."""
-    return compare_counts(source_row_counts(source, database), row_counts(lake.managed(database)))
-
-
 def _stack(spark: SparkSession, counts: Mapping[str, DataFrame]) -> DataFrame:
     return stack_by("table_name", counts) if counts else local_frame(spark, [], "table_name string, row_count long")

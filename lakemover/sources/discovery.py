@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemover.operators.joins import join_lookup
 from lakemover.sources.base import BASE_TABLE, Source
 
 # The monitoring and lock-log tables that a migration of all owned databases leaves out.
@@ -39,6 +40,7 @@ def exclude_tables(tables: DataFrame, names: Collection[str]) -> DataFrame:
 
 
 def list_owned_tables(source: Source, owner: str, exclude: Collection[str] = SYSTEM_TABLES) -> DataFrame:
-    """The base tables of all databases that a login owns. A database without any has a null `table_name`."""
-    tables = exclude_tables(base_tables(source.tables()), exclude)
-    return list_databases(source, owner).join(tables, "database_name", "left")
+    """The base tables of all databases that a login owns, and each database itself with a null `table_name`."""
+    owned = list_databases(source, owner)
+    tables = join_lookup(exclude_tables(base_tables(source.tables()), exclude), owned, ["database_name"])
+    return tables.unionByName(owned, allowMissingColumns=True)

@@ -66,11 +66,12 @@ def new_folder(spark: SparkSession, parent: str, label: str) -> str:
     return path
 
 
-def own_subfolder(folder: str, name: str) -> str:
-    """Reserve a child of a folder from `new_folder`, so that it can be discarded by itself."""
+def own_subfolder(spark: SparkSession, folder: str, name: str) -> str:
+    """A child of a folder from `new_folder`, created if absent, that can be discarded by itself."""
     if folder not in _own_folders:
         raise ValueError(f"{folder} was not created by this process")
     path = join_path(folder, name)
+    make_folder(spark, path)
     _own_folders.add(path)
     return path
 

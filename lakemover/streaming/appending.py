@@ -11,9 +11,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakemover import storage
+from lakemover.errors import TableExists
 from lakemover.functions.aggregates import exact_total
 from lakemover.functions.sql_text import named
-from lakemover.tables import Namespace, Parquet, StoredFiles, Table, TableExists
+from lakemover.tables import Namespace, Parquet, StoredFiles, Table
 from lakemover.tables.formats import column_list
 
 

@@ -10,7 +10,12 @@ from lakemover.functions.aggregates import sum_or_zero
 from lakemover.streaming.appending import TableStream, resuming, stream_home
 from lakemover.tables import Namespace
 
-_KEYS = ("database_name", "stage", "load_day")
+_TOTALS = """
+SELECT database_name, stage, load_day, sum(attempt_count) AS attempt_count, sum(ok_count) AS ok_count,
+       sum(failed_count) AS failed_count, sum(rows_moved) AS rows_moved, max(last_started_at) AS last_started_at
+FROM (SELECT DISTINCT * FROM {batches})
+GROUP BY database_name, stage, load_day
+"""
 
 # Every attempt id is remembered for good, so the state belongs on disk rather than on the heap.
 _STATE_ON_DISK = {
@@ -18,6 +23,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -37,46 +43,49 @@ def stateful_session(spark: SparkSession, state_partitions: int | None = None) -
     return session
 
 
-def daily_tally(history: DataFrame) -> DataFrame:
-    """Attempts, successes, failures and rows moved per database, stage and day, for a table or a stream.
+def first_arrivals(history: DataFrame) -> DataFrame:
+    """The attempts of a stream, each in the batch that first brings it; to be written in update mode.
 
-    There is no watermark: an attempt counts once however far apart its repeats arrive, and none is too late.
+    There is no watermark, so repeats may be any distance apart and no attempt is too late. This is an
+    aggregation rather than `dropDuplicates`, which would send every copy of an attempt to one task.
     """
+    stamped = history.withColumn("batch_time", F.current_timestamp())
+    attempts = stamped.groupBy("attempt_id").agg(
+        F.first(F.struct("database_name", "stage", "status", "started_at", "row_count")).alias("attempt"),
+        F.min("batch_time").alias("first_seen"),
+        F.max("batch_time").alias("last_seen"),
+    )
+    return attempts.where(F.col("first_seen") == F.col("last_seen")).select("attempt.*")
+
+
+def daily_tally(attempts: DataFrame) -> DataFrame:
+    """Attempts, successes, failures and rows moved per database, stage and day."""
     is_ok = F.col("status") == "ok"
-    return (
-        history.select("attempt_id", "database_name", "stage", "status", "started_at", "row_count")
-        .dropDuplicates(["attempt_id"])
-        .withColumn("load_day", F.col("started_at").cast("date"))
-        .groupBy(*_KEYS)
-        .agg(
-            F.count(F.lit(1)).alias("attempt_count"),
-            F.count_if(is_ok).alias("ok_count"),
-            F.count_if(F.col("status") == "failed").alias("failed_count"),
-            sum_or_zero(F.when(is_ok, F.col("row_count"))).alias("rows_moved"),
-            F.max("started_at").alias("last_started_at"),
-        )
+    return attempts.groupBy("database_name", "stage", F.col("started_at").cast("date").alias("load_day")).agg(
+        F.count(F.lit(1)).alias("attempt_count"),
+        F.count_if(is_ok).alias("ok_count"),
+        F.count_if(F.col("status") == "failed").alias("failed_count"),
+        sum_or_zero(F.when(is_ok, F.col("row_count"))).alias("rows_moved"),
+        F.max("started_at").alias("last_started_at"),
     )
 
 
 def keep_tally(history: DataFrame, schema: Namespace, name: str, every: str | None = None) -> TableStream:
     """Start keeping the `daily_tally` of a stream of load records, readable under `name` in a schema.
 
-    Each batch stores the new totals of just the days that it touched in the table `<name>_updates`, and
-    `name` shows the latest totals of each day. A batch that runs again stores the same totals again,
-    which changes nothing.
+    Each batch adds the tally of its own new attempts to the stored table `<name>_batches`, and `name`
+    adds those up. A batch that runs again stores the same rows again, and they count once.
     """
-    tally, updates = daily_tally(history), schema.table(f"{name}_updates")
-    home = stream_home(schema, updates.name, tally.withColumn("batch_id", F.lit(0).cast("long")).schema)
-    keys, totals = ", ".join(_KEYS), ", ".join(column for column in tally.columns if column not in _KEYS)
-    schema.table(name).define_view(
-        f"SELECT {keys}, latest.* FROM ("
-        f"SELECT {keys}, max_by(struct({totals}), batch_id) AS latest FROM {updates.sql_name} GROUP BY {keys})"
-    )
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        numbered = changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        numbered.write.parquet(storage.join_path(home, "rows"), mode="append")
-        updates.refresh()
+    def tally_of(attempts: DataFrame, batch_id: int) -> DataFrame:
+        return daily_tally(attempts).withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+    def store(attempts: DataFrame, batch_id: int) -> None:
+        tally_of(attempts, batch_id).write.parquet(storage.join_path(home, "rows"), mode="append")
+        batches.refresh()
 
-    writer = tally.writeStream.outputMode("update").foreachBatch(store)
-    return TableStream(resuming(writer, home, every).start(), updates)
+    arrivals, batches = first_arrivals(history), schema.table(f"{name}_batches")
+    home = stream_home(schema, batches.name, tally_of(arrivals, 0).schema)
+    schema.table(name).define_view(_TOTALS.format(batches=batches.sql_name))
+    writer = arrivals.writeStream.outputMode("update").foreachBatch(store)
+    return TableStream(resuming(writer, home, every).start(), batches)

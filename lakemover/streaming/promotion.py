@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemover.functions.text_fields import count_fields
-from lakemover.lake.loading import REASON
+from lakemover.lake.quarantine import REASON
 from lakemover.lake.text_tables import PLACE, TextTable, decode_lines
 from lakemover.profiling.columns import table_shapes
 from lakemover.streaming.appending import TableStream, append_stream

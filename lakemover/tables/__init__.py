@@ -2,17 +2,6 @@
 
 from lakemover.tables.formats import DelimitedText, Parquet, QuotedText, StoredFiles, TableFormat
 from lakemover.tables.layout import Lake, Namespace
-from lakemover.tables.table import ProtectedData, Table, TableExists
+from lakemover.tables.table import Table
 
-__all__ = [
-    "DelimitedText",
-    "Lake",
-    "Namespace",
-    "Parquet",
-    "ProtectedData",
-    "QuotedText",
-    "StoredFiles",
-    "Table",
-    "TableExists",
-    "TableFormat",
-]
+__all__ = ["DelimitedText", "Lake", "Namespace", "Parquet", "QuotedText", "StoredFiles", "Table", "TableFormat"]

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import json
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +18,9 @@ from lakemover.functions.sql_text import named
 # The table property in which a delimited table keeps its columns, delimiter and null marker.
 TEXT_LAYOUT = "lakemover.text.layout"
 
+# By default Spark would take backslashes and U+0000 for escapes, and end a record at any line break.
+_CSV_READING = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "multiLine": "true"}
+
 
 def column_list(schema: T.StructType) -> str:
     """A schema as a list of nullable columns for CREATE TABLE."""
@@ -69,30 +71,37 @@ class Parquet(TableFormat):
         return StoredFiles(folder, column_list(rows.schema), partition_by=self.partition_by)
 
 
-@dataclass(frozen=True)
-class DelimitedText(TableFormat):
-    """Headerless lines of unquoted fields. Writing fails on a row that would not come back unchanged.
+@dataclass(frozen=True, kw_only=True)
+class _Text(TableFormat):
+    """A compressed text file is read by a single task, so `rows_per_file` keeps the files small."""
+
+    rows_per_file: int = 2_000_000
+    compression: str = "snappy"
+
+    def writer(self, lines: DataFrame) -> DataFrameWriter:
+        """A writer of finished lines."""
+        return lines.write.format("text").options(compression=self.compression, maxRecordsPerFile=self.rows_per_file)
 
-    A compressed text file is read by a single task, so `rows_per_file` keeps the files small.
-    """
+
+@dataclass(frozen=True)
+class DelimitedText(_Text):
+    """Headerless lines of unquoted fields. Writing fails on a row that would not come back unchanged."""
 
     delimiter: str = text_fields.CONTROL_A
     null_marker: str = text_fields.NULL_MARKER
-    compression: str = "snappy"
-    rows_per_file: int = 2_000_000
 
     def unsafe_reason(self, schema: T.StructType) -> Column:
         """Why this format cannot hold a row; null if it can."""
         return text_fields.unsafe_reason(schema, self.delimiter, self.null_marker)
 
+    def line(self, schema: T.StructType) -> Column:
+        """A row as its line, whether or not that is safe."""
+        return text_fields.spell_line(schema, self.delimiter, self.null_marker)
+
     def write(self, rows: DataFrame, folder: str) -> StoredFiles:
-        if not re.fullmatch(r"[^0-9A-Za-z .:+\-\r\n]", self.delimiter) or self.delimiter in self.null_marker:
-            raise ValueError(f"The delimiter {self.delimiter!r} must be one character that only text can hold")
-        line = text_fields.spell_line(rows.schema, self.delimiter, self.null_marker)
         reason = self.unsafe_reason(rows.schema)
         refusal = F.raise_error(F.concat(F.lit("Delimited text would corrupt a row: "), reason))
-        lines = rows.select(F.when(reason.isNull(), line).otherwise(refusal).alias("line"))
-        lines.write.option("maxRecordsPerFile", self.rows_per_file).text(folder, compression=self.compression)
+        self.writer(rows.select(F.when(reason.isNull(), self.line(rows.schema)).otherwise(refusal))).save(folder)
         return self.describe(folder, rows.schema)
 
     def describe(self, folder: str, schema: T.StructType) -> StoredFiles:
@@ -105,36 +114,22 @@ class DelimitedText(TableFormat):
 
 
 @dataclass(frozen=True)
-class QuotedText(TableFormat):
+class QuotedText(_Text):
     """Headerless CSV that keeps any text: values are quoted where needed and inner quotes doubled.
 
     Null is an empty field and the empty string is `""`, so no text can be mistaken for null.
     """
 
     delimiter: str = ","
-    compression: str = "snappy"
-    rows_per_file: int = 2_000_000
 
     def write(self, rows: DataFrame, folder: str) -> StoredFiles:
-        text_fields.require_spellable(rows.schema)
         # The reader swaps every empty field for this word before it looks for nulls. Were the word
         # empty too, as it is by default, `""` would come back as null.
         null_word = f"null-{storage.unique_token()}"
-        options = {
-            "sep": self.delimiter,
-            "escape": '"',
-            "lineSep": "\n",
-            "multiLine": "true",
-            "nullValue": null_word,
-            "ignoreLeadingWhiteSpace": "false",
-            "ignoreTrailingWhiteSpace": "false",
-            "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
-            "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-        }
         # A lone empty field would be a blank line, which is no record at all.
         null_field = null_word if len(rows.columns) == 1 else ""
-        writer = rows.write.options(**options).option("maxRecordsPerFile", self.rows_per_file)
-        writer.csv(folder, compression=self.compression, nullValue=null_field)
+        self.writer(rows.select(text_fields.spell_quoted_line(rows.schema, self.delimiter, null_field))).save(folder)
+        options = {**_CSV_READING, "sep": self.delimiter, "nullValue": null_word}
         return StoredFiles(folder, column_list(rows.schema), "csv", options)
 
 

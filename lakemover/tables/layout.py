@@ -16,9 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from lakemover import storage
+from lakemover.errors import ProtectedData
 from lakemover.functions.names import EXTERNAL_SUFFIX, MANAGED_SUFFIX, lake_name
 from lakemover.functions.sql_text import quote_name, quote_text
-from lakemover.tables.table import ProtectedData, Table
+from lakemover.tables.table import Table, database_location
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class Namespace:
         return self.spark.catalog.databaseExists(quote_name(self.name))
 
     def location(self) -> str:
-        return self.spark.catalog.getDatabase(quote_name(self.name)).locationUri
+        return database_location(self.spark, self.name)
 
     def create(self) -> Namespace:
         """Create the database unless it exists."""

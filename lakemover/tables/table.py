@@ -12,25 +12,19 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Literal
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakemover import storage
+from lakemover.errors import ProtectedData, TableExists, confirm_count
 from lakemover.functions.sql_text import quote_name, quote_text
-from lakemover.tables.formats import Parquet, StoredFiles, TableFormat, column_list
+from lakemover.tables.formats import TEXT_LAYOUT, Parquet, StoredFiles, TableFormat, column_list
 
 WriteMode = Literal["create", "overwrite"]
 
 
-class TableExists(Exception):
-    """A table was to be created but is already there."""
-
-
-class ProtectedData(Exception):
-    """A step was refused because it would drop something that is not the job's to drop."""
-
-
 @dataclass(frozen=True)
 class Table:
     """A table or view in the session's catalog, which need not exist yet."""
@@ -54,19 +48,11 @@ class Table:
         self.spark.catalog.refreshTable(self.sql_name)
 
     def properties(self) -> dict[str, str]:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name}").collect())
+        return self._entry().get("table_properties", {})
 
     def files(self) -> StoredFiles:
         """The files behind an existing table."""
-        entry = self._entry()
-        return StoredFiles(
-            location=entry["location"],
-            columns=column_list(self.read().schema),
-            provider=entry["provider"].lower(),
-            options=entry.get("storage_properties", {}),
-            properties=self.properties(),
-            partition_by=next(iter(entry.get("partition_columns", [])), None),
-        )
+        return self._files_in(self._entry())
 
     def folders(self) -> set[str]:
         """Every folder that an existing table reads, those of its partitions included."""
@@ -76,25 +62,37 @@ class Table:
             folders |= {storage.parent_of_url(self.spark, url) for url in self.read().inputFiles()}
         return folders
 
-    def save(self, rows: DataFrame, mode: WriteMode = "create", file_format: TableFormat = Parquet()) -> int:
-        """Make `rows` the table's whole content, columns included, and return how many were written."""
-        if mode not in ("create", "overwrite"):
-            raise ValueError(f"Unknown write mode {mode!r}")
-        if mode == "create" and self.exists():
-            raise TableExists(f"{self.database}.{self.name} already exists")
+    def save(
+        self, rows: DataFrame, mode: WriteMode = "create", file_format: TableFormat = Parquet(), recount: bool = False
+    ) -> int:
+        """Make `rows` the table's whole content, columns included, and return how many were written.
+
+        With `recount`, the new files are counted too, and take over only if they hold that many rows.
+        """
+        self.require_writable(mode)
         written = Observation()
         # Counted in the writing stage, the only one in which a task that runs twice is still counted once.
         counted = file_format.arrange(rows).observe(written, F.count(F.lit(1)).alias("rows"))
         with self.drafting() as folder:
             files = file_format.write(counted, folder)
+            if recount:
+                confirm_count(self.sql_name, files.read(self.spark).count(), written.get["rows"])
         self.adopt(files)
         return written.get["rows"]
 
+    def require_writable(self, mode: WriteMode) -> None:
+        """Refuse, before any row is read, a write that could not take effect."""
+        if mode not in ("create", "overwrite"):
+            raise ValueError(f"Unknown write mode {mode!r}")
+        if self.exists():
+            if mode == "create":
+                raise TableExists(f"{self.database}.{self.name} already exists")
+            self.require_droppable()
+
     @contextmanager
     def drafting(self) -> Iterator[str]:
         """A new folder for the table's next files, which is discarded if writing them fails."""
-        home = self.spark.catalog.getDatabase(quote_name(self.database)).locationUri
-        folder = storage.new_folder(self.spark, home, self.name.lstrip("_"))
+        folder = storage.new_folder(self.spark, database_location(self.spark, self.database), self.name.lstrip("_"))
         try:
             yield folder
         except Exception:
@@ -109,7 +107,8 @@ class Table:
 
     def point_at(self, files: StoredFiles) -> StoredFiles | None:
         """Point the table at finished files without deleting any, and return those it had."""
-        previous = self.files() if self.exists() and self.require_droppable() == "TABLE" else None
+        entry = self._droppable_entry() if self.exists() else {}
+        previous = self._files_in(entry) if "location" in entry else None
         if previous and not files.partition_by and replace(previous, location=files.location) == files:
             self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {quote_text(files.location)}")
             return previous
@@ -129,21 +128,35 @@ class Table:
             f" {_settings('TBLPROPERTIES', properties or {})} AS {query}"
         )
 
-    def require_droppable(self) -> str:
-        """Say whether this is a TABLE or a VIEW, and refuse a table whose files would go with its entry."""
-        kind = self._entry()["type"]
-        if kind == "MANAGED":
-            raise ProtectedData(f"Dropping {self.database}.{self.name} would delete files that another job wrote")
-        return "VIEW" if kind == "VIEW" else "TABLE"
+    def require_droppable(self) -> None:
+        """Refuse an existing table whose files the catalog would delete together with its entry."""
+        self._droppable_entry()
 
     def unregister(self) -> None:
         """Remove the catalog entry, if there is one, and leave the files."""
         if self.exists():
-            self.spark.sql(f"DROP {self.require_droppable()} {self.sql_name}")
+            kind = "VIEW" if self._droppable_entry()["type"] == "VIEW" else "TABLE"
+            self.spark.sql(f"DROP {kind} {self.sql_name}")
 
     def _entry(self) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name} AS JSON").collect()[0][0])
 
+    def _droppable_entry(self) -> dict:
+        entry = self._entry()
+        if entry["type"] == "MANAGED":
+            raise ProtectedData(f"Dropping {self.database}.{self.name} would delete files that another job wrote")
+        return entry
+
+    def _files_in(self, entry: dict) -> StoredFiles:
+        return StoredFiles(
+            location=entry["location"],
+            columns=column_list(self.read().schema),
+            provider=entry["provider"].lower(),
+            options=entry.get("storage_properties", {}),
+            properties={key: value for key, value in entry.get("table_properties", {}).items() if key == TEXT_LAYOUT},
+            partition_by=next(iter(entry.get("partition_columns", [])), None),
+        )
+
     def _register(self, files: StoredFiles) -> None:
         partitioning = f"PARTITIONED BY ({quote_name(files.partition_by)})" if files.partition_by else ""
         self.spark.sql(
@@ -155,6 +168,11 @@ class Table:
             self.spark.catalog.recoverPartitions(self.sql_name)
 
 
+def database_location(spark: SparkSession, database: str) -> str:
+    """The folder of an existing database."""
+    return unquote(spark.catalog.getDatabase(quote_name(database)).locationUri)
+
+
 def _settings(clause: str, values: Mapping[str, str]) -> str:
     pairs = ", ".join(f"{quote_text(key)} = {quote_text(value)}" for key, value in values.items())
     return f"{clause} ({pairs})" if pairs else ""

@@ -8,9 +8,11 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from lakemover.errors import TableExists
 from lakemover.functions.sql_text import named
-from lakemover.reconcile.counts import confirm_count
-from lakemover.tables import Lake, Namespace, Table, TableExists
+from lakemover.reconcile import counts
+from lakemover.sources.base import Source
+from lakemover.tables import Lake, Namespace, Table
 
 IfExists = Literal["replace", "keep", "error"]
 
@@ -41,6 +43,10 @@ class Warehouse(ABC):
     def read(self, target: Table) -> DataFrame:
         """The table's rows."""
 
+    @abstractmethod
+    def row_counts(self, schema: Namespace) -> DataFrame:
+        """`(table_name, row_count)` of every table in a schema."""
+
     def read_as(self, target: Table, schema: StructType) -> DataFrame:
         """The table's rows in the types of its source, where the warehouse gives wider ones."""
         return self.read(target).select([named(field.name).cast(field.dataType) for field in schema])
@@ -64,12 +70,14 @@ class CatalogWarehouse(Warehouse):
         return target.exists()
 
     def copy(self, origin: Table, target: Table) -> int:
-        written = target.save(origin.read(), "overwrite")
-        return confirm_count(target.sql_name, self.count(target), written)
+        return target.save(origin.read(), "overwrite", recount=True)
 
     def read(self, target: Table) -> DataFrame:
         return target.read()
 
+    def row_counts(self, schema: Namespace) -> DataFrame:
+        return counts.row_counts(schema)
+
 
 def create_managed_schema(lake: Lake, database: str, warehouse: Warehouse = CatalogWarehouse()) -> None:
     """Create `<db>_mng` unless it exists."""
@@ -89,3 +97,11 @@ def materialize_table(
     if existed and if_exists == "keep":
         return Outcome("kept", warehouse.count(target))
     return Outcome("replaced" if existed else "created", warehouse.copy(lake.external(database).table(table), target))
+
+
+def reconcile_database(
+    source: Source, database: str, lake: Lake, warehouse: Warehouse = CatalogWarehouse()
+) -> DataFrame:
+    """Compare the row count of each base table of a source database with that of its managed copy."""
+    managed_counts = warehouse.row_counts(lake.managed(database))
+    return counts.compare_counts(counts.source_row_counts(source, database), managed_counts)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakemover.functions.aggregates import exact_total
 from lakemover.functions.predicates import is_among
 from lakemover.functions.sql_text import named, quote_text
-from lakemover.lake.loading import REASON
+from lakemover.lake.quarantine import REASON
 from lakemover.operators.fingerprints import fingerprint_bags
 from lakemover.operators.frames import stage
 from lakemover.reconcile.bags import compare_fingerprints
@@ -120,6 +120,8 @@ def merge_latest(target: Table, source: DataFrame, key: str, changed_at: str, qu
 def _add_to_quarantine(quarantine: Table, rows: DataFrame) -> None:
     """Keep what earlier merges set aside, without doubling the rows of a merge that is being retried."""
     if quarantine.exists():
+        if rows.isEmpty():
+            return
         earlier = quarantine.read().unionByName(rows.limit(0), allowMissingColumns=True)
         rows = earlier.limit(0).unionByName(rows, allowMissingColumns=True)
         rows = earlier.exceptAll(rows).unionByName(rows)

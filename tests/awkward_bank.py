@@ -34,7 +34,7 @@ TEXTS = [
     "back\\slash\\",
     "#hash ${var}",
     "Gebühr 請求 😀",
-    "separator \u0085",
+    "separator\u2028\u0085",
 ]
 
 # Among them are times that New York's clocks skip and repeat, and days that the Julian calendar lacks.
@@ -92,7 +92,8 @@ def _accounts() -> tuple[list[tuple], list[tuple]]:
         for no, text in enumerate(TEXTS)
     ]
     copy = [(*row[:12], True) for row in source[:-2]]
-    plain = (0, "Zoë 😀 ", None, "CUR   ", 1, DAYS[0], None, Decimal("10000000000.00"), ACCRUALS[3], 0.5, True, TIMES[2])
+    plain = (0, "Zoë 😀 ", None, "CUR   ", 1, DAYS[0], None, Decimal("10000000000.00"))
+    plain += (ACCRUALS[3], 0.5, True, TIMES[2])
     edits = [
         dict(_1="Zoë 😀", _2="null", _3="CUR"),
         dict(_1="Zo? ? ", _2="other", _3="CUR    "),
@@ -131,8 +132,8 @@ def _catalogs() -> tuple[list[tuple], list[tuple]]:
         ("LEDGER", "Region", "T", 5, None),
         ("Odd $db", "case_files", "T", 2**60, None),
         ("Odd $db", "case files", "T", 5, None),
-        ("Odd $db", "😀", "T", 5, [("Odd $db", "￮")]),
-        ("Odd $db", "￮", "T", 5, None),
+        ("Odd $db", "😀", "T", 5, [("Odd $db", "\uffee")]),
+        ("Odd $db", "\uffee", "T", 5, None),
         ("Refdata", "Nation", "T", 5, None),
         ("Audit", "Accounts", "T", 5, None),
         ("Lost", "MonitorRequest", "T", 5, None),
@@ -145,8 +146,8 @@ def _catalogs() -> tuple[list[tuple], list[tuple]]:
     ]
     objects += [("Chain", f"v{no + 1}", "V", None, [("Chain", f"v{no}"), ("Refdata", "Nation")]) for no in range(20)]
     tables = [(database.ljust(30), name.ljust(30), *rest) for database, name, *rest in objects]
-    repeated_under_other_padding = [("Refdata", "Nation ", "V", 9, None), ("Ledger", "Ready", "M", 1, [("Ledger", "Bare")])]
-    return databases, tables + tables[:2] + repeated_under_other_padding
+    padded_otherwise = [("Refdata", "Nation ", "V", 9, None), ("Ledger", "Ready", "M", 1, [("Ledger", "Bare")])]
+    return databases, tables + tables[:2] + padded_otherwise
 
 
 def _columns() -> list[tuple]:
@@ -170,14 +171,15 @@ def _columns() -> list[tuple]:
         ("Types", "Plain"): [("r", "REAL", None, None, True)],
         ("Types", "Others"): [("lower", "integer", None, None, True), ("image", "BLOB", None, None, True)],
     }
-    return [(*table, no * 2 - 1, *column) for table, columns in declared.items() for no, column in enumerate(columns, 1)]
+    return [(*table, no * 2 + 1, *column) for table, columns in declared.items() for no, column in enumerate(columns)]
 
 
 def _text_lake() -> tuple[list[tuple], list[tuple]]:
     def typed(*types):
         return [(f"c{no}", lake_type) for no, lake_type in enumerate(types)]
 
-    drifted = [("account_id", "bigint"), ("Address", "string"), ("holder_name", None), ("address", "int"), None, ("x", "int")]
+    drifted = [("account_id", "bigint"), ("Address", "string"), ("holder_name", None), ("address", "int")]
+    drifted += [None, ("x", "int")]
     listed = [
         ("cards", "card_swipes", ",", typed("bigint", "bigint", "string", "string", "double", "int", "boolean")),
         ("cards", "card disputes", ",", typed("int")),
@@ -190,7 +192,7 @@ def _text_lake() -> tuple[list[tuple], list[tuple]]:
     catalog = [(f"lake/{database}/{name}", f"{database}_ext", name, *rest) for database, name, *rest in listed]
     catalog += [("lake/plain", "cards", "plain", ",", []), ("lake/upper", "cards_EXT", "upper", ",", typed("string"))]
 
-    numbers = ["-0", "007", "+1", " 1", "1 ", "1.", ".5", "1.25E7", "1e3", "1E-400", "NaN", "٣", "1 ", "TRUE", "true"]
+    numbers = ["-0", "007", "+1", " 1", "1 ", "1.", ".5", "1.25E7", "1e3", "1E-400", "NaN", "٣", "1\u2028", "TRUE", "true"]
     numbers += ["2147483647", "2147483648", str(LEAST), str(GREATEST + 1), "", "null", "\\N", "9999999999999999.99"]
     days = ["2024-02-29", "2023-02-29", "0000-01-01", "0001-01-01", "1582-10-10", "1900-02-29", "2024-2-3", "", "null"]
     clocks = ["02:30:00", "23:59:59.999999", "24:00:00", "08:15:60", "08:15:00.1234567", "08:15:00.", "8:15:00"]
@@ -200,17 +202,19 @@ def _text_lake() -> tuple[list[tuple], list[tuple]]:
     wires += [f"1|{number}||null||\\N|null" for number in numbers] + [f"1|||x|{number}||" for number in numbers]
     wires += [f"1|2|{day}||0.5||" for day in days] + [f"1||||||{day} 00:00:00" for day in days]
     wires += [f"1||||||2024-03-10 {clock}" for clock in clocks]
-    broken = ["headless", "", "1|2|d|first", "", "42", "last|1|EUR|t", "2|cut", "3|2|d|a|b|1|EUR|t", "4|2|d|x|1|EUR|t", ""]
+    broken = ["headless", "", "1|2|d|first", "", "42", "last|1|EUR|t", "2|cut"]
+    broken += ["3|2|d|a|b|1|EUR|t", "4|2|d|x|1|EUR|t", ""]
+    times = ["2024-01-01\\00:00:00\\2024-01-01 00:00:00.123456789"] * 19 + ["x\\x\\x", "\\x\\", "x"]
     files = {
         ("lake/cards/card_swipes", "a"): swipes + swipes[:2],
         ("lake/cards/card_disputes", "a"): ["1|x|true|y", "x|\\N|no|", "1", "1|2|3|4|5"],
         ("lake/cards/select", "a"): ["a.*1.5", "abc", ".*.*"],
         ("lake/wires/wire_orders", "a"): [line.replace("|", "\x01") for line in wires],
         ("lake/wires/wire_orders", "b"): [line.replace("|", "\x01") for line in broken],
-        ("lake/Mixed/Times", "a"): ["2024-01-01\\00:00:00\\2024-01-01 00:00:00.123456789"] * 19 + ["x\\x\\x", "\\x\\", "x"],
+        ("lake/Mixed/Times", "a"): times,
         ("lake/plain", "a"): ["x", "y", "y"],
         ("lake/unclaimed", "😀"): ["y", "x", "y"],
-        ("lake/unclaimed", "￮"): ["y", "y", "x"],
+        ("lake/unclaimed", "\uffee"): ["y", "y", "x"],
         ("lake/unclaimed", "other counts"): ["x", "x", "y"],
         ("lake/unclaimed", "part"): ["x", "y"],
     }
@@ -248,7 +252,7 @@ TABLES = {
         *[("BANKING", "CASE FILES"), ("BANKING", "CASE_FILES"), ("banking", "NATION"), ("LEDGER", "ACCOUNTS")],
     ],
     "case_files": [
-        *[(no, None, _pick(TIMES, no), text, text, text and text.encode() or None, 1, 0.1) for no, text in enumerate(TEXTS)],
+        *[(no, None, _pick(TIMES, no), text, text, bytes(no) or None, 1, 0.1) for no, text in enumerate(TEXTS)],
         (-1, 1, None, "at the limit", "x" * 65_535, b"\xff" * 65_536, None, None),
         (GREATEST, 1, None, "over it in bytes only", "é" * 32_768, b"", 0, 1.0),
     ],

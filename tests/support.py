@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 import lakemover
 from lakemover.operators.frames import local_frame
 from lakemover.sources.base import Source
+from lakemover.tables import Table
 
 
 def library_sql(name: str) -> str:
@@ -50,6 +52,15 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, duckdb_result(sql, data_dir))
 
 
+def local_path(location: str) -> Path:
+    return Path(location.removeprefix("file:"))
+
+
+def local_files(table: Table) -> list[Path]:
+    """The data files that a table reads."""
+    return [Path(unquote(urlparse(url).path)) for url in table.read().inputFiles()]
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
