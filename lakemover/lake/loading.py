@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakemover.functions.aggregates import exact_total
 from lakemover.functions.sql_text import named
 from lakemover.tables import Lake, Parquet, Table
+from lakemover.tables.layout import reset_together
 from lakemover.tables.table import WriteMode
 
 
@@ -19,11 +20,7 @@ def reset_databases(lake: Lake, databases: Sequence[str]) -> None:
     Nothing is dropped unless all of them lie under the lake root. Managed schemas are not touched.
     """
     quarantines = [lake.quarantine(database) for database in databases if lake.quarantine(database).exists()]
-    namespaces = dict.fromkeys([*quarantines, *map(lake.database, databases)])
-    for namespace in namespaces:
-        namespace.require_resettable()
-    for namespace in namespaces:
-        namespace.reset()
+    reset_together({*quarantines, *map(lake.database, databases)})
 
 
 def with_month(rows: DataFrame, day: str, month: str) -> DataFrame:

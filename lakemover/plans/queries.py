@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakemover import storage
 from lakemover.lake.text_tables import register_text_lines, text_tables
+from lakemover.operators.frames import stage
 from lakemover.plans import migration
 from lakemover.plans.migration import Options
 from lakemover.plans.summaries import table_outcomes
@@ -75,12 +76,13 @@ def migrate_through_text_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promote_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote the existing text lake `cards`, and count each managed table's columns, rows and nulls."""
-    lake = scratch_lake(spark)
     tables = text_tables(read_parquet_table(spark, data_dir, "external_tables"), "cards")
-    for table in tables:
-        register_text_lines(lake, table, storage.join_path(data_dir, "lake_lines.parquet"))
-    migration.promote_schema("cards", lake)
-    return table_shapes(spark, {table.listed_as: lake.managed("cards").table(table.name).read() for table in tables})
+    with session_lake(spark) as lake:
+        for table in tables:
+            register_text_lines(lake, table, storage.join_path(data_dir, "lake_lines.parquet"))
+        migration.promote_schema("cards", lake)
+        managed = {table.listed_as: lake.managed("cards").table(table.name).read() for table in tables}
+        return stage(table_shapes(spark, managed)).rows
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:

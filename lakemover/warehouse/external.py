@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from lakemover.operators.concurrency import run_together
 from lakemover.operators.frames import local_frame
 from lakemover.tables import Lake, Table
 from lakemover.tables.formats import typed_select_sql
@@ -16,15 +19,14 @@ def attach_table(lake: Lake, database: str, table: str) -> Table:
     return view
 
 
-def attach_external_schema(lake: Lake, database: str) -> list[Table]:
+def attach_external_schema(lake: Lake, database: str, concurrency: int = 4) -> list[Table]:
     """Make `<db>_ext` show exactly the lake database's tables, creating both schemas if they are absent."""
     names = {table.name for table in lake.database(database).create().tables()}
     external = lake.external(database).create()
     for view in external.tables():
         if view.name not in names:
             view.unregister()
-    for name in names:
-        attach_table(lake, database, name)
+    run_together(lake.spark, [partial(attach_table, lake, database, name) for name in names], concurrency)
     return external.tables()
 
 
