@@ -5,7 +5,7 @@ WITH lake_column AS (
            unnest(lake_columns).column_name AS column_name, unnest(lake_columns).lake_type AS lake_type
     FROM external_tables WHERE schemaname = 'cards_ext'
 ), cells AS (
-    SELECT tablename, width, column_no, line, string_split(line, delimiter)[column_no] AS field,
+    SELECT folder, tablename, width, column_no, line, string_split(line, delimiter)[column_no] AS field,
            CASE lake_type
                WHEN 'int' THEN regexp_full_match(field, '-?[0-9]+') AND try_cast(field AS INTEGER) IS NOT NULL
                WHEN 'bigint' THEN regexp_full_match(field, '-?[0-9]+') AND try_cast(field AS BIGINT) IS NOT NULL
@@ -16,4 +16,4 @@ WITH lake_column AS (
 )
 SELECT tablename AS table_name, width::INTEGER AS column_count, count(line) FILTER (column_no = 1) AS row_count,
        count(line) FILTER (field IS NULL OR field = '\N' OR NOT is_valid) AS null_cells
-FROM cells GROUP BY ALL
+FROM cells GROUP BY folder, tablename, width

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# JDBC hands timestamps over in the JVM's own zone, so only UTC keeps wall-clock values as they are.
+# In any other zone, timestamps have to cross JDBC as text, which is slower and keeps filters from the source.
 _UTC_JVM = "-Duser.timezone=UTC"
 
 DEFAULT_SETTINGS = {
