@@ -29,7 +29,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.log.level": "OFF",
     }
-    return build_session("local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    return build_session("local[*,2]", settings)
 
 
 @pytest.fixture(scope="session")
