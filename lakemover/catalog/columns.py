@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from lakemover.functions.names import external_schema_of
 from lakemover.functions.sql_text import quote_text
+from lakemover.functions.type_profiles import DOUBLE_DIGITS, MAX_DECIMAL_DIGITS
 from lakemover.operators.joins import join_lookup
-from lakemover.profiling.columns import DOUBLE_DIGITS
-from lakemover.sources.text_transport import MAX_DECIMAL_DIGITS
 
 # The lake type that keeps each source type. DECIMAL also depends on its precision and scale.
 NATIVE_TYPES = {

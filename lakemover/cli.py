@@ -150,7 +150,9 @@ def _migrate(spark: SparkSession, arguments: argparse.Namespace) -> int:
     for step in sorted(run.steps, key=lambda step: (step.database_name, step.table_name, step.stage)):
         detail = step.error.splitlines()[0] if step.error else "" if step.row_count is None else step.row_count
         print(f"{step.database_name}.{step.table_name}", step.stage, step.action or step.status, detail, sep="\t")
-    return 1 if run.failures else 0
+    if run.error:
+        print(run.error)
+    return 0 if run.succeeded else 1
 
 
 def _reconcile(spark: SparkSession, arguments: argparse.Namespace) -> int:

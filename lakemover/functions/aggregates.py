@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_MAX_PRECISION = 38
+from lakemover.functions.type_profiles import MAX_DECIMAL_DIGITS
 
 
 def sum_or_zero(value: Column | str) -> Column:
@@ -16,5 +16,5 @@ def sum_or_zero(value: Column | str) -> Column:
 
 def exact_total(amount: Column, amount_type: T.DecimalType) -> Column:
     """The sum of a decimal column with all 38 digits of room, so that no table is too long for it."""
-    widest = T.DecimalType(_MAX_PRECISION, amount_type.scale)
+    widest = T.DecimalType(MAX_DECIMAL_DIGITS, amount_type.scale)
     return sum_or_zero(amount.cast(widest)).cast(widest)

@@ -12,6 +12,10 @@ from lakemover.functions.text_fields import TIMESTAMP_TYPES, require_spellable,
 
 TypeProfile = Literal["native", "legacy"]
 
+# The most significant digits that a Spark decimal can have, and that a double always holds.
+MAX_DECIMAL_DIGITS = 38
+DOUBLE_DIGITS = 15
+
 
 def convert_schema(rows: DataFrame, profile: TypeProfile = "native") -> DataFrame:
     """Give a table the types of a profile, keeping its columns' names and order.

@@ -5,6 +5,7 @@ No line is lost: what a repair cannot use goes to a quarantine with its place an
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,9 +17,10 @@ from lakemover.functions.sql_text import named, quote_name, quote_text
 from lakemover.functions.text_fields import NULL_MARKER, NULL_WORD, null_if_sql, parse_sql, split_sql
 from lakemover.lake.quarantine import REASON, Sorted, load_checked_rows
 from lakemover.lake.text_tables import PLACE
+from lakemover.operators.frames import union_all
 from lakemover.tables import Table
 
-BLOCK_LINES = 16_384
+BLOCK_LINES = 2048
 
 _NULLS = (NULL_WORD, NULL_MARKER)
 _RAW_LINE = (*PLACE, "line")
@@ -28,35 +30,29 @@ def stitch_records(lines: DataFrame, starts_record: Column, block_lines: int = B
     """`(file_name, first_line_no, line_count, record_text)`: lines joined by LF up to the next record's start.
 
     A file's first line always starts a record. Files are cut into blocks of line numbers that are
-    stitched apart, so one huge file spreads over all tasks. Only the pieces at a block's two edges,
-    which may belong to a record of another block, are then put in order per file.
+    stitched apart, so one huge file spreads over all tasks. The pieces at a block's two edges may belong
+    to a record of another block. They are stitched in blocks of blocks, and what then remains, per file.
     """
-    block = Window.partitionBy("file_name", "block")
-    start = F.when(F.col("starts_record"), F.col("line_no"))
-    pieces = (
-        lines.select(*_RAW_LINE, starts_record.alias("starts_record"), F.expr(f"line_no DIV {block_lines} AS block"))
-        .withColumns({"start": F.max(start).over(block.orderBy("line_no")), "last_start": F.max(start).over(block)})
-        .groupBy("file_name", "block", "start", "last_start")
-        .agg(*_joined("line_no", F.lit(1), "line"))
-    )
-    is_whole = (F.col("start") < F.col("last_start")).eqNullSafe(True)
-    in_file_order = Window.partitionBy("file_name").orderBy("first_line_no")
-    across_blocks = (
-        pieces.where(~is_whole)
-        .withColumn("start", F.max("start").over(in_file_order))
-        .groupBy("file_name", "start")
-        .agg(*_joined("first_line_no", F.col("line_count"), "record_text"))
-        .drop("start")
+    pieces = lines.select(
+        "file_name",
+        F.col("line_no").alias("first_line_no"),
+        F.lit(1).alias("line_count"),
+        F.col("line").alias("record_text"),
+        starts_record.alias("starts_record"),
     )
-    return pieces.where(is_whole).select(across_blocks.columns).unionByName(across_blocks)
+    records = []
+    for span in (block_lines, block_lines**2):
+        stitched = _stitch_within(pieces, F.expr(f"first_line_no DIV {span}"))
+        records.append(stitched.where("is_whole"))
+        pieces = stitched.where("NOT is_whole")
+    return union_all([*records, _stitch_within(pieces, F.lit(0))]).drop("starts_record", "is_whole")
 
 
 def repair_broken_records(
     lines: DataFrame, delimiter: str, field_count: int, table: Table, quarantine: Table
 ) -> Sorted:
     """Put back together the records that line breaks split, in a table whose first field is a whole number."""
-    starts_record = F.expr(text_fields.matches_sql(f"substring_index(line, {quote_text(delimiter)}, 1)", "[0-9]+"))
-    records = stitch_records(lines, F.col("line").contains(delimiter) & starts_record)
+    records = stitch_records(lines, F.col("line").rlike(rf"\A[0-9]+{re.escape(delimiter)}"))
     fields = text_fields.count_fields(F.col("record_text"), F.lit(delimiter))
     checked = records.withColumn(REASON, F.when(fields != field_count, _wrong_count(fields, field_count)))
     return load_checked_rows(checked, table, records.columns, quarantine, records.columns)
@@ -118,11 +114,21 @@ def _wrong_count(found: Column, expected: int) -> Column:
     return F.concat(found.cast("string"), F.lit(f" fields instead of {expected}"))
 
 
-def _joined(position: str, line_count: Column, text: str) -> list[Column]:
-    """The aggregates that join the lines, or pieces, of one record."""
-    in_order = F.sort_array(F.collect_list(F.struct(position, text)))
-    return [
-        F.min(position).alias("first_line_no"),
-        F.sum(line_count).alias("line_count"),
-        F.array_join(in_order[text], "\n").alias("record_text"),
-    ]
+def _stitch_within(pieces: DataFrame, block: Column) -> DataFrame:
+    """Join each block's pieces up to the next start. The result is whole if it has a start and another follows."""
+    in_block = Window.partitionBy("file_name", "block")
+    start = F.max(F.when(F.col("starts_record"), F.col("first_line_no")))
+    in_order = F.sort_array(F.collect_list(F.struct("first_line_no", "record_text")))
+    return (
+        pieces.withColumn("block", block)
+        .withColumns({"start": start.over(in_block.orderBy("first_line_no")), "last_start": start.over(in_block)})
+        .groupBy("file_name", "block", "start", "last_start")
+        .agg(
+            F.min("first_line_no").alias("first_line_no"),
+            F.sum("line_count").alias("line_count"),
+            F.array_join(in_order["record_text"], "\n").alias("record_text"),
+            F.col("start").isNotNull().alias("starts_record"),
+            (F.col("start") < F.col("last_start")).eqNullSafe(True).alias("is_whole"),
+        )
+        .drop("block", "start", "last_start")
+    )

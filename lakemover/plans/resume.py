@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+import logging
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -15,9 +16,9 @@ from lakemover.lake.housekeeping import unused_folders
 from lakemover.lake.loading import reset_databases
 from lakemover.operators.concurrency import run_together
 from lakemover.operators.frames import stack_by
-from lakemover.plans.migration import Options, import_table, promote_table, start_run
+from lakemover.plans.migration import Options, find_work, import_table, promote_table, start_run
 from lakemover.plans.runs import LAKE, MANAGED, Run
-from lakemover.plans.work_list import WorkItem, plan_work
+from lakemover.plans.work_list import WorkItem
 from lakemover.reconcile.counts import row_counts
 from lakemover.sources.base import Source
 from lakemover.sources.discovery import list_base_tables
@@ -27,6 +28,8 @@ from lakemover.warehouse.managed import Outcome, create_managed_schema
 
 _ENTRY_COLUMNS = "table_name string, stage string, finished_by int, row_count bigint, files string"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Journal:
@@ -77,33 +80,45 @@ def migrate_resumably(source: Source, database: str, lake: Lake, migration: str,
     """
     journal = Journal(lake, database.lower(), migration)
     with start_run("migrate_resumably", source, lake, options) as run:
-        work = plan_work(lake, list_base_tables(source, database).collect())
-        run_no, finished = journal.start_run(), _recover(journal, options)
-
-        def finish(table: str, stage: str, write: Callable[[], Outcome]) -> Outcome:
-            if (lake_name(table), stage) in finished:
-                return Outcome("kept", finished[lake_name(table), stage])
-            outcome = write()
-            journal.record(table, stage, run_no, outcome.row_count)
-            return outcome
-
-        def promote(table: str) -> Outcome:
-            attach_table(lake, journal.database, table)
-            return promote_table(lake, journal.database, table, options)
-
-        def migrate(item: WorkItem) -> None:
-            table, load = item.table.lower(), partial(import_table, source, item, lake, "overwrite", options)
-            step = load if item.conflict else partial(finish, table, LAKE, load)
-            if run.attempt(journal.database, table, LAKE, step).status == "ok":
-                run.attempt(journal.database, table, MANAGED, partial(finish, table, MANAGED, partial(promote, table)))
-            else:
-                run.skip(journal.database, table, MANAGED)
-
-        run_together(lake.spark, [partial(migrate, item) for item in work.items], options.concurrency)
-        attach_external_schema(lake, journal.database)
+        items = find_work(run, database, list_base_tables(source, database)).items
+        if items:
+            resumed = _ResumedRun(run, journal.start_run(), _recover(journal, options), journal, source, options)
+            run_together(lake.spark, [partial(resumed.migrate, item) for item in items], options.concurrency)
+            attach_external_schema(lake, journal.database, options.concurrency)
     return run
 
 
+@dataclass(frozen=True)
+class _ResumedRun:
+    """One run of a journal's migration. `finished` holds the rows of each table and stage that it can skip."""
+
+    run: Run
+    run_no: int
+    finished: Mapping[tuple[str, str], int]
+    journal: Journal
+    source: Source
+    options: Options
+
+    def migrate(self, item: WorkItem) -> None:
+        database, table = self.journal.database, item.table.lower()
+        if self.run.attempt(database, table, LAKE, partial(self._once, LAKE, item)).status == "ok":
+            self.run.attempt(database, table, MANAGED, partial(self._once, MANAGED, item))
+        else:
+            self.run.skip(database, table, MANAGED)
+
+    def _once(self, stage: str, item: WorkItem) -> Outcome:
+        lake, database, table = self.run.lake, self.journal.database, lake_name(item.table.lower())
+        if (table, stage) in self.finished and not item.conflict:
+            return Outcome("kept", self.finished[table, stage])
+        if stage == LAKE:
+            outcome = import_table(self.source, item, lake, "overwrite", self.options)
+        else:
+            attach_table(lake, database, table)
+            outcome = promote_table(lake, database, table, self.options)
+        self.journal.record(table, stage, self.run_no, outcome.row_count)
+        return outcome
+
+
 def _recover(journal: Journal, options: Options) -> dict[tuple[str, str], int]:
     """Register finished tables that the catalog has lost, and return the rows of each finished table and stage."""
     lake, entries = journal.lake, journal.entries().collect()
@@ -116,5 +131,6 @@ def _recover(journal: Journal, options: Options) -> dict[tuple[str, str], int]:
         if entry.files and not table.exists():
             table.point_at(StoredFiles(**json.loads(entry.files)))
     for leftover in unused_folders(lake, journal.database):
-        storage.discard_folder(lake.spark, leftover)
+        if not storage.discard_folder(lake.spark, leftover):
+            _log.info("%s was left by another process and belongs to no table", leftover)
     return {(entry.table_name, entry.stage): entry.row_count for entry in entries}

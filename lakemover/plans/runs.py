@@ -49,7 +49,7 @@ class Step:
 
 @dataclass
 class Run:
-    """The steps of one job, in the order in which they ended."""
+    """The steps of one job, in the order in which they ended, and the `error` that stopped the job as a whole."""
 
     job: str
     lake: Lake
@@ -57,6 +57,11 @@ class Run:
     run_id: str = field(default_factory=storage.unique_token)
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
     steps: list[Step] = field(default_factory=list)
+    error: str | None = None
+
+    @property
+    def succeeded(self) -> bool:
+        return self.error is None and not self.failures
 
     @property
     def failures(self) -> list[Step]:
@@ -98,22 +103,22 @@ class MigrationFailed(Exception):
 
     def __init__(self, run: Run) -> None:
         failed = ", ".join(f"{step.database_name}.{step.table_name} ({step.stage})" for step in run.failures)
-        super().__init__(f"{run.job} failed for {failed}")
+        super().__init__(run.error or f"{run.job} failed for {failed}")
         self.run = run
 
 
 @contextmanager
 def logged_run(job: str, lake: Lake, redact: Callable[[str], str], raise_on_failure: bool) -> Iterator[Run]:
     """A run that is added to the lake's run log however it ends, and then signals its failed tables."""
-    run, error = Run(job, lake, redact), None
+    run = Run(job, lake, redact)
     try:
         yield run
     except BaseException as stop:
-        error = run.explain(stop)
+        run.error = run.explain(stop)
         raise
     finally:
-        _append_to_log(run, error)
-    if raise_on_failure and run.failures:
+        _append_to_log(run)
+    if raise_on_failure and not run.succeeded:
         raise MigrationFailed(run)
 
 
@@ -123,7 +128,7 @@ def read_run_log(lake: Lake) -> DataFrame:
     return lake.spark.read.json(lake.state_folder("runs"), RUN_COLUMNS)
 
 
-def _append_to_log(run: Run, error: str | None) -> None:
+def _append_to_log(run: Run) -> None:
     ended_at = datetime.now(UTC)
     entry = {
         "run_id": run.run_id,
@@ -131,8 +136,8 @@ def _append_to_log(run: Run, error: str | None) -> None:
         "started_at": run.started_at,
         "ended_at": ended_at,
         "seconds": (ended_at - run.started_at).total_seconds(),
-        "succeeded": error is None and not run.failures,
-        "error": error,
+        "succeeded": run.succeeded,
+        "error": run.error,
         "steps": [asdict(step) for step in run.steps],
     }
     name = f"{run.started_at:%Y%m%dT%H%M%S}-{run.run_id}.json"

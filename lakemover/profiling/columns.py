@@ -12,11 +12,9 @@ from lakemover.functions import text_fields
 from lakemover.functions.aggregates import sum_or_zero
 from lakemover.functions.json_values import flattened
 from lakemover.functions.sql_text import named, quote_name
+from lakemover.functions.type_profiles import DOUBLE_DIGITS
 from lakemover.operators.frames import local_frame, measure_each, stack_by
 
-# A double holds every decimal of up to this many significant digits.
-DOUBLE_DIGITS = 15
-
 
 def table_shapes(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """`(table_name, column_count, row_count, null_cells)` of each table."""

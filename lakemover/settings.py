@@ -7,7 +7,7 @@ An extract:  {"kind": "extract", "path": "/data/bank"}
 
 `kind` names one of `lakemover.sources.dialects.DIALECTS`, and `password_variable` the environment
 variable that holds the password. A source may add `split_by`, a column for each table name, and a
-warehouse `pulls_from_lake`.
+warehouse `attach_statement` and `text_size`.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def load_source(spark: SparkSession, path: str) -> Source:
 def load_warehouse(path: str) -> RemoteWarehouse:
     """The warehouse that a settings file describes."""
     settings = _read(path)
-    return RemoteWarehouse(_connection(settings), **_given(settings, "connections", "pulls_from_lake"))
+    return RemoteWarehouse(_connection(settings), **_given(settings, "connections", "attach_statement", "text_size"))
 
 
 def _read(path: str) -> dict[str, Any]:

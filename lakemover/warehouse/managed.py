@@ -28,8 +28,8 @@ class Warehouse(ABC):
     """Where managed schemas are kept. `Namespace` and `Table` arguments name their counterparts there."""
 
     @abstractmethod
-    def create_schema(self, schema: Namespace) -> None:
-        """Create a schema unless it exists."""
+    def prepare(self, lake: Lake, database: str) -> None:
+        """Create the schemas that a database's copies need, unless they exist."""
 
     @abstractmethod
     def has_table(self, target: Table) -> bool:
@@ -63,8 +63,8 @@ class Warehouse(ABC):
 class CatalogWarehouse(Warehouse):
     """Managed schemas as Parquet tables in the session's catalog."""
 
-    def create_schema(self, schema: Namespace) -> None:
-        schema.create()
+    def prepare(self, lake: Lake, database: str) -> None:
+        lake.managed(database).create()
 
     def has_table(self, target: Table) -> bool:
         return target.exists()
@@ -81,7 +81,7 @@ class CatalogWarehouse(Warehouse):
 
 def create_managed_schema(lake: Lake, database: str, warehouse: Warehouse = CatalogWarehouse()) -> None:
     """Create `<db>_mng` unless it exists."""
-    warehouse.create_schema(lake.managed(database))
+    warehouse.prepare(lake, database)
 
 
 def materialize_table(

@@ -192,8 +192,8 @@ def _text_lake() -> tuple[list[tuple], list[tuple]]:
     catalog = [(f"lake/{database}/{name}", f"{database}_ext", name, *rest) for database, name, *rest in listed]
     catalog += [("lake/plain", "cards", "plain", ",", []), ("lake/upper", "cards_EXT", "upper", ",", typed("string"))]
 
-    numbers = ["-0", "007", "+1", " 1", "1 ", "1.", ".5", "1.25E7", "1e3", "1E-400", "NaN", "٣", "1\u2028", "TRUE", "true"]
-    numbers += ["2147483647", "2147483648", str(LEAST), str(GREATEST + 1), "", "null", "\\N", "9999999999999999.99"]
+    numbers = ["-0", "007", "+1", " 1", "1 ", "1.", ".5", "1.25E7", "1e3", "1E-400", "NaN", "٣", "1\u2028", "TRUE"]
+    numbers += ["true", "2147483647", "2147483648", str(LEAST), str(GREATEST + 1), "", "null", "\\N", "9" * 16 + ".99"]
     days = ["2024-02-29", "2023-02-29", "0000-01-01", "0001-01-01", "1582-10-10", "1900-02-29", "2024-2-3", "", "null"]
     clocks = ["02:30:00", "23:59:59.999999", "24:00:00", "08:15:60", "08:15:00.1234567", "08:15:00.", "8:15:00"]
     swipes = [f"{number},{number},t,m,{number},{number},{number}" for number in numbers]
