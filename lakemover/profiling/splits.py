@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakemover.functions.sql_text import named, quote_name
 from lakemover.operators.frames import local_frame, measure_each
 from lakemover.operators.sketches import by_task_group
-from lakemover.sources.key_ranges import equal_width_boundaries
+from lakemover.sources.key_ranges import equal_width_starts
 
 # Sketch sizes that keep ranks, and counts, within about 0.1% of the number of rows.
 _QUANTILE_SKETCH_SIZE = 4096
@@ -27,7 +27,7 @@ def equal_width_plan(rows: DataFrame, columns: Sequence[str], readers: int = 16)
     spans = rows.agg(*[F.array(F.min(named(name)), F.max(named(name))) for name in columns]).first()
     ranges, placements = [], []
     for name, (least, greatest) in zip(columns, spans):
-        starts = [] if least is None else [least, *equal_width_boundaries(least, greatest, readers)]
+        starts = [] if least is None else equal_width_starts(least, greatest, readers)
         ends = [start - 1 for start in starts[1:]] + [greatest]
         ranges += [(name, no, start, end, 0) for no, (start, end) in enumerate(zip(starts, ends))]
         placements.append(F.struct(F.lit(name).alias("split_column"), _range_no(name, starts).alias("range_no")))
