@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lakemover.catalog.planning import plan_lanes
 from lakemover.catalog.queries import load_lane_plan
 from lakemover.profiling import queries as profiling
 from lakemover.profiling import splits
@@ -104,14 +105,7 @@ def test_fingerprints_find_exactly_the_days_that_differ(spark, data_dir):
         assert len(day.target_fingerprint or "") == (64 if day.target_rows else 0)
 
 
-def test_lanes_are_balanced_and_ordered(spark, data_dir):
-    plan = load_lane_plan(spark, data_dir).collect()
-    sizes = duckdb_result(
-        "SELECT rtrim(databasename, ' '), rtrim(tablename, ' '), greatest(max(size_bytes), 0)"
-        " FROM catalog_tables WHERE tablekind = 'T' GROUP BY ALL",
-        data_dir,
-    )
-    assert Counter(row[:3] for row in plan) == bag(sizes)
+def assert_sound_lanes(plan):
     total, largest = sum(row.size_bytes for row in plan), max((row.size_bytes for row in plan), default=0)
     assert {row.lane for row in plan} <= set(range(1, 17))
     for lane in {row.lane for row in plan}:
@@ -119,3 +113,18 @@ def test_lanes_are_balanced_and_ordered(spark, data_dir):
         assert [row.lane_position for row in tables] == list(range(1, len(tables) + 1))
         assert {row.lane_bytes for row in tables} == {sum(row.size_bytes for row in tables)}
         assert 16 * (tables[0].lane_bytes - largest) <= total
+
+
+def test_lanes_hold_every_base_table_balanced_and_ordered(spark, data_dir):
+    plan = load_lane_plan(spark, data_dir).collect()
+    assert Counter(row[:3] for row in plan) == bag(duckdb_result(library_sql("catalog/base_table_sizes"), data_dir))
+    assert_sound_lanes(plan)
+
+
+@pytest.mark.parametrize("size", ["7L", "id", "1000000000 DIV (id + 1)"])
+def test_longest_lane_of_many_tables_is_close_to_the_least_possible(spark, size):
+    names = ["'db' AS database_name", "STRING(id) AS table_name", "'T' AS table_kind"]
+    plan = plan_lanes(spark.range(3003).selectExpr(*names, f"{size} AS size_bytes")).collect()
+    assert_sound_lanes(plan)
+    sizes = [row.size_bytes for row in plan]
+    assert len(plan) == 3003 and max(row.lane_bytes for row in plan) <= 1.1 * max(sum(sizes) / 16, *sizes)
