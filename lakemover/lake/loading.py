@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 from lakemover.functions.aggregates import exact_total
 from lakemover.functions.sql_text import named
 from lakemover.tables import Lake, Parquet, Table
-from lakemover.tables.layout import reset_together
+from lakemover.tables.layout import drop_together
 from lakemover.tables.table import WriteMode
 
 
 def reset_databases(lake: Lake, databases: Sequence[str]) -> None:
-    """Start a full refresh: drop the lake databases and their quarantines, and create them again, empty.
+    """Start a full refresh: drop the lake databases, with their quarantines, and create them again, empty.
 
     Nothing is dropped unless all of them lie under the lake root. Managed schemas are not touched.
     """
-    quarantines = [lake.quarantine(database) for database in databases if lake.quarantine(database).exists()]
-    reset_together({*quarantines, *map(lake.database, databases)})
+    drop_together({*map(lake.quarantine, databases), *map(lake.database, databases)})
+    for database in databases:
+        lake.database(database).create()
 
 
 def with_month(rows: DataFrame, day: str, month: str) -> DataFrame:

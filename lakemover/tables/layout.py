@@ -11,7 +11,7 @@ Run logs, journals and the progress of streams are kept in `<root>/job-state/`.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -54,45 +54,34 @@ class Namespace:
         names = sorted(row.tableName for row in listed if not row.isTemporary)
         return [Table(self.spark, self.name, name) for name in names]
 
-    def reset(self) -> None:
-        """Drop the database with all its tables and start it again, empty; see `reset_together`."""
-        reset_together([self])
+    def lies_at_home(self) -> bool:
+        """Whether an existing database's folder is under `home`."""
+        return storage.is_within(self.spark, self.location(), self.home)
 
+    def drop(self) -> None:
+        """Drop the database with all its tables; see `drop_together`."""
+        drop_together([self])
 
-def reset_together(namespaces: Collection[Namespace]) -> None:
-    """Drop databases with all their tables and create them again, or none if one of them is protected.
 
-    Files that this process wrote go with their database. Those of an earlier process only leave the
-    catalog: `lakemover.lake.housekeeping.unused_folders` lists them for their owner to expire.
+def drop_together(namespaces: Iterable[Namespace]) -> None:
+    """Drop databases with all their tables, or none if one lies outside its home or holds a protected table.
+
+    Files that this process wrote go with their database. DROP DATABASE would also delete those of an
+    earlier process, so its database is only emptied of entries, and
+    `lakemover.lake.housekeeping.unused_folders` lists the files for their owner to expire.
     """
     existing = [namespace for namespace in namespaces if namespace.exists()]
     for namespace in existing:
-        _require_droppable(namespace)
+        if not namespace.lies_at_home():
+            raise ProtectedData(f"{namespace.name} lies at {namespace.location()}, outside {namespace.home}")
+        for table in namespace.tables():
+            table.require_droppable()
     for namespace in existing:
-        _drop(namespace)
-    for namespace in namespaces:
-        namespace.create()
-
-
-def _require_droppable(namespace: Namespace) -> None:
-    """Refuse a database that lies outside its home or holds tables whose files are not the job's."""
-    if not storage.is_within(namespace.spark, namespace.location(), namespace.home):
-        raise ProtectedData(f"The database {namespace.name} lies at {namespace.location()}, outside {namespace.home}")
-    for table in namespace.tables():
-        table.require_droppable()
-
-
-def _drop(namespace: Namespace) -> None:
-    """DROP DATABASE deletes the database's folder, so one that an earlier process made is emptied instead."""
-    spark = namespace.spark
-    if storage.is_own_folder(spark, namespace.location()):
-        spark.sql(f"DROP DATABASE {quote_name(namespace.name)} CASCADE")
-        return
-    for table in namespace.tables():
-        folders = table.folders()
-        table.unregister()
-        for folder in folders:
-            storage.discard_folder(spark, folder)
+        if storage.is_own_folder(namespace.spark, namespace.location()):
+            namespace.spark.sql(f"DROP DATABASE {quote_name(namespace.name)} CASCADE")
+        else:
+            for table in namespace.tables():
+                table.drop()
 
 
 @dataclass(frozen=True)

@@ -5,13 +5,25 @@ from __future__ import annotations
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from lakemover import storage
-from lakemover.tables.layout import Lake
+from lakemover.errors import ProtectedData
+from lakemover.tables.layout import Lake, Namespace
 
-_turn = threading.RLock()
+_turn = threading.Lock()
+_named_last_turn: set[Namespace] = set()
+
+
+class _PlainLake(Lake):
+    def _namespace(self, root: str, database: str, suffix: str) -> Namespace:
+        namespace = super()._namespace(root, database, suffix)
+        if namespace not in _named_last_turn and namespace.exists():
+            raise ProtectedData(f"A rehearsal will not touch the existing database {namespace.name}")
+        _named_last_turn.add(namespace)
+        return namespace
 
 
 def scratch_lake(spark: SparkSession) -> Lake:
@@ -20,8 +32,14 @@ def scratch_lake(spark: SparkSession) -> Lake:
 
 
 @contextmanager
-def session_lake(spark: SparkSession) -> Iterator[Lake]:
-    """The application's one throwaway lake with plain catalog names. Jobs take turns at it."""
-    root = storage.join_path(storage.shared_folder(spark), f"lake-{spark.sparkContext.applicationId}")
+def plain_scratch_lake(spark: SparkSession) -> Iterator[Lake]:
+    """A new, empty lake with the real catalog names.
+
+    Jobs take turns at those names: a turn's databases stay for inspection until the next turn drops them.
+    """
     with _turn:
-        yield Lake(spark, root)
+        for namespace in (replace(earlier, spark=spark) for earlier in _named_last_turn):
+            if namespace.exists() and namespace.lies_at_home():
+                namespace.drop()
+        _named_last_turn.clear()
+        yield _PlainLake(spark, storage.scratch_folder(spark, "lake"))

@@ -138,6 +138,13 @@ class Table:
             kind = "VIEW" if self._droppable_entry()["type"] == "VIEW" else "TABLE"
             self.spark.sql(f"DROP {kind} {self.sql_name}")
 
+    def drop(self) -> None:
+        """Remove an existing table's entry, and those of its files that this process wrote."""
+        folders = self.folders()
+        self.unregister()
+        for folder in folders:
+            storage.discard_folder(self.spark, folder)
+
     def _entry(self) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name} AS JSON").collect()[0][0])
 

@@ -1,6 +1,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -10,6 +13,8 @@ from lakemover.operators.frames import local_frame
 from tests import awkward_bank
 from tests.support import session_settings
 
+EXTRACTS = ["sf0.01", "awkward", "awkward-unusual-session", "empty"]
+
 # Settings under which no result may change: a zone with daylight saving, lenient casts and no broadcasts.
 UNUSUAL_SESSION = {
     "spark.sql.session.timeZone": "America/New_York",
@@ -24,7 +29,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={scratch / 'derby.log'}",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.log.level": "OFF",
@@ -49,12 +54,32 @@ def built_extracts(test_data, tmp_path_factory) -> dict[str, str]:
     }
 
 
-@pytest.fixture(params=["sf0.01", "awkward", "awkward-unusual-session", "empty"])
-def data_dir(request, spark, test_data, built_extracts):
-    """Each extract on which a ready-made query must be right."""
+@contextmanager
+def _open_extract(request) -> Iterator[str]:
+    spark, test_data, built = map(request.getfixturevalue, ("spark", "test_data", "built_extracts"))
     name, _, unusual = request.param.partition("-")
     with session_settings(spark, UNUSUAL_SESSION if unusual else {}):
-        yield built_extracts.get(name) or str(test_data / name)
+        yield built.get(name) or str(test_data / name)
+
+
+@pytest.fixture(params=EXTRACTS)
+def data_dir(request):
+    """Each extract on which a ready-made query must be right."""
+    with _open_extract(request) as folder:
+        yield folder
+
+
+@pytest.fixture(scope="module", params=EXTRACTS)
+def query_results(request, spark):
+    """For each extract, its folder and the future result of every `query` that the module's chosen tests take.
+
+    The queries run several at a time, which saves minutes and shows that they can share a session.
+    """
+    chosen = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    queries = dict.fromkeys(item.callspec.params["query"] for item in chosen if "query" in item.callspec.params)
+    with _open_extract(request) as folder, ThreadPoolExecutor(4) as pool:
+        results = {query: pool.submit(lambda query: query(spark, folder).toArrow(), query) for query in queries}
+    return folder, results
 
 
 @pytest.fixture

@@ -48,7 +48,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert not surplus and not lacking, f"surplus {list(surplus)[:5]}, lacking {list(lacking)[:5]}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, duckdb_result(sql, data_dir))
 
 

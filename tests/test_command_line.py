@@ -64,8 +64,9 @@ def run_apart(folder: Path, catalog: str, *arguments: str) -> subprocess.Complet
     """Run a command in a new process. The persistent catalog is an embedded one, kept in `folder`."""
     environment = {
         **os.environ,
+        "JAVA_TOOL_OPTIONS": "-XX:TieredStopAtLevel=1",
         "PYTHONPATH": str(Path(lakemover.__file__).parents[1]),
-        "PYSPARK_SUBMIT_ARGS": f"--master local[2] --conf spark.sql.catalogImplementation={catalog} pyspark-shell",
+        "PYSPARK_SUBMIT_ARGS": f"--master local[4] --conf spark.sql.catalogImplementation={catalog} pyspark-shell",
     }
     command = [sys.executable, "-m", "lakemover", *arguments, "--database", "db", "--lake-root", str(folder / "lake")]
     return subprocess.run(command, cwd=folder, env=environment, capture_output=True, text=True, timeout=300)

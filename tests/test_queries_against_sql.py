@@ -19,5 +19,6 @@ def _queries_with_sql():
 
 
 @pytest.mark.parametrize(("query", "sql_file"), list(_queries_with_sql()))
-def test_query_matches_its_sql(spark, data_dir, query, sql_file):
-    assert_matches_sql(query(spark, data_dir), sql_file.read_text(encoding="utf-8"), data_dir)
+def test_query_matches_its_sql(query_results, query, sql_file):
+    data_dir, results = query_results
+    assert_matches_sql(results[query].result(), sql_file.read_text(encoding="utf-8"), data_dir)

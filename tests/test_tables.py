@@ -16,6 +16,7 @@ from lakemover.lake.housekeeping import unused_folders
 from lakemover.lake.loading import reset_databases
 from lakemover.tables import StoredFiles
 from lakemover.tables.partitions import replace_rows
+from lakemover.tables.rehearsal import plain_scratch_lake
 from tests.support import assert_same_rows, local_files, local_path, session_settings
 
 
@@ -115,6 +116,21 @@ def test_unused_folders_are_not_guessed_without_the_catalog(lake):
         unused_folders(lake, "unknown")
 
 
+def test_rehearsals_share_plain_names_even_if_the_shared_folder_moves(spark, tmp_path):
+    with plain_scratch_lake(spark) as first:
+        first.managed("rehearsed").create().table("t").save(spark.range(1))
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}), plain_scratch_lake(spark) as second:
+            assert second.managed("rehearsed").create().tables() == []
+            assert local_path(second.managed("rehearsed").location()).is_relative_to(tmp_path)
+
+
+def test_rehearsal_leaves_a_real_database_alone(spark, tmp_path):
+    Lake(spark, str(tmp_path)).managed("real").create()
+    with plain_scratch_lake(spark) as rehearsal, pytest.raises(ProtectedData):
+        rehearsal.managed("real")
+
+
 def test_only_own_folders_are_discarded(spark, tmp_path):
     (tmp_path / "precious").mkdir()
     assert not storage.discard_folder(spark, str(tmp_path / "precious"))

@@ -143,12 +143,12 @@ def test_lines_of_real_files_are_numbered_across_splits(spark, tmp_path):
     assert lines == dict.fromkeys([*expected, ("db", "packed.gz", 1, "first"), ("db", "packed.gz", 2, "second")], 1)
 
 
-def test_existing_files_are_promoted_in_place_and_survive_a_reset(frame, lake, tmp_path):
+def test_existing_files_are_promoted_in_place_and_outlive_their_database(frame, lake, tmp_path):
     (tmp_path / "old" / "t").mkdir(parents=True)
     (tmp_path / "old" / "t" / "part").write_text("1,a\nx,\\N\n")
     listed = TextTable("old/t", "db", "t", "t", ",", StructType.fromDDL("id int, v string"))
     register_text_files(lake, listed, str(tmp_path))
     promote_schema("db", lake)
-    lake.database("db").reset()
+    lake.database("db").drop()
     assert_same_rows(lake.managed("db").table("t").read(), frame("id int, v string", (1, "a"), (None, None)))
     assert (tmp_path / "old" / "t" / "part").exists()
