@@ -6,15 +6,18 @@ import argparse
 import importlib
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemover import settings
-from lakemover.lake.housekeeping import unused_folders
+from lakemover.errors import ProtectedData
+from lakemover.lake.housekeeping import UnknownDatabase, unused_folders
 from lakemover.plans import migration
 from lakemover.plans.resume import migrate_resumably
 from lakemover.plans.runs import Run
+from lakemover.plans.work_list import NameConflict
 from lakemover.session import build_session
 from lakemover.tables import DelimitedText, Lake, Parquet, QuotedText
 from lakemover.warehouse.managed import reconcile_database
@@ -44,11 +47,16 @@ _REPORT_PACKAGES = ("plans", "sources", "lake", "warehouse", "reconcile", "catal
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if a table failed or a count differs, and 0 otherwise."""
+    """Run one command. The exit code is 1 if a table failed or a count differs, and 2 if the job was refused."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lakemover").setLevel(logging.INFO)
-    return arguments.handler(build_session(), arguments)
+    spark = build_session(settings={"spark.sql.catalogImplementation": arguments.catalog})
+    try:
+        return arguments.handler(spark, arguments)
+    except (FileNotFoundError, ProtectedData, NameConflict, UnknownDatabase) as refusal:
+        print(f"lakemover: {refusal}", file=sys.stderr)
+        return 2
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -64,6 +72,12 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("lakemover", description="Move databases into a lake and on into a warehouse.")
+    parser.add_argument(
+        "--catalog",
+        choices=("hive", "in-memory"),
+        default="hive",
+        help="hive is the cluster's metastore, or one in the working directory; in-memory ends with the command",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, job: Callable, handler: Callable) -> None:
@@ -148,8 +162,7 @@ def _call_job(spark: SparkSession, arguments: argparse.Namespace):
 def _migrate(spark: SparkSession, arguments: argparse.Namespace) -> int:
     run: Run = _call_job(spark, arguments)
     for step in sorted(run.steps, key=lambda step: (step.database_name, step.table_name, step.stage)):
-        detail = step.error.splitlines()[0] if step.error else "" if step.row_count is None else step.row_count
-        print(f"{step.database_name}.{step.table_name}", step.stage, step.action or step.status, detail, sep="\t")
+        print(f"{step.database_name}.{step.table_name}", step.stage, step.action or step.status, step.detail, sep="\t")
     if run.error:
         print(run.error)
     return 0 if run.succeeded else 1

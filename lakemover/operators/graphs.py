@@ -37,6 +37,8 @@ def longest_chains(links: DataFrame) -> DataFrame:
 
     A row of the state says that a node's chain is at least `length` plus the chain of `dst`, or just
     `length` once `dst` is null. A pass that settles no row proves that all open rows lead into cycles.
+    The state never outgrows the links and nodes; in return, levels of nodes with several unsettled links
+    take one pass each.
     """
     state = stage(links.select("src", "dst", F.lit(1).alias("length")), open=F.count("dst"))
     open_before = None

@@ -91,4 +91,4 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     with plain_scratch_lake(spark) as lake:
         source = FolderSource(spark, data_dir, "ledger", [*LEDGER_TABLES, "case_files"])
         run = migration.migrate_base_tables(source, "ledger", lake, Options(types="legacy", raise_on_failure=False))
-        return run.report().drop("action")
+        return run.report().drop("action", "quarantined_rows")

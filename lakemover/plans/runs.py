@@ -22,7 +22,7 @@ LAKE, MANAGED = "lake", "managed"
 
 STEP_COLUMNS = (
     "database_name string, table_name string, stage string, status string, action string,"
-    " row_count bigint, started_at timestamp, seconds double, error string"
+    " row_count bigint, quarantined_rows bigint, started_at timestamp, seconds double, error string"
 )
 RUN_COLUMNS = (
     "run_id string, job string, started_at timestamp, ended_at timestamp, seconds double, succeeded boolean,"
@@ -42,10 +42,18 @@ class Step:
     status: str
     action: str | None = None
     row_count: int | None = None
+    quarantined_rows: int | None = None
     started_at: datetime | None = None
     seconds: float | None = None
     error: str | None = None
 
+    @property
+    def detail(self) -> str:
+        """One line with the step's error or its rows."""
+        if self.status != "ok":
+            return (self.error or "").partition("\n")[0]
+        return f"{self.row_count} rows" + (f", {self.quarantined_rows} quarantined" if self.quarantined_rows else "")
+
 
 @dataclass
 class Run:
@@ -80,7 +88,7 @@ class Run:
             action = "refused" if isinstance(error, TableExists) else None
             step = replace(step, status="failed", action=action, error=self.explain(error))
         step = replace(step, seconds=time.monotonic() - clock)
-        _log.info("%s.%s, %s stage: %s", database, table, stage, step.error or f"{step.row_count} rows")
+        _log.info("%s.%s, %s stage: %s", database, table, stage, step.detail)
         self.steps.append(step)
         return step
 

@@ -15,8 +15,8 @@ from lakemover.tables import Namespace
 
 
 def count_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """`(table_name, row_count)` of each table, 0 for an empty one. Parquet is counted from its footers."""
-    return _stack(spark, {name: rows.agg(F.count(F.lit(1)).alias("row_count")) for name, rows in tables.items()})
+    """`(table_name, row_count)` of each table, 0 for an empty one. No column of a Parquet table is read."""
+    return _add_up(spark, {name: rows.select(F.lit(1).alias("row_count")) for name, rows in tables.items()})
 
 
 def row_counts(schema: Namespace) -> DataFrame:
@@ -27,8 +27,8 @@ def row_counts(schema: Namespace) -> DataFrame:
 def source_row_counts(source: Source, database: str) -> DataFrame:
     """`(table_name, row_count)` of a database's base tables, counted by the source, under their lake names."""
     listed = list_base_tables(source, database)
-    counts = {row.table_name: source.count(database, row.table_name) for row in listed.collect()}
-    return _stack(listed.sparkSession, counts).withColumn("table_name", lake_name_of("table_name"))
+    tallies = {row.table_name: source.tally(database, row.table_name) for row in listed.collect()}
+    return _add_up(listed.sparkSession, tallies).withColumn("table_name", lake_name_of("table_name"))
 
 
 def compare_counts(source_counts: DataFrame, target_counts: DataFrame) -> DataFrame:
@@ -44,5 +44,8 @@ def compare_counts(source_counts: DataFrame, target_counts: DataFrame) -> DataFr
     return source.join(target, "table_name", "full").withColumn("status", status)
 
 
-def _stack(spark: SparkSession, counts: Mapping[str, DataFrame]) -> DataFrame:
-    return stack_by("table_name", counts) if counts else local_frame(spark, [], "table_name string, row_count long")
+def _add_up(spark: SparkSession, tallies: Mapping[str, DataFrame]) -> DataFrame:
+    """All tables share one aggregation, so a schema of any size is counted in two stages."""
+    zeros = local_frame(spark, [(name, 0) for name in tallies], "table_name string, row_count long")
+    rows = zeros.unionByName(stack_by("table_name", tallies)) if tallies else zeros
+    return rows.groupBy("table_name").agg(F.sum("row_count").alias("row_count"))

@@ -27,9 +27,9 @@ class Source(ABC):
     def read(self, database: str, table: str) -> DataFrame:
         """Every row and column of a table, with the schema that it has now."""
 
-    def count(self, database: str, table: str) -> DataFrame:
-        """One row with the table's `row_count`."""
-        return self.read(database, table).agg(F.count(F.lit(1)).alias("row_count"))
+    def tally(self, database: str, table: str) -> DataFrame:
+        """Rows whose `row_count` adds up to the table's. A source that can count by itself returns just one."""
+        return self.read(database, table).select(F.lit(1).alias("row_count"))
 
     def redact(self, text: str) -> str:
         """A message without this source's credentials."""

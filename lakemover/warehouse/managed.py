@@ -18,10 +18,11 @@ IfExists = Literal["replace", "keep", "error"]
 
 
 class Outcome(NamedTuple):
-    """What became of a table (created, replaced or kept), and the rows that it holds now."""
+    """What became of a table (created, replaced or kept), the rows that it holds now, and those set aside."""
 
     action: str
     row_count: int
+    quarantined_rows: int = 0
 
 
 class Warehouse(ABC):

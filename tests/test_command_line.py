@@ -34,7 +34,7 @@ def lake_flags(lake) -> list[str]:
 def test_failed_table_gives_exit_code_one(lake, folder_source, capsys):
     flags = ["--source", str(folder_source), "--database", "db", *lake_flags(lake)]
     assert main(["migrate-base-tables", *flags, "--format", "text", "--delimiter", ",", "--quarantine-unsafe"]) == 1
-    assert "db.good\tmanaged\tcreated\t1\n" in capsys.readouterr().out
+    assert "db.good\tlake\tcreated\t1 rows, 1 quarantined\n" in capsys.readouterr().out
     assert main(["import-tables", *flags, "--tables", "good"]) == 0
     assert main(["promote-schema", *flags[2:]]) == 0
     assert lake.managed("db").table("good").read().count() == 2
@@ -54,6 +54,11 @@ def test_live_source_and_warehouse_come_from_settings(spark, lake, connection, t
     assert capsys.readouterr().out.endswith("orders\t3\t3\tmatch\n")
 
 
+def test_refusal_is_one_line_and_exit_code_two(lake, capsys):
+    assert main(["unused-folders", "--database", "unknown", *lake_flags(lake)]) == 2
+    assert capsys.readouterr().err.startswith("lakemover: This catalog does not know")
+
+
 def test_ready_made_query_writes_its_whole_result(spark, test_data, tmp_path):
     flags = ["--data-dir", str(test_data / "sf0.001"), "--output", str(tmp_path / "result")]
     assert main(["query", "reconcile_row_counts", *flags]) == 0
@@ -66,9 +71,10 @@ def run_apart(folder: Path, catalog: str, *arguments: str) -> subprocess.Complet
         **os.environ,
         "JAVA_TOOL_OPTIONS": "-XX:TieredStopAtLevel=1",
         "PYTHONPATH": str(Path(lakemover.__file__).parents[1]),
-        "PYSPARK_SUBMIT_ARGS": f"--master local[4] --conf spark.sql.catalogImplementation={catalog} pyspark-shell",
+        "PYSPARK_SUBMIT_ARGS": "--master local[4] pyspark-shell",
     }
-    command = [sys.executable, "-m", "lakemover", *arguments, "--database", "db", "--lake-root", str(folder / "lake")]
+    command = [sys.executable, "-m", "lakemover", "--catalog", catalog, *arguments]
+    command += ["--database", "db", "--lake-root", str(folder / "lake")]
     return subprocess.run(command, cwd=folder, env=environment, capture_output=True, text=True, timeout=300)
 
 
@@ -77,10 +83,10 @@ def test_new_process_resumes_from_storage_alone(tmp_path, folder_source):
     assert run_apart(tmp_path, "in-memory", *command).returncode == 1
     pq.write_table(pa.table({"id": [1]}), tmp_path / "tables" / "bad.parquet")
     assert run_apart(tmp_path, "in-memory", *command).stdout.splitlines() == [
-        "db.bad\tlake\tcreated\t1",
-        "db.bad\tmanaged\tcreated\t1",
-        "db.good\tlake\tkept\t2",
-        "db.good\tmanaged\tkept\t2",
+        "db.bad\tlake\tcreated\t1 rows",
+        "db.bad\tmanaged\tcreated\t1 rows",
+        "db.good\tlake\tkept\t2 rows",
+        "db.good\tmanaged\tkept\t2 rows",
     ]
 
 
@@ -88,7 +94,7 @@ def test_rerun_on_a_persistent_catalog_replaces_tables_but_deletes_no_earlier_fi
     command = ["migrate-base-tables", "--source", str(folder_source), "--format", "text"]
     run_apart(tmp_path, "hive", *command)
     earlier = list((tmp_path / "lake").glob("*/generation-*/good-*/part-*"))
-    assert "db.good\tmanaged\treplaced\t2" in run_apart(tmp_path, "hive", *command).stdout
+    assert "db.good\tmanaged\treplaced\t2 rows" in run_apart(tmp_path, "hive", *command).stdout
     assert len(earlier) == 2 and all(path.exists() for path in earlier)
     unused = run_apart(tmp_path, "hive", "unused-folders").stdout.splitlines()
     assert sorted(unused) == sorted(f"file:{path.parent}" for path in earlier)
