@@ -17,7 +17,6 @@ from lakemover.lake.housekeeping import UnknownDatabase, unused_folders
 from lakemover.plans import migration
 from lakemover.plans.resume import migrate_resumably
 from lakemover.plans.runs import Run
-from lakemover.plans.work_list import NameConflict
 from lakemover.session import build_session
 from lakemover.tables import DelimitedText, Lake, Parquet, QuotedText
 from lakemover.warehouse.managed import reconcile_database
@@ -54,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(settings={"spark.sql.catalogImplementation": arguments.catalog})
     try:
         return arguments.handler(spark, arguments)
-    except (FileNotFoundError, ProtectedData, NameConflict, UnknownDatabase) as refusal:
+    except (FileNotFoundError, ProtectedData, UnknownDatabase) as refusal:
         print(f"lakemover: {refusal}", file=sys.stderr)
         return 2
 

@@ -11,6 +11,7 @@ from lakemover.plans import migration
 from lakemover.plans.migration import Options
 from lakemover.plans.summaries import table_outcomes
 from lakemover.profiling.columns import table_shapes
+from lakemover.sources.discovery import list_databases
 from lakemover.sources.folder import ApplianceExtract, Extract, FolderSource, read_parquet_table
 from lakemover.tables import DelimitedText
 from lakemover.tables.rehearsal import plain_scratch_lake, scratch_lake
@@ -37,7 +38,7 @@ _REPORT_FAILURES = Options(raise_on_failure=False)
 
 def migrate_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the appliance's database `banking` end to end, and count each table in lake and warehouse."""
-    with plain_scratch_lake(spark) as lake:
+    with plain_scratch_lake(spark, "banking") as lake:
         source = ApplianceExtract(spark, data_dir, READABLE_TABLES)
         run = migration.migrate_database(source, "banking", lake, _REPORT_FAILURES)
         return table_outcomes(run).select("table_name", "status", "lake_rows", "managed_rows")
@@ -45,22 +46,23 @@ def migrate_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def migrate_owned_databases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate every database that the login MIGRATOR owns, less the system tables."""
-    with plain_scratch_lake(spark) as lake:
-        source = Extract(spark, data_dir, READABLE_TABLES)
+    source = Extract(spark, data_dir, READABLE_TABLES)
+    owned = [row.database_name for row in list_databases(source, "MIGRATOR").collect()]
+    with plain_scratch_lake(spark, *owned) as lake:
         run = migration.migrate_owned_databases(source, "MIGRATOR", lake, options=_REPORT_FAILURES)
         return table_outcomes(run).drop("column_names")
 
 
 def migrate_base_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the base tables of `Ledger`, and show the columns and rows that arrived."""
-    with plain_scratch_lake(spark) as lake:
+    with plain_scratch_lake(spark, "ledger") as lake:
         run = migration.migrate_base_tables(Extract(spark, data_dir, LEDGER_TABLES), "Ledger", lake, _REPORT_FAILURES)
         return table_outcomes(run).drop("database_name")
 
 
 def migrate_tables_concurrently(spark: SparkSession, data_dir: str, concurrency: int = 4) -> DataFrame:
     """Migrate a folder of tables of any schema as the database `trade`, several at a time."""
-    with plain_scratch_lake(spark) as lake:
+    with plain_scratch_lake(spark, "trade") as lake:
         source = FolderSource(spark, data_dir, "trade", TRADE_TABLES)
         run = migration.migrate_base_tables(source, "trade", lake, Options(concurrency=concurrency))
         return table_outcomes(run).drop("database_name", "status")
@@ -77,7 +79,7 @@ def migrate_through_text_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 def promote_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote the existing text lake `cards`, and count each managed table's columns, rows and nulls."""
     tables = text_tables(read_parquet_table(spark, data_dir, "external_tables"), "cards")
-    with plain_scratch_lake(spark) as lake:
+    with plain_scratch_lake(spark, "cards") as lake:
         for table in tables:
             register_text_lines(lake, table, storage.join_path(data_dir, "lake_lines.parquet"))
         migration.promote_schema("cards", lake)
@@ -88,7 +90,7 @@ def promote_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of a migration with the legacy types, which cannot hold the scans in `case_files`."""
-    with plain_scratch_lake(spark) as lake:
+    with plain_scratch_lake(spark, "ledger") as lake:
         source = FolderSource(spark, data_dir, "ledger", [*LEDGER_TABLES, "case_files"])
         run = migration.migrate_base_tables(source, "ledger", lake, Options(types="legacy", raise_on_failure=False))
         return run.report().drop("action", "quarantined_rows")

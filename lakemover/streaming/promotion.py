@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakemover.functions.text_fields import count_fields
 from lakemover.lake.quarantine import REASON
 from lakemover.lake.text_tables import PLACE, TextTable, decode_lines
+from lakemover.operators.frames import local_frame
 from lakemover.profiling.columns import table_shapes
 from lakemover.streaming.appending import TableStream, append_stream
 from lakemover.tables import Lake, Namespace
@@ -42,10 +43,11 @@ def promote_arrivals(
 
 def promotion_totals(tables: Sequence[TextTable], lake: Lake, quarantine: Namespace) -> DataFrame:
     """`(folder, managed_rows, quarantined_rows, null_cells)` of each table, as stored so far."""
+    if not tables:
+        return local_frame(lake.spark, [], "folder string, managed_rows long, quarantined_rows long, null_cells long")
     managed = {table.folder: lake.managed(table.database).table(table.name).read() for table in tables}
     totals = table_shapes(lake.spark, managed).withColumnsRenamed({"table_name": "folder", "row_count": "managed_rows"})
-    ragged = quarantine.table(RAGGED_LINES).read() if tables else totals
-    counted = ragged.groupBy("folder").agg(F.count(F.lit(1)).alias("quarantined_rows"))
+    counted = quarantine.table(RAGGED_LINES).read().groupBy("folder").agg(F.count(F.lit(1)).alias("quarantined_rows"))
     report = totals.join(counted, "folder", "left").fillna(0)
     return report.select("folder", "managed_rows", "quarantined_rows", "null_cells")
 

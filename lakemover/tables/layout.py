@@ -112,9 +112,9 @@ class Lake:
     def staging(self, database: str) -> Namespace:
         return self._namespace(self.managed_root or self.root, database, "_staging")
 
-    def companions(self, database: str) -> list[Namespace]:
-        """The schemas that are named after a lake database."""
-        return [self.external(database), self.managed(database), self.quarantine(database), self.staging(database)]
+    def schemas(self, database: str) -> list[Namespace]:
+        """A lake database and all the schemas that are named after it."""
+        return [kind(database) for kind in (self.database, self.external, self.managed, self.quarantine, self.staging)]
 
     def state_folder(self, *parts: str) -> str:
         """A folder for what jobs remember between runs. No reset touches it."""

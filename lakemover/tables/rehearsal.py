@@ -10,20 +10,12 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from lakemover import storage
-from lakemover.errors import ProtectedData
-from lakemover.tables.layout import Lake, Namespace
+from lakemover.tables.layout import Lake, drop_together
 
 _turn = threading.Lock()
-_named_last_turn: set[Namespace] = set()
 
-
-class _PlainLake(Lake):
-    def _namespace(self, root: str, database: str, suffix: str) -> Namespace:
-        namespace = super()._namespace(root, database, suffix)
-        if namespace not in _named_last_turn and namespace.exists():
-            raise ProtectedData(f"A rehearsal will not touch the existing database {namespace.name}")
-        _named_last_turn.add(namespace)
-        return namespace
+# The folder in which the last rehearsal that used a plain catalog name kept it.
+_last_home: dict[str, str] = {}
 
 
 def scratch_lake(spark: SparkSession) -> Lake:
@@ -32,14 +24,21 @@ def scratch_lake(spark: SparkSession) -> Lake:
 
 
 @contextmanager
-def plain_scratch_lake(spark: SparkSession) -> Iterator[Lake]:
-    """A new, empty lake with the real catalog names.
+def plain_scratch_lake(spark: SparkSession, *databases: str) -> Iterator[Lake]:
+    """A new, empty lake in which these databases have their real names, unless that could disturb anyone.
 
-    Jobs take turns at those names: a turn's databases stay for inspection until the next turn drops them.
+    Rehearsals take turns at the names, and each drops what the one before left under them. In a
+    persistent catalog, or where something else has one of the names, this is a `scratch_lake`.
     """
+    prefixed = scratch_lake(spark)
+    plain = replace(prefixed, prefix="")
+    schemas = {schema for database in databases for schema in plain.schemas(database)}
     with _turn:
-        for namespace in (replace(earlier, spark=spark) for earlier in _named_last_turn):
-            if namespace.exists() and namespace.lies_at_home():
-                namespace.drop()
-        _named_last_turn.clear()
-        yield _PlainLake(spark, storage.scratch_folder(spark, "lake"))
+        earlier = [replace(schema, home=_last_home.get(schema.name, schema.home)) for schema in schemas]
+        is_private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        if is_private and all(schema.lies_at_home() for schema in earlier if schema.exists()):
+            drop_together(earlier)
+            _last_home.update({schema.name: schema.home for schema in schemas})
+            yield plain
+        else:
+            yield prefixed

@@ -117,18 +117,23 @@ def test_unused_folders_are_not_guessed_without_the_catalog(lake):
 
 
 def test_rehearsals_share_plain_names_even_if_the_shared_folder_moves(spark, tmp_path):
-    with plain_scratch_lake(spark) as first:
-        first.managed("rehearsed").create().table("t").save(spark.range(1))
-    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}), plain_scratch_lake(spark) as second:
-            assert second.managed("rehearsed").create().tables() == []
-            assert local_path(second.managed("rehearsed").location()).is_relative_to(tmp_path)
+    with plain_scratch_lake(spark, "tried") as first:
+        first.managed("tried").create().table("t").save(spark.range(1))
+    assert spark.table("tried_mng.t").count() == 1
+    with (
+        session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),
+        session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}),
+        plain_scratch_lake(spark, "tried") as second,
+    ):
+        assert second.managed("tried").create().tables() == []
+        assert second.prefix == "" and local_path(second.managed("tried").location()).is_relative_to(tmp_path)
 
 
 def test_rehearsal_leaves_a_real_database_alone(spark, tmp_path):
-    Lake(spark, str(tmp_path)).managed("real").create()
-    with plain_scratch_lake(spark) as rehearsal, pytest.raises(ProtectedData):
-        rehearsal.managed("real")
+    Lake(spark, str(tmp_path)).managed("real").create().table("t").save(spark.range(1))
+    with plain_scratch_lake(spark, "real") as rehearsal:
+        rehearsal.managed("real").create().table("t").save(spark.range(5))
+    assert spark.table("real_mng.t").count() == 1
 
 
 def test_only_own_folders_are_discarded(spark, tmp_path):
