@@ -30,6 +30,9 @@ _BEND_BYTES = (1e5, 1e6, 1e7, 3e7, 1e8, 3e8, 1e9)
 # A table's own failure rate is trusted as much as the overall one once it has this many attempts.
 _PRIOR_ATTEMPTS = 5
 
+# The ridge penalty is shared among the training attempts, so a short history gives a cautious model.
+_PENALTY = 5
+
 _LONGEST_LOG_MS = math.log(2**63)
 _TABLE = ["database_name", "table_name"]
 _KNOWN_BEFOREHAND = ["attempt_id", *_TABLE, "stage", "started_at", "source_bytes", "column_count", "lob_columns"]
@@ -53,7 +56,8 @@ def forecast_durations(history: DataFrame, cutoff: date) -> DataFrame:
     traits = [*curve, *conditions, *[condition * is_large for condition in conditions]]
     log_ms = F.lit(typical["label"])
     if typical["label_spread"]:
-        log_ms = _fitted_score(LinearRegression(regParam=1e-3, solver="normal"), sized, traits)
+        regression = LinearRegression(regParam=_PENALTY / typical["attempts"], solver="normal")
+        log_ms = _fitted_score(regression, sized, traits)
     predicted = F.exp(F.least(F.greatest(log_ms, F.lit(0.0)), F.lit(_LONGEST_LOG_MS)))
     return sized.where("NOT is_training").select(
         "attempt_id", "stage", F.col("elapsed_ms").alias("actual_ms"), predicted.alias("predicted_ms")
@@ -82,8 +86,8 @@ def estimate_failure_risks(history: DataFrame, cutoff: date) -> DataFrame:
         (F.col("earlier") == 0).cast("double"),
     ]
     examples = _with_track_record(attempts)
-    log_odds = _fitted_score(LogisticRegression(regParam=3e-3, tol=1e-3, family="binomial"), examples, traits)
-    risk = 1 / (1 + F.exp(-log_odds))
+    regression = LogisticRegression(regParam=max(_PENALTY / typical["attempts"], 3e-3), tol=1e-3, family="binomial")
+    risk = 1 / (1 + F.exp(-_fitted_score(regression, examples, traits)))
     return examples.where("NOT is_training").select("attempt_id", "did_fail", risk.alias("failure_risk"))
 
 
@@ -101,7 +105,8 @@ def _prepare(history: DataFrame, cutoff: date, outcome: str, label: Column) -> t
     )
     trained = {name: F.when(F.col("is_training"), F.col(name)) for name in ("label", "size", "width")}
     spread = F.max(trained["label"]) - F.min(trained["label"])
-    staged = stage(attempts, label_spread=spread, **{name: F.avg(value) for name, value in trained.items()})
+    averages = {name: F.avg(value) for name, value in trained.items()}
+    staged = stage(attempts, attempts=F.count_if("is_training"), label_spread=spread, **averages)
     return staged.rows, {name: value or 0.0 for name, value in staged.measures.items()}
 
 

@@ -17,5 +17,7 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]], conc
 
     The threads inherit the caller's job group and scheduler pool. Results keep the order of the jobs.
     """
-    with ThreadPoolExecutor(concurrency) as pool:
-        return list(pool.map(lambda job: job(), [inheritable_thread_target(spark)(job) for job in jobs]))
+    # Each thread needs a copy of its own, made here in the calling thread.
+    inherit = [inheritable_thread_target(spark)(lambda: None) for _ in range(concurrency)]
+    with ThreadPoolExecutor(concurrency, initializer=lambda: inherit.pop()()) as pool:
+        return list(pool.map(lambda job: job(), jobs))

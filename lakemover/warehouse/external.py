@@ -25,6 +25,8 @@ def attach_external_schema(lake: Lake, database: str, concurrency: int = 4) -> l
     external = lake.external(database).create()
     for view in external.tables():
         if view.name not in names:
+            # DROP VIEW resolves the view's query, and would log an error for the table that is gone.
+            view.define_view("SELECT 1 AS gone")
             view.unregister()
     run_together(lake.spark, [partial(attach_table, lake, database, name) for name in names], concurrency)
     return external.tables()
