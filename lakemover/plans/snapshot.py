@@ -24,7 +24,7 @@ from lakemover.functions.sql_text import named
 from lakemover.operators.frames import Staged, local_frame, stage, union_all
 from lakemover.sources.base import Source
 from lakemover.tables import Lake
-from lakemover.warehouse.releases import switch_together
+from lakemover.warehouse.releases import open_staging, switch_together
 
 _DAY = "_changed_on"
 
@@ -98,7 +98,7 @@ def import_snapshot(
     copies = [_Copy(table) for table in sorted(tables, key=lambda table: table.append_only)]
     try:
         moment, passes = _settle(source, database, copies, max_passes)
-        staging, token = lake.staging(database).create(), storage.unique_token()
+        staging, token = open_staging(lake, database), storage.unique_token()
         staged = {copy.table.name: staging.table(f"snapshot_{token}_{copy.table.name}") for copy in copies}
         report = [
             (copy.table.name, staged[copy.table.name].save(copy.rows()), copy.last_change(), moment, passes)
@@ -107,7 +107,8 @@ def import_snapshot(
     finally:
         for fetched, _ in (fetch for copy in copies for fetch in copy.fetches):
             fetched.discard()
-    switch_together(staged, lake.database(database).create())
+    target = lake.database(database).create()
+    switch_together(staging, {table: target.table(name) for name, table in staged.items()})
     columns = "table_name string, row_count long, last_change string, snapshot_at string, passes int"
     times = {name: F.col(name).cast("timestamp_ntz") for name in ("last_change", "snapshot_at")}
     return local_frame(lake.spark, report, columns).withColumns(times)

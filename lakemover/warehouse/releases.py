@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from lakemover.functions.sql_text import quote_text
 from lakemover.operators.concurrency import run_together
 from lakemover.reconcile.bags import compare_by_fingerprint
 from lakemover.tables import Lake, Namespace, Table
 
+_PENDING_SWITCH = "switching"
+
 
 class Check(NamedTuple):
     """How a staged table compares with its source: `pass`, or the first of `schema`, `count`, `content` to differ."""
@@ -44,12 +48,13 @@ def publish_release(
         written = staged[name].save(candidates[name], "overwrite")
         return Check(written, verify(staged[name].read(), sources[name]))
 
-    staging = lake.staging(database).create()
+    staging = open_staging(lake, database)
     staged = {name: staging.table(f"{release}_{name}") for name in candidates}
     checks = run_together(lake.spark, [partial(stage_and_check, name) for name in staged], concurrency)
     passed = all(check.verdict == "pass" for check in checks)
     if passed:
-        switch_together(staged, lake.managed(database).create())
+        managed = lake.managed(database).create()
+        switch_together(staging, {table: managed.table(name) for name, table in staged.items()})
     return Release(passed, dict(zip(staged, checks)))
 
 
@@ -63,22 +68,40 @@ def verify(copy: DataFrame, source: DataFrame) -> str:
     return "pass" if compared.status == "match" else "content"
 
 
-def switch_together(staged: Mapping[str, Table], schema: Namespace) -> None:
-    """Hand the files of staged tables to the tables of the given names in a schema.
+def open_staging(lake: Lake, database: str) -> Namespace:
+    """The schema `<db>_staging`, after finishing a switch that a process which died has left half done."""
+    staging = lake.staging(database).create()
+    if staging.table(_PENDING_SWITCH).exists():
+        _carry_out_switch(staging)
+    return staging
+
+
+def switch_together(staging: Namespace, targets: Mapping[Table, Table]) -> None:
+    """Hand the files of each staged table to its target table.
 
     Only catalog entries change, within moments of each other. If one cannot be switched, those before
-    it are switched back. If the process dies, the staged tables are still there for a second call.
+    it are switched back. The whole switch is first recorded in one entry, for `open_staging` to finish.
     """
-    switched = []
+    moves = json.dumps({staged.name: (target.database, target.name) for staged, target in targets.items()})
+    staging.table(_PENDING_SWITCH).define_view(f"SELECT {quote_text(moves)} AS moves")
+    _carry_out_switch(staging)
+
+
+def _carry_out_switch(staging: Namespace) -> None:
+    pending, switched = staging.table(_PENDING_SWITCH), []
+    moves = json.loads(pending.read().first().moves)
     try:
-        for name, table in staged.items():
-            switched.append((schema.table(name), schema.table(name).point_at(table.files())))
+        for staged, names in moves.items():
+            target = Table(staging.spark, *names)
+            switched.append((target, target.point_at(staging.table(staged).files())))
     except Exception:
-        for table, previous in reversed(switched):
+        for target, previous in reversed(switched):
             if previous:
-                table.point_at(previous)
+                target.point_at(previous)
             else:
-                table.unregister()
+                target.unregister()
+        pending.unregister()
         raise
-    for table in staged.values():
-        table.unregister()
+    pending.unregister()
+    for staged in moves:
+        staging.table(staged).unregister()

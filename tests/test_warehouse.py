@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from lakemover import Parquet, row_counts
 from lakemover.errors import ProtectedData
+from lakemover.tables import Table
 from lakemover.tables.partitions import replace_rows
 from lakemover.warehouse import large_values, refresh
-from lakemover.warehouse.releases import publish_release, verify
+from lakemover.warehouse.releases import open_staging, publish_release, verify
 from tests.support import assert_same_rows, bag, local_files
 
 ENTRIES = "note string, at timestamp_ntz, day date"
@@ -132,6 +133,21 @@ def test_release_that_cannot_switch_one_table_switches_the_others_back(spark, la
     assert dict(row_counts(managed).collect()) == {"a": 1, "protected": 1}
 
 
+def test_switch_that_died_halfway_is_finished_by_the_next_job(spark, lake, monkeypatch):
+    def die_at_b(table, files, point_at=Table.point_at):
+        if table == lake.managed("db").table("b"):
+            raise SystemExit
+        return point_at(table, files)
+
+    first, second = ({name: spark.range(size) for name in "ab"} for size in (1, 2))
+    publish_release(lake, "db", "one", first, first)
+    with monkeypatch.context() as patched, pytest.raises(SystemExit):
+        patched.setattr(Table, "point_at", die_at_b)
+        publish_release(lake, "db", "two", second, second)
+    assert open_staging(lake, "db").tables() == []
+    assert dict(row_counts(lake.managed("db")).collect()) == {"a": 2, "b": 2}
+
+
 def test_values_kept_apart_come_back_whole(frame, lake, table):
     rows = frame("id int, text string, image binary", (1, "éé", b"12345"), (2, "ééé", b""), (3, None, None))
     side, columns = lake.database("db").create().table("side"), ["text", "image"]
