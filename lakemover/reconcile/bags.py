@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakemover.functions.aggregates import exact_total, sum_or_zero
 from lakemover.functions.json_values import flattened
+from lakemover.functions.predicates import is_among
 from lakemover.functions.sql_text import named
 from lakemover.operators.fingerprints import fingerprint_bags
 from lakemover.operators.frames import measure_each
@@ -25,9 +26,16 @@ _SAMPLE_BUCKETS = 1_000_000
 _SKETCH_BITS = 14
 
 
-def row_differences(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Each distinct row that the sides hold a different number of times, with both numbers of copies."""
-    return _copies(source, target).where(F.col("source_copies") != F.col("target_copies"))
+def row_differences(source: DataFrame, target: DataFrame, day: str | None = None) -> DataFrame:
+    """Each distinct row that the sides hold a different number of times, with both numbers of copies.
+
+    With a date column `day`, a first scan compares the days' fingerprints, and only the rows of days that
+    differ are shuffled. The shuffle then grows with the damage rather than with the table.
+    """
+    suspect = F.lit(True)
+    if day:
+        suspect = is_among(source.schema[day], differing_days(compare_by_fingerprint(source, target, [day]), day))
+    return _copies(source, target, suspect).where(F.col("source_copies") != F.col("target_copies"))
 
 
 def control_totals(source: DataFrame, target: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
@@ -66,6 +74,11 @@ def compare_fingerprints(source: DataFrame, target: DataFrame, keys: Sequence[st
     return _both_sides(source, target).groupBy(*map(named, keys)).agg(*rows, *prints).withColumn("status", status)
 
 
+def differing_days(compared: DataFrame, day: str) -> list[str | None]:
+    """The days, as text, on which compared fingerprints do not match. The calendar bounds their number."""
+    return [value for (value,) in compared.where("status != 'match'").select(named(day).cast("string")).collect()]
+
+
 def check_sample(source: DataFrame, target: DataFrame, key: str, fraction: float = 0.05) -> DataFrame:
     """Compare all rows of a sample of keys. A hash of the key decides, so both sides and every rerun agree."""
     is_taken = named(key).isNotNull() & (F.pmod(F.xxhash64(named(key)), _SAMPLE_BUCKETS) < fraction * _SAMPLE_BUCKETS)
@@ -115,7 +128,7 @@ def _both_sides(source: DataFrame, target: DataFrame) -> DataFrame:
     return source.withColumn(_IN_SOURCE, F.lit(True)).unionByName(copied.withColumn(_IN_SOURCE, F.lit(False)))
 
 
-def _copies(source: DataFrame, target: DataFrame, condition: Column | str = "true") -> DataFrame:
+def _copies(source: DataFrame, target: DataFrame, condition: Column) -> DataFrame:
     return (
         _both_sides(source, target)
         .where(condition)

@@ -26,7 +26,7 @@ def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_row_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting that source and copy hold a different number of times."""
-    return bags.row_differences(*_source_and_copy(spark, data_dir, "postings"))
+    return bags.row_differences(*_source_and_copy(spark, data_dir, "postings"), day="booked_on")
 
 
 def reconcile_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:

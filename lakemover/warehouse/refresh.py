@@ -14,7 +14,7 @@ from lakemover.functions.sql_text import named, quote_text
 from lakemover.lake.quarantine import REASON
 from lakemover.operators.fingerprints import fingerprint_bags
 from lakemover.operators.frames import stage
-from lakemover.reconcile.bags import compare_fingerprints
+from lakemover.reconcile.bags import compare_fingerprints, differing_days
 from lakemover.tables import Table
 from lakemover.tables.partitions import replace_rows
 
@@ -61,8 +61,7 @@ def repair_days(target: Table, source: DataFrame, day: str, totals: Sequence[str
     expected = stage(fingerprint_bags(source, [day])).rows
     before = stage(compare_fingerprints(expected, fingerprint_bags(target.read(), [day], source.columns), [day])).rows
     differs = F.col("status") != "match"
-    days = [value for (value,) in before.where(differs).select(named(day).cast("string")).collect()]
-    if days:
+    if days := differing_days(before, day):
         on_those_days = is_among(source.schema[day], days)
         replace_rows(target, on_those_days, source.where(on_those_days))
 

@@ -10,6 +10,7 @@ import pytest
 
 from lakemover import Connection, Lake, build_session, storage
 from lakemover.operators.frames import local_frame
+from lakemover.operators.joins import HOT_KEY_ROWS
 from tests import awkward_bank
 from tests.support import session_settings
 
@@ -58,7 +59,9 @@ def built_extracts(test_data, tmp_path_factory) -> dict[str, str]:
 def _open_extract(request) -> Iterator[str]:
     spark, test_data, built = map(request.getfixturevalue, ("spark", "test_data", "built_extracts"))
     name, _, unusual = request.param.partition("-")
-    with session_settings(spark, UNUSUAL_SESSION if unusual else {}):
+    with session_settings(spark, UNUSUAL_SESSION if unusual else {}), pytest.MonkeyPatch.context() as patched:
+        # In so small an extract, three rows make a key hot, so that joins without broadcasts take both paths.
+        patched.setattr("lakemover.operators.joins.HOT_KEY_ROWS", 3 if unusual else HOT_KEY_ROWS)
         yield built.get(name) or str(test_data / name)
 
 

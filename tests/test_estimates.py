@@ -105,6 +105,11 @@ def test_fingerprints_find_exactly_the_days_that_differ(spark, data_dir):
         assert len(day.target_fingerprint or "") == (64 if day.target_rows else 0)
 
 
+def test_narrowing_by_fingerprints_finds_the_same_rows_as_comparing_all(spark, data_dir):
+    sides = [spark.read.parquet(f"{data_dir}/{table}.parquet") for table in ("postings", "managed_postings")]
+    assert bag(bags.row_differences(*sides, day="booked_on")) == bag(bags.row_differences(*sides))
+
+
 def assert_sound_lanes(plan):
     total, largest = sum(row.size_bytes for row in plan), max((row.size_bytes for row in plan), default=0)
     assert {row.lane for row in plan} <= set(range(1, 17))
