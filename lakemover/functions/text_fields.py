@@ -144,6 +144,9 @@ def split_sql(line: str, delimiter: str) -> str:
 
 def typed_fields_sql(fields: str, schema: T.StructType, null_markers: Collection[str]) -> list[str]:
     """A select list that fills the schema from an array of fields. Missing fields are null."""
+    if not schema.fields:
+        # No file format stores rows without any column.
+        return ["true AS has_no_columns"]
     return [
         f"{parse_sql(null_if_sql(f'get({fields}, {index})', null_markers), field.dataType)}"
         f" AS {quote_name(field.name)}"

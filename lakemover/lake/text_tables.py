@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from lakemover import storage
 from lakemover.functions import text_fields
 from lakemover.functions.names import EXTERNAL_SUFFIX, distinct_names, lake_name
-from lakemover.functions.sql_text import quote_name, quote_text
+from lakemover.functions.sql_text import named, quote_name, quote_text
 from lakemover.operators.frames import stage
 from lakemover.operators.joins import join_lookup
 from lakemover.tables import DelimitedText, Lake
@@ -38,6 +38,10 @@ class TextTable:
     delimiter: str
     schema: T.StructType
 
+    def managed_rows(self, lake: Lake) -> DataFrame:
+        """The listed columns of the table's managed copy."""
+        return lake.managed(self.database).table(self.name).read().select([named(name) for name in self.schema.names])
+
 
 def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     """The `lines` of all text files below `root`, compressed or not, with folders relative to it.

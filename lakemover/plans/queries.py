@@ -83,7 +83,7 @@ def promote_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         for table in tables:
             register_text_lines(lake, table, storage.join_path(data_dir, "lake_lines.parquet"))
         migration.promote_schema("cards", lake)
-        managed = {table.name: lake.managed("cards").table(table.name).read() for table in tables}
+        managed = {table.name: table.managed_rows(lake) for table in tables}
         listed_as = {table.name: table.listed_as for table in tables}
         return stage(table_shapes(spark, managed)).rows.replace(listed_as, subset="table_name")
 

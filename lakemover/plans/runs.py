@@ -57,7 +57,7 @@ class Step:
 
 @dataclass
 class Run:
-    """The steps of one job, in the order in which they ended, and the `error` that stopped the job as a whole."""
+    """The steps of one job, in the order in which they ended, and any `error` outside those steps."""
 
     job: str
     lake: Lake
@@ -96,6 +96,10 @@ class Run:
         """Record a step that could not start."""
         self.steps.append(Step(database, table, stage, "skipped"))
 
+    def fail(self, reason: str) -> None:
+        """Record a failure that is no single table's."""
+        self.error = f"{self.error}\n{reason}" if self.error else reason
+
     def explain(self, error: BaseException) -> str:
         """An error's message, without stack frames and credentials."""
         lines = [line for line in str(error).splitlines() if not line.startswith(("\tat ", "\t\tat ", "\t..."))]
@@ -110,8 +114,8 @@ class MigrationFailed(Exception):
     """Some tables failed. All others were finished first, and `run` tells which is which."""
 
     def __init__(self, run: Run) -> None:
-        failed = ", ".join(f"{step.database_name}.{step.table_name} ({step.stage})" for step in run.failures)
-        super().__init__(run.error or f"{run.job} failed for {failed}")
+        failed = [f"{step.database_name}.{step.table_name} ({step.stage})" for step in run.failures]
+        super().__init__(f"{run.job} failed: {', '.join(filter(None, [*failed, run.error]))}")
         self.run = run
 
 
@@ -122,7 +126,7 @@ def logged_run(job: str, lake: Lake, redact: Callable[[str], str], raise_on_fail
     try:
         yield run
     except BaseException as stop:
-        run.error = run.explain(stop)
+        run.fail(run.explain(stop))
         raise
     finally:
         _append_to_log(run)

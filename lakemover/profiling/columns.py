@@ -20,7 +20,7 @@ def table_shapes(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFr
     """`(table_name, column_count, row_count, null_cells)` of each table."""
 
     def shape(rows: DataFrame) -> DataFrame:
-        nulls = ", ".join(f"count(1) - count({quote_name(name)})" for name in rows.columns)
+        nulls = ", ".join(f"count(1) - count({quote_name(name)})" for name in rows.columns) or "0L"
         return rows.selectExpr(
             f"{len(rows.columns)} AS column_count",
             "count(1) AS row_count",

@@ -45,7 +45,7 @@ def promotion_totals(tables: Sequence[TextTable], lake: Lake, quarantine: Namesp
     """`(folder, managed_rows, quarantined_rows, null_cells)` of each table, as stored so far."""
     if not tables:
         return local_frame(lake.spark, [], "folder string, managed_rows long, quarantined_rows long, null_cells long")
-    managed = {table.folder: lake.managed(table.database).table(table.name).read() for table in tables}
+    managed = {table.folder: table.managed_rows(lake) for table in tables}
     totals = table_shapes(lake.spark, managed).withColumnsRenamed({"table_name": "folder", "row_count": "managed_rows"})
     counted = quarantine.table(RAGGED_LINES).read().groupBy("folder").agg(F.count(F.lit(1)).alias("quarantined_rows"))
     report = totals.join(counted, "folder", "left").fillna(0)

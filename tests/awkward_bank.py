@@ -184,6 +184,7 @@ def _text_lake() -> tuple[list[tuple], list[tuple]]:
         ("cards", "card_swipes", ",", typed("bigint", "bigint", "string", "string", "double", "int", "boolean")),
         ("cards", "card disputes", ",", typed("int")),
         ("cards", "card_disputes", "|", [("a.b c", "int"), ("A.B C", "date"), (None, "boolean"), None]),
+        ("cards", "bare", ",", []),
         ("cards", "select", ".*", [("line", "string"), ("fields", "double")]),
         ("wires", "wire_orders", None, typed("bigint", "bigint", "string", "string", "double", "string", "string")),
         ("ledger", "accounts", "", drifted),
@@ -208,6 +209,7 @@ def _text_lake() -> tuple[list[tuple], list[tuple]]:
     files = {
         ("lake/cards/card_swipes", "a"): swipes + swipes[:2],
         ("lake/cards/card_disputes", "a"): ["1|x|true|y", "x|\\N|no|", "1", "1|2|3|4|5"],
+        ("lake/cards/bare", "a"): ["", "x,y"],
         ("lake/cards/select", "a"): ["a.*1.5", "abc", ".*.*"],
         ("lake/wires/wire_orders", "a"): [line.replace("|", "\x01") for line in wires],
         ("lake/wires/wire_orders", "b"): [line.replace("|", "\x01") for line in broken],
