@@ -1,8 +1,8 @@
 """Importing related tables from a source that is still being written, so that all show the same moment.
 
 Parallel readers cannot share a transaction, so the import is optimistic. Each table has a timestamp
-that every insert and update sets. Its rows are grouped by that timestamp's day, and a day's row count
-and latest timestamp change with any insert, update, delete or late arrival in it. A pass compares
+that every insert and update sets. Its rows are grouped by that timestamp's day, and the fingerprint
+of a day's timestamps changes with any insert, update, delete or late arrival in it. A pass compares
 these markers with those of the copy and fetches the days that differ. The first pass thus copies
 everything, and later ones ever less. A pass that finds nothing proves that, when it began, every
 table equalled its copy.
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from lakemover import storage
 from lakemover.functions.predicates import is_among
 from lakemover.functions.sql_text import named
+from lakemover.operators.fingerprints import fingerprint_bags
 from lakemover.operators.frames import Staged, local_frame, stage, union_all
 from lakemover.sources.base import Source
 from lakemover.tables import Lake
@@ -28,8 +29,8 @@ from lakemover.warehouse.releases import open_staging, switch_together
 
 _DAY = "_changed_on"
 
-# By day, as text: the number of rows and the latest timestamp, as text that sorts in time order.
-_Markers = dict[str | None, tuple[int, str | None]]
+# By day, as text: the timestamps' fingerprint and the latest of them, as text that sorts in time order.
+_Markers = dict[str | None, tuple[str, str | None]]
 
 
 class SourceKeptChanging(Exception):
@@ -76,9 +77,10 @@ class _Copy:
         return union_all(current).drop(_DAY)
 
     def _markers_of(self, rows: DataFrame) -> _Markers:
-        latest = F.max(named(self.table.changed_at)).cast("string")
-        per_day = rows.groupBy(F.col(_DAY).cast("string")).agg(F.count(F.lit(1)), latest)
-        return {day: (row_count, stamp) for day, row_count, stamp in per_day.collect()}
+        latest = F.max(named(self.table.changed_at)).cast("string").alias("latest")
+        per_day = fingerprint_bags(rows, [_DAY], [self.table.changed_at], [latest])
+        markers = per_day.select(F.col(_DAY).cast("string"), "fingerprint", "latest").collect()
+        return {day: (fingerprint, stamp) for day, fingerprint, stamp in markers}
 
     def _on_days(self, rows: DataFrame, days: set[str | None]) -> DataFrame:
         """The rows of some days. The lower bound is there because a database can evaluate it."""

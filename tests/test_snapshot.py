@@ -53,6 +53,17 @@ def test_balances_agree_with_postings_although_both_changed_during_the_import(fr
     assert report["postings"].row_count == 4 < len(bank.postings)
 
 
+def test_change_that_keeps_a_days_count_and_latest_time_is_noticed(frame, lake):
+    def open_day(bank):
+        bank.accounts = {1: (0, datetime(2024, 1, 1, 8)), 2: (0, datetime(2024, 1, 1, 20))}
+
+    def swap_one(bank):
+        bank.accounts = {3: (0, datetime(2024, 1, 1, 9)), 2: bank.accounts[2]}
+
+    import_snapshot(Bank(frame, [open_day, swap_one]), "db", TABLES, lake)
+    assert bag(lake.database("db").table("accounts").read().select("account")) == {(2,): 1, (3,): 1}
+
+
 def test_quiet_source_takes_one_copy_and_one_check(frame, lake):
     assert {row.passes for row in import_snapshot(Bank(frame, []), "db", TABLES, lake).collect()} == {2}
 
