@@ -67,7 +67,6 @@ def spell(value: Column, data_type: T.DataType) -> Column:
 def spell_line(schema: T.StructType, delimiter: str, null_marker: str) -> Column:
     """A whole row as one line."""
     require_spellable(schema)
-    require_safe_delimiter(delimiter)
     fields = [F.coalesce(spell(named(field.name), field.dataType), F.lit(null_marker)) for field in schema]
     return F.concat_ws(delimiter, *fields)
 
@@ -75,7 +74,6 @@ def spell_line(schema: T.StructType, delimiter: str, null_marker: str) -> Column
 def spell_quoted_line(schema: T.StructType, delimiter: str, null_field: str) -> Column:
     """A whole row as one record of CSV, with text in quotes wherever a reader could otherwise change it."""
     require_spellable(schema)
-    require_safe_delimiter(delimiter)
     needs_quotes = rf'["\r\n]|{re.escape(delimiter)}|\A([\x00- {_BYTE_ORDER_MARK}]|\z)|[\x00- ]\z'
 
     def quoted(value: Column, data_type: T.DataType) -> Column:
@@ -90,12 +88,6 @@ def spell_quoted_line(schema: T.StructType, delimiter: str, null_field: str) ->
     return F.concat_ws(delimiter, *fields)
 
 
-def require_safe_delimiter(delimiter: str) -> None:
-    """Refuse a delimiter that a number, a date, a quote or the null marker could hold."""
-    if not re.fullmatch(r'[^0-9A-Za-z .:+\-"\\\r\n]', delimiter):
-        raise ValueError(f"The delimiter {delimiter!r} must be one character that only text can hold")
-
-
 def has_line_break(text: Column) -> Column:
     """Whether a text holds CR or LF."""
     return text.contains("\n") | text.contains("\r")
@@ -115,6 +107,9 @@ def unsafe_reason(schema: T.StructType, delimiter: str, null_marker: str) -> Col
             )
         elif isinstance(field.dataType, FLOATING_TYPES):
             reasons.append(F.when(F.abs(value) >= float("inf"), f"{field.name} is not a finite number"))
+        elif isinstance(field.dataType, T.TimestampType):
+            is_ambiguous = value.cast("timestamp_ntz").cast(field.dataType) != value
+            reasons.append(F.when(is_ambiguous, f"{field.name} lies in an hour that the session's zone repeats"))
     return F.coalesce(*reasons, F.lit(None).cast("string"))
 
 

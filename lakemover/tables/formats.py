@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
@@ -46,6 +47,9 @@ class StoredFiles:
 class TableFormat(ABC):
     """A way to store rows as files."""
 
+    def require_writable(self) -> None:
+        """Refuse settings under which the files could not be read back. Existing files may still have them."""
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Spread rows over tasks in the way that `write` wants them. Most formats take them as they come."""
         return rows
@@ -90,12 +94,16 @@ class DelimitedText(_Text):
     delimiter: str = text_fields.CONTROL_A
     null_marker: str = text_fields.NULL_MARKER
 
+    def require_writable(self) -> None:
+        _require_safe_delimiter(self.delimiter, self.null_marker)
+
     def unsafe_reason(self, schema: T.StructType) -> Column:
         """Why this format cannot hold a row; null if it can."""
         return text_fields.unsafe_reason(schema, self.delimiter, self.null_marker)
 
     def line(self, schema: T.StructType) -> Column:
         """A row as its line, whether or not that is safe."""
+        self.require_writable()
         return text_fields.spell_line(schema, self.delimiter, self.null_marker)
 
     def write(self, rows: DataFrame, folder: str) -> StoredFiles:
@@ -122,7 +130,11 @@ class QuotedText(_Text):
 
     delimiter: str = ","
 
+    def require_writable(self) -> None:
+        _require_safe_delimiter(self.delimiter, '"')
+
     def write(self, rows: DataFrame, folder: str) -> StoredFiles:
+        self.require_writable()
         # The reader swaps every empty field for this word before it looks for nulls. Were the word
         # empty too, as it is by default, `""` would come back as null.
         null_word = f"null-{storage.unique_token()}"
@@ -142,3 +154,9 @@ def typed_select_sql(table: str, properties: Mapping[str, str]) -> str:
     columns = ", ".join(text_fields.typed_fields_sql("fields", schema, [layout["null_marker"]]))
     fields = text_fields.split_sql("line", layout["delimiter"])
     return f"SELECT {columns} FROM (SELECT {fields} AS fields FROM {table})"
+
+
+def _require_safe_delimiter(delimiter: str, reserved: str) -> None:
+    """Refuse a delimiter that could stand in a number or a date, or is one of the format's `reserved` characters."""
+    if not re.fullmatch(r"[^0-9A-Za-z .:+\-\r\n]", delimiter) or delimiter in reserved:
+        raise ValueError(f"The delimiter {delimiter!r} must be one character that only text can hold")

@@ -6,7 +6,7 @@
     <db>_quarantine  rows set aside        <root>/<db>_quarantine/...
     <db>_staging     unpublished releases  <managed root>/<db>_staging/...
 
-Run logs, journals and the progress of streams are kept in `<root>/job-state/`.
+Run logs and journals are kept in `<root>/job-state/`, and streamed tables in their schema's `streams/` folder.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ from lakemover.lake.quarantine import REASON
 from lakemover.operators.fingerprints import fingerprint_bags
 from lakemover.operators.frames import stage
 from lakemover.reconcile.bags import compare_fingerprints, differing_days
-from lakemover.tables import Table
+from lakemover.tables import Parquet, Table
 from lakemover.tables.partitions import replace_rows
 
 # The table property that holds the mark of a catch-up until it has finished.
@@ -113,7 +113,9 @@ def merge_latest(target: Table, source: DataFrame, key: str, changed_at: str, qu
         for field in values
     }
     rows = offered.join(stored, key, "full").withColumns({**merged, "action": action})
-    target.save(rows.select(*map(named, source.columns), "action"), "overwrite")
+    partition_by = target.files().partition_by
+    layout = Parquet(partition_by if partition_by in source.columns else None)
+    target.save(rows.select(*map(named, source.columns), "action"), "overwrite", layout)
 
 
 def _add_to_quarantine(quarantine: Table, rows: DataFrame) -> None:

@@ -95,6 +95,13 @@ def test_quarantined_rows_keep_their_source_types_and_get_a_reason(frame, table,
     }
 
 
+def test_instant_that_shares_its_local_time_with_an_earlier_one_is_quarantined(spark, frame, table, quarantine):
+    first, second = (datetime(2024, 11, 3, hour, 30, tzinfo=UTC) for hour in (5, 6))
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        assert load_text_table(frame("at timestamp", (first,), (second,)), table, quarantine) == (1, 1)
+    assert bag(quarantine.read().select("at")) == {(second,): 1}
+
+
 def test_without_a_quarantine_an_unsafe_row_fails_the_table(frame, table):
     with pytest.raises(Exception, match="a holds a line break"):
         table.save(frame("a string", ("x\ny",)), file_format=DelimitedText())

@@ -99,6 +99,13 @@ def test_second_merge_changes_only_the_action_and_keeps_the_quarantine(frame, la
         assert bag(quarantine.read()) == {(*keyless, "id is null"): 2}
 
 
+def test_merge_keeps_the_tables_partitioning(frame, lake, table, layout):
+    table.save(frame(ENTRIES, entry("old", 1)), file_format=layout)
+    quarantine = lake.quarantine("db").create().table("t")
+    refresh.merge_latest(table, frame(ENTRIES, entry("new", 2)), "note", "at", quarantine)
+    assert table.files().partition_by == layout.partition_by and table.read().count() == 2
+
+
 @pytest.mark.parametrize(
     ("schema", "rows", "verdict"),
     [
