@@ -1,26 +1,42 @@
-"""A many-to-one join in which no key can overload a task."""
+"""Many-to-one joins in which no key can overload a task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemover.functions.sql_text import quote_name
+from lakemover.functions.sql_text import named
 
-# A key is hot if it is among this many most frequent ones and has at least this many rows.
-HOT_KEYS = 1024
+# A key is hot if it holds over half of a task's even share of the rows, and at least this many.
 HOT_KEY_ROWS = 1000
 
-MAX_BROADCAST_ROWS = 16 * HOT_KEYS
+# Salted parts land in tasks at random, so it takes many small ones to load the tasks evenly.
+_LEAST_SALTS = 256
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which the session deals out a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def input_bytes(frame: DataFrame) -> int:
+    """The size of all that a frame reads, or the estimate of its result if that is larger.
+
+    The estimate alone is no bound: it scales by column types, and so undercounts texts and arrays.
+    """
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    sizes = [int(str(node.stats().sizeInBytes())) for node in (plan, *map(leaves.apply, range(leaves.size())))]
+    return max(sizes[0], sum(sizes[1:]))
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether the frame's `input_bytes` are within `spark.sql.autoBroadcastJoinThreshold`."""
+    return input_bytes(frame) <= frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def join_lookup(
@@ -28,21 +44,57 @@ def join_lookup(
 ) -> DataFrame:
     """Join `rows` to a `lookup` that has one or a few rows per key. Both must give the keys the same types.
 
-    A lookup within the session's broadcast limit is broadcast whole. Of a larger one, only the rows
-    for the hot keys are, so that the rows of those keys stay in the tasks that read them, and only the
-    evenly spread rest is shuffled. Adaptive execution alone would not split a hot key where an
-    aggregation on the join key precedes or follows the join.
+    A lookup within the session's broadcast limit is broadcast. Otherwise a scan of the key columns
+    alone finds the hot keys, and one salted join spreads their rows over all tasks. Adaptive execution
+    alone would not split a hot key where an aggregation on the join key precedes or follows the join.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    key_hash = f"xxhash64({', '.join(map(quote_name, keys))})"
-    sizes = rows.groupBy(F.expr(key_hash).alias("key")).count()
-    hot = sizes.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count")).take(HOT_KEYS)
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{row.key}L' for row in hot)})") if hot else None
-    if is_hot is None or lookup.where(is_hot).count() > MAX_BROADCAST_ROWS:
+    key_hash = F.xxhash64(*map(named, keys))
+    hot = _hot_keys(rows.select(key_hash.alias("_key")))
+    if hot is None:
         return rows.join(lookup, keys, how)
 
-    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
-    return in_place.unionByName(rows.where(~is_hot).join(lookup, keys, how))
+    def salted(frame: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        counted = frame.withColumn("_key", key_hash).join(F.broadcast(hot), "_key", "left")
+        return counted.select(*map(named, frame.columns), salt(F.coalesce("_salts", F.lit(1))).alias("_salt"))
+
+    # A retried task must salt each row as before, so the salt cannot be random or follow the order of rows.
+    hashable = [named(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    spread = salted(rows, lambda salts: F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))
+    copied = salted(lookup, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def with_group_values(
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregates: Sequence[Column],
+    spread_by: Sequence[str],
+    refine: Callable[[DataFrame], DataFrame] = lambda groups: groups,
+) -> DataFrame:
+    """Add aggregates of each row's group, as a window over non-null `keys` would, without gathering the group.
+
+    Rows are salted by the columns `spread_by`, and a group's values go to just the salts that it has.
+    `refine` may add columns to the groups, or filter them, which drops their rows.
+    """
+    salts = F.lit(shuffle_partitions(rows.sparkSession))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
+    groups = refine(salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"), *aggregates))
+    return salted.join(groups.withColumn("_salt", F.explode_outer("_salt")), [*keys, "_salt"]).drop("_salt")
+
+
+def _hot_keys(keys: DataFrame) -> DataFrame | None:
+    """`(_key, _salts)` for every hot key, if there is one. There cannot be more than two per task."""
+    spark = keys.sparkSession
+    most = 2 * shuffle_partitions(spark)
+    sizes = dict(keys.rollup("_key").count().orderBy(F.desc("count")).take(most + 1))
+    total = sizes.pop(None, 0)
+    entries = [
+        f"({key}L, {min(size, max(_LEAST_SALTS, math.ceil(2 * most * size / total)))})"
+        for key, size in sizes.items()
+        if size * most > total and size >= HOT_KEY_ROWS
+    ]
+    return spark.sql(f"SELECT * FROM VALUES {', '.join(entries)} AS hot(_key, _salts)") if entries else None

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import datetime
 from functools import cache
 
@@ -41,9 +42,27 @@ def test_lookup_too_large_to_broadcast_joins_exactly_and_evenly(spark, skewed, h
     assert largest_task_share(joined) < 0.15 < 0.4 < largest_task_share(skewed.join(lookup, "key", how))
 
 
-def test_lookup_with_many_rows_for_a_hot_key_is_not_broadcast(spark, skewed):
-    lookup = spark.range(joins.MAX_BROADCAST_ROWS + 1).select((F.col("id") * 0).alias("key"))
-    assert "Broadcast" not in physical_plan(joins.join_lookup(skewed, lookup, ["key"]))
+def test_hot_key_with_many_lookup_rows_is_still_split_in_one_scan(spark, skewed):
+    lookup = spark.range(20_000).select((F.col("id") * 0).alias("key"))
+    plan = physical_plan(joins.join_lookup(skewed, lookup, ["key"]))
+    assert re.search(r"SortMergeJoin \[key#\w+, _salt#\w+\]", plan)
+    assert plan.count("Range (0, 30000") == 1
+
+
+def test_wide_values_count_towards_the_broadcast_limit(spark, tmp_path):
+    values = F.transform(F.sequence(F.lit(1), F.lit(200)), lambda no: F.xxhash64(no, "id"))
+    labels = {f"label_{no}": F.lit("") for no in range(20)}
+    spark.range(200).withColumns({"values": values, **labels}).write.parquet(str(tmp_path / "wide"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert not joins.fits_broadcast(spark.read.parquet(str(tmp_path / "wide")).select("id", "values"))
+
+
+def test_group_values_equal_a_window_but_stay_spread(skewed):
+    keyed = skewed.dropna()
+    totals = joins.with_group_values(keyed, ["key"], [F.sum("id").alias("total")], spread_by=["id"])
+    windowed = keyed.select("key", "id", F.sum("id").over(Window.partitionBy("key")).alias("total"))
+    assert_same_rows(totals, windowed)
+    assert largest_task_share(totals) < 0.25
 
 
 def test_small_lookup_is_broadcast_without_a_shuffle(spark):
