@@ -7,14 +7,13 @@ has a name of its own making and is remembered, and `discard_folder` leaves any
 from __future__ import annotations
 
 import tempfile
-import threading
 import uuid
+from functools import cache
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 _own_folders: set[str] = set()
-_setup_lock = threading.Lock()
 
 
 def join_path(root: str, *parts: str) -> str:
@@ -49,14 +48,15 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    with _setup_lock:
-        configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if configured:
-            return configured
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="lakemover-"))
-        return context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not configured and not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    return configured or _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='lakemover-')}"
 
 
 def new_folder(spark: SparkSession, parent: str, label: str) -> str:
@@ -111,11 +111,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Add a small text file to a folder, as `write_bytes` does."""
+    write_bytes(spark, folder, name, text.encode("utf-8"))
+
+
+def write_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Add a small file to a folder. It stays hidden from readers until it is whole."""
     file_system, draft = _resolve(spark, join_path(folder, f"_{unique_token()}"))
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
     _, target = _resolve(spark, join_path(folder, name))
