@@ -41,8 +41,6 @@ class Carried:
 
     def restore(self, rows: DataFrame, /, **results: Column) -> DataFrame:
         """The original columns and then the results. A result takes the place of a column of its name."""
-        columns = []
-        for name, inner in zip(self._names, self._inner):
-            replacement = results.pop(name.lower(), None)
-            columns.append(F.col(inner).alias(name) if replacement is None else replacement.alias(name.lower()))
-        return rows.select(*columns, *[value.alias(name) for name, value in results.items()])
+        own = [results.pop(name.lower(), F.col(inner)) for name, inner in zip(self._names, self._inner)]
+        # Named only afterwards, or a result could refer to a carried column by its restored name.
+        return rows.select(*own, *results.values()).toDF(*self._names, *results)
