@@ -49,7 +49,7 @@ def read_members(package: pa.NativeFile) -> Iterator[Member]:
     size, offset = _find_directory(package)
     directory, at = package.read_at(size, offset), 0
     while at < size:
-        flags, method, stored, whole, name_size, extra_size, comment_size, header = _parse(_CENTRAL_ENTRY, directory, at)
+        flags, method, stored, whole, name_size, extra_size, note_size, header = _parse(_CENTRAL_ENTRY, directory, at)
         name_at = at + _CENTRAL_ENTRY[1].size
         extra_at = name_at + name_size
         name = directory[name_at:extra_at].decode("utf-8" if flags & _UTF8_NAME else "cp437")
@@ -60,7 +60,7 @@ def read_members(package: pa.NativeFile) -> Iterator[Member]:
         local_size = _LOCAL_HEADER[1].size
         start = header + local_size + sum(_parse(_LOCAL_HEADER, package.read_at(local_size, header)))
         yield Member(name, method, start, stored)
-        at = extra_at + extra_size + comment_size
+        at = extra_at + extra_size + note_size
 
 
 def _find_directory(package: pa.NativeFile) -> tuple[int, int]:

@@ -49,7 +49,8 @@ def test_odd_vectors_and_ids_and_clashing_columns(frame):
     unusable = [None, [], [0.0, 0.0, 0.0], [1.0, None, 1.0], [math.nan, 1.0, 1.0], [-math.inf, 1.0, 1.0]] * 2
     usable = [(20, [3, 1, 0]), (21, [3, 0, 1]), (21, [3, -0.0, 1]), (None, [3e300, 1e300, -1e299]), (22, [3, 1])]
     rows = [(*row, 1, None) for row in [*enumerate(unusable), *usable]]
-    found = cluster_embeddings(frame("vec_id long, embedding array<double>, node int, kept int", *rows), recall=0.999999)
+    vectors = frame("vec_id long, embedding array<double>, node int, kept int", *rows)
+    found = cluster_embeddings(vectors, recall=0.999999)
     assert bag(found) == {(no, 0, no, True): 1 for no in range(12)} | {
         (20, 3, 20, True): 1,
         (21, 2, 20, False): 2,

@@ -36,7 +36,8 @@ def families(seed: int) -> list[tuple[int, str | None]]:
     chain, passage = prose.words(300), prose.text(70)
     texts += [" ".join(chain[at : at + 100]) for at in range(0, 200, 9)]
     texts += [f"{prose.text(own)} {passage}" for own in (1, 4, 8, 9, 12, 16, 17, 30, 100)]
-    texts += [*ODD_TEXTS, *ODD_TEXTS, "ONE", "a b", "A\tb ", "b a", "a b c d", "a b c d e", "É", "é", "x " * 9, "x " * 5]
+    texts += [*ODD_TEXTS, *ODD_TEXTS, "ONE", "a b", "A\tb ", "b a", "a b c d", "a b c d e", "É", "é"]
+    texts += ["x " * 9, "x " * 5]
     return list(zip(prose.sample(range(-500, 500), len(texts)), texts))
 
 

@@ -83,7 +83,8 @@ def test_exact_repeats_are_cut_as_by_a_table_of_all_windows(spark, frame):
 def test_fuzzy_copies_are_found_with_their_source_and_place(frame):
     prose = Prose(3)
     passage = prose.words(150)
-    copies = [(no, f"😀 {prose.text(40)}\n{'  '.join(prose.edited(passage, 8))}\n{prose.text(40)}") for no in range(2, 42)]
+    variants = {no: "  ".join(prose.edited(passage, 8)) for no in range(2, 42)}
+    copies = [(no, f"😀 {prose.text(40)}\n{variant}\n{prose.text(40)}") for no, variant in variants.items()]
     result = by_id(remove_repeated_passages(frame(DOCS, (1, " ".join(passage)), *copies).repartition(4)))
     assert result[1].passages == []
     for doc_id, text in copies:
@@ -96,7 +97,8 @@ def test_fuzzy_copies_are_found_with_their_source_and_place(frame):
 def test_passage_at_the_end_of_a_very_long_text_and_endless_repetition(frame):
     long = Prose(4).words(200_000)
     docs = frame(DOCS, (1, " ".join(long)), (2, " ".join(long[-60:])), (3, "so " * 5000), (4, "so " * 3000))
-    assert bag(remove_repeated_passages(docs).select("doc_id", "removed_words")).keys() == {(1, 0), (2, 60), (3, 0), (4, 3000)}
+    removed = remove_repeated_passages(docs).select("doc_id", "removed_words")
+    assert dict(removed.collect()) == {1: 0, 2: 60, 3: 0, 4: 3000}
 
 
 def test_null_and_repeated_ids_and_clashing_columns(frame):

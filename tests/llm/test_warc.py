@@ -76,7 +76,8 @@ def foreign_package(index_name: str, deflated: str = "indexes/") -> bytes:
     """Plain records with a chunked body, deliberately corrupted bytes between them, and a compressed index."""
     body = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nhe\r\n3\r\nllo\r\n0\r\n\r\n"
     head = b"WARC/1.0\r\nwarc-type: response\r\nContent-Type: application/http\r\nContent-Length: %d\r\n\r\n"
-    parts, lines, offset = {"a": head % len(body) + body + b"\r\n\r\n", "bad": b"\x1f\x8b corrupted"}, [b"!meta 0 {}"], 0
+    parts = {"a": head % len(body) + body + b"\r\n\r\n", "bad": b"\x1f\x8b corrupted"}
+    lines, offset = [b"!meta 0 {}"], 0
     for url, record in parts.items():
         entry = {"url": url, "filename": "x.warc", "offset": str(offset), "length": str(len(record))}
         lines.append(b"key 2024 " + json.dumps(entry).encode())
@@ -89,7 +90,8 @@ def foreign_package(index_name: str, deflated: str = "indexes/") -> bytes:
 def test_only_the_chosen_records_of_a_foreign_package_are_read(spark, tmp_path, index_name):
     (tmp_path / "a crawl.wacz").write_bytes(foreign_package(index_name))
     packages = find_packages(spark, str(tmp_path))
-    assert bag(list_members(packages).select("name", "method")).keys() == {("archive/x.warc", 0), (f"indexes/{index_name}", 8)}
+    methods = dict(list_members(packages).select("name", "method").collect())
+    assert methods == {"archive/x.warc": zipfile.ZIP_STORED, f"indexes/{index_name}": zipfile.ZIP_DEFLATED}
     chosen = read_records(read_index(packages).where("url = 'a'"))
     assert bag(chosen.select("payload", "payload_digest")) == {(b"hello", "VL2MMHO4YXUKFWV63YHTWSBM3GXKSQ2N"): 1}
     with pytest.raises(Exception, match="a crawl.wacz: A record cannot be read"):
