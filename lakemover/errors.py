@@ -15,7 +15,7 @@ class CountMismatch(Exception):
     """A table does not hold as many rows as were sent to it."""
 
 
-def confirm_count(what: str, counted: int, expected: int) -> None:
-    """Fail unless a count is the expected one."""
-    if counted != expected:
+def confirm_count(what: str, counted: int | None, expected: int | None) -> None:
+    """Fail unless a count is the expected one, or none is expected."""
+    if expected not in (None, counted):
         raise CountMismatch(f"{what} should hold {expected} rows but holds {counted}")

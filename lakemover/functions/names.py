@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterable
 
@@ -12,16 +13,30 @@ from pyspark.sql import functions as F
 EXTERNAL_SUFFIX = "_ext"
 MANAGED_SUFFIX = "_mng"
 
+# The library's own schemas. No database keeps a double underscore in its name without gaining a digest.
+QUARANTINE_SUFFIX = "__quarantine"
+STAGING_SUFFIX = "__staging"
+
 _UNSAFE_CHARACTER = "[^A-Za-z0-9_]"
 
 
 def lake_name(name: str) -> str:
-    """A name that any catalog accepts: lower case, with an underscore for each unusual character."""
-    return re.sub(_UNSAFE_CHARACTER, "_", name).lower()
+    """A table name that any catalog accepts: lower case, with an underscore for each unusual character.
+
+    A name outside ASCII would keep little but its length, so it also gains a digest.
+    """
+    return _plain(name) if name.isascii() else _with_digest(name)
+
+
+def lake_database_name(name: str) -> str:
+    """A database name whose schemas no other source database can get, unless it differs only in case."""
+    plain = _plain(name)
+    is_distinct = plain == name.lower() and "__" not in plain and not plain.endswith((EXTERNAL_SUFFIX, MANAGED_SUFFIX))
+    return plain if is_distinct else _with_digest(name)
 
 
 def lake_name_of(name: Column | str) -> Column:
-    """`lake_name` for a column of names."""
+    """The plain form of a column of names, without any digest, which shows the names that would collide."""
     return F.lower(F.regexp_replace(name, _UNSAFE_CHARACTER, "_"))
 
 
@@ -39,3 +54,12 @@ def distinct_names(names: Iterable[str | None]) -> list[str]:
             candidate = f"{candidate}_{position}"
         taken[candidate.lower()] = candidate
     return list(taken.values())
+
+
+def _plain(name: str) -> str:
+    return re.sub(_UNSAFE_CHARACTER, "_", name.lower())
+
+
+def _with_digest(name: str) -> str:
+    # Readers skip folders whose names start with an underscore.
+    return f"{_plain(name).lstrip('_') or 'x'}__{hashlib.sha256(name.lower().encode()).hexdigest()[:10]}"

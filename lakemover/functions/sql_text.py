@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,12 @@ def quote_text(value: str) -> str:
     return "'" + _NEEDS_ESCAPE.sub(lambda match: f"\\u{ord(match.group()):04x}", value) + "'"
 
 
+def settings_sql(clause: str, values: Mapping[str, str]) -> str:
+    """A clause such as OPTIONS with its keys and values; nothing if there are none."""
+    pairs = ", ".join(f"{quote_text(key)} = {quote_text(value)}" for key, value in values.items())
+    return f"{clause} ({pairs})" if pairs else ""
+
+
 def named(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
     return F.col(quote_name(name))

@@ -37,7 +37,7 @@ def load_by_month(rows: DataFrame, table: Table, day: str, month: str, mode: Wri
 def partition_totals(table: Table, amount: str, stamp: str) -> DataFrame:
     """Per partition as stored: its rows, the exact total of `amount`, the latest `stamp` and its files."""
     rows = table.read().withColumn("_file", F.col("_metadata.file_path"))
-    return rows.groupBy(named(table.files().partition_by)).agg(
+    return rows.groupBy(named(table.partition_column())).agg(
         F.count(F.lit(1)).alias("row_count"),
         exact_total(named(amount), rows.schema[amount].dataType).alias(f"{amount}_total"),
         F.max(named(stamp)).alias(f"last_{stamp}"),

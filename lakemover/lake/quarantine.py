@@ -58,7 +58,7 @@ def load_text_table(
     return _write_both_sides(
         _routed(converted, F.col(REASON).isNull(), F.coalesce("_set_aside", text.line(schema)).alias("line")),
         text.writer,
-        _Side(table, lambda folder: text.describe(folder, schema)),
+        _Side(table, lambda folder: text.describe(folder, schema, is_sound=True)),
         _Side(quarantine, lambda folder: StoredFiles(folder, column_list(checked.schema), "json", EXACT_JSON)),
     )
 
@@ -97,7 +97,7 @@ def _write_both_sides(
         writer(routed.observe(seen, F.count(F.lit(1)).alias("rows"))).partitionBy(_IS_KEPT).save(folder)
         kept_files = kept.describe(storage.own_subfolder(spark, folder, f"{_IS_KEPT}=true"))
         rejected_files = rejected.describe(storage.own_subfolder(spark, folder, f"{_IS_KEPT}=false"))
-        counts = Sorted(kept_files.read(spark).count(), rejected_files.read(spark).count())
+        counts = Sorted(kept_files.count(spark), rejected_files.count(spark))
         confirm_count(f"{kept.table.sql_name} and its quarantine", sum(counts), seen.get["rows"])
     rejected.table.adopt(rejected_files)
     kept.table.adopt(kept_files)

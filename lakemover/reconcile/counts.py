@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemover.functions.names import lake_name_of
+from lakemover.functions.names import lake_name
 from lakemover.operators.frames import local_frame, stack_by
 from lakemover.sources.base import Source
 from lakemover.sources.discovery import list_base_tables
@@ -28,7 +28,8 @@ def source_row_counts(source: Source, database: str) -> DataFrame:
     """`(table_name, row_count)` of a database's base tables, counted by the source, under their lake names."""
     listed = list_base_tables(source, database)
     tallies = {row.table_name: source.tally(database, row.table_name) for row in listed.collect()}
-    return _add_up(listed.sparkSession, tallies).withColumn("table_name", lake_name_of("table_name"))
+    renamed = {name: lake_name(name) for name in tallies}
+    return _add_up(listed.sparkSession, tallies).replace(renamed, subset="table_name")
 
 
 def compare_counts(source_counts: DataFrame, target_counts: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 from functools import cache
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -32,11 +32,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toString()
 
 
-def parent_of_url(spark: SparkSession, url: str) -> str:
-    """The folder of a file that Spark names by its percent-encoded URL."""
-    return qualified(spark, unquote(url.rpartition("/")[0]))
-
-
 def is_within(spark: SparkSession, path: str, root: str) -> bool:
     """Whether `path` is `root` or lies below it."""
     return join_path(qualified(spark, path), "").startswith(join_path(qualified(spark, root), ""))
@@ -68,8 +63,7 @@ def new_folder(spark: SparkSession, parent: str, label: str) -> str:
 
 def own_subfolder(spark: SparkSession, folder: str, name: str) -> str:
     """A child of a folder from `new_folder`, created if absent, that can be discarded by itself."""
-    if folder not in _own_folders:
-        raise ValueError(f"{folder} was not created by this process")
+    _require_own(folder)
     path = join_path(folder, name)
     make_folder(spark, path)
     _own_folders.add(path)
@@ -96,6 +90,35 @@ def discard_folder(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def discard_files(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+    """Delete some of the files that this process wrote to a folder from `new_folder`."""
+    _require_own(folder)
+    for name in set(names).intersection(list_names(spark, folder)):
+        file_system, target = _resolve(spark, join_path(folder, name))
+        file_system.delete(target, False)
+
+
+def publish_folder(spark: SparkSession, folder: str, path: str) -> None:
+    """Give a finished folder from `new_folder` its lasting path, which must be free."""
+    _require_own(folder)
+    (file_system, draft), (_, target) = _resolve(spark, folder), _resolve(spark, path)
+    if file_system.exists(target) or not file_system.rename(draft, target):
+        raise FileExistsError(path)
+    _own_folders.discard(folder)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, target = _resolve(spark, path)
+    return file_system.exists(target)
+
+
+def size_of(spark: SparkSession, path: str) -> int | None:
+    """The bytes of a file, or of all files below a folder; None if it is absent."""
+    file_system, target = _resolve(spark, path)
+    return file_system.getContentSummary(target).getLength() if file_system.exists(target) else None
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, with its parents, unless it exists."""
     file_system, target = _resolve(spark, path)
@@ -110,6 +133,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, target = _resolve(spark, path)
+    stream = file_system.open(target)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Add a small text file to a folder, as `write_bytes` does."""
     write_bytes(spark, folder, name, text.encode("utf-8"))
@@ -128,6 +161,11 @@ def write_bytes(spark: SparkSession, folder: str, name: str, content: bytes) ->
         raise FileExistsError(join_path(folder, name))
 
 
+def _require_own(folder: str) -> None:
+    if folder not in _own_folders:
+        raise ValueError(f"{folder} was not created by this process")
+
+
 def _resolve(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

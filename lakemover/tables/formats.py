@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -14,23 +14,31 @@ from pyspark.sql import types as T
 
 from lakemover import storage
 from lakemover.functions import text_fields
-from lakemover.functions.sql_text import named
+from lakemover.functions.sql_text import named, quote_name, settings_sql
 
 # The table property in which a delimited table keeps its columns, delimiter and null marker.
 TEXT_LAYOUT = "lakemover.text.layout"
+LINE_COLUMN = "line STRING"
+
+# What Spark and Hive call the partition of null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # By default Spark would take backslashes and U+0000 for escapes, and end a record at any line break.
 _CSV_READING = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "multiLine": "true"}
 
 
-def column_list(schema: T.StructType) -> str:
+def column_list(schema: Iterable[T.StructField]) -> str:
     """A schema as a list of nullable columns for CREATE TABLE."""
     return T.StructType([T.StructField(column.name, column.dataType) for column in schema]).toDDL()
 
 
 @dataclass(frozen=True)
 class StoredFiles:
-    """A folder of files, and all that the catalog must know to read it as a table."""
+    """A folder of files, and all that the catalog must know to read it as a table.
+
+    `partitions` gives the folder of each partition by its value as text, since a partition that was
+    replaced lies outside `location`. Without it, the partitions are the subfolders of `location`.
+    """
 
     location: str
     columns: str
@@ -38,10 +46,14 @@ class StoredFiles:
     options: Mapping[str, str] = field(default_factory=dict)
     properties: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
+    partitions: Mapping[str, str] | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The stored rows, read without the catalog."""
-        return spark.read.load(self.location, self.provider, self.columns, **self.options)
+    def count(self, spark: SparkSession) -> int | None:
+        """The number of stored rows, found without the catalog; None if a folder has gone."""
+        folders = [self.location] if self.partitions is None else list(self.partitions.values())
+        if not all(storage.exists(spark, folder) for folder in folders):
+            return None
+        return spark.read.load(folders, self.provider, self.columns, **self.options).count() if folders else 0
 
 
 class TableFormat(ABC):
@@ -110,15 +122,15 @@ class DelimitedText(_Text):
         reason = self.unsafe_reason(rows.schema)
         refusal = F.raise_error(F.concat(F.lit("Delimited text would corrupt a row: "), reason))
         self.writer(rows.select(F.when(reason.isNull(), self.line(rows.schema)).otherwise(refusal))).save(folder)
-        return self.describe(folder, rows.schema)
+        return self.describe(folder, rows.schema, is_sound=True)
 
-    def describe(self, folder: str, schema: T.StructType) -> StoredFiles:
+    def describe(self, folder: str, schema: T.StructType, is_sound: bool = False) -> StoredFiles:
         """Describe a folder of such text, so that a table can be registered over it in place."""
-        return StoredFiles(folder, "line STRING", "text", properties=self.properties(schema))
+        return StoredFiles(folder, LINE_COLUMN, "text", properties=self.properties(schema, is_sound))
 
-    def properties(self, schema: T.StructType) -> dict[str, str]:
-        """The table properties from which `typed_select_sql` learns how to read the lines."""
-        return {TEXT_LAYOUT: json.dumps({**asdict(self), "columns": schema.jsonValue()})}
+    def properties(self, schema: T.StructType, is_sound: bool = False) -> dict[str, str]:
+        """The table properties that say how to read the lines, and whether all of them are known to be sound."""
+        return {TEXT_LAYOUT: json.dumps({**asdict(self), "columns": schema.jsonValue(), "is_sound": is_sound})}
 
 
 @dataclass(frozen=True)
@@ -145,17 +157,43 @@ class QuotedText(_Text):
         return StoredFiles(folder, column_list(rows.schema), "csv", options)
 
 
-def typed_select_sql(table: str, properties: Mapping[str, str]) -> str:
-    """The query that gives a lake table's typed rows, decoding its lines if it is delimited text."""
+def open_text_definition(properties: Mapping[str, str]) -> str | None:
+    """The columns and row format under which any engine that knows Hive's text tables can read a table.
+
+    Engines differ on damaged lines and odd column names, so such a table has none. They also differ on
+    calendars and zones, so dates and timestamps are declared as text.
+    """
+    layout = json.loads(properties.get(TEXT_LAYOUT, "{}"))
+    schema = T.StructType.fromJson(layout["columns"]) if layout.get("is_sound") else None
+    if not schema or not all(re.fullmatch(r"\w+", name, re.ASCII) for name in schema.names):
+        return None
+    declared = [T.StructField(one.name, T.StringType()) if _is_temporal(one) else one for one in schema]
+    serde = {"field.delim": layout["delimiter"], "serialization.null.format": layout["null_marker"]}
+    return (
+        f"({column_list(declared)}) ROW FORMAT SERDE 'org.apache.hadoop.hive.serde2.lazy.LazySimpleSerDe'"
+        f" {settings_sql('WITH SERDEPROPERTIES', serde)} STORED AS TEXTFILE"
+    )
+
+
+def typed_select_sql(table: str, properties: Mapping[str, str], has_columns: bool = False) -> str:
+    """The query for a lake table's typed rows. It decodes delimited text, unless the catalog `has_columns` for it."""
     if TEXT_LAYOUT not in properties:
         return f"SELECT * FROM {table}"
     layout = json.loads(properties[TEXT_LAYOUT])
     schema = T.StructType.fromJson(layout["columns"])
+    if has_columns:
+        kinds = {quote_name(one.name): one.dataType.simpleString() for one in schema}
+        casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in kinds.items()]
+        return f"SELECT {', '.join(casts)} FROM {table}"
     columns = ", ".join(text_fields.typed_fields_sql("fields", schema, [layout["null_marker"]]))
     fields = text_fields.split_sql("line", layout["delimiter"])
     return f"SELECT {columns} FROM (SELECT {fields} AS fields FROM {table})"
 
 
+def _is_temporal(column: T.StructField) -> bool:
+    return isinstance(column.dataType, (T.DateType, *text_fields.TIMESTAMP_TYPES))
+
+
 def _require_safe_delimiter(delimiter: str, reserved: str) -> None:
     """Refuse a delimiter that could stand in a number or a date, or is one of the format's `reserved` characters."""
     if not re.fullmatch(r"[^0-9A-Za-z .:+\-\r\n]", delimiter) or delimiter in reserved:

@@ -1,11 +1,12 @@
 """The names and folders that a migration gives to each source database.
 
-    <db>             the lake database     <root>/<db>/generation-<token>/<table>-<token>/
-    <db>_ext         views over the lake   no files
-    <db>_mng         the managed copy      <managed root>/<db>_mng/...
-    <db>_quarantine  rows set aside        <root>/<db>_quarantine/...
-    <db>_staging     unpublished releases  <managed root>/<db>_staging/...
+    <db>              the lake database     <root>/<db>/generation-<token>/<table>-<token>/
+    <db>_ext          views over the lake   no files
+    <db>_mng          the managed copy      <managed root>/<db>_mng/...
+    <db>__quarantine  rows set aside        <root>/<db>__quarantine/...
+    <db>__staging     unpublished releases  <managed root>/<db>__staging/...
 
+A source name that could meet another's, such as `sales_mng` or one outside ASCII, gains a digest in `<db>`.
 Run logs and journals are kept in `<root>/job-state/`, and streamed tables in their schema's `streams/` folder.
 """
 
@@ -18,18 +19,25 @@ from pyspark.sql import SparkSession
 
 from lakemover import storage
 from lakemover.errors import ProtectedData
-from lakemover.functions.names import EXTERNAL_SUFFIX, MANAGED_SUFFIX, lake_name
+from lakemover.functions import names
 from lakemover.functions.sql_text import quote_name, quote_text
 from lakemover.tables.table import Table, database_location
 
+_PURPOSE_MARK = "lakemover: "
+
 
 @dataclass(frozen=True)
 class Namespace:
-    """A database in the session's catalog whose files belong under the folder `home`."""
+    """A database in the session's catalog whose files belong under the folder `home`.
+
+    `purpose` names the source database and the role. It is stored as the database's comment, and a
+    database that has another is neither written nor dropped.
+    """
 
     spark: SparkSession
     name: str
     home: str
+    purpose: str
 
     def exists(self) -> bool:
         return self.spark.catalog.databaseExists(quote_name(self.name))
@@ -39,20 +47,31 @@ class Namespace:
 
     def create(self) -> Namespace:
         """Create the database unless it exists."""
-        if not self.exists():
+        if self.exists():
+            self.require_same_purpose()
+        else:
             folder = storage.new_folder(self.spark, self.home, "generation")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(self.name)} LOCATION {quote_text(folder)}")
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS {quote_name(self.name)}"
+                f" COMMENT {quote_text(self.purpose)} LOCATION {quote_text(folder)}"
+            )
         return self
 
+    def require_same_purpose(self) -> None:
+        """Refuse an existing database that was made for another source database or role."""
+        stored = self.spark.catalog.getDatabase(quote_name(self.name)).description or ""
+        if stored.startswith(_PURPOSE_MARK) and stored != self.purpose:
+            raise ProtectedData(f"{self.name} is taken as the {stored.removeprefix(_PURPOSE_MARK)}")
+
     def table(self, name: str) -> Table:
         """The table that a source table of this name goes to."""
-        return Table(self.spark, self.name, lake_name(name))
+        return Table(self.spark, self.name, names.lake_name(name))
 
     def tables(self) -> list[Table]:
         """The database's tables and views by name; none if it is absent."""
         listed = self.spark.sql(f"SHOW TABLES IN {quote_name(self.name)}").collect() if self.exists() else []
-        names = sorted(row.tableName for row in listed if not row.isTemporary)
-        return [Table(self.spark, self.name, name) for name in names]
+        lasting = sorted(row.tableName for row in listed if not row.isTemporary)
+        return [Table(self.spark, self.name, name) for name in lasting]
 
     def lies_at_home(self) -> bool:
         """Whether an existing database's folder is under `home`."""
@@ -64,7 +83,7 @@ class Namespace:
 
 
 def drop_together(namespaces: Iterable[Namespace]) -> None:
-    """Drop databases with all their tables, or none if one lies outside its home or holds a protected table.
+    """Drop databases with all their tables, or none if one is another's, lies outside its home or is protected.
 
     Files that this process wrote go with their database. DROP DATABASE would also delete those of an
     earlier process, so its database is only emptied of entries, and
@@ -72,6 +91,7 @@ def drop_together(namespaces: Iterable[Namespace]) -> None:
     """
     existing = [namespace for namespace in namespaces if namespace.exists()]
     for namespace in existing:
+        namespace.require_same_purpose()
         if not namespace.lies_at_home():
             raise ProtectedData(f"{namespace.name} lies at {namespace.location()}, outside {namespace.home}")
         for table in namespace.tables():
@@ -98,19 +118,19 @@ class Lake:
     prefix: str = ""
 
     def database(self, database: str) -> Namespace:
-        return self._namespace(self.root, database, "")
+        return self._namespace(self.root, database, "lake database", "")
 
     def external(self, database: str) -> Namespace:
-        return self._namespace(self.root, database, EXTERNAL_SUFFIX)
+        return self._namespace(self.root, database, "external schema", names.EXTERNAL_SUFFIX)
 
     def managed(self, database: str) -> Namespace:
-        return self._namespace(self.managed_root or self.root, database, MANAGED_SUFFIX)
+        return self._namespace(self.managed_root or self.root, database, "managed schema", names.MANAGED_SUFFIX)
 
     def quarantine(self, database: str) -> Namespace:
-        return self._namespace(self.root, database, "_quarantine")
+        return self._namespace(self.root, database, "quarantine", names.QUARANTINE_SUFFIX)
 
     def staging(self, database: str) -> Namespace:
-        return self._namespace(self.managed_root or self.root, database, "_staging")
+        return self._namespace(self.managed_root or self.root, database, "staging schema", names.STAGING_SUFFIX)
 
     def schemas(self, database: str) -> list[Namespace]:
         """A lake database and all the schemas that are named after it."""
@@ -120,6 +140,7 @@ class Lake:
         """A folder for what jobs remember between runs. No reset touches it."""
         return storage.join_path(self.root, "job-state", *parts)
 
-    def _namespace(self, root: str, database: str, suffix: str) -> Namespace:
-        name = lake_name(self.prefix + database) + suffix
-        return Namespace(self.spark, name, storage.join_path(root, name))
+    def _namespace(self, root: str, database: str, role: str, suffix: str) -> Namespace:
+        name = names.lake_name(self.prefix) + names.lake_database_name(database) + suffix
+        purpose = f"{_PURPOSE_MARK}{role} of {database.lower()!a}"
+        return Namespace(self.spark, name, storage.join_path(root, name), purpose)

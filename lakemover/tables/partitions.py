@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from lakemover import storage
 from lakemover.functions.predicates import is_among
-from lakemover.functions.sql_text import named, quote_name, quote_text
+from lakemover.functions.sql_text import named
 from lakemover.operators.frames import stage
-from lakemover.tables.formats import Parquet
+from lakemover.tables.formats import NULL_PARTITION, Parquet
 from lakemover.tables.table import Table
 
-# What Spark calls the partition of null.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 def replace_rows(table: Table, stale: Column, fresh: DataFrame) -> None:
     """Replace the rows of a Parquet table for which `stale` is true by `fresh`, which is read once.
@@ -24,7 +20,7 @@ def replace_rows(table: Table, stale: Column, fresh: DataFrame) -> None:
     An unpartitioned table is rewritten and switched as a whole. In a partitioned one, each touched
     partition is switched by itself, so after a stop the same call can simply be made again.
     """
-    current, key = table.read(), table.files().partition_by
+    current, key = table.read(), table.partition_column()
     kept = current.where(~stale.eqNullSafe(True))
     if key is None:
         table.save(kept.unionByName(fresh), "overwrite")
@@ -36,33 +32,13 @@ def replace_rows(table: Table, stale: Column, fresh: DataFrame) -> None:
     layout, rows = Parquet(key), kept.where(is_among(current.schema[key], touched)).unionByName(fetched.rows)
     with table.drafting() as folder:
         layout.write(layout.arrange(rows), folder)
-    _switch_partitions(table, key, touched, folder)
+    replaced = {NULL_PARTITION if value is None else value for value in touched}
+    untouched = {value: place for value, place in table.files().partitions.items() if value not in replaced}
+    table.switch_partitions(untouched | partitions_in(table.spark, folder))
     fetched.discard()
 
 
-def _switch_partitions(table: Table, key: str, touched: Collection[str | None], folder: str) -> None:
-    """Point each touched partition at its subfolder of `folder`, and drop those that have no rows any more."""
-    spark = table.spark
-    table.require_droppable()
-    written = _by_value(storage.list_names(spark, folder))
-    existing = _by_value(name for (name,) in spark.sql(f"SHOW PARTITIONS {table.sql_name}").collect())
-
-    def partition(value: str | None) -> str:
-        return f"PARTITION ({quote_name(key)} = {'NULL' if value is None else quote_text(value)})"
-
-    def location(value: str | None) -> str:
-        return f"LOCATION {quote_text(storage.join_path(folder, written[value]))}"
-
-    added = [f"{partition(value)} {location(value)}" for value in written if value not in existing]
-    emptied = [partition(value) for value in touched if value in existing and value not in written]
-    changes = [f"{partition(value)} SET {location(value)}" for value in written if value in existing]
-    changes += [f"ADD {' '.join(added)}"] if added else []
-    changes += [f"DROP {', '.join(emptied)}"] if emptied else []
-    for change in changes:
-        spark.sql(f"ALTER TABLE {table.sql_name} {change}")
-
-
-def _by_value(names: Iterable[str]) -> dict[str | None, str]:
-    """Partition names of the form `key=value`, by their value as text."""
-    values = {unquote(name.partition("=")[2]): name for name in names if "=" in name}
-    return {None if value == _NULL_PARTITION else value: name for value, name in values.items()}
+def partitions_in(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The subfolders of the form `key=value`, by their value as text."""
+    names = [name for name in storage.list_names(spark, folder) if "=" in name]
+    return {unquote(name.partition("=")[2]): storage.join_path(folder, name) for name in names}

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from lakemover import storage
 from lakemover.tables.layout import Lake, drop_together
+from lakemover.tables.table import has_persistent_catalog
 
 _turn = threading.Lock()
 
@@ -35,8 +36,7 @@ def plain_scratch_lake(spark: SparkSession, *databases: str) -> Iterator[Lake]:
     schemas = {schema for database in databases for schema in plain.schemas(database)}
     with _turn:
         earlier = [replace(schema, home=_last_home.get(schema.name, schema.home)) for schema in schemas]
-        is_private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        if is_private and all(schema.lies_at_home() for schema in earlier if schema.exists()):
+        if not has_persistent_catalog(spark) and all(schema.lies_at_home() for schema in earlier if schema.exists()):
             drop_together(earlier)
             _last_home.update({schema.name: schema.home for schema in schemas})
             yield plain

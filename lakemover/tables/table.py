@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from lakemover import storage
 from lakemover.errors import ProtectedData, TableExists, confirm_count
-from lakemover.functions.sql_text import quote_name, quote_text
-from lakemover.tables.formats import TEXT_LAYOUT, Parquet, StoredFiles, TableFormat, column_list
+from lakemover.functions.sql_text import quote_name, quote_text, settings_sql
+from lakemover.tables import formats
+from lakemover.tables.formats import NULL_PARTITION, TEXT_LAYOUT, Parquet, StoredFiles, TableFormat
 
 WriteMode = Literal["create", "overwrite"]
 
@@ -50,6 +51,14 @@ class Table:
     def properties(self) -> dict[str, str]:
         return self._entry().get("table_properties", {})
 
+    def typed_select_sql(self) -> str:
+        """The query that gives an existing lake table's rows in their own types."""
+        entry = self._entry()
+        return formats.typed_select_sql(self.sql_name, entry.get("table_properties", {}), _is_open_text(entry))
+
+    def partition_column(self) -> str | None:
+        return _partition_column(self._entry())
+
     def files(self) -> StoredFiles:
         """The files behind an existing table."""
         return self._files_in(self._entry())
@@ -57,17 +66,20 @@ class Table:
     def folders(self) -> set[str]:
         """Every folder that an existing table reads, those of its partitions included."""
         entry = self._entry()
-        folders = {entry["location"]} if "location" in entry else set()
-        if entry.get("partition_columns"):
-            folders |= {storage.parent_of_url(self.spark, url) for url in self.read().inputFiles()}
-        return folders
+        return {entry["location"], *(self._partitions(entry) or {}).values()} if "location" in entry else set()
 
     def save(
-        self, rows: DataFrame, mode: WriteMode = "create", file_format: TableFormat = Parquet(), recount: bool = False
+        self,
+        rows: DataFrame,
+        mode: WriteMode = "create",
+        file_format: TableFormat = Parquet(),
+        recount: bool = False,
+        expected_rows: int | None = None,
     ) -> int:
         """Make `rows` the table's whole content, columns included, and return how many were written.
 
         With `recount`, the new files are counted too, and take over only if they hold that many rows.
+        With `expected_rows`, they take over only if that is their number.
         """
         self.require_writable(mode)
         written = Observation()
@@ -76,7 +88,8 @@ class Table:
         with self.drafting() as folder:
             files = file_format.write(counted, folder)
             if recount:
-                confirm_count(self.sql_name, files.read(self.spark).count(), written.get["rows"])
+                confirm_count(self.sql_name, files.count(self.spark), written.get["rows"])
+            confirm_count(self.sql_name, written.get["rows"], expected_rows)
         self.adopt(files)
         return written.get["rows"]
 
@@ -121,11 +134,28 @@ class Table:
             raise
         return previous
 
+    def switch_partitions(self, wanted: Mapping[str, str]) -> None:
+        """Give a partitioned table exactly these partitions and folders, touching only those that change."""
+        entry = self._droppable_entry()
+        key, current = quote_name(_partition_column(entry)), self._partitions(entry)
+
+        def partition(value: str) -> str:
+            return f"PARTITION ({key} = {'NULL' if value == NULL_PARTITION else quote_text(value)})"
+
+        places = {value: f"LOCATION {quote_text(to)}" for value, to in wanted.items() if current.get(value) != to}
+        added = [f"{partition(value)} {place}" for value, place in places.items() if value not in current]
+        emptied = [partition(value) for value in current if value not in wanted]
+        changes = [f"{partition(value)} SET {place}" for value, place in places.items() if value in current]
+        changes += [f"ADD {' '.join(added)}"] if added else []
+        changes += [f"DROP {', '.join(emptied)}"] if emptied else []
+        for change in changes:
+            self.spark.sql(f"ALTER TABLE {self.sql_name} {change}")
+
     def define_view(self, query: str, properties: Mapping[str, str] | None = None) -> None:
         """Make this name a view that follows the columns of its query."""
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.sql_name} WITH SCHEMA EVOLUTION"
-            f" {_settings('TBLPROPERTIES', properties or {})} AS {query}"
+            f" {settings_sql('TBLPROPERTIES', properties or {})} AS {query}"
         )
 
     def require_droppable(self) -> None:
@@ -155,31 +185,57 @@ class Table:
         return entry
 
     def _files_in(self, entry: dict) -> StoredFiles:
+        properties = {key: value for key, value in entry.get("table_properties", {}).items() if key == TEXT_LAYOUT}
+        if _is_open_text(entry):
+            return StoredFiles(entry["location"], formats.LINE_COLUMN, "text", properties=properties)
         return StoredFiles(
             location=entry["location"],
-            columns=column_list(self.read().schema),
+            columns=formats.column_list(self.read().schema),
             provider=entry["provider"].lower(),
             options=entry.get("storage_properties", {}),
-            properties={key: value for key, value in entry.get("table_properties", {}).items() if key == TEXT_LAYOUT},
-            partition_by=next(iter(entry.get("partition_columns", [])), None),
+            properties=properties,
+            partition_by=_partition_column(entry),
+            partitions=self._partitions(entry),
         )
 
+    def _partitions(self, entry: dict) -> dict[str, str] | None:
+        if not _partition_column(entry):
+            return None
+        # SQL would take one statement for each partition's location.
+        catalog = self.spark._jsparkSession.sharedState().externalCatalog()
+        listed = catalog.listPartitions(self.database, self.name, self.spark._jvm.scala.Option.empty()).toIndexedSeq()
+        partitions = map(listed.apply, range(listed.size()))
+        return {one.spec().values().head(): unquote(one.location().toString()) for one in partitions}
+
     def _register(self, files: StoredFiles) -> None:
+        place = f"LOCATION {quote_text(files.location)} {settings_sql('TBLPROPERTIES', files.properties)}"
+        if has_persistent_catalog(self.spark) and (definition := formats.open_text_definition(files.properties)):
+            self.spark.sql(f"CREATE EXTERNAL TABLE {self.sql_name} {definition} {place}")
+            return
         partitioning = f"PARTITIONED BY ({quote_name(files.partition_by)})" if files.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE {self.sql_name} ({files.columns}) USING {files.provider}"
-            f" {_settings('OPTIONS', files.options)} {partitioning} LOCATION {quote_text(files.location)}"
-            f" {_settings('TBLPROPERTIES', files.properties)}"
+            f" {settings_sql('OPTIONS', files.options)} {partitioning} {place}"
         )
-        if files.partition_by:
+        if files.partitions is not None:
+            self.switch_partitions(files.partitions)
+        elif files.partition_by:
             self.spark.catalog.recoverPartitions(self.sql_name)
 
 
+def has_persistent_catalog(spark: SparkSession) -> bool:
+    """Whether the session's catalog outlives it, and other engines can read it."""
+    return spark.conf.get("spark.sql.catalogImplementation") == "hive"
+
+
 def database_location(spark: SparkSession, database: str) -> str:
     """The folder of an existing database."""
     return unquote(spark.catalog.getDatabase(quote_name(database)).locationUri)
 
 
-def _settings(clause: str, values: Mapping[str, str]) -> str:
-    pairs = ", ".join(f"{quote_text(key)} = {quote_text(value)}" for key, value in values.items())
-    return f"{clause} ({pairs})" if pairs else ""
+def _partition_column(entry: dict) -> str | None:
+    return next(iter(entry.get("partition_columns", [])), None)
+
+
+def _is_open_text(entry: dict) -> bool:
+    return entry.get("provider") == "hive" and TEXT_LAYOUT in entry.get("table_properties", {})

@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame
 from lakemover.operators.concurrency import run_together
 from lakemover.operators.frames import local_frame
 from lakemover.tables import Lake, Table
-from lakemover.tables.formats import typed_select_sql
 
 
 def attach_table(lake: Lake, database: str, table: str) -> Table:
     """Expose one lake table. The view follows later overwrites of a columnar table by itself."""
     stored, view = lake.database(database).table(table), lake.external(database).create().table(table)
-    view.define_view(typed_select_sql(stored.sql_name, stored.properties()))
+    view.define_view(stored.typed_select_sql())
     return view
 
 

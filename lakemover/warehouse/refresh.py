@@ -58,8 +58,8 @@ def repair_days(target: Table, source: DataFrame, day: str, totals: Sequence[str
     `(day, action, rows_before, rows_after)`, where action is untouched, added, dropped or replaced,
     and `<name>_after`, the exact sum in the repaired table, for each decimal column in `totals`.
     """
-    expected = stage(fingerprint_bags(source, [day])).rows
-    before = stage(compare_fingerprints(expected, fingerprint_bags(target.read(), [day], source.columns), [day])).rows
+    expected, found = stage(fingerprint_bags(source, [day])), fingerprint_bags(target.read(), [day], source.columns)
+    before = stage(compare_fingerprints(expected.rows, found, [day])).rows
     differs = F.col("status") != "match"
     if days := differing_days(before, day):
         on_those_days = is_among(source.schema[day], days)
@@ -67,7 +67,9 @@ def repair_days(target: Table, source: DataFrame, day: str, totals: Sequence[str
 
     sums = [exact_total(named(name), source.schema[name].dataType).alias(f"{name}_after") for name in totals]
     after = stage(fingerprint_bags(target.read(), [day], source.columns, sums)).rows
-    if left := compare_fingerprints(expected, after, [day]).where(differs).count():
+    left = compare_fingerprints(expected.rows, after, [day]).where(differs).count()
+    expected.discard()
+    if left:
         raise RepairFailed(f"{target.sql_name} still differs on {left} days; has the source changed meanwhile?")
 
     action = (
@@ -113,7 +115,7 @@ def merge_latest(target: Table, source: DataFrame, key: str, changed_at: str, qu
         for field in values
     }
     rows = offered.join(stored, key, "full").withColumns({**merged, "action": action})
-    partition_by = target.files().partition_by
+    partition_by = target.partition_column()
     layout = Parquet(partition_by if partition_by in source.columns else None)
     target.save(rows.select(*map(named, source.columns), "action"), "overwrite", layout)
 

@@ -41,7 +41,7 @@ def publish_release(
 ) -> Release:
     """Stage the candidates, check each against its source, and publish them to `<db>_mng` only if all pass.
 
-    A rejected release stays in `<db>_staging` for inspection, and the managed schema is left as it was.
+    A rejected release stays in `<db>__staging` for inspection, and the managed schema is left as it was.
     """
 
     def stage_and_check(name: str) -> Check:
@@ -69,7 +69,7 @@ def verify(copy: DataFrame, source: DataFrame) -> str:
 
 
 def open_staging(lake: Lake, database: str) -> Namespace:
-    """The schema `<db>_staging`, after finishing a switch that a process which died has left half done."""
+    """The schema `<db>__staging`, after finishing a switch that a process which died has left half done."""
     staging = lake.staging(database).create()
     if staging.table(_PENDING_SWITCH).exists():
         _carry_out_switch(staging)

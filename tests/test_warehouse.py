@@ -140,6 +140,17 @@ def test_release_that_cannot_switch_one_table_switches_the_others_back(spark, la
     assert dict(row_counts(managed).collect()) == {"a": 1, "protected": 1}
 
 
+def test_failed_release_restores_partitions_that_a_repair_had_moved(spark, frame, lake, table):
+    table.save(frame(ENTRIES, entry("same", 1), entry("stale", 2), entry("withdrawn", 3)), file_format=Parquet("day"))
+    repaired = frame(ENTRIES, entry("same", 1), *[entry("fresh", 2)] * 7, entry("new", 4), entry("undated", None))
+    refresh.repair_days(table, repaired, "day")
+    spark.range(1).write.saveAsTable(lake.managed("db").table("protected").sql_name)
+    tables = {name: spark.range(5) for name in ("t", "protected")}
+    with pytest.raises(ProtectedData):
+        publish_release(lake, "db", "one", tables, tables)
+    assert_same_rows(table.read(), repaired)
+
+
 def test_switch_that_died_halfway_is_finished_by_the_next_job(spark, lake, monkeypatch):
     def die_at_b(table, files, point_at=Table.point_at):
         if table == lake.managed("db").table("b"):
