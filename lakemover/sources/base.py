@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
 # The kinds of catalog objects that matter to a migration.
 BASE_TABLE = "T"
@@ -21,7 +24,10 @@ class Source(ABC):
 
     @abstractmethod
     def tables(self) -> DataFrame:
-        """The catalog of objects: `(database_name, table_name, table_kind)`. Rows may repeat."""
+        """The catalog of objects: `(database_name, table_name, table_kind)`. Rows may repeat.
+
+        A source may add each object's `size_bytes`, and what it `depends_on` as (databasename, tablename).
+        """
 
     @abstractmethod
     def read(self, database: str, table: str) -> DataFrame:
@@ -31,6 +37,19 @@ class Source(ABC):
         """Rows whose `row_count` adds up to the table's. A source that can count by itself returns just one."""
         return self.read(database, table).select(F.lit(1).alias("row_count"))
 
+    def count_large_objects(self, database: str, table: str, schema: StructType) -> int:
+        """How many columns of a table that was read with this schema hold large objects."""
+        return sum(isinstance(field.dataType, BinaryType) for field in schema)
+
+    @property
+    def has_snapshots(self) -> bool:
+        """Whether `at_one_moment` leaves writers undisturbed, so that it can be held for a whole import."""
+        return False
+
+    def at_one_moment(self, database: str, tables: Collection[str]) -> AbstractContextManager[Source]:
+        """A source whose reads of these tables all see one moment, for as long as the block lasts."""
+        raise NotImplementedError(f"{type(self).__name__} cannot show several tables at one moment")
+
     def redact(self, text: str) -> str:
         """A message without this source's credentials."""
         return text

@@ -24,6 +24,12 @@ def base_tables(objects: DataFrame) -> DataFrame:
     return objects.where(F.col("table_kind") == BASE_TABLE).select("database_name", "table_name").distinct()
 
 
+def list_objects(source: Source, database: str) -> DataFrame:
+    """`(table_name, table_kind)` of each entry of one database, with its `size_bytes` if the catalog has sizes."""
+    objects = source.tables().where(F.col("database_name") == database)
+    return objects.select([name for name in ("table_name", "table_kind", "size_bytes") if name in objects.columns])
+
+
 def list_base_tables(source: Source, database: str) -> DataFrame:
     """`(database_name, table_name)` of each base table in one database; views and the like are skipped."""
     return base_tables(source.tables().where(F.col("database_name") == database))

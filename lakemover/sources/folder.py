@@ -42,8 +42,10 @@ class FolderSource(Source):
         if names is None:
             files = storage.list_names(self.spark, self.folder)
             names = [name.removesuffix(_SUFFIX) for name in files if name.endswith(_SUFFIX)]
-        entries = [(self.database, name, BASE_TABLE) for name in names]
-        return local_frame(self.spark, entries, "database_name string, table_name string, table_kind string")
+        sizes = {name: storage.size_of(self.spark, storage.join_path(self.folder, name + _SUFFIX)) for name in names}
+        entries = [(self.database, name, BASE_TABLE, size) for name, size in sizes.items()]
+        columns = "database_name string, table_name string, table_kind string, size_bytes long"
+        return local_frame(self.spark, entries, columns)
 
     def read(self, database: str, table: str) -> DataFrame:
         return read_parquet_table(self.spark, self.folder, table)

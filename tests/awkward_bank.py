@@ -242,6 +242,15 @@ def _history() -> list[tuple]:
     return rows + rows[::9]
 
 
+def _changes() -> list[tuple]:
+    dice, rows = random.Random(8), []
+    for change in range(90):
+        operation = dice.choice(["insert", "update", "delete", "delete", "DELETE"])
+        values = _pick(_accounts()[0], change)[1:]
+        rows.append((change, dice.choice(TIMES), operation, dice.choice([LEAST, *range(12)]), *values))
+    return rows + rows[::4]
+
+
 TABLES = {
     **dict(zip(("postings", "managed_postings"), _postings())),
     **dict(zip(("accounts", "managed_accounts"), _accounts())),
@@ -249,6 +258,12 @@ TABLES = {
     **dict(zip(("external_tables", "lake_lines"), _text_lake())),
     "catalog_columns": _columns(),
     "load_history": _history(),
+    "account_changes": _changes(),
+    "term_deposits": [
+        (1, None, -13, -1, (DAYS[4], DAYS[0]), (TIMES[0], None), [None, Decimal("-0.000001")], [*TEXTS, "<a>&amp;]]>"]),
+        (2, 1, 0, GREATEST, (None, None), None, [], ["x" * 100_001]),
+        (3, *[None] * 7),
+    ],
     "appliance_tables": [
         *[("BANKING", name) for name in ("ACCOUNTS", "Postings", "POSTINGS", "REGION", "REGION", "ORDERS", "NATION ")],
         *[("BANKING", "CASE FILES"), ("BANKING", "CASE_FILES"), ("banking", "NATION"), ("LEDGER", "ACCOUNTS")],
