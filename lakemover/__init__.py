@@ -8,6 +8,7 @@ from lakemover.plans.migration import (
     migrate_database,
     migrate_owned_databases,
     promote_schema,
+    promote_schemas,
 )
 from lakemover.plans.resume import migrate_resumably
 from lakemover.plans.runs import MigrationFailed, Run, read_run_log
@@ -18,6 +19,7 @@ from lakemover.sources.folder import Extract, FolderSource
 from lakemover.sources.jdbc import JdbcSource
 from lakemover.tables import DelimitedText, Lake, Parquet, QuotedText
 from lakemover.warehouse.managed import reconcile_database
+from lakemover.warehouse.pulling import warehouse_at
 from lakemover.warehouse.remote import RemoteWarehouse
 
 __all__ = [
@@ -41,7 +43,9 @@ __all__ = [
     "migrate_owned_databases",
     "migrate_resumably",
     "promote_schema",
+    "promote_schemas",
     "read_run_log",
     "reconcile_database",
     "row_counts",
+    "warehouse_at",
 ]

@@ -29,12 +29,14 @@ JOBS = {
     "import-database": migration.import_database,
     "import-tables": migration.import_tables,
     "promote-schema": migration.promote_schema,
+    "promote-schemas": migration.promote_schemas,
 }
 
 # The flag for each parameter that a job may have, apart from `lake` and `options`.
 _FLAGS = {
     "source": dict(required=True, metavar="FILE", help="JSON settings of the source"),
     "database": dict(required=True, help="the database, as the source spells it"),
+    "databases": dict(required=True, nargs="+", help="the lake databases"),
     "owner": dict(required=True, help="the login whose databases are migrated"),
     "tables": dict(required=True, nargs="+", help="the tables, as the source spells them"),
     "exclude": dict(nargs="*", metavar="TABLE", help="tables to leave out, in place of the job's default"),

@@ -9,7 +9,7 @@ from lakemover.functions.aggregates import sum_or_zero
 from lakemover.operators.frames import stage
 from lakemover.operators.joins import join_lookup
 from lakemover.operators.ordering import with_previous
-from lakemover.plans.runs import LAKE, MANAGED, read_run_log
+from lakemover.plans.runs import LAKE, MANAGED, TableShape, read_run_log
 from lakemover.tables import Lake
 
 _TABLE = ["database_name", "table_name"]
@@ -17,7 +17,7 @@ _ORDER = ["started_at", "attempt_id"]
 
 
 def history_of(lake: Lake) -> DataFrame:
-    """The attempts in a lake's own run log, in the form that these reports take."""
+    """The attempts in a lake's own run log, in the form that these reports and the forecasts take."""
     steps = read_run_log(lake).select("run_id", F.inline("steps")).where(F.col("status") != "skipped")
     return steps.select(
         F.xxhash64("run_id", *_TABLE, "stage").alias("attempt_id"),
@@ -26,6 +26,7 @@ def history_of(lake: Lake) -> DataFrame:
         "stage",
         "status",
         "started_at",
+        *TableShape._fields,
         "row_count",
         (F.col("seconds") * 1000).cast("long").alias("elapsed_ms"),
         F.col("error").alias("error_text"),

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
-import logging
+import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import compress
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from lakemover import storage
 from lakemover.functions.names import lake_name
@@ -20,16 +22,13 @@ from lakemover.plans.migration import Options, find_work, import_table, promote_
 from lakemover.plans.runs import LAKE, MANAGED, Run
 from lakemover.plans.work_list import WorkItem
 from lakemover.reconcile.counts import row_counts
-from lakemover.sources.base import Source
-from lakemover.sources.discovery import list_base_tables
+from lakemover.sources.base import BASE_TABLE, Source
 from lakemover.tables import Lake, Namespace, StoredFiles
 from lakemover.warehouse.external import attach_external_schema, attach_table
 from lakemover.warehouse.managed import Outcome, create_managed_schema
 
 _ENTRY_COLUMNS = "table_name string, stage string, finished_by int, row_count bigint, files string"
 
-_log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Journal:
@@ -53,12 +52,15 @@ class Journal:
         written = self.schema_of(stage).table(table)
         files = json.dumps(asdict(written.files())) if written.exists() else None
         entry = dict(table_name=written.name, stage=stage, finished_by=run_no, row_count=row_count, files=files)
-        storage.write_text(self.lake.spark, self._folder("finished"), f"{stage}-{written.name}.json", json.dumps(entry))
+        name = f"{stage}-{written.name}-{run_no}.json"
+        storage.write_text(self.lake.spark, self._folder("finished"), name, json.dumps(entry))
 
     def entries(self) -> DataFrame:
-        """One row per finished table and stage."""
+        """The latest entry of each finished table and stage."""
         storage.make_folder(self.lake.spark, self._folder("finished"))
-        return self.lake.spark.read.json(self._folder("finished"), _ENTRY_COLUMNS, mode="FAILFAST")
+        written = self.lake.spark.read.json(self._folder("finished"), _ENTRY_COLUMNS, mode="FAILFAST")
+        latest = F.max(F.struct("finished_by", "row_count", "files")).alias("latest")
+        return written.groupBy("table_name", "stage").agg(latest).select("table_name", "stage", "latest.*")
 
     def progress(self) -> DataFrame:
         """`(table_name, stage, finished_by, row_count)`: which run wrote each table, and what it holds now."""
@@ -75,15 +77,16 @@ class Journal:
 def migrate_resumably(source: Source, database: str, lake: Lake, migration: str, options: Options = Options()) -> Run:
     """Migrate a database's base tables, or go on where an earlier run of the same `migration` name stopped.
 
-    Stages in the journal are not redone and are reported as kept. The files of a write that never
-    finished belong to no table and are never read; the stage starts again in a new folder.
+    A stage in the journal is reported as kept if its table still has the files and the number of rows
+    that were recorded, and is redone otherwise. The files of a write that never finished belong to no
+    table and are never read; the stage starts again in a new folder.
     """
     journal = Journal(lake, database.lower(), migration)
     with start_run("migrate_resumably", source, lake, options) as run:
-        items = find_work(run, database, list_base_tables(source, database)).items
-        if items:
+        work = find_work(run, source, database, BASE_TABLE)
+        if work.databases:
             resumed = _ResumedRun(run, journal.start_run(), _recover(journal, options), journal, source, options)
-            run_together(lake.spark, [partial(resumed.migrate, item) for item in items], options.concurrency)
+            run_together(lake.spark, [partial(resumed.migrate, item) for item in work.items], options.concurrency)
             attach_external_schema(lake, journal.database, options.concurrency)
     return run
 
@@ -101,36 +104,53 @@ class _ResumedRun:
 
     def migrate(self, item: WorkItem) -> None:
         database, table = self.journal.database, item.table.lower()
-        if self.run.attempt(database, table, LAKE, partial(self._once, LAKE, item)).status == "ok":
-            self.run.attempt(database, table, MANAGED, partial(self._once, MANAGED, item))
+        imported = self.run.attempt(database, table, LAKE, partial(self._once, LAKE, item))
+        if imported.status == "ok":
+            self.run.attempt(database, table, MANAGED, partial(self._once, MANAGED, item, imported.row_count))
         else:
             self.run.skip(database, table, MANAGED)
 
-    def _once(self, stage: str, item: WorkItem) -> Outcome:
+    def _once(self, stage: str, item: WorkItem, lake_rows: int | None = None) -> Outcome:
         lake, database, table = self.run.lake, self.journal.database, lake_name(item.table.lower())
         if (table, stage) in self.finished and not item.conflict:
             return Outcome("kept", self.finished[table, stage])
         if stage == LAKE:
-            outcome = import_table(self.source, item, lake, "overwrite", self.options)
+            outcome = import_table(self.run, self.source, item, "overwrite", self.options)
         else:
             attach_table(lake, database, table)
-            outcome = promote_table(lake, database, table, self.options)
+            outcome = promote_table(lake, database, table, self.options, lake_rows)
         self.journal.record(table, stage, self.run_no, outcome.row_count)
         return outcome
 
 
 def _recover(journal: Journal, options: Options) -> dict[tuple[str, str], int]:
-    """Register finished tables that the catalog has lost, and return the rows of each finished table and stage."""
+    """The rows of each table and stage that is still as the journal describes it."""
     lake, entries = journal.lake, journal.entries().collect()
     if not entries:
         reset_databases(lake, [journal.database])
     lake.database(journal.database).create()
     create_managed_schema(lake, journal.database, options.warehouse)
-    for entry in entries:
-        table = journal.schema_of(entry.stage).table(entry.table_name)
-        if entry.files and not table.exists():
-            table.point_at(StoredFiles(**json.loads(entry.files)))
+    checks = [partial(_restore, journal, entry, options) for entry in entries]
+    intact = list(compress(entries, run_together(lake.spark, checks, options.concurrency)))
     for leftover in unused_folders(lake, journal.database):
-        if not storage.discard_folder(lake.spark, leftover):
-            _log.info("%s was left by another process and belongs to no table", leftover)
-    return {(entry.table_name, entry.stage): entry.row_count for entry in entries}
+        storage.discard_folder(lake.spark, leftover)
+    # A managed copy counts only if it was made from the lake table that is there now.
+    imported_by = {entry.table_name: entry.finished_by for entry in intact if entry.stage == LAKE}
+    return {
+        (entry.table_name, entry.stage): entry.row_count
+        for entry in intact
+        if entry.finished_by >= imported_by.get(entry.table_name, math.inf)
+    }
+
+
+def _restore(journal: Journal, entry: Row, options: Options) -> bool:
+    """Say whether an entry's table still has its files and rows, and register it if only the catalog has lost it."""
+    table = journal.schema_of(entry.stage).table(entry.table_name)
+    if not entry.files:
+        return options.warehouse.has_table(table) and options.warehouse.count(table) == entry.row_count
+    files = StoredFiles(**json.loads(entry.files))
+    if files.count(table.spark) != entry.row_count:
+        return False
+    if not table.exists():
+        table.point_at(files)
+    return table.folders() == {files.location, *(files.partitions or {}).values()}

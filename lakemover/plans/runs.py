@@ -9,11 +9,13 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, astuple, dataclass, field, replace
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from lakemover import storage
 from lakemover.errors import TableExists
+from lakemover.lake.housekeeping import leftovers
 from lakemover.operators.frames import local_frame
 from lakemover.tables import Lake
 from lakemover.warehouse.managed import Outcome
@@ -22,16 +24,25 @@ LAKE, MANAGED = "lake", "managed"
 
 STEP_COLUMNS = (
     "database_name string, table_name string, stage string, status string, action string,"
-    " row_count bigint, quarantined_rows bigint, started_at timestamp, seconds double, error string"
+    " row_count bigint, quarantined_rows bigint, started_at timestamp, seconds double, error string,"
+    " source_bytes bigint, column_count int, lob_columns int"
 )
 RUN_COLUMNS = (
     "run_id string, job string, started_at timestamp, ended_at timestamp, seconds double, succeeded boolean,"
-    f" error string, steps array<struct<{STEP_COLUMNS}>>"
+    f" error string, steps array<struct<{STEP_COLUMNS}>>, leftover_bytes map<string, bigint>"
 )
 
 _log = logging.getLogger(__name__)
 
 
+class TableShape(NamedTuple):
+    """What is known of a table before its rows move, and forecasts learn from."""
+
+    source_bytes: int | None = None
+    column_count: int | None = None
+    lob_columns: int | None = None
+
+
 @dataclass(frozen=True)
 class Step:
     """One table at one stage. `status` is ok, failed or skipped; `action` is created, replaced, kept or refused."""
@@ -46,6 +57,9 @@ class Step:
     started_at: datetime | None = None
     seconds: float | None = None
     error: str | None = None
+    source_bytes: int | None = None
+    column_count: int | None = None
+    lob_columns: int | None = None
 
     @property
     def detail(self) -> str:
@@ -57,7 +71,10 @@ class Step:
 
 @dataclass
 class Run:
-    """The steps of one job, in the order in which they ended, and any `error` outside those steps."""
+    """The steps of one job, in the order in which they ended, and any `error` outside those steps.
+
+    `leftover_bytes` has the folders that earlier processes left in its `databases`, and that no table reads.
+    """
 
     job: str
     lake: Lake
@@ -66,6 +83,9 @@ class Run:
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
     steps: list[Step] = field(default_factory=list)
     error: str | None = None
+    databases: set[str] = field(default_factory=set)
+    leftover_bytes: dict[str, int] = field(default_factory=dict)
+    shapes: dict[tuple[str, str], TableShape] = field(default_factory=dict, repr=False)
 
     @property
     def succeeded(self) -> bool:
@@ -87,7 +107,8 @@ class Run:
         except Exception as error:
             action = "refused" if isinstance(error, TableExists) else None
             step = replace(step, status="failed", action=action, error=self.explain(error))
-        step = replace(step, seconds=time.monotonic() - clock)
+        shape = self.shapes.get((database, table), TableShape())
+        step = replace(step, seconds=time.monotonic() - clock, **shape._asdict())
         _log.info("%s.%s, %s stage: %s", database, table, stage, step.detail)
         self.steps.append(step)
         return step
@@ -125,6 +146,8 @@ def logged_run(job: str, lake: Lake, redact: Callable[[str], str], raise_on_fail
     run = Run(job, lake, redact)
     try:
         yield run
+        for database in sorted(run.databases):
+            run.leftover_bytes |= leftovers(lake, database)
     except BaseException as stop:
         run.fail(run.explain(stop))
         raise
@@ -135,7 +158,7 @@ def logged_run(job: str, lake: Lake, redact: Callable[[str], str], raise_on_fail
 
 
 def read_run_log(lake: Lake) -> DataFrame:
-    """One row per run on this lake: start, end, duration, whether it succeeded, and its steps."""
+    """One row per run on this lake: start, end, duration, whether it succeeded, its steps and leftovers."""
     storage.make_folder(lake.spark, lake.state_folder("runs"))
     return lake.spark.read.json(lake.state_folder("runs"), RUN_COLUMNS)
 
@@ -151,6 +174,7 @@ def _append_to_log(run: Run) -> None:
         "succeeded": run.succeeded,
         "error": run.error,
         "steps": [asdict(step) for step in run.steps],
+        "leftover_bytes": run.leftover_bytes,
     }
     name = f"{run.started_at:%Y%m%dT%H%M%S}-{run.run_id}.json"
     text = json.dumps(entry, default=datetime.isoformat) + "\n"

@@ -7,7 +7,7 @@ An extract:  {"kind": "extract", "path": "/data/bank"}
 
 `kind` names one of `lakemover.sources.dialects.DIALECTS`, and `password_variable` the environment
 variable that holds the password. A source may add `split_by`, a column for each table name, and a
-warehouse `attach_statement` and `text_size`.
+warehouse the `role` under which it reads the lake, `attach_statement` and `text_size`.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from lakemover.sources.base import Source
 from lakemover.sources.connection import Connection
 from lakemover.sources.folder import Extract, FolderSource
 from lakemover.sources.jdbc import JdbcSource
+from lakemover.warehouse.pulling import warehouse_at
 from lakemover.warehouse.remote import RemoteWarehouse
 
 
@@ -39,7 +40,8 @@ def load_source(spark: SparkSession, path: str) -> Source:
 def load_warehouse(path: str) -> RemoteWarehouse:
     """The warehouse that a settings file describes."""
     settings = _read(path)
-    return RemoteWarehouse(_connection(settings), **_given(settings, "connections", "attach_statement", "text_size"))
+    given = _given(settings, "role", "connections", "attach_statement", "text_size")
+    return warehouse_at(_connection(settings), **given)
 
 
 def _read(path: str) -> dict[str, Any]:

@@ -13,6 +13,7 @@ from lakemover.functions.sql_text import named
 from lakemover.reconcile import counts
 from lakemover.sources.base import Source
 from lakemover.tables import Lake, Namespace, Table
+from lakemover.warehouse.external import attach_external_schema
 
 IfExists = Literal["replace", "keep", "error"]
 
@@ -28,6 +29,10 @@ class Outcome(NamedTuple):
 class Warehouse(ABC):
     """Where managed schemas are kept. `Namespace` and `Table` arguments name their counterparts there."""
 
+    def attach(self, lake: Lake, database: str, concurrency: int = 4) -> list[str]:
+        """Expose a lake database as `<db>_ext`, creating it if it is absent, and list the tables to copy."""
+        return [view.name for view in attach_external_schema(lake, database, concurrency)]
+
     @abstractmethod
     def prepare(self, lake: Lake, database: str) -> None:
         """Create the schemas that a database's copies need, unless they exist."""
@@ -37,8 +42,11 @@ class Warehouse(ABC):
         """Whether the table exists."""
 
     @abstractmethod
-    def copy(self, origin: Table, target: Table) -> int:
-        """Create or replace `target` with all columns and rows of `origin`, and count what arrived."""
+    def copy(self, origin: Table, target: Table, expected_rows: int | None = None) -> int:
+        """Create or replace `target` with all columns and rows of `origin`, and count what arrived.
+
+        A copy with another count than `expected_rows` fails, and an earlier one stays.
+        """
 
     @abstractmethod
     def read(self, target: Table) -> DataFrame:
@@ -70,8 +78,8 @@ class CatalogWarehouse(Warehouse):
     def has_table(self, target: Table) -> bool:
         return target.exists()
 
-    def copy(self, origin: Table, target: Table) -> int:
-        return target.save(origin.read(), "overwrite", recount=True)
+    def copy(self, origin: Table, target: Table, expected_rows: int | None = None) -> int:
+        return target.save(origin.read(), "overwrite", recount=True, expected_rows=expected_rows)
 
     def read(self, target: Table) -> DataFrame:
         return target.read()
@@ -86,7 +94,12 @@ def create_managed_schema(lake: Lake, database: str, warehouse: Warehouse = Cata
 
 
 def materialize_table(
-    lake: Lake, database: str, table: str, if_exists: IfExists = "replace", warehouse: Warehouse = CatalogWarehouse()
+    lake: Lake,
+    database: str,
+    table: str,
+    if_exists: IfExists = "replace",
+    warehouse: Warehouse = CatalogWarehouse(),
+    expected_rows: int | None = None,
 ) -> Outcome:
     """Copy `<db>_ext.<table>` to `<db>_mng.<table>`. An existing copy is replaced, kept or an error."""
     if if_exists not in ("replace", "keep", "error"):
@@ -97,7 +110,8 @@ def materialize_table(
         raise TableExists(f"{target.database}.{target.name} already exists")
     if existed and if_exists == "keep":
         return Outcome("kept", warehouse.count(target))
-    return Outcome("replaced" if existed else "created", warehouse.copy(lake.external(database).table(table), target))
+    copied = warehouse.copy(lake.external(database).table(table), target, expected_rows)
+    return Outcome("replaced" if existed else "created", copied)
 
 
 def reconcile_database(

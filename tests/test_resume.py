@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
-from lakemover import MigrationFailed, Options, Parquet, migrate_resumably
+from lakemover import MigrationFailed, Options, Parquet, migrate_base_tables, migrate_resumably, row_counts
 from lakemover.lake.housekeeping import unused_folders
+from lakemover.lake.loading import reset_databases
 from lakemover.plans.resume import Journal
+from lakemover.warehouse.managed import CatalogWarehouse
 from tests.support import FrameSource, assert_same_rows, bag
 
 
@@ -60,3 +64,42 @@ def test_another_migration_name_starts_afresh(spark, lake, source):
     migrate_resumably(FrameSource(spark, {("db", "a"): spark.range(9)}), "db", lake, "autumn")
     assert [table.name for table in lake.external("db").tables()] == ["a"]
     assert lake.managed("db").table("a").read().count() == 9
+
+
+def reset_lake(spark, lake):
+    reset_databases(lake, ["db"])
+
+
+def replace_lake_table(spark, lake):
+    lake.database("db").table("b").save(spark.range(7, 10).toDF("b"), "overwrite")
+
+
+def add_a_file(spark, lake):
+    spark.range(1).toDF("b").write.parquet(lake.database("db").table("b").files().location, mode="append")
+
+
+class NeverPromoting(CatalogWarehouse):
+    def copy(self, origin, target, expected_rows=None):
+        raise TimeoutError
+
+
+@pytest.mark.parametrize("tamper", [reset_lake, replace_lake_table, add_a_file])
+def test_recorded_stage_whose_files_have_changed_is_redone(spark, lake, source, tamper):
+    migrate_resumably(source, "db", lake, "spring", Options(warehouse=NeverPromoting(), raise_on_failure=False))
+    tamper(spark, lake)
+    migrate_resumably(source, "db", lake, "spring")
+    assert_same_rows(lake.managed("db").table("b").read(), source.frames["db", "b"])
+    assert bag(Journal(lake, "db", "spring").progress()).keys() >= {("b", "lake", 2, 3), ("b", "managed", 2, 3)}
+
+
+@pytest.mark.parametrize("migrate", [migrate_base_tables, partial(migrate_resumably, migration="spring")])
+def test_copy_with_another_count_than_its_lake_table_fails_and_replaces_nothing(spark, lake, source, migrate):
+    class MeetingAnEmptiedLake(CatalogWarehouse):
+        def has_table(self, target):
+            lake.database("db").table(target.name).save(spark.range(0).toDF(target.name), "overwrite")
+            return super().has_table(target)
+
+    lake.managed("db").create().table("a").save(spark.range(9))
+    with pytest.raises(MigrationFailed, match=r"db\.a \(managed\)"):
+        migrate(source, "db", lake, options=Options(warehouse=MeetingAnEmptiedLake()))
+    assert bag(row_counts(lake.managed("db"))) == {("a", 9): 1}
