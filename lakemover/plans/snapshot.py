@@ -1,133 +1,140 @@
 """Importing related tables from a source that is still being written, so that all show the same moment.
 
-Parallel readers cannot share a transaction, so the import is optimistic. Each table has a timestamp
-that every insert and update sets. Its rows are grouped by that timestamp's day, and the fingerprint
-of a day's timestamps changes with any insert, update, delete or late arrival in it. A pass compares
-these markers with those of the copy and fetches the days that differ. The first pass thus copies
-everything, and later ones ever less. A pass that finds nothing proves that, when it began, every
-table equalled its copy.
-
-Tables that only grow need no such lull: their rows after the snapshot's moment are simply left out.
+A source with snapshots lets all parallel readers join one, and a single copy is all it takes. Any other
+is first copied while its writers go on. It is then held still, in one transaction, just long enough to
+compare each row's key and timestamp with the copy and to fetch the days that have unknown rows. Only the
+files that hold outdated rows are rewritten. How busy the source is changes none of these steps.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemover import storage
+from lakemover.errors import confirm_count
 from lakemover.functions.predicates import is_among
 from lakemover.functions.sql_text import named
-from lakemover.operators.fingerprints import fingerprint_bags
-from lakemover.operators.frames import Staged, local_frame, stage, union_all
+from lakemover.operators.concurrency import run_together
+from lakemover.operators.frames import Staged, local_frame, stage
 from lakemover.sources.base import Source
-from lakemover.tables import Lake
+from lakemover.tables import Lake, Table
 from lakemover.warehouse.releases import open_staging, switch_together
 
-_DAY = "_changed_on"
-
-# By day, as text: the timestamps' fingerprint and the latest of them, as text that sorts in time order.
-_Markers = dict[str | None, tuple[str, str | None]]
-
-
-class SourceKeptChanging(Exception):
-    """The source never stood still for one pass, so nothing was imported."""
+_DAY, _VERSION, _FILE = "_changed_on", "_version", "_file"
 
 
 @dataclass(frozen=True)
 class TrackedTable:
-    """A source table and the timestamp column that each of its writes sets."""
+    """A source table and the timestamp column that each of its writes sets anew.
+
+    Name its `key` if it has one. Without it, rows that share a timestamp cannot be told apart, so the day
+    on which a changed or deleted row was last written is fetched again too.
+    """
 
     name: str
     changed_at: str
-    append_only: bool = False
-
-
-@dataclass
-class _Copy:
-    """The rows fetched so far for one table: each fetch, with the days for which it is still the latest."""
-
-    table: TrackedTable
-    markers: _Markers = field(default_factory=dict)
-    fetches: list[tuple[Staged, set[str | None]]] = field(default_factory=list)
-
-    def refresh(self, rows: DataFrame) -> bool:
-        """Fetch the days on which `rows` differ from the copy, and say whether there were any."""
-        rows = rows.withColumn(_DAY, named(self.table.changed_at).cast("date"))
-        days: set[str | None] = set()
-        if self.fetches:
-            days = {day for day, _ in self._markers_of(rows).items() ^ self.markers.items()}
-            if not days:
-                return False
-            rows = self._on_days(rows, days)
-        fetched = stage(rows)
-        markers = self._markers_of(fetched.rows)
-        self.markers = {day: marker for day, marker in self.markers.items() if day not in days} | markers
-        self.fetches = [(staged, held - days) for staged, held in self.fetches] + [(fetched, set(markers))]
-        return True
-
-    def last_change(self) -> str | None:
-        return max((latest for _, latest in self.markers.values() if latest), default=None)
-
-    def rows(self) -> DataFrame:
-        current = [staged.rows.where(is_among(staged.rows.schema[_DAY], held)) for staged, held in self.fetches]
-        return union_all(current).drop(_DAY)
-
-    def _markers_of(self, rows: DataFrame) -> _Markers:
-        latest = F.max(named(self.table.changed_at)).cast("string").alias("latest")
-        per_day = fingerprint_bags(rows, [_DAY], [self.table.changed_at], [latest])
-        markers = per_day.select(F.col(_DAY).cast("string"), "fingerprint", "latest").collect()
-        return {day: (fingerprint, stamp) for day, fingerprint, stamp in markers}
-
-    def _on_days(self, rows: DataFrame, days: set[str | None]) -> DataFrame:
-        """The rows of some days. The lower bound is there because a database can evaluate it."""
-        stamp, stamp_type = named(self.table.changed_at), rows.schema[self.table.changed_at].dataType
-        earliest = F.lit(min(filter(None, days), default=None)).cast(stamp_type)
-        return rows.where(stamp.isNull() | (stamp >= earliest)).where(is_among(rows.schema[_DAY], days))
+    key: Sequence[str] = ()
 
 
 def import_snapshot(
-    source: Source, database: str, tables: Sequence[TrackedTable], lake: Lake, max_passes: int = 10
+    source: Source, database: str, tables: Sequence[TrackedTable], lake: Lake, concurrency: int = 4
 ) -> DataFrame:
     """Load the tables into the lake as they all were at one moment, replacing them together.
 
-    Returns `(table_name, row_count, last_change, snapshot_at, passes)`. The moment is the last change
-    to a table that is updated in place, or, if that is earlier, the last change that the first pass saw.
+    Returns `(table_name, row_count, last_change, snapshot_at, refetched_rows)`. The moment is given as the
+    last change in any of the tables.
     """
-    copies = [_Copy(table) for table in sorted(tables, key=lambda table: table.append_only)]
+    moment = source.at_one_moment(database, [table.name for table in tables])
+    staging, token = open_staging(lake, database), storage.unique_token()
+    copies = [_Copy(database, table, staging.table(f"snapshot_{token}_{table.name}")) for table in tables]
+
+    def each(step: Callable, *arguments) -> list:
+        return run_together(lake.spark, [partial(step, copy, *arguments) for copy in copies], concurrency)
+
     try:
-        moment, passes = _settle(source, database, copies, max_passes)
-        staging, token = open_staging(lake, database), storage.unique_token()
-        staged = {copy.table.name: staging.table(f"snapshot_{token}_{copy.table.name}") for copy in copies}
-        report = [
-            (copy.table.name, staged[copy.table.name].save(copy.rows()), copy.last_change(), moment, passes)
-            for copy in copies
-        ]
-    finally:
-        for fetched, _ in (fetch for copy in copies for fetch in copy.fetches):
-            fetched.discard()
+        if not source.has_snapshots:
+            each(_Copy.copy_all, source)
+        with moment as still:
+            each(_Copy.copy_all if source.has_snapshots else _Copy.fetch_differences, still)
+        results = each(_Copy.finish)
+    except Exception:
+        for draft in filter(Table.exists, (copy.draft for copy in copies)):
+            draft.drop()
+        raise
     target = lake.database(database).create()
-    switch_together(staging, {table: target.table(name) for name, table in staged.items()})
-    columns = "table_name string, row_count long, last_change string, snapshot_at string, passes int"
+    switch_together(staging, {copy.draft: target.table(copy.table.name) for copy in copies})
+
+    latest = max(filter(None, (last_change for _, _, last_change, _ in results)), default=None)
+    columns = "table_name string, row_count long, last_change string, snapshot_at string, refetched_rows long"
     times = {name: F.col(name).cast("timestamp_ntz") for name in ("last_change", "snapshot_at")}
-    return local_frame(lake.spark, report, columns).withColumns(times)
-
-
-def _settle(source: Source, database: str, copies: Sequence[_Copy], max_passes: int) -> tuple[str | None, int]:
-    """Refresh the copies until a whole pass changes none, and return their moment and the number of passes."""
-    moment = None
-    for number in range(1, max_passes + 1):
-        changed = False
-        for copy in copies:
-            rows, stamp = source.read(database, copy.table.name), copy.table.changed_at
-            if copy.table.append_only and copy.fetches and moment:
-                cut = F.lit(moment).cast(rows.schema[stamp].dataType)
-                rows = rows.where(named(stamp).isNull() | (named(stamp) <= cut))
-            changed |= copy.refresh(rows)
-            moment = max(filter(None, (moment, copy.last_change())), default=None)
-        if not changed:
-            return moment, number
-    raise SourceKeptChanging(f"{database} was still changing after {max_passes} passes")
+    return local_frame(lake.spark, [(*one[:3], latest, one[3]) for one in results], columns).withColumns(times)
+
+
+class _Copy:
+    """One table's draft in the staging schema, and what must change in it."""
+
+    def __init__(self, database: str, table: TrackedTable, draft: Table):
+        self.database, self.table, self.draft = database, table, draft
+        self._rows, self._days = 0, []
+        self._differences: Staged | None = None
+        self._fetched: Staged | None = None
+
+    def copy_all(self, source: Source) -> None:
+        self._rows = self.draft.save(source.read(self.database, self.table.name))
+
+    def fetch_differences(self, source: Source) -> None:
+        current = source.read(self.database, self.table.name)
+        in_source, in_draft = (
+            rows.select(self._version().alias(_VERSION), F.lit(sign).alias("lacking"))
+            for rows, sign in ((current, 1), (self.draft.read(), -1))
+        )
+        lacking = in_source.union(in_draft).groupBy(_VERSION).agg(F.sum("lacking").alias("lacking"))
+        self._differences = stage(lacking.where("lacking != 0"), lacking=F.sum("lacking"))
+        if self._differences.measures["lacking"] is None:
+            return
+        self._rows += self._differences.measures["lacking"]
+        unknown = self._differences.rows.where("lacking > 0") if self.table.key else self._differences.rows
+        days = unknown.select(F.col(_VERSION)[self.table.changed_at].cast("date").cast("string")).distinct()
+        self._days = [day for (day,) in days.collect()]
+        # The lower bound is there because a database can evaluate it.
+        stamp, earliest = named(self.table.changed_at), min(filter(None, self._days), default=None)
+        is_recent = stamp.isNull() | (stamp >= F.lit(earliest).cast(current.schema[self.table.changed_at].dataType))
+        dated, is_refetched = self._dated(current.where(is_recent))
+        self._fetched = stage(dated.where(is_refetched).drop(_DAY), size=F.count(F.lit(1)))
+
+    def finish(self) -> tuple[str, int, str | None, int]:
+        """Apply what was fetched, and return the table's name, rows, last change and rows fetched again."""
+        if self._fetched:
+            self._rewrite_outdated_files()
+        for staged in filter(None, (self._differences, self._fetched)):
+            staged.discard()
+        last_change = F.max(named(self.table.changed_at)).cast("string")
+        rows, latest = self.draft.read().agg(F.count(F.lit(1)), last_change).first()
+        confirm_count(f"The snapshot of {self.table.name}", rows, self._rows)
+        return self.table.name, rows, latest, self._fetched.measures["size"] if self._fetched else 0
+
+    def _rewrite_outdated_files(self) -> None:
+        folder, columns = self.draft.files().location, [named(name) for name in self.draft.read().columns]
+        rows = self.draft.read().withColumns({_FILE: F.col("_metadata.file_name"), _VERSION: self._version()})
+        rows, is_refetched = self._dated(rows)
+        gone = self._differences.rows.where("lacking < 0").select(_VERSION)
+        outdated = rows.where(is_refetched).select(_FILE).union(rows.join(gone, _VERSION, "left_semi").select(_FILE))
+        files = stage(outdated.distinct())
+        still_valid = rows.join(files.rows, _FILE, "left_semi").where(~is_refetched).join(gone, _VERSION, "left_anti")
+        still_valid.select(columns).unionByName(self._fetched.rows).write.parquet(folder, mode="append")
+        storage.discard_files(self.draft.spark, folder, (name for (name,) in files.rows.toLocalIterator()))
+        files.discard()
+        self.draft.refresh()
+
+    def _version(self) -> Column:
+        return F.struct(*map(named, dict.fromkeys([*self.table.key, self.table.changed_at])))
+
+    def _dated(self, rows: DataFrame) -> tuple[DataFrame, Column]:
+        """The rows with the day of their last change, and whether that day is fetched again."""
+        dated = rows.withColumn(_DAY, named(self.table.changed_at).cast("date"))
+        return dated, is_among(dated.schema[_DAY], self._days).eqNullSafe(True)

@@ -1,56 +1,70 @@
-"""Importing tables that are written while they are read."""
+"""Importing tables that never stop being written."""
 
 from __future__ import annotations
 
 import itertools
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
 
-from lakemover.plans.snapshot import SourceKeptChanging, TrackedTable, import_snapshot
-from tests.support import FrameSource, bag
+from lakemover import JdbcSource
+from lakemover.plans.snapshot import TrackedTable, import_snapshot
+from tests.support import FrameSource, assert_same_rows, bag, local_files
 
-TABLES = [TrackedTable("postings", "at", append_only=True), TrackedTable("accounts", "at")]
+TABLES = [TrackedTable("postings", "at"), TrackedTable("accounts", "at", key=["account"])]
+KEYLESS = [TrackedTable("postings", "at"), TrackedTable("accounts", "at")]
 
 
 class Bank(FrameSource):
-    """Before each read, the next of the given events happens."""
+    """Before each read and each hold, the next three of the given events happen."""
 
     def __init__(self, frame, events):
         self.frame, self.events, self.now = frame, iter(events), datetime(2024, 1, 1)
-        self.accounts, self.postings = {1: (0, self.now), 2: (0, None), 3: (0, self.now)}, []
+        self.accounts, self.postings = {1: (0, self.now), 2: (0, None), 3: (0, self.now), 4: (0, self.now)}, []
 
     def read(self, database, table):
-        self.now += timedelta(hours=10, microseconds=500)
-        next(self.events, lambda bank: None)(self)
-        rows = self.postings if table == "postings" else [(key, *row) for key, row in self.accounts.items()]
-        return self.frame("account int, amount int, at timestamp_ntz", *rows)
+        return self.go_on()[database, table]
 
-    def pay(self):
-        self.postings.append((1, 5, self.now))
-        self.accounts[1] = (self.accounts[1][0] + 5, self.now)
+    @contextmanager
+    def at_one_moment(self, database, tables):
+        self.held = self.go_on()
+        yield FrameSource(None, self.held)
+
+    def go_on(self):
+        for event in itertools.islice(self.events, 3):
+            self.now += timedelta(hours=10, microseconds=500)
+            event(self)
+        rows = {"postings": self.postings, "accounts": [(key, *row) for key, row in self.accounts.items()]}
+        return {("db", name): self.frame("account int, amount int, at timestamp_ntz", *rows[name]) for name in rows}
 
-    def note(self):
-        self.postings.append((2, 0, self.now))
+    def pay(self):
+        self.postings += [(1, 5, self.now)] * 2
+        self.accounts[1] = (self.accounts[1][0] + 10, self.now)
 
     def late_note(self):
-        self.postings.append((2, 0, datetime(2023, 1, 1)))
+        self.postings += [(2, 0, datetime(2023, 1, 1)), (2, 0, None)]
 
     def close(self):
-        del self.accounts[3]
+        self.accounts.pop(max(self.accounts.keys() - {1}, default=None), None)
 
 
-def test_balances_agree_with_postings_although_both_changed_during_the_import(frame, lake):
-    busy = [Bank.pay, Bank.pay, Bank.pay, Bank.close, Bank.late_note]
-    bank = Bank(frame, itertools.chain(busy, itertools.repeat(Bank.note)))
-    report = {row.table_name: row for row in import_snapshot(bank, "db", TABLES, lake).collect()}
+def assert_holds_the_moment(lake, bank):
+    for (database, name), rows in bank.held.items():
+        assert_same_rows(lake.database(database).table(name).read(), rows)
 
-    moment = report["accounts"].snapshot_at
-    accounts, postings = (bag(lake.database("db").table(name).read()) for name in ("accounts", "postings"))
-    assert accounts == {(1, 15, moment): 1, (2, 0, None): 1}
-    assert postings == {row: 1 for row in bank.postings if row[2] <= moment}
-    assert sum(amount for _, amount, _ in postings) == 15
-    assert report["postings"].row_count == 4 < len(bank.postings)
+
+@pytest.mark.parametrize("tables", [TABLES, KEYLESS])
+def test_source_that_never_rests_arrives_as_it_was_at_one_moment(frame, lake, tables):
+    bank = Bank(frame, itertools.cycle([Bank.pay, Bank.close, Bank.late_note]))
+    report = import_snapshot(bank, "db", tables, lake, concurrency=1)
+    assert_holds_the_moment(lake, bank)
+    moment = bank.accounts[1][1]
+    expected = {("postings", 12, moment, moment): 1, ("accounts", 1, moment, moment): 1}
+    assert bag(report.drop("refetched_rows")) == expected
 
 
 def test_change_that_keeps_a_days_count_and_latest_time_is_noticed(frame, lake):
@@ -60,15 +74,67 @@ def test_change_that_keeps_a_days_count_and_latest_time_is_noticed(frame, lake):
     def swap_one(bank):
         bank.accounts = {3: (0, datetime(2024, 1, 1, 9)), 2: bank.accounts[2]}
 
-    import_snapshot(Bank(frame, [open_day, swap_one]), "db", TABLES, lake)
+    import_snapshot(Bank(frame, [*[open_day] * 6, swap_one]), "db", KEYLESS, lake, concurrency=1)
     assert bag(lake.database("db").table("accounts").read().select("account")) == {(2,): 1, (3,): 1}
 
 
-def test_quiet_source_takes_one_copy_and_one_check(frame, lake):
-    assert {row.passes for row in import_snapshot(Bank(frame, []), "db", TABLES, lake).collect()} == {2}
-
-
-def test_restless_source_imports_nothing(frame, lake):
-    with pytest.raises(SourceKeptChanging):
-        import_snapshot(Bank(frame, itertools.repeat(Bank.pay)), "db", TABLES, lake, max_passes=3)
-    assert lake.database("db").tables() == []
+def test_only_changed_rows_are_fetched_again_and_only_their_files_rewritten(frame, lake):
+    bank = Bank(frame, [*[lambda bank: None] * 8, Bank.pay])
+    report = import_snapshot(bank, "db", TABLES, lake, concurrency=1)
+    assert_holds_the_moment(lake, bank)
+    assert dict(report.select("table_name", "refetched_rows").collect()) == {"accounts": 1, "postings": 2}
+    writes = {path.name.split("-")[2] for path in local_files(lake.database("db").table("accounts"))}
+    assert len(writes) == 2
+
+
+def test_source_with_snapshots_is_read_once(frame, lake):
+    class Versioned(Bank):
+        has_snapshots, read = True, None
+
+    bank = Versioned(frame, itertools.repeat(Bank.pay))
+    assert bag(import_snapshot(bank, "db", TABLES, lake).select("refetched_rows")) == {(0,): 2}
+    assert_holds_the_moment(lake, bank)
+
+
+def test_source_that_cannot_hold_still_is_refused_before_any_copy(spark, lake):
+    source = FrameSource(spark, {})
+    with pytest.raises(NotImplementedError):
+        import_snapshot(source, "db", TABLES, lake)
+    assert source.reads == []
+
+
+def test_all_readers_join_an_exported_snapshot(spark, connection):
+    # The embedded database has no snapshots, so the name of a schema stands for one.
+    connection.execute(spark, "CREATE TABLE then_.t (n INT)", "INSERT INTO then_.t VALUES 1")
+    dialect = replace(connection.dialect, export_snapshot="VALUES 'THEN_'", join_snapshot="SET SCHEMA {snapshot}")
+    source = JdbcSource(spark, replace(connection, dialect=replace(dialect, table_name="{table}")), connections=1)
+    connection.execute(spark, "CREATE TABLE t (n INT)", "INSERT INTO t VALUES 2")
+    with source.at_one_moment("DB", ["T"]) as still:
+        assert (bag(still.read("DB", "T")), bag(source.read("DB", "T"))) == ({(1,): 1}, {(2,): 1})
+
+
+def test_balances_agree_with_postings_in_a_database_that_a_writer_keeps_busy(spark, lake, connection):
+    columns = '("account" INT, "amount" INT, "at" TIMESTAMP)'
+    connection.execute(spark, f'CREATE TABLE "db"."accounts" {columns}', f'CREATE TABLE "db"."postings" {columns}')
+    connection.execute(spark, 'INSERT INTO "db"."accounts" VALUES (1, 0, NULL), (2, 0, NULL)')
+    stopped = threading.Event()
+
+    def keep_paying():
+        for no in itertools.takewhile(lambda _: not stopped.wait(0.02), itertools.count()):
+            at, account = f"TIMESTAMP('{datetime(2024, 1, 1) + timedelta(hours=no)}')", 1 + no % 2
+            connection.execute(
+                spark,
+                f'UPDATE "db"."accounts" SET "amount" = "amount" + 5, "at" = {at} WHERE "account" = {account}',
+                f'INSERT INTO "db"."postings" VALUES ({account}, 5, {at})',
+            )
+
+    with ThreadPoolExecutor(1) as pool:
+        writer = pool.submit(keep_paying)
+        try:
+            report = import_snapshot(JdbcSource(spark, connection, connections=2), "db", TABLES, lake)
+        finally:
+            stopped.set()
+        writer.result()
+    postings, accounts = (lake.database("db").table(one.name).read().groupBy("account") for one in TABLES)
+    assert_same_rows(accounts.sum("amount"), postings.sum("amount"))
+    assert report.where("refetched_rows > 0").count() == 2
