@@ -29,14 +29,17 @@ def view_readiness(objects: DataFrame, external: DataFrame) -> DataFrame:
     links = stage(join_lookup(reads, states.withColumnRenamed("node", "dst"), ["dst"], "left")).rows
 
     leads_on = F.col("state").eqNullSafe("view")
-    direct = links.where(~leads_on)
-    inner_views = graphs.shortest_paths(links.where(leads_on)).select("src", F.col("dst").alias("via"))
-    indirect = inner_views.join(direct.withColumnRenamed("src", "via"), "via").drop("via")
-    reached = direct.unionByName(indirect).distinct().unionByName(views, allowMissingColumns=True)
-    counted = reached.groupBy("src").agg(
-        F.count("state").alias("base_tables"),
-        F.count_if(F.col("state") == "absent").alias("absent_tables"),
-        (F.count("dst") - F.count("state")).alias("unresolved"),
+    end = F.struct("dst", F.coalesce("state", F.lit("unresolved")).alias("state")).alias("label")
+    reached = graphs.inherit_labels(links.where(leads_on), links.where(~leads_on).select("src", end))
+    counted = (
+        reached.select("src", "label.state")
+        .unionByName(views, allowMissingColumns=True)
+        .groupBy("src")
+        .agg(
+            F.count_if(F.col("state") != "unresolved").alias("base_tables"),
+            F.count_if(F.col("state") == "absent").alias("absent_tables"),
+            F.count_if(F.col("state") == "unresolved").alias("unresolved"),
+        )
     )
     is_ready = (F.col("base_tables") > 0) & (F.col("absent_tables") == 0) & (F.col("unresolved") == 0)
     view = ["src.database_name", F.col("src.table_name").alias("view_name")]

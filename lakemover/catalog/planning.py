@@ -11,14 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemover.functions.names import EXTERNAL_SUFFIX, lake_name_of
-from lakemover.operators.frames import local_frame, stack_by, stage
+from lakemover.operators.frames import stack_by, stage
 from lakemover.operators.joins import join_lookup
-from lakemover.operators.ordering import with_position
+from lakemover.operators.ordering import with_position, with_total_before
 from lakemover.sources.base import BASE_TABLE
 from lakemover.sources.discovery import SYSTEM_TABLES, exclude_tables
 
-LARGE_TABLES_PER_LANE = 64
-
 _NAMES = ["database_name", "table_name"]
 
 
@@ -91,39 +89,20 @@ def lake_coverage(objects: DataFrame, external: DataFrame, exclude: Collection[s
 def plan_lanes(objects: DataFrame, lanes: int = 16) -> DataFrame:
     """Spread the base tables over parallel load lanes of about equal size.
 
-    Most tables are dealt out in order of size, forth and back, which evens out both bytes and numbers.
-    The few largest, whose sizes alone are collected, then go one by one to the lightest lane. No lane
-    exceeds its share by more than the largest table.
+    The tables are laid end to end, from the largest down, and that line is cut into equal shares. A table
+    goes to the share in which its middle lies, so no lane exceeds its share by more than the largest table.
     """
     sized = (
         objects.where(F.col("table_kind") == BASE_TABLE)
         .groupBy(_NAMES)
         .agg(F.greatest(F.max("size_bytes"), F.lit(0)).alias("size_bytes"))
     )
-    large = LARGE_TABLES_PER_LANE * lanes
-    is_large, deal = F.col("position") < large, F.expr(f"(position - {large}) DIV {lanes}")
-    seat = F.col("position") % lanes
-    ranked = with_position(sized, [F.desc("size_bytes"), *_NAMES]).withColumn(
-        "slot", F.when(is_large, lanes + F.col("position")).when(deal % 2 == 0, seat).otherwise(lanes - 1 - seat)
-    )
-    slots = _fill_lanes(dict(ranked.groupBy("slot").sum("size_bytes").collect()), lanes)
-    one_row_per_slot = local_frame(objects.sparkSession, slots, "slot long, lane int, ahead long, lane_bytes long")
-    lane_position = F.col("ahead") + F.when(is_large, 0).otherwise(deal) + 1
-    return ranked.join(F.broadcast(one_row_per_slot), "slot").select(
-        *sized.columns, "lane", lane_position.alias("lane_position"), "lane_bytes"
+    ranked, size = with_position(sized, [F.desc("size_bytes"), *_NAMES]), F.col("size_bytes").cast("decimal(20, 0)")
+    tables, total = ranked.agg(F.count("position"), F.sum(size)).first()
+    share = F.expr(f"((2 * bytes_before + size_bytes) * {lanes}) DIV {2 * (total or 1)}")
+    laid = with_total_before(ranked, size, "bytes_before", tables)
+    placed = stage(laid.withColumn("lane", F.least(share + 1, F.lit(lanes)).cast("int"))).rows
+    per_lane = placed.groupBy("lane").agg(F.min("position").alias("first"), F.sum("size_bytes").alias("lane_bytes"))
+    return placed.join(F.broadcast(per_lane), "lane").select(
+        *sized.columns, "lane", (F.col("position") - F.col("first") + 1).alias("lane_position"), "lane_bytes"
     )
-
-
-def _fill_lanes(slot_bytes: Mapping[int, int], lanes: int) -> list[tuple[int, int, int, int]]:
-    """`(slot, lane, tables ahead in the lane, lane_bytes)`, given each slot's size.
-
-    The first `lanes` slots hold the tables dealt to those lanes, and each later slot one large table.
-    """
-    loads, counts, placed = [slot_bytes.get(lane, 0) for lane in range(lanes)], [0] * lanes, []
-    for slot in sorted(slot_bytes.keys() - range(lanes)):
-        lightest = min(range(lanes), key=lambda lane: (loads[lane], counts[lane]))
-        placed.append((slot, lightest, counts[lightest]))
-        loads[lightest] += slot_bytes[slot]
-        counts[lightest] += 1
-    placed += [(lane, lane, counts[lane]) for lane in range(lanes)]
-    return [(slot, lane + 1, ahead, loads[lane]) for slot, lane, ahead in placed]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -14,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from lakemover import storage
 
+_staged_on_the_way: ContextVar[list[str]] = ContextVar("staged_on_the_way")
+
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A small report as a DataFrame. It travels as Arrow, so reading it needs no Python worker."""
@@ -66,7 +69,28 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
     """
     spark = rows.sparkSession
     folder = storage.scratch_folder(spark, "stage")
+    _staged_on_the_way.get([]).append(folder)
     observation = Observation()
     aggregates = [value.alias(name) for name, value in measures.items()]
     (rows.observe(observation, *aggregates) if aggregates else rows).write.parquet(folder)
     return Staged(spark.read.schema(rows.schema).parquet(folder), observation.get if aggregates else {}, folder)
+
+
+def stage_only(build: Callable[[], DataFrame]) -> Staged:
+    """Stage the frame that `build` returns, and free everything that it staged on the way."""
+    folders = []
+    outer = _staged_on_the_way.set(folders)
+    try:
+        rows = build()
+    finally:
+        _staged_on_the_way.reset(outer)
+    result = stage(rows)
+    for folder in folders:
+        storage.discard_folder(rows.sparkSession, folder)
+    return result
+
+
+def read_together(parts: Sequence[Staged]) -> DataFrame:
+    """One or more staged frames of the same columns as a single scan."""
+    first = parts[0].rows
+    return first.sparkSession.read.schema(first.schema).parquet(*[part.folder for part in parts])

@@ -2,7 +2,7 @@
 
 Each is a loop of joins and aggregations that shortens chains by about half per pass and runs until
 nothing changes, so there is no depth limit. No node's neighbours are ever gathered into one row or
-one window. Every pass is written to the shared folder, and the pass before it is freed.
+one window. Every pass is written to the shared folder, and freed once nothing needs its rows.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemover.operators.frames import Staged, stage
+from lakemover.operators.frames import Staged, read_together, stage
 from lakemover.operators.joins import join_lookup
 
 
@@ -26,28 +26,51 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     while paths.measures["longest"] == known:
         heads = paths.rows.where(F.col("depth") == known).select("src", F.col("dst").alias("via"))
         tails = paths.rows.select(F.col("src").alias("via"), "dst", (F.col("depth") + known).alias("depth"))
-        longer = heads.join(tails, "via").drop("via").where(distinct_ends)
+        longer = join_lookup(heads, tails, ["via"]).drop("via").where(distinct_ends)
         merged = paths.rows.unionByName(longer).groupBy("src", "dst").agg(F.min("depth").alias("depth"))
         paths, known = _advance(paths, merged, longest=F.max("depth")), known * 2
     return paths.rows
 
 
+def inherit_labels(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct `(src, label)` of the `labels` that each node has itself or can reach by links.
+
+    In a pass, each link hands on the labels of its end and then skips that end, unless it has several
+    links. Only new pairs are written, so what is stored never exceeds the answer and the links.
+    """
+    known = [stage(labels.select("src", "label").distinct(), size=F.count("src"))]
+    state = stage(links.select("src", "dst").distinct(), size=F.count("src"))
+    while state.measures["size"] and known[-1].measures["size"]:
+        pairs = read_together(known)
+        handed = join_lookup(state.rows, pairs.withColumnRenamed("src", "dst"), ["dst"]).select("src", "label")
+        known.append(stage(handed.distinct().join(pairs, ["src", "label"], "left_anti"), size=F.count("src")))
+        ends = state.rows.groupBy("src").agg(F.expr("if(count(dst) = 1, max(dst), src) AS next"))
+        skipped = join_lookup(state.rows, ends.withColumnRenamed("src", "dst"), ["dst"])
+        state = _advance(state, skipped.selectExpr("src", "next AS dst").distinct(), size=F.count("src"))
+    state.discard()
+    return read_together(known)
+
+
 def longest_chains(links: DataFrame) -> DataFrame:
     """`(node, chain)` for every `src`: the links on its longest path, or null if it can reach a cycle.
 
     A row of the state says that a node's chain is at least `length` plus the chain of `dst`, or just
     `length` once `dst` is null. A pass that settles no row proves that all open rows lead into cycles.
-    The state never outgrows the links and nodes; in return, levels of nodes with several unsettled links
-    take one pass each.
+    A finished node leaves the state once no open row points at it. The state never outgrows the links
+    and nodes; in return, levels of nodes with several unsettled links take one pass each.
     """
-    state = stage(links.select("src", "dst", F.lit(1).alias("length")), open=F.count("dst"))
-    open_before = None
+    measures = {"open": F.count("dst"), "retired": F.count_if("retired")}
+    state = stage(links.select("src", "dst", F.lit(1).alias("length"), F.lit(False).alias("retired")), **measures)
+    with_retired, open_before = [], None
     while state.measures["open"] not in (0, open_before):
-        open_before = state.measures["open"]
-        state = _advance(state, _skip_simple_nodes(state.rows), open=F.count("dst"))
-    return state.rows.groupBy(F.col("src").alias("node")).agg(
-        F.when(F.count("dst") == 0, F.max("length")).alias("chain")
-    )
+        previous, open_before = state, state.measures["open"]
+        state = stage(_skip_simple_nodes(previous.rows.where("NOT retired").drop("retired")), **measures)
+        if previous.measures["retired"]:
+            with_retired.append(previous)
+        else:
+            previous.discard()
+    rows = state.rows.unionByName(read_together(with_retired).where("retired")) if with_retired else state.rows
+    return rows.groupBy(F.col("src").alias("node")).agg(F.when(F.count("dst") == 0, F.max("length")).alias("chain"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -97,7 +120,16 @@ def _skip_simple_nodes(state: DataFrame) -> DataFrame:
         .otherwise(F.array(settled))
     )
     advanced = join_lookup(state.where(is_open), targets, ["dst"], "left").select("src", F.inline(bounds))
-    return advanced.unionByName(state.where(~is_open)).groupBy("src", "dst").agg(F.max("length").alias("length"))
+    # A settled row stays in the loop while its node is at either end of an open row, which these rows mark.
+    marks = state.where(is_open).select(F.explode(F.array("src", "dst")).alias("src"), F.lit(True).alias("is_mark"))
+    return (
+        advanced.unionByName(state.where(~is_open))
+        .unionByName(marks, allowMissingColumns=True)
+        .groupBy("src", "dst")
+        .agg(F.max("length").alias("length"), F.count("is_mark").alias("marks"), F.count(F.lit(1)).alias("rows"))
+        .where("marks < rows")
+        .select("src", "dst", "length", (~is_open & (F.col("marks") == 0)).alias("retired"))
+    )
 
 
 def _large_star(links: DataFrame) -> DataFrame:

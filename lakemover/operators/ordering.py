@@ -1,14 +1,15 @@
-"""Positions and predecessors without a window, which would put a whole group into one task."""
+"""Positions, running totals and predecessors, without a window that would put a whole group into one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemover.operators.frames import stage
+from lakemover.operators.joins import shuffle_partitions
 
 # monotonically_increasing_id keeps a row's place within its partition in the low 33 bits.
 _ROW_BITS = 33
@@ -27,6 +28,18 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "p
     return numbered.withColumn(name, offset + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
 
 
+def with_total_before(numbered: DataFrame, value: Column, name: str, rows: int) -> DataFrame:
+    """Add the sum of `value` over the earlier ones of `rows` rows that `with_position` has numbered."""
+    blocks = 4 * shuffle_partitions(numbered.sparkSession)
+    blocked = numbered.withColumn("_block", F.floor(F.col("position") * blocks / max(rows, 1)))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    # This window and this broadcast have one row per block.
+    before_block = blocked.groupBy("_block").agg(F.sum(F.sum(value)).over(earlier.orderBy("_block")).alias("_before"))
+    parts = [F.col("_before"), F.sum(value).over(earlier.partitionBy("_block").orderBy("position"))]
+    total = F.coalesce(parts[0] + parts[1], *parts, F.lit(0))
+    return blocked.join(F.broadcast(before_block), "_block").select(*numbered.columns, total.alias(name))
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the `value` of the row before, among rows of equal non-null `keys`; null for the first one.
 

@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lakemover import storage
 from lakemover.operators import graphs, joins
 from lakemover.operators.concurrency import run_together
 from lakemover.operators.fingerprints import fingerprint_bags
-from lakemover.operators.frames import stage
+from lakemover.operators.frames import stage, stage_only
 from lakemover.operators.ordering import with_position, with_previous
 from tests.support import assert_same_rows, bag, physical_plan, session_settings
 
@@ -90,6 +91,13 @@ def test_staged_rows_lie_in_the_shared_folder_until_discarded(spark, tmp_path):
     assert not (tmp_path / staged.folder.removeprefix("file:")).exists()
 
 
+def test_only_the_result_of_a_build_stays_staged(spark):
+    steps = [stage(spark.range(3))]
+    result = stage_only(lambda: steps.append(stage(steps[0].rows)) or steps[1].rows)
+    assert [storage.exists(spark, one.folder) for one in (*steps, result)] == [True, False, True]
+    assert result.rows.count() == 3
+
+
 def test_concurrent_jobs_keep_their_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("team", "ledger")
@@ -168,3 +176,39 @@ def test_components_equal_flooding(frame, seed):
     roots = {(node, min(depths_from(node, both_ways))) for node, _ in both_ways}
     found = graphs.connected_components(frame("src int, dst int", *links))
     assert bag(found) == {(node, root): 1 for node, root in roots if node != root}
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_inherited_labels_equal_flooding(frame, seed):
+    links = sample_links(seed)
+    labels = [(node, node % 40) for node in range(0, 500, 7)]
+    reach = {node: {node, *depths_from(node, links)} for node in range(500)}
+    expected = {(node, label): 1 for node in reach for holder, label in labels if holder in reach[node]}
+    found = graphs.inherit_labels(frame("src int, dst int", *links), frame("src int, label int", *labels))
+    assert bag(found) == expected
+
+
+@pytest.fixture
+def staged_rows(monkeypatch):
+    """The rows that the graph algorithms write."""
+    rows = []
+
+    def recording(frame, **measures):
+        staged = stage(frame, **measures)
+        rows.extend(staged.rows.toArrow().to_pylist())
+        return staged
+
+    monkeypatch.setattr(graphs, "stage", recording)
+    return rows
+
+
+def test_long_chain_over_one_label_stores_each_pair_once(spark, frame, staged_rows):
+    chain = spark.range(1, 2000).selectExpr("int(id) AS src", "int(id - 1) AS dst")
+    assert graphs.inherit_labels(chain, frame("src int, label int", (0, 7))).count() == 2000
+    assert sum("label" in row for row in staged_rows) == 2000 and len(staged_rows) < 12 * 2000
+
+
+def test_finished_nodes_of_a_ladder_are_not_written_again_and_again(frame, staged_rows):
+    ladder = [(node, node - step) for node in range(2, 16) for step in (1, 2)]
+    assert dict(graphs.longest_chains(frame("src int, dst int", *ladder)).collect()) == {n: n - 1 for n in range(2, 16)}
+    assert sum(row["src"] == 2 and row["dst"] is None for row in staged_rows) <= 3
