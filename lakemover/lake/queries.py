@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakemover.functions.text_fields import CONTROL_A
 from lakemover.functions.type_profiles import convert_schema
-from lakemover.lake import audit, loading, repair, text_tables
+from lakemover.lake import audit, loading, publishing, repair, text_tables
 from lakemover.lake.quarantine import REASON, load_text_table
-from lakemover.sources.folder import read_parquet_table, read_parquet_tables
+from lakemover.operators.frames import local_frame
+from lakemover.session import persistent_session
+from lakemover.sources.folder import FolderSource, read_parquet_table, read_parquet_tables
 from lakemover.tables import QuotedText, Table
 from lakemover.tables.rehearsal import scratch_lake
 
@@ -64,6 +68,14 @@ def external_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_tables.decode_lines(_lines_of(spark, data_dir, _SWIPES_FOLDER), StructType.fromDDL(_SWIPE_COLUMNS), ",")
 
 
+def publish_text_lake_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish accounts and postings as text tables, and describe each column as a reader of the catalog finds it."""
+    lake, source = scratch_lake(persistent_session(spark)), FolderSource(persistent_session(spark), data_dir, "ledger")
+    publishing.publish_text_tables(source, "ledger", {"accounts": CONTROL_A, "postings": ","}, lake)
+    columns = publishing.describe_published(replace(lake, spark=lake.spark.newSession()).database("ledger"))
+    return local_frame(spark, columns.collect(), columns.schema.toDDL())
+
+
 def lake_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files, rows and bytes of every table in the text lake."""
     return audit.table_sizes(*_text_lake(spark, data_dir))

@@ -9,7 +9,7 @@ Jobs on such a lake take two frames:
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -19,10 +19,12 @@ from pyspark.sql import types as T
 from lakemover import storage
 from lakemover.functions import text_fields
 from lakemover.functions.names import EXTERNAL_SUFFIX, distinct_names, lake_name
-from lakemover.functions.sql_text import named, quote_name, quote_text
-from lakemover.operators.frames import stage
+from lakemover.functions.sql_text import named, quote_name
+from lakemover.operators.frames import local_frame, stage
 from lakemover.operators.joins import join_lookup
-from lakemover.tables import DelimitedText, Lake
+from lakemover.tables import DelimitedText, Lake, StoredFiles
+from lakemover.tables.formats import LINE_COLUMN
+from lakemover.tables.partitions import partitions_in
 
 PLACE = ("file_name", "line_no")
 
@@ -113,13 +115,23 @@ def register_text_files(lake: Lake, table: TextTable, root: str) -> None:
     lake.database(table.database).create().table(table.name).point_at(files)
 
 
-def register_text_lines(lake: Lake, table: TextTable, lines_path: str) -> None:
-    """Add a table to the lake database over its rows in a Parquet table of lines, without copying them."""
-    stored_lines = quote_name(storage.qualified(lake.spark, lines_path))
-    lake.database(table.database).create().table(table.name).define_view(
-        f"SELECT line FROM parquet.{stored_lines} WHERE folder = {quote_text(table.folder)}",
-        DelimitedText(table.delimiter).properties(table.schema),
-    )
+def register_text_lines(lake: Lake, tables: Sequence[TextTable], lines: DataFrame) -> None:
+    """Add tables to the lake from a dump of `lines`, which is read once however many tables there are."""
+    folder = storage.new_folder(lake.spark, lake.root, "lines")
+    routed = route_lines(lines.select("folder", "line"), tables, folder)
+    for table in tables:
+        location = routed.get(table.folder) or storage.own_subfolder(lake.spark, folder, "empty")
+        files = StoredFiles(location, LINE_COLUMN, properties=DelimitedText(table.delimiter).properties(table.schema))
+        lake.database(table.database).create().table(table.name).point_at(files)
+
+
+def route_lines(lines: DataFrame, tables: Sequence[TextTable], target: str) -> dict[str, str]:
+    """Write the tables' lines as Parquet, in one scan. Returns a subfolder of `target` for each `folder` with lines."""
+    folders = [table.folder for table in tables]
+    # One row for each of the tables that the caller holds already.
+    numbers = F.broadcast(local_frame(lines.sparkSession, enumerate(folders), "table_no int, folder string"))
+    lines.where(F.col("folder").isin(folders)).join(numbers, "folder").write.parquet(target, partitionBy="table_no")
+    return {folders[int(number)]: place for number, place in partitions_in(lines.sparkSession, target).items()}
 
 
 def _schema(columns: list[Row | None]) -> T.StructType:

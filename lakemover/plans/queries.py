@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakemover import storage
 from lakemover.lake.text_tables import register_text_lines, text_tables
 from lakemover.operators.frames import stage
 from lakemover.plans import migration
 from lakemover.plans.migration import Options
+from lakemover.plans.runs import TableShape
 from lakemover.plans.summaries import table_outcomes
 from lakemover.profiling.columns import table_shapes
 from lakemover.sources.discovery import list_databases
@@ -80,8 +80,7 @@ def promote_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote the existing text lake `cards`, and count each managed table's columns, rows and nulls."""
     tables = text_tables(read_parquet_table(spark, data_dir, "external_tables"), "cards")
     with plain_scratch_lake(spark, "cards") as lake:
-        for table in tables:
-            register_text_lines(lake, table, storage.join_path(data_dir, "lake_lines.parquet"))
+        register_text_lines(lake, tables, read_parquet_table(spark, data_dir, "lake_lines"))
         migration.promote_schema("cards", lake)
         managed = {table.name: table.managed_rows(lake) for table in tables}
         listed_as = {table.name: table.listed_as for table in tables}
@@ -93,4 +92,4 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     with plain_scratch_lake(spark, "ledger") as lake:
         source = FolderSource(spark, data_dir, "ledger", [*LEDGER_TABLES, "case_files"])
         run = migration.migrate_base_tables(source, "ledger", lake, Options(types="legacy", raise_on_failure=False))
-        return run.report().drop("action", "quarantined_rows")
+        return run.report().drop("action", "quarantined_rows", *TableShape._fields)

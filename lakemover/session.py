@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import SparkSession
 
+from lakemover import storage
+from lakemover.tables.table import has_persistent_catalog
+
 # In any other zone, timestamps have to cross JDBC as text, which is slower and keeps filters from the source.
 _UTC_JVM = "-Duser.timezone=UTC"
 
@@ -26,3 +30,28 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("lakemover").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@cache
+def persistent_session(spark: SparkSession) -> SparkSession:
+    """The session itself if its catalog is persistent, or else a second one beside it with an embedded metastore.
+
+    That metastore needs no server. It lies in the shared folder, which must then be a mounted one.
+    """
+    if has_persistent_catalog(spark):
+        return spark
+    folder = storage.scratch_folder(spark, "metastore")
+    if not folder.startswith("file:"):
+        raise RuntimeError("An embedded metastore needs a mounted folder; set spark.sql.catalogImplementation=hive")
+    storage.make_folder(spark, folder)
+    path = folder.removeprefix("file:")
+    spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}/derby.log")
+    settings = {
+        "spark.sql.warehouse.dir": f"{folder}/warehouse",
+        "javax.jdo.option.ConnectionURL": f"jdbc:derby:{path}/catalog;create=true",
+    }
+    # Python's builder would only hand back the running session.
+    builder = spark._jvm.org.apache.spark.sql.classic.SparkSession.builder().enableHiveSupport()
+    for key, value in settings.items():
+        builder = builder.config(key, value)
+    return SparkSession(spark.sparkContext, builder.create())

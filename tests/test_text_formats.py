@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import gzip
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakemover import DelimitedText, QuotedText, promote_schema
@@ -16,7 +18,15 @@ from lakemover.functions.sql_text import quote_text
 from lakemover.functions.text_fields import UnsupportedColumns
 from lakemover.functions.type_profiles import convert_schema
 from lakemover.lake.quarantine import REASON, load_text_table
-from lakemover.lake.text_tables import TextTable, decode_lines, read_text_lines, register_text_files
+from lakemover.lake.text_tables import (
+    TextTable,
+    decode_lines,
+    read_text_lines,
+    register_text_files,
+    register_text_lines,
+)
+from lakemover.operators.frames import local_frame
+from lakemover.session import persistent_session
 from lakemover.warehouse.external import attach_table
 from tests.awkward_bank import TEXTS
 from tests.support import assert_same_rows, bag, local_files, session_settings
@@ -159,3 +169,23 @@ def test_existing_files_are_promoted_in_place_and_outlive_their_database(frame,
     lake.database("db").drop()
     assert_same_rows(lake.managed("db").table("t").read(), frame("id int, v string", (1, "a"), (None, None)))
     assert (tmp_path / "old" / "t" / "part").exists()
+
+
+def test_many_tables_are_registered_from_one_scan_of_the_lines(spark, frame, lake):
+    tables = [TextTable(f"f{no}", "db", f"t{no}", f"t{no}", ",", StructType.fromDDL("n int")) for no in range(50)]
+    scanned = spark.sparkContext.accumulator(0)
+    folder = F.udf(lambda no: scanned.add(1) or f"f{no % 49}").asNondeterministic()
+    register_text_lines(lake, tables, spark.range(98).select(folder("id").alias("folder"), F.expr("string(id) line")))
+    assert bag(attach_table(lake, "db", "t3").read()) == {(3,): 1, (52,): 1}
+    assert attach_table(lake, "db", "t49").read().isEmpty() and scanned.value == 98
+
+
+def test_text_table_shows_its_real_columns_in_a_persistent_catalog(spark, lake):
+    lake = replace(lake, spark=persistent_session(spark))
+    rows, table = local_frame(lake.spark, EXTREMES, ALL_TYPES.replace("`a b`", "Ab")), lake.database("db").table("t")
+    lake.database("db").create()
+    for _ in range(2):
+        table.save(rows, "overwrite", DelimitedText("|", "NULL"), recount=True)
+    assert table.read().dtypes == rows.dtypes[:7] + [(name, "string") for name in rows.columns[7:]]
+    assert "LazySimpleSerDe" in lake.spark.sql(f"SHOW CREATE TABLE {table.sql_name} AS SERDE").first()[0]
+    assert_same_rows(attach_table(lake, "db", "t").read(), rows)
