@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +19,15 @@ from lakemover.tables.formats import column_list
 
 
 class TableStream(NamedTuple):
-    """A running stream and the table that it writes."""
+    """A running stream and the tables that it writes."""
 
     query: StreamingQuery
-    table: Table
+    tables: Sequence[Table]
+
+    def refresh(self) -> None:
+        """Let the session see the files that the stream has added."""
+        for table in self.tables:
+            table.refresh()
 
 
 def read_arrivals(
@@ -40,22 +45,26 @@ def append_stream(rows: DataFrame, schema: Namespace, table: str, every: str | N
     batch that is run again after a stop is neither lost nor doubled. With `every`, such as "1 minute",
     the stream keeps running; without it, it takes what has arrived and ends.
     """
-    home = stream_home(schema, table, rows.schema)
+    home = register_streamed(schema, table, rows.schema)
     writer = rows.writeStream.format("parquet").option("compression", Parquet.compression)
-    return TableStream(resuming(writer, home, every).start(storage.join_path(home, "rows")), schema.table(table))
+    return TableStream(resuming(writer, home, every).start(storage.join_path(home, "rows")), [schema.table(table)])
 
 
-def stream_home(schema: Namespace, table: str, columns: T.StructType) -> str:
-    """The folder in which a streamed table keeps its `rows` and its `progress`; the table is registered over it.
+def stream_home(schema: Namespace, table: str) -> str:
+    """The folder in which a streamed table keeps its `rows` and its `progress`.
 
     Unlike a batch table's folder it has a fixed name, so that a restart finds it without the catalog.
     """
-    spark, target = schema.spark, schema.create().table(table)
-    home = storage.join_path(schema.home, "streams", f"table-{target.name}")
+    return storage.join_path(schema.home, "streams", f"table-{schema.table(table).name}")
+
+
+def register_streamed(schema: Namespace, table: str, columns: T.StructType, **layout) -> str:
+    """Register a table over the rows in its `stream_home`, and return that. `layout` goes to `StoredFiles`."""
+    spark, target, home = schema.spark, schema.create().table(table), stream_home(schema, table)
     folder = storage.qualified(spark, storage.join_path(home, "rows"))
     if not target.exists():
         storage.make_folder(spark, folder)
-        target.point_at(StoredFiles(folder, column_list(columns)))
+        target.point_at(StoredFiles(folder, column_list(columns), **layout))
     elif storage.qualified(spark, target.files().location) != folder:
         raise TableExists(f"{target.database}.{target.name} exists and was not written by this stream")
     return home
@@ -75,7 +84,7 @@ def drain(streams: Collection[TableStream]) -> None:
     finally:
         for stream in streams:
             stream.query.stop()
-            stream.table.refresh()
+            stream.refresh()
 
 
 def daily_totals(rows: DataFrame, day: str, key: str, amount: str) -> DataFrame:

@@ -5,17 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemover import storage
 from lakemover.functions.aggregates import sum_or_zero
-from lakemover.streaming.appending import TableStream, resuming, stream_home
+from lakemover.lake.loading import with_month
+from lakemover.streaming.appending import TableStream
+from lakemover.streaming.merging import MergedTable
 from lakemover.tables import Namespace
 
-_TOTALS = """
-SELECT database_name, stage, load_day, sum(attempt_count) AS attempt_count, sum(ok_count) AS ok_count,
-       sum(failed_count) AS failed_count, sum(rows_moved) AS rows_moved, max(last_started_at) AS last_started_at
-FROM (SELECT DISTINCT * FROM {batches})
-GROUP BY database_name, stage, load_day
-"""
+_KEYS = ["database_name", "stage", "load_day"]
+_SUMS = ["attempt_count", "ok_count", "failed_count", "rows_moved"]
 
 # Every attempt id is remembered for good, so the state belongs on disk rather than on the heap.
 _STATE_ON_DISK = {
@@ -71,21 +68,19 @@ def daily_tally(attempts: DataFrame) -> DataFrame:
 
 
 def keep_tally(history: DataFrame, schema: Namespace, name: str, every: str | None = None) -> TableStream:
-    """Start keeping the `daily_tally` of a stream of load records, readable under `name` in a schema.
+    """Start keeping the `daily_tally` of a stream of load records in a table, partitioned by `load_month`.
 
-    Each batch adds the tally of its own new attempts to the stored table `<name>_batches`, and `name`
-    adds those up. A batch that runs again stores the same rows again, and they count once.
+    Each batch adds the tally of its new attempts to the months that they touch. A batch that runs again
+    changes nothing.
     """
 
-    def tally_of(attempts: DataFrame, batch_id: int) -> DataFrame:
-        return daily_tally(attempts).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    def tally_of(attempts: DataFrame) -> DataFrame:
+        return with_month(daily_tally(attempts), "load_day", "load_month")
 
-    def store(attempts: DataFrame, batch_id: int) -> None:
-        tally_of(attempts, batch_id).write.parquet(storage.join_path(home, "rows"), mode="append")
-        batches.refresh()
+    def add_up(tallies: DataFrame) -> DataFrame:
+        sums = [F.sum(column).alias(column) for column in _SUMS]
+        return tallies.groupBy(*_KEYS, "load_month").agg(*sums, F.max("last_started_at").alias("last_started_at"))
 
-    arrivals, batches = first_arrivals(history), schema.table(f"{name}_batches")
-    home = stream_home(schema, batches.name, tally_of(arrivals, 0).schema)
-    schema.table(name).define_view(_TOTALS.format(batches=batches.sql_name))
-    writer = arrivals.writeStream.outputMode("update").foreachBatch(store)
-    return TableStream(resuming(writer, home, every).start(), batches)
+    arrivals = first_arrivals(history)
+    table = MergedTable(schema, name, tally_of(arrivals).schema, add_up)
+    return table.start(arrivals.writeStream.outputMode("update"), tally_of, every)

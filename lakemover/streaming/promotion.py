@@ -2,43 +2,70 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemover import storage
 from lakemover.functions.text_fields import count_fields
 from lakemover.lake.quarantine import REASON
-from lakemover.lake.text_tables import PLACE, TextTable, decode_lines
+from lakemover.lake.text_tables import PLACE, TextTable, decode_lines, route_lines
+from lakemover.operators.concurrency import run_together
 from lakemover.operators.frames import local_frame
 from lakemover.profiling.columns import table_shapes
-from lakemover.streaming.appending import TableStream, append_stream
+from lakemover.streaming.appending import TableStream, register_streamed, resuming, stream_home
 from lakemover.tables import Lake, Namespace
 
 RAGGED_LINES = "ragged_lines"
 
 
 def promote_arrivals(
-    lines: DataFrame, tables: Sequence[TextTable], lake: Lake, quarantine: Namespace, every: str | None = None
+    lines: DataFrame,
+    tables: Sequence[TextTable],
+    lake: Lake,
+    quarantine: Namespace,
+    every: str | None = None,
+    concurrency: int = 4,
 ) -> list[TableStream]:
     """Start routing a stream of lake lines: sound ones to their typed managed tables, ragged ones to a quarantine.
 
-    Each table has a stream of its own, because Spark's file sink gives exactly-once appends to one
-    schema only. Each stream's scan is filtered to its folder, and nothing is shuffled.
+    One stream serves all tables. Each batch is read once and routed by folder, and only the tables that it
+    has lines for are written. A table's part is renamed to a folder named after the batch when it is whole,
+    so a batch that runs again skips the parts that are there. The lake's store must rename atomically.
     """
     if not tables:
         return []
-    queries = []
-    for table in tables:
-        sound = lines.where((F.col("folder") == table.folder) & (_surplus(table) == 0))
-        rows = decode_lines(sound, table.schema, table.delimiter, keep=())
-        queries.append(append_stream(rows, lake.managed(table.database), table.name, every))
+    spark, routed_columns = lake.spark, lines.select("folder", *PLACE, "line").schema
 
-    surplus = F.coalesce(*[F.when(F.col("folder") == table.folder, _surplus(table)) for table in tables])
-    reason = F.when(surplus > 0, "too many fields").otherwise("too few fields")
-    ragged = lines.where(F.col("folder").isin([table.folder for table in tables]) & (surplus != 0))
-    set_aside = ragged.select("folder", *PLACE, "line", reason.alias(REASON))
-    return [*queries, append_stream(set_aside, quarantine, RAGGED_LINES, every)]
+    def rows_folder(schema: Namespace, name: str, rows: DataFrame) -> str:
+        home = register_streamed(schema, name, rows.schema, options={"recursiveFileLookup": "true"})
+        return storage.join_path(home, "rows")
+
+    managed = {one.folder: rows_folder(lake.managed(one.database), one.name, _sound(one, lines)) for one in tables}
+    set_aside = rows_folder(quarantine, RAGGED_LINES, _ragged(tables, lines))
+
+    def promote(batch: DataFrame, batch_id: int) -> None:
+        def append(target: str, select: Callable[[DataFrame], DataFrame], *places: str) -> None:
+            part = storage.join_path(target, f"batch-{batch_id}")
+            if places and not storage.exists(spark, part):
+                # Readers skip a folder whose name starts with an underscore.
+                draft = storage.new_folder(spark, target, "_draft")
+                select(spark.read.schema(routed_columns).parquet(*places)).write.parquet(draft)
+                storage.publish_folder(spark, draft, part)
+
+        scratch = storage.scratch_folder(spark, "routed")
+        routed = route_lines(batch.select(routed_columns.names), tables, scratch)
+        present = [one for one in tables if one.folder in routed]
+        jobs = [partial(append, managed[one.folder], partial(_sound, one), routed[one.folder]) for one in present]
+        jobs.append(partial(append, set_aside, partial(_ragged, present), *routed.values()))
+        run_together(spark, jobs, concurrency)
+        storage.discard_folder(spark, scratch)
+
+    writer = resuming(lines.writeStream.foreachBatch(promote), stream_home(quarantine, RAGGED_LINES), every)
+    written = [lake.managed(one.database).table(one.name) for one in tables]
+    return [TableStream(writer.start(), [*written, quarantine.table(RAGGED_LINES)])]
 
 
 def promotion_totals(tables: Sequence[TextTable], lake: Lake, quarantine: Namespace) -> DataFrame:
@@ -52,5 +79,15 @@ def promotion_totals(tables: Sequence[TextTable], lake: Lake, quarantine: Namesp
     return report.select("folder", "managed_rows", "quarantined_rows", "null_cells")
 
 
-def _surplus(table: TextTable) -> Column:
-    return count_fields(F.col("line"), F.lit(table.delimiter)) - len(table.schema)
+def _sound(table: TextTable, lines: DataFrame) -> DataFrame:
+    is_whole = count_fields(F.col("line"), F.lit(table.delimiter)) == len(table.schema)
+    return decode_lines(lines.where(is_whole), table.schema, table.delimiter, keep=())
+
+
+def _ragged(tables: Sequence[TextTable], lines: DataFrame) -> DataFrame:
+    layouts = [(table.folder, table.delimiter, len(table.schema)) for table in tables]
+    one_row_per_table = local_frame(lines.sparkSession, layouts, "folder string, delimiter string, width int")
+    surplus = count_fields(F.col("line"), F.col("delimiter")) - F.col("width")
+    reason = F.when(surplus > 0, "too many fields").otherwise("too few fields")
+    ragged = lines.join(F.broadcast(one_row_per_table), "folder").where(surplus != 0)
+    return ragged.select("folder", *PLACE, "line", reason.alias(REASON))

@@ -6,11 +6,14 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakemover.errors import TableExists
 from lakemover.lake.text_tables import TextTable
 from lakemover.streaming.appending import append_stream, drain, read_arrivals
+from lakemover.streaming.change_log import apply_change_log
+from lakemover.streaming.merging import MergedTable
 from lakemover.streaming.progress import keep_tally, stateful_session
 from lakemover.streaming.promotion import RAGGED_LINES, promote_arrivals, promotion_totals
 from tests.support import assert_same_rows, bag, local_files
@@ -50,9 +53,9 @@ def test_stream_keeps_running_with_an_interval(spark, lake, landing):
     try:
         spark.range(2, 5).write.parquet(landing, mode="append")
         stream.query.processAllAvailable()
-        stream.table.refresh()
+        stream.refresh()
         assert stream.query.isActive
-        assert_same_rows(stream.table.read(), spark.range(5))
+        assert_same_rows(lake.database("db").table("t").read(), spark.range(5))
     finally:
         stream.query.stop()
 
@@ -74,7 +77,8 @@ def test_lines_are_routed_once_to_their_tables_or_the_quarantine(spark, frame, l
     deliveries = [[("x", "f", 1, "1,a"), ("x", "f", 2, "cut"), ("z", "f", 1, "")], [("x", "f", 3, "one,\\N")], []]
     for rows in deliveries:
         frame(schema, *rows).write.parquet(landing, mode="append")
-        drain(promote_arrivals(read_arrivals(spark, landing, schema), tables, lake, quarantine))
+        (stream,) = promote_arrivals(read_arrivals(spark, landing, schema), tables, lake, quarantine)
+        drain([stream])
         forget_last_commits(lake)
 
     assert bag(lake.managed("db").table("x").read()) == {(1, "a"): 1, (None, None): 1}
@@ -100,8 +104,38 @@ def test_tally_counts_late_and_repeated_attempts_once(spark, frame, lake, landin
         forget_last_commits(lake)
         totals.append(sum(row.attempt_count for row in operations.table("tally").read().collect()))
 
-    assert totals == [1, 2, 3]
-    assert bag(operations.table("tally").read()) == {
+    assert totals == [1, 2, 3] and len(local_files(operations.table("tally"))) == 2
+    assert bag(operations.table("tally").read().drop("load_month")) == {
         ("db", "lake", date(2024, 5, 1), 2, 1, 1, 10, noon): 1,
         ("db", "lake", date(2019, 1, 1), 1, 1, 0, 0, years_ago): 1,
     }
+
+
+def test_merged_table_keeps_few_files_and_ignores_a_replayed_batch(frame, lake):
+    rows, schema = frame("n long, part int", (1, 1), (1, 2)), lake.managed("db")
+
+    def reopened():
+        return MergedTable(schema, "t", rows.schema, lambda both: both.groupBy("part").agg(F.sum("n").alias("n")))
+
+    table = reopened()
+    for batch_id in (0, 1, 2, 2, 3, 4):
+        table.merge(rows, batch_id)
+    schema.table("t").unregister()
+    reopened().merge(rows, 4)
+    assert bag(schema.table("t").read()) == {(5, 1): 1, (5, 2): 1}
+    assert len(local_files(schema.table("t"))) == 2 and len(list(Path(lake.root).rglob("*.parquet"))) == 4
+
+
+def test_latest_change_decides_and_no_late_one_revives_a_deleted_row(spark, frame, lake, landing):
+    schema, managed = "id int, at int, operation string, value string", lake.managed("db")
+    deliveries = [
+        ([(1, 1, "insert", "a"), (2, 5, "delete", None), (3, 2, "update", "c")], {1: "a", 3: "c"}),
+        ([(1, 4, "delete", None), (2, 3, "update", "late"), (3, 1, "delete", None)], {3: "c"}),
+        ([(1, 1, "insert", "a"), (2, 6, "insert", "again"), (3, 3, "update", None)], {2: "again", 3: None}),
+    ]
+    for rows, expected in deliveries:
+        frame(schema, *rows, *rows).write.parquet(landing, mode="append")
+        drain([apply_change_log(read_arrivals(spark, landing, schema), managed, "t", ["id"], ["at"], buckets=2)])
+        assert bag(managed.table("t").read().select("id", "value")) == dict.fromkeys(expected.items(), 1)
+        forget_last_commits(lake)
+        managed.table("t").unregister()
