@@ -8,6 +8,8 @@ an empty table; the operators that the stages call say what becomes of each.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from lakemover.llm.language_id import identify_languages, train_filters
 from lakemover.llm.line_dedup import remove_repeated_lines
 from lakemover.llm.queries import packing_plan, read_corpus_table
 from lakemover.llm.secret_scan import redact_secrets
-from lakemover.operators.frames import stage
+from lakemover.operators.frames import stage_only
 
 # A document is in none of the corpus's languages if the best of them knows less than this share of its n-grams.
 MIN_LANGUAGE_SCORE = 0.4
@@ -26,11 +28,11 @@ MIN_LANGUAGE_SCORE = 0.4
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are in none of them.
 
-    Texts without a letter go. If no document is labelled, no language is known and all go.
+    Texts without a letter go. If no document is labelled there is nothing to judge by, and all others stay.
     """
-    carried = Carried(docs, "text")
-    judged = identify_languages(carried.rows, train_filters(docs))
-    return carried.restore(judged.where(F.col("score") >= MIN_LANGUAGE_SCORE))
+    carried, filters = Carried(docs, "text"), train_filters(docs)
+    is_accepted = F.col("score") >= MIN_LANGUAGE_SCORE if filters.languages else F.col("text").rlike(r"\p{L}")
+    return carried.restore(identify_languages(carried.rows, filters).where(is_accepted))
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,7 +70,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`, each writing Parquet to the shared folder for the next."""
     docs, written = read_corpus_table(spark, sf_dir), None
     for _, apply in STAGES:
-        previous, written = written, stage(apply(spark, docs, sf_dir))
+        previous, written = written, stage_only(partial(apply, spark, docs, sf_dir))
         docs = written.rows
         if previous:
             previous.discard()
