@@ -52,3 +52,8 @@ def test_each_stage_takes_odd_rows_and_no_rows(spark, frame, tmp_path, name, app
         assert result.dtypes == docs.dtypes
         assert bag(result.where("doc_id <=> NULL OR doc_id = 1")).keys() == bag(docs.limit(3)).keys()
     assert apply(spark, docs.limit(0), str(tmp_path)).collect() == []
+
+
+def test_without_labels_only_texts_without_a_letter_are_rejected(spark, frame, tmp_path):
+    docs = frame(DOCUMENTS, *[(no, text, None, None, None) for no, text in enumerate(["word", "12", None])])
+    assert [row.text for row in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()] == ["word"]
