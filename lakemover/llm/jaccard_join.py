@@ -4,9 +4,9 @@
 form a group. Groups are cut into tiles, each of which accumulates its overlap counts by multiplying one
 panel of columns after another, and discards the pairs below the overlap that their sizes call for.
 
-A group that is too large for one tile is not multiplied out. Random tiles first connect most of it, and
-only the rows left outside its largest component are then multiplied with all the others. No connection
-is lost by that, and a family of a million near copies takes linear time.
+A group that is too large for one tile is not multiplied out. Random tiles, each with the group's
+most central row, first connect most of it, and only the rows left outside its largest component are then
+multiplied with all the others. No connection is lost, and a family of near copies takes linear time.
 """
 
 from __future__ import annotations
@@ -82,10 +82,9 @@ def _connect(sets: DataFrame, percent: int) -> DataFrame:
 
     members = stage(_group_members(sets), blocks=F.max("blocks"))
     two_blocks = F.array_distinct(F.array(_block(0, F.col("blocks")), _block(1, F.col("blocks"))))
+    tile = F.explode(F.when(F.expr("node = pivot"), F.expr("sequence(0, blocks - 1)")).otherwise(two_blocks))
     sides = [F.lit(True).alias("on_left"), F.lit(True).alias("on_right")]
-    roots = connected_components(
-        multiply(members.rows.select("pivot", "node", F.explode(two_blocks).alias("tile"), *sides))
-    )
+    roots = connected_components(multiply(members.rows.select("pivot", "node", tile.alias("tile"), *sides)))
     if (members.measures["blocks"] or 0) > 1:
         tiles = stage(_stray_tiles(with_roots(members.rows.where("blocks > 1"), roots)), rows=F.count("node"))
         if tiles.measures["rows"]:
@@ -98,19 +97,19 @@ def _connect(sets: DataFrame, percent: int) -> DataFrame:
 def _group_members(sets: DataFrame) -> DataFrame:
     """`(pivot, node, load, blocks)`, such that any two sets that link have a pivot in common.
 
-    The sets that lead with a column join the group of the least of them. Near copies lead with much the
-    same columns, so each lands in a few groups and not in one per column.
+    The sets that lead with a column join the group of the one with the most room under the bounds, which in
+    a family is the original. Near copies thus land in one or a few groups, and not in one per column.
     """
     load = F.greatest(F.lit(1 / BLOCK_ROWS), F.octet_length("weights") / (4 * BLOCK_ENTRIES))
     leading = sets.select("node", "n_shingles", load.alias("load"), "leading").select("*", F.inline("leading"))
     bounds = [
-        F.min("node").alias("pivot"),
-        F.max("node").alias("last"),
+        F.max(F.struct(F.col("largest_partner") / F.col("n_shingles"), "node"))["node"].alias("pivot"),
+        F.count("node").alias("sets"),
         F.min("n_shingles").alias("smallest"),
         F.max("largest_partner").alias("largest_wanted"),
     ]
     members = (
-        with_group_values(leading.drop("leading"), ["column"], bounds, ["node"], lambda all: all.where("pivot < last"))
+        with_group_values(leading.drop("leading"), ["column"], bounds, ["node"], lambda led: led.where("sets > 1"))
         .where("smallest <= largest_partner AND n_shingles <= largest_wanted")
         .select("pivot", "node", "load")
         .distinct()

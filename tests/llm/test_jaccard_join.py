@@ -10,6 +10,7 @@ import pytest
 
 from lakemover.llm import jaccard_join, shingle_matrix
 from lakemover.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from lakemover.llm.tasks import map_groups
 from tests.llm.corpus import DOCS, ODD_TEXTS, SPREAD_OUT, Prose, least_reachable
 from tests.support import bag, session_settings
 
@@ -55,6 +56,15 @@ def test_groups_of_many_tiles_lose_no_connection(spark, frame, monkeypatch):
         assert bag(jaccard_components(frame(DOCS, *docs).repartition(3))) == brute_force(docs)
 
 
+def test_copies_that_link_only_with_their_original_need_no_second_product(frame, monkeypatch):
+    prose, products = Prose(5), []
+    monkeypatch.setattr(jaccard_join, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(jaccard_join, "map_groups", lambda *arguments: products.append(1) or map_groups(*arguments))
+    original = prose.text(100)
+    docs = frame(DOCS, (500, original), *[(no, f"{original} {prose.text(20)}") for no in range(300)])
+    assert bag(jaccard_components(docs).select("component_id")) == {(0,): 301} and len(products) == 1
+
+
 def test_threshold_is_inclusive_and_long_texts_count_to_their_end(frame):
     short, other, long = Prose(1).words(14), Prose(2).words(15), Prose(3).words(120_000)
     texts = [short, short[:12], other, other[:12], long, long[:100_000], long[:70_000] + Prose(4).words(50_000)]
