@@ -47,11 +47,14 @@ def persistent_session(spark: SparkSession) -> SparkSession:
     path = folder.removeprefix("file:")
     spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}/derby.log")
     settings = {
-        "spark.sql.warehouse.dir": f"{folder}/warehouse",
+        "spark.sql.warehouse.dir": spark.conf.get("spark.sql.warehouse.dir"),
         "javax.jdo.option.ConnectionURL": f"jdbc:derby:{path}/catalog;create=true",
     }
     # Python's builder would only hand back the running session.
-    builder = spark._jvm.org.apache.spark.sql.classic.SparkSession.builder().enableHiveSupport()
+    sessions = spark._jvm.org.apache.spark.sql.classic.SparkSession
+    builder = sessions.builder().enableHiveSupport()
     for key, value in settings.items():
         builder = builder.config(key, value)
-    return SparkSession(spark.sparkContext, builder.create())
+    beside = SparkSession(spark.sparkContext, builder.create())
+    sessions.setActiveSession(spark._jsparkSession)
+    return beside

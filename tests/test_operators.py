@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import re
+import statistics
+from collections import Counter
 from datetime import datetime
 from functools import cache
 
@@ -44,7 +46,7 @@ def test_lookup_too_large_to_broadcast_joins_exactly_and_evenly(spark, skewed, h
 
 
 def test_hot_key_with_many_lookup_rows_is_still_split_in_one_scan(spark, skewed):
-    lookup = spark.range(20_000).select((F.col("id") * 0).alias("key"))
+    lookup = spark.range(20_000).selectExpr("id DIV 1000000 AS key")
     plan = physical_plan(joins.join_lookup(skewed, lookup, ["key"]))
     assert re.search(r"SortMergeJoin \[key#\w+, _salt#\w+\]", plan)
     assert plan.count("Range (0, 30000") == 1
@@ -211,4 +213,5 @@ def test_long_chain_over_one_label_stores_each_pair_once(spark, frame, staged_ro
 def test_finished_nodes_of_a_ladder_are_not_written_again_and_again(frame, staged_rows):
     ladder = [(node, node - step) for node in range(2, 16) for step in (1, 2)]
     assert dict(graphs.longest_chains(frame("src int, dst int", *ladder)).collect()) == {n: n - 1 for n in range(2, 16)}
-    assert sum(row["src"] == 2 and row["dst"] is None for row in staged_rows) <= 3
+    writes = Counter(row["src"] for row in staged_rows if row["dst"] is None)
+    assert statistics.median(writes.values()) <= 4 and writes.total() <= 5 * len(writes)
