@@ -86,8 +86,8 @@ def _connect(sets: DataFrame, percent: int) -> DataFrame:
     sides = [F.lit(True).alias("on_left"), F.lit(True).alias("on_right")]
     roots = connected_components(multiply(members.rows.select("pivot", "node", tile.alias("tile"), *sides)))
     if (members.measures["blocks"] or 0) > 1:
-        tiles = stage(_stray_tiles(with_roots(members.rows.where("blocks > 1"), roots)), rows=F.count("node"))
-        if tiles.measures["rows"]:
+        tiles = stage(_stray_tiles(with_roots(members.rows.where("blocks > 1"), roots)), size=F.count("node"))
+        if tiles.measures["size"]:
             roots = connected_components(multiply(tiles.rows).union(roots))
         tiles.discard()
     members.discard()
