@@ -76,6 +76,13 @@ def test_corpus_is_encoded_and_decoded_without_a_shuffle(frame, test_data, libra
     assert decoded.collect() == [(text, None, one.ids, text or "") for text, one in zip(texts, expected)]
 
 
+def test_characters_of_every_class_split_as_in_the_library(library, compiled):
+    codes = [*range(0x900), *range(0x900, 0xD800, 37), *range(0xE000, 0x34000, 41)]
+    texts = [f"a{chr(code)}'s  {chr(code)} 1{chr(code)}" for code in codes]
+    expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
+    assert compiled.encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_null_ids_and_empty_table(frame, compiled):
     rows = frame("token_ids array<int>", (None,), ([None, 64, -1],))
     assert [row.decoded for row in decode_tokens(rows, compiled).collect()] == ["", "a"]

@@ -72,6 +72,7 @@ def test_sharded_packing_beats_best_fit_over_everything(frame):
 def test_sequences_hold_exactly_the_pieces_of_the_librarys_ids(frame, name):
     prose, library = Prose(4), Tokenizer.from_file(tokenizer_file(name))
     texts = [prose.text(size) for size in (1, 5, 9, 9, 30, 8000)] + ["a " * 63, "a " * 64, "It's <|endoftext|>x ́"]
+    texts += [" ".join(f"{chr(code)} A{chr(code)} z{chr(code)}!," for code in range(0x180))]
     rows = [*enumerate(texts + ODD_TEXTS), (0, texts[0]), (None, texts[1])]
     expected = Counter()
     for doc_id, text in rows:
