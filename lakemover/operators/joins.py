@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from typing import Literal
 
@@ -53,18 +53,16 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), keys, how)
 
     key_hash = F.xxhash64(*map(named, keys))
-    hot = _hot_keys(rows.select(key_hash.alias("_key")))
-    if hot is None:
+    hot = _hot_keys_by_salts(rows.select(key_hash.alias("key")))
+    if not hot:
         return rows.join(lookup, keys, how)
 
-    def salted(frame: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
-        counted = frame.withColumn("_key", key_hash).join(F.broadcast(hot), "_key", "left")
-        return counted.select(*map(named, frame.columns), salt(F.coalesce("_salts", F.lit(1))).alias("_salt"))
-
+    tiers = [F.when(key_hash.isin(hashes), salts) for salts, hashes in hot.items()]
+    salts = F.coalesce(*tiers, F.lit(1))
     # A retried task must salt each row as before, so the salt cannot be random or follow the order of rows.
     hashable = [named(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    spread = salted(rows, lambda salts: F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))
-    copied = salted(lookup, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
+    spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))
+    copied = lookup.withColumn("_salt", F.explode_outer(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -86,15 +84,13 @@ def with_group_values(
     return salted.join(groups.withColumn("_salt", F.explode_outer("_salt")), [*keys, "_salt"]).drop("_salt")
 
 
-def _hot_keys(keys: DataFrame) -> DataFrame | None:
-    """`(_key, _salts)` for every hot key, if there is one. There cannot be more than two per task."""
-    spark = keys.sparkSession
-    most = 2 * shuffle_partitions(spark)
-    sizes = dict(keys.rollup("_key").count().orderBy(F.desc("count")).take(most + 1))
-    total = sizes.pop(None, 0)
-    entries = [
-        f"({key}L, {min(size, max(_LEAST_SALTS, math.ceil(2 * most * size / total)))})"
-        for key, size in sizes.items()
-        if size * most > total and size >= HOT_KEY_ROWS
-    ]
-    return spark.sql(f"SELECT * FROM VALUES {', '.join(entries)} AS hot(_key, _salts)") if entries else None
+def _hot_keys_by_salts(keys: DataFrame) -> dict[int, list[int]]:
+    """Every hot key, under its number of salts, a power of two. There cannot be more than two per task."""
+    most = 2 * shuffle_partitions(keys.sparkSession)
+    sizes = dict(keys.rollup("key").count().orderBy(F.desc("count")).take(most + 1))
+    total, hot = sizes.pop(None, 0), defaultdict(list)
+    for key, size in sizes.items():
+        if size * most > total and size >= HOT_KEY_ROWS:
+            salts = min(size, max(_LEAST_SALTS, 4 * most * size // total))
+            hot[1 << salts.bit_length() - 1].append(key)
+    return hot
