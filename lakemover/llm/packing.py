@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import batched, chain, count
+from itertools import accumulate, batched, chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -125,13 +126,21 @@ class _Encoder:
         self._drops_whitespace = whole == list(chain(*by_word))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        words = Words.split(texts) if self._drops_whitespace else Words.of(texts, np.arange(len(texts) + 1))
-        return self._cache.ids(words, self._encode_each)
+        if self._drops_whitespace:
+            return self._cache.ids(Words.split(texts), self._encode_words)
+        return self._cache.ids(Words.of(texts, np.arange(len(texts) + 1)), self._encode_each)
 
     def _encode_each(self, texts: Sequence[str]) -> Iterator[list[int]]:
-        for some in batched(texts, 256):
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield encoding.ids
+        return (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
+
+    def _encode_words(self, words: Sequence[str]) -> Iterator[list[int]]:
+        """A call costs about as much as a word, so many are encoded as one text and told apart by offsets."""
+        for some in batched(words, 128):
+            encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
+            ids, token_starts = encoding.ids, [start for start, _ in encoding.offsets]
+            word_starts = accumulate((len(word) + 1 for word in some), initial=0)
+            for first, last in pairwise(bisect_left(token_starts, start) for start in word_starts):
+                yield ids[first:last]
 
 
 def _pack_shard(shard: pa.Table, capacity: int, steps_per_piece: int, is_last: bool) -> Columns:

@@ -55,7 +55,7 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 class TokenCache:
-    """The token ids of the words that a worker has met lately. It holds about 100 MB at most."""
+    """The token ids of the words that a worker has met. It holds about 100 MB at most."""
 
     MAX_WORDS = 750_000
     MAX_WORD_BYTES = 40
@@ -70,7 +70,9 @@ class TokenCache:
         for code, ids in zip(unknown, encode([words.vocabulary[code].decode() for code in unknown])):
             packed[code] = array("i", ids).tobytes()
         if len(self._known) + len(unknown) > self.MAX_WORDS:
-            self._known, unknown = {}, range(len(packed))
+            # Frequent words are met early, so the latest ones make room.
+            while len(self._known) > self.MAX_WORDS * 3 // 4:
+                self._known.popitem()
         for code in unknown:
             if len(words.vocabulary[code]) <= self.MAX_WORD_BYTES:
                 self._known[words.vocabulary[code]] = packed[code]
