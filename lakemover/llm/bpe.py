@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
-from functools import cached_property, lru_cache
+import unicodedata
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
@@ -21,6 +21,10 @@ from lakemover.llm.columns import Carried, text_or_empty
 from lakemover.llm.tasks import Columns, block_function
 from lakemover.llm.words import TokenCache, Words
 
+# The words of byte-level BPE. Its files spell visible bytes as themselves, and the others as U+0100 and onward.
+_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_BYTE_OF = dict(enumerate((byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()), 0x100))
+
 
 class ByteLevelBpe:
     """A `tokenizer.json` of the byte-level BPE kind, compiled once. Its size depends on that file alone."""
@@ -28,18 +32,18 @@ class ByteLevelBpe:
     def __init__(self, path: str):
         definition = json.loads(Path(path).read_text(encoding="utf-8"))
         _require_plain_byte_level(definition)
-        vocabulary = definition["model"]["vocab"]
-        merges = [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in definition["model"]["merges"]]
-        self._automaton = compile_merges(vocabulary, merges)
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._splitter = ByteLevel(add_prefix_space=False)
         self._cache = TokenCache()
 
-        byte_of = _byte_alphabet()
-        labels = {number: token.translate(byte_of) for token, number in vocabulary.items() if token not in self._added}
-        labels = {number: label.encode("latin-1") for number, label in labels.items()}
+        # The automaton spells each byte as the character of that number.
+        listed, pairs = definition["model"]["vocab"], definition["model"]["merges"]
+        vocabulary = {token.translate(_BYTE_OF): number for token, number in listed.items() if token not in self._added}
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in pairs]
+        merges = [(left.translate(_BYTE_OF), right.translate(_BYTE_OF)) for left, right in pairs]
+        self._automaton = compile_merges(vocabulary, merges)
+        labels = {number: token.encode("latin-1") for token, number in vocabulary.items()}
         labels |= {number: token.encode() for token, number in self._added.items()}
         self._labels = pa.array([labels.get(number, b"") for number in range(max(labels) + 2)], pa.large_binary())
 
@@ -56,19 +60,14 @@ class ByteLevelBpe:
         bounds = offsets[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())]
         return [raw.decode(errors="replace") for raw in pack(content, bounds).to_pylist()]
 
-    @cached_property
-    def _encode_word(self) -> Callable[[str], list[int]]:
-        return lru_cache(maxsize=1 << 16)(self._automaton.encode)
-
     def _encode_chunk(self, chunk: str) -> list[int]:
         ids = []
         for part in self._added_pattern.split(chunk):
             if part in self._added:
                 ids.append(self._added[part])
-                continue
-            for word, _ in self._splitter.pre_tokenize_str(part):
-                is_short = len(word) <= TokenCache.MAX_WORD_BYTES
-                ids += self._encode_word(word) if is_short else self._automaton.encode(word)
+            else:
+                for word in _pre_split(part):
+                    ids += self._automaton.encode(word)
         return ids
 
 
@@ -112,10 +111,14 @@ def _chunks(texts: pa.Array) -> Words:
     return Words.of(pack(content, cuts), np.searchsorted(cuts, offsets))
 
 
-def _byte_alphabet() -> dict[int, int]:
-    """Byte-level vocabularies spell printable bytes as themselves, and the others as U+0100 and onward."""
-    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-    return dict(enumerate(hidden, start=0x100))
+def _pre_split(text: str) -> list[str]:
+    """The words of a text, spelled in bytes.
+
+    Regex engines differ on whether the newest characters are letters, so for those the format's own decides.
+    """
+    if text.isprintable() or "Cn" not in map(unicodedata.category, text):
+        return [word.encode().decode("latin-1") for word in _WORD.findall(text)]
+    return [word.translate(_BYTE_OF) for word, _ in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
 
 
 def _require_plain_byte_level(definition: dict) -> None:
