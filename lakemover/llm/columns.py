@@ -37,7 +37,8 @@ class Carried:
     def __init__(self, frame: DataFrame, *used: str):
         self._names = frame.columns
         self._inner = [name if name.lower() in used else f"_carried_{no}" for no, name in enumerate(frame.columns)]
-        self.rows = frame.toDF(*self._inner)
+        # A needless renaming would hide from Spark that two shuffles of the frame are the same.
+        self.rows = frame if self._inner == self._names else frame.toDF(*self._inner)
 
     def restore(self, rows: DataFrame, /, **results: Column) -> DataFrame:
         """The original columns and then the results. A result takes the place of a column of its name."""
