@@ -73,21 +73,44 @@ class SeedChains(HashExchange):
 
     def _seeds(self, docs: pa.RecordBatch) -> Arrays:
         """The `hash`, `doc_id` and `start` of each seed, sorted by these."""
-        words, width = Words.split(docs["text"]), self.seed_words
-        hashes = mix(window_hashes(words.hashes(), width))
-        row = np.repeat(np.arange(len(docs)), words.counts)
-        keys = hashes << 32 | np.arange(len(hashes), dtype=np.uint64)
-        keys[np.arange(len(hashes)) + width > words.offsets[1:][row]] = unusable = np.iinfo(np.uint64).max
-        padded = np.pad(keys, width - 1, constant_values=unusable)
-        least = padded[width - 1 :].copy()
-        for shift in range(width - 1):
-            np.minimum(least, padded[shift : shift + len(least)], out=least)
-        chosen = (least[opens_run(least) & (least != unusable)] & _POSITION_MASK).astype(np.int64)
-        chosen = chosen[np.argsort(hashes[chosen], kind="stable")]
-        hashes, row, start = hashes[chosen], row[chosen], chosen - words.offsets[row[chosen]]
-        seeds = {"hash": hashes, "doc_id": docs["doc_id"].to_numpy()[row], "start": start.astype(np.int32)}
+        words = Words.split(docs["text"])
+        kmers = mix(window_hashes(words.hashes(), self.seed_words))
+        rows = np.repeat(np.arange(len(docs)), words.counts)
+        words_left = words.offsets[1:][rows] - np.arange(len(kmers))
+        places = _minimizers(kmers, words_left >= self.seed_words, self.seed_words)
+        places = places[np.argsort(kmers[places], kind="stable")]
+        long_hashes, long_places = self._long_seeds(kmers, rows, words_left, places)
         # Where a phrase repeats on end, one place of a seed within the reach of an alignment is enough.
-        return take(seeds, opens_run(hashes, row, start // max(1, self.min_words // 2)))
+        places = places[opens_run(kmers[places], rows[places], (places - words.offsets[rows[places]]) // self._reach)]
+        hashes, places = np.append(kmers[places], long_hashes), np.append(places, long_places)
+        order = np.argsort(hashes, kind="stable")
+        row = rows[places[order]]
+        start = (places[order] - words.offsets[row]).astype(np.int32)
+        return {"hash": hashes[order], "doc_id": docs["doc_id"].to_numpy()[row], "start": start}
+
+    def _long_seeds(
+        self, kmers: np.ndarray, rows: np.ndarray, words_left: np.ndarray, places: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes and places of further seeds, wherever the seed at one of `places` goes on recurring.
+
+        The first place of such a seed may lie in a run too short to align with. These seeds tile a whole
+        window of `min_words` and hash all of it, so they meet only in a text that has that window.
+        """
+        opens = opens_run(kmers[places], rows[places])
+        opens[1:] |= np.diff(places) > self._reach
+        last = places[np.roll(opens, -1)][np.cumsum(opens) - 1]
+        places = places[(last - places >= self._reach) & (words_left[places] >= self.min_words)]
+        steps = np.minimum(np.arange(0, self.min_words, self.seed_words), self.min_words - self.seed_words)
+        windows = np.zeros(len(places), np.uint64)
+        for step in steps:
+            windows = mix(windows + kmers[places + step])
+        is_last = np.roll(opens_run(windows, rows[places]), -1)
+        kept = opens_run(windows, rows[places], words_left[places] // self._reach) | is_last
+        return mix(windows[kept, None] + steps.astype(np.uint64)).ravel(), (places[kept, None] + steps).ravel()
+
+    @property
+    def _reach(self) -> int:
+        return max(1, self.min_words // 2)
 
     def _anchors(self, matches: Arrays) -> Arrays:
         """Fuse matches that touch on the same diagonal."""
@@ -121,3 +144,14 @@ class SeedChains(HashExchange):
                 size = chain[-1].source_end + self.min_words - begin
                 flat = [value for one in chain for value in (one.start, one.source_start - begin, one.length)]
                 yield doc_id, source_id, sum(flat[2::3]), begin, size, flat
+
+
+def _minimizers(kmers: np.ndarray, is_usable: np.ndarray, width: int) -> np.ndarray:
+    """The places, in order, whose hash is the least usable one of some `width` consecutive places."""
+    keys = kmers << 32 | np.arange(len(kmers), dtype=np.uint64)
+    keys[~is_usable] = unusable = np.iinfo(np.uint64).max
+    padded = np.pad(keys, width - 1, constant_values=unusable)
+    least = padded[width - 1 :].copy()
+    for shift in range(width - 1):
+        np.minimum(least, padded[shift : shift + len(least)], out=least)
+    return (least[opens_run(least) & (least != unusable)] & _POSITION_MASK).astype(np.int64)

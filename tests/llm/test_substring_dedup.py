@@ -101,6 +101,14 @@ def test_passage_at_the_end_of_a_very_long_text_and_endless_repetition(frame):
     assert dict(removed.collect()) == {1: 0, 2: 60, 3: 0, 4: 3000}
 
 
+def test_a_phrase_repeated_on_end_is_cut_although_its_first_document_has_only_a_short_run(frame):
+    prose = Prose(7)
+    runs = [("so", 10), ("so", 50), ("so", 50), ("so", 137), ("so", 49), ("a b c", 4), ("a b c", 30), ("a b c", 30)]
+    texts = [f"{prose.text(30)} {f'{phrase} ' * times}{prose.text(30)}" for phrase, times in runs]
+    result = by_id(remove_repeated_passages(frame(DOCS, *enumerate(texts)).repartition(3)))
+    assert [result[no].removed_words for no in range(len(runs))] == [0, 0, 50, 137, 0, 0, 0, 90]
+
+
 def test_null_and_repeated_ids_and_clashing_columns(frame):
     text, other = Prose(5).text(70), Prose(6).text(70)
     rows = [(None, text), (4, text), (4, text), (5, text), (5, text), (5, other), (5, "short"), (6, None)]
