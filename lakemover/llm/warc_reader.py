@@ -8,6 +8,7 @@ job with its name.
 
 from __future__ import annotations
 
+import io
 import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -30,6 +31,7 @@ RANGE_BYTES = 4 << 20
 # Wanted records that lie closer together than this are fetched in one read.
 _MAX_SKIP = 256 << 10
 _INDEX_SUFFIXES = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
+_ARCHIVE_SUFFIXES = (".warc", ".warc.gz")
 
 _MEMBER = "package string, name string, method int, start long, size long"
 _ENTRY = "package string, start long, length long, url string"
@@ -51,7 +53,10 @@ def list_members(packages: DataFrame) -> DataFrame:
 
 
 def read_index(packages: DataFrame) -> DataFrame:
-    """`(package, start, length, url)` for each indexed record, with `start` counted from the package's start."""
+    """`(package, start, length, url)` for each indexed record, with `start` counted from the package's start.
+
+    An archive that no index names is walked once for the places of its records, so that none is passed over.
+    """
     return map_tasks(_dealt(packages), lambda batches: _columns(_entries(batches), _ENTRY), _ENTRY)
 
 
@@ -116,17 +121,29 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for (path,) in _rows(batches):
         with _opened(path) as package:
-            members = {member.name: member for member in read_members(package)}
-            indexes = [member for member in members.values() if member.name.endswith(_INDEX_SUFFIXES)]
-            if not indexes:
-                raise BrokenArchive("The package has no index")
-            lines = (line for index in indexes for line in _lines(package, index))
-            for entry in filter(None, map(warc_records.parse_index_line, lines)):
-                archive = members.get(f"archive/{entry['filename']}") or members.get(entry["filename"])
-                offset, length = int(entry["offset"]), int(entry["length"])
-                if not archive or archive.method != STORED or offset + length > archive.size:
-                    raise BrokenArchive(f"{entry['filename']} is absent, compressed by ZIP, or shorter than indexed")
-                yield path, archive.start + offset, length, entry.get("url")
+            yield from ((path, *place) for place in _places(package))
+
+
+def _places(package: pa.NativeFile) -> Iterator[tuple[int, int, str | None]]:
+    members = {member.name: member for member in read_members(package)}
+    indexes = [member for name, member in members.items() if name.endswith(_INDEX_SUFFIXES)]
+    unindexed = {name: member for name, member in members.items() if name.endswith(_ARCHIVE_SUFFIXES)}
+    if not indexes and not unindexed:
+        raise BrokenArchive("The package has neither an index nor an archive")
+    lines = (line for index in indexes for line in _lines(package, index))
+    for entry in filter(None, map(warc_records.parse_index_line, lines)):
+        archive = members.get(f"archive/{entry['filename']}") or members.get(entry["filename"])
+        offset, length = int(entry["offset"]), int(entry["length"])
+        if not archive or archive.method != STORED or offset + length > archive.size:
+            raise BrokenArchive(f"{entry['filename']} is absent, compressed by ZIP, or shorter than indexed")
+        unindexed.pop(archive.name, None)
+        yield archive.start + offset, length, entry.get("url")
+    for archive in unindexed.values():
+        if archive.method != STORED:
+            raise BrokenArchive(f"{archive.name} is compressed by ZIP")
+        stream = pa.BufferedInputStream(package.get_stream(archive.start, archive.size), RANGE_BYTES)
+        for offset, length, url in warc_records.walk_records(io.BufferedReader(stream)):
+            yield archive.start + offset, length, url
 
 
 def _lines(package: pa.NativeFile, member: Member) -> Iterator[bytes]:

@@ -1,4 +1,4 @@
-"""Single records of the WARC 1.1 format, and lines of the CDXJ index that points at them."""
+"""Single records of the WARC 1.1 format, and lines of the CDXJ or CDX index that points at them."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ import hashlib
 import json
 import re
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from io import BufferedReader
 from urllib.parse import quote
 
 from lakemover.llm.zip_directory import BrokenArchive
@@ -17,7 +18,11 @@ GZIP = 16 + zlib.MAX_WBITS
 # An extension field that carries the id of the page's row.
 PAGE_ID_FIELD = "WARC-Page-Number"
 
+# The eleven fields of a classic CDX line.
+_CDX_FIELDS = ("key", "time", "url", "mime", "status", "digest", "redirect", "flags", "length", "offset", "filename")
+
 _BLANK_LINE = b"\r\n\r\n"
+_SKIP_BYTES = 1 << 20
 _UNSAFE = re.compile(r"[\x00-\x20\x7f]")
 _URL = re.compile(r"\w+://(?:[^/@]*@)?(?:www\.)?([^/:?#]*)([^#]*)")
 
@@ -66,10 +71,62 @@ def format_index_line(url: str, timestamp: str, **details: object) -> str:
 
 
 def parse_index_line(line: bytes) -> dict | None:
-    """The details of an entry; None for a blank line or a header."""
-    parts = line.split(b" ", 2)
-    details = json.loads(parts[2]) if len(parts) == 3 and parts[2].startswith(b"{") else {}
-    return details if "filename" in details and "offset" in details else None
+    """The details of a CDXJ or classic CDX entry; None for a blank line or a header. Any other line is refused."""
+    rest = line.split(b" ", 2)[-1]
+    details = json.loads(rest) if rest.startswith(b"{") else dict(zip(_CDX_FIELDS, map(bytes.decode, line.split())))
+    if "filename" in details and all(str(details.get(name)).isdecimal() for name in ("offset", "length")):
+        return details
+    if line.strip() and not line.lstrip().startswith((b"!", b"CDX ")):
+        raise BrokenArchive("An index line does not say where its record lies")
+    return None
+
+
+def walk_records(archive: BufferedReader) -> Iterator[tuple[int, int, str | None]]:
+    """The offset, stored length and URL of each plain or gzipped record, without holding any payload whole."""
+    offset = 0
+    while first := archive.peek(1)[:1]:
+        length, head = _pass_gzipped(archive) if first == b"\x1f" else _pass_plain(archive)
+        yield offset, length, _parse_fields(head).get("warc-target-uri")
+        offset += length
+
+
+def _pass_gzipped(archive: BufferedReader) -> tuple[int, bytes]:
+    member, length, size, start = zlib.decompressobj(GZIP), 0, 0, b""
+    while not member.eof:
+        chunk = archive.peek(1)
+        if not chunk:
+            raise BrokenArchive("A record is cut short")
+        content = member.decompress(chunk)
+        length += len(archive.read(len(chunk) - len(member.unused_data)))
+        size += len(content)
+        if _BLANK_LINE not in start:
+            start += content
+    head = start.partition(_BLANK_LINE)[0]
+    if size > len(head) + _block_size(head) + 2 * len(_BLANK_LINE):
+        raise BrokenArchive("A gzip member holds several records, which range reads cannot tell apart")
+    return length, head
+
+
+def _pass_plain(archive: BufferedReader) -> tuple[int, bytes]:
+    head = archive.readline()
+    while head.startswith(b"WARC/") and not head.endswith(_BLANK_LINE) and (line := archive.readline()):
+        head += line
+    unread = _block_size(head)
+    length = len(head) + unread
+    while unread and (chunk := archive.read(min(unread, _SKIP_BYTES))):
+        unread -= len(chunk)
+    if unread:
+        raise BrokenArchive("A record is cut short")
+    while archive.peek(1)[:1] in (b"\r", b"\n"):
+        length += len(archive.read(1))
+    return length, head
+
+
+def _block_size(head: bytes) -> int:
+    size = _parse_fields(head).get("content-length", "")
+    if not head.startswith(b"WARC/") or not size.isdecimal():
+        raise BrokenArchive("A record has no version line or no length")
+    return int(size)
 
 
 def _parse_fields(head: bytes) -> dict[str, str]:

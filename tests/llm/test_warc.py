@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from lakemover.llm.warc_reader import find_packages, list_members, read_index, read_pages, read_records
-from lakemover.llm.warc_records import payload_digest
+from lakemover.llm.warc_records import format_record, parse_index_line, payload_digest, walk_records
 from lakemover.llm.warc_writer import write_packages
 from lakemover.llm.zip_directory import BrokenArchive, read_members
 from tests.llm.corpus import ODD_TEXTS, SPREAD_OUT, Prose
@@ -104,6 +104,41 @@ def test_archive_that_zip_compressed_is_refused(spark, tmp_path):
         read_index(find_packages(spark, str(tmp_path))).collect()
 
 
+def test_classic_indexes_are_read_and_archives_without_an_index_are_walked(spark, tmp_path):
+    payloads = {"empty": b"", "framed": b"\r\n\r\nWARC/1.1\r\n\r\n", "long": Prose(2).text(300_000).encode()}
+    records = [format_record({"WARC-Target-URI": url}, payload, 1) for url, payload in payloads.items()]
+    classic = f" CDX N b a m s k r M S V g\nkey 2024 empty text/html 200 - - - {len(records[0])} 0 one.warc.gz\n"
+    packages = {
+        "partly": {"archive/one.warc.gz": records[0], "archive/all.warc.gz": b"".join(records), "i.cdx": classic},
+        "plain": {"archive/all.warc": gzip.decompress(b"".join(records)), "archive/none.warc": b""},
+    }
+    for name, members in packages.items():
+        (tmp_path / f"{name}.wacz").write_bytes(zipped(members))
+    entries = read_index(find_packages(spark, str(tmp_path)))
+    expected = Counter([*payloads.items(), *payloads.items(), ("empty", b"")])
+    assert bag(read_records(entries.dropna()).select("url", "payload")) == expected
+
+
+RECORD = b"WARC/1.1\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+
+
+# Deliberately damaged archives, and one that is gzipped as a whole.
+@pytest.mark.parametrize(
+    "content",
+    [RECORD[:-6], RECORD + b"junk", gzip.compress(RECORD)[:-3], gzip.compress(RECORD * 2)],
+    ids=["cut", "junk", "cut gzip", "one gzip member"],
+)
+def test_a_walk_refuses_what_it_cannot_divide_into_records(content):
+    with pytest.raises(BrokenArchive):
+        list(walk_records(io.BufferedReader(io.BytesIO(content))))
+
+
+@pytest.mark.parametrize("line", [b"key 2024 url text/html 200 - - 0 x.warc", b'key 2024 {"filename": "x.warc"}'])
+def test_an_index_line_without_a_place_is_refused(line):
+    with pytest.raises(BrokenArchive):
+        parse_index_line(line)
+
+
 def test_empty_table(frame, tmp_path):
     assert read_pages(write_packages(frame(PAGES), str(tmp_path))).collect() == []
     assert read_pages(frame("package string", (None,))).collect() == []
