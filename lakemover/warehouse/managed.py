@@ -29,6 +29,11 @@ class Outcome(NamedTuple):
 class Warehouse(ABC):
     """Where managed schemas are kept. `Namespace` and `Table` arguments name their counterparts there."""
 
+    @property
+    def reads_lake(self) -> bool:
+        """Whether it attaches lake databases in a catalog of its own, rather than being handed their rows."""
+        return False
+
     def attach(self, lake: Lake, database: str, concurrency: int = 4) -> list[str]:
         """Expose a lake database as `<db>_ext`, creating it if it is absent, and list the tables to copy."""
         return [view.name for view in attach_external_schema(lake, database, concurrency)]

@@ -27,6 +27,10 @@ class PullingWarehouse(RemoteWarehouse):
 
     role: str
 
+    @property
+    def reads_lake(self) -> bool:
+        return True
+
     def attach(self, lake: Lake, database: str, concurrency: int = 4) -> list[str]:
         self.prepare(lake, database)
         schema = quote_literal(lake.external(database).name)
