@@ -1,16 +1,16 @@
 """Near duplicates among embeddings: random-hyperplane hashing, exact cosines and connected components.
 
-In each of several tables, a vector's bucket is the pattern of its signs against random hyperplanes
-(Charikar, 2002). The cosines within a bucket are computed exactly, in tiles of a bounded size. A tile
-returns link counts and a spanning forest, never the pairs, and counts a pair only if no earlier table
-holds it. Equal vectors are hashed and compared once.
+In each of several tables, a vector's bucket is a pattern of its signs against random hyperplanes. Buckets
+are cut into tiles of a bounded size, which are searched twice. First only the 32-byte signatures travel,
+and a tile names the rows that have a candidate there which no earlier table holds. Then just those rows
+fetch their vectors for exact cosines. A tile returns link counts and a spanning forest, never the pairs.
+Equal vectors are hashed and compared once.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -19,42 +19,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemover.llm.arrays import as_lists, spanning_links
+from lakemover.llm.arrays import as_lists, pack, spanning_links, unpack
 from lakemover.llm.components import with_component_ids
+from lakemover.llm.hyperplanes import SIGNATURE_WORDS, Hyperplanes
 from lakemover.llm.tasks import Columns, block_function, map_groups
-from lakemover.operators.frames import stage, union_all
+from lakemover.operators.frames import Staged, read_together, stage
 from lakemover.operators.graphs import connected_components
 from lakemover.operators.joins import join_lookup
 
-# Signatures are long enough for buckets of about BUCKET_ROWS. Larger buckets are cut into blocks of BLOCK_ROWS.
-BUCKET_ROWS = 256
-BLOCK_ROWS = 512
+# Tables have enough buckets for about BUCKET_ROWS in each. Larger buckets are cut into blocks of BLOCK_ROWS.
+BUCKET_ROWS = 1024
+BLOCK_ROWS = 1536
 
 # So many tables share one shuffle.
 TABLES_PER_PASS = 24
 
-
-@dataclass(frozen=True)
-class Hyperplanes:
-    """The seeded hyperplanes of all tables."""
-
-    tables: int
-    bits: int
-    seed: int = 0
-
-    @classmethod
-    def plan(cls, vectors: int, threshold: float, recall: float, seed: int = 0) -> Hyperplanes:
-        """Enough tables to find a pair at exactly the threshold with probability `recall`, at any corpus size."""
-        bits = max(1, math.ceil(math.log2(max(vectors, 1) / BUCKET_ROWS)))
-        missed_by_one = 1 - (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(math.ceil(math.log(1 - recall, missed_by_one)) if missed_by_one else 1, bits, seed)
-
-    def buckets(self, vectors: np.ndarray, tables: range) -> np.ndarray:
-        """The bucket of each vector in each of these tables. Vectors of another length have other buckets."""
-        dimensions = vectors.shape[1]
-        normals = _normals(self, dimensions)[tables.start * self.bits : tables.stop * self.bits]
-        signs = (vectors @ normals.T > 0).reshape(len(vectors), len(tables), self.bits)
-        return signs @ (1 << np.arange(self.bits)) | dimensions << self.bits
+_TILE = ("table", "bucket", "low", "high")
 
 
 def cluster_embeddings(
@@ -82,52 +62,62 @@ def cluster_embeddings(
         .withColumn("node", F.monotonically_increasing_id()),
         vectors=F.count("node"),
     )
-    planes = Hyperplanes.plan(distinct.measures["vectors"], threshold, recall, seed)
+    planes = Hyperplanes.plan(distinct.measures["vectors"] / BUCKET_ROWS, threshold, recall, seed)
     passes = [
-        stage(_search(distinct.rows, planes, range(tables[0], tables[-1] + 1), threshold))
+        _search(distinct.rows, planes, range(tables[0], tables[-1] + 1), threshold)
         for tables in batched(range(planes.tables), TABLES_PER_PASS)
     ]
-    found = union_all(one.rows for one in passes)
-    roots = connected_components(found.select(F.col("node").alias("src"), F.col("root").alias("dst")))
-    outcomes = stage(
-        with_component_ids(distinct.rows.select("node", "least_id"), roots)
-        .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(distinct.rows.drop("least_id"), "node")
-        .select("embedding", F.expr("copies - 1 + coalesce(links, 0) AS n_links"), "component_id")
-    ).rows
+    outcomes = stage(_linked_vectors(distinct.rows, read_together(passes))).rows
     for staged in (distinct, *passes):
         staged.discard()
 
-    unusable = rows.where(~is_usable).withColumns({"n_links": F.lit(0).cast("long"), "component_id": F.col("vec_id")})
-    kept = F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))
-    judged = join_lookup(rows.where(is_usable), outcomes, ["embedding"]).unionByName(unusable)
-    return judged.select("vec_id", "n_links", "component_id", kept.alias("kept"))
+    component_id = F.coalesce("component_id", "vec_id")
+    return join_lookup(rows, outcomes, ["embedding"], "left").select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        component_id.alias("component_id"),
+        F.coalesce(F.col("vec_id") == component_id, F.lit(False)).alias("kept"),
+    )
+
+
+def _linked_vectors(vectors: DataFrame, found: DataFrame) -> DataFrame:
+    """`(embedding, n_links, component_id)` for the distinct vectors that have a copy or a link."""
+    roots = connected_components(found.select(F.col("node").alias("src"), F.col("root").alias("dst")))
+    linked = (
+        vectors.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .select("node", "least_id", F.expr("copies - 1 + coalesce(links, 0) AS n_links"))
+        .where("n_links > 0")
+    )
+    named = with_component_ids(linked, roots).join(vectors.select("node", "embedding"), "node")
+    return named.select("embedding", "n_links", "component_id")
 
 
-def _search(vectors: DataFrame, planes: Hyperplanes, tables: range, threshold: float) -> DataFrame:
+def _search(vectors: DataFrame, planes: Hyperplanes, tables: range, threshold: float) -> Staged:
     """`(node, root, links)` from the tiles of these tables."""
-    hash_signs = block_function(vectors.sparkSession, partial(_hash_signs, planes, tables), "buckets array<long>")
-    hashed = vectors.withColumn("hashes", hash_signs("embedding")).select(
-        "node", "copies", "embedding", F.posexplode("hashes.buckets").alias("table", "bucket")
+    hash_signs = block_function(
+        vectors.sparkSession, partial(_hash_signs, planes, tables), "signature binary, buckets array<long>"
     )
+    signed = stage(vectors.select("node", hash_signs("embedding").alias("signs")).select("node", "signs.*"))
+    hashed = signed.rows.select("node", "signature", F.posexplode("buckets").alias("table", "bucket"))
     sizes = hashed.groupBy("table", "bucket").agg(F.ceil(F.count("node") / BLOCK_ROWS).alias("blocks"))
-    crowded = stage(sizes.where("blocks > 1")).rows
+    crowded = stage(sizes.where("blocks > 1"))
     blocks = F.coalesce("blocks", F.lit(1))
     placed = (
-        join_lookup(hashed, crowded, ["table", "bucket"], "left")
+        join_lookup(hashed, crowded.rows, ["table", "bucket"], "left")
         .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .withColumn("table", F.col("table") + tables.start)
-        .drop("blocks", "other")
+        .select(*_TILE, "block", "node", "signature")
     )
-    tiles = placed.groupBy("table", "bucket", "low", "high")
-    return map_groups(tiles, partial(_verify_tile, planes, threshold), "node long, root long, links long")
-
-
-@lru_cache(maxsize=4)
-def _normals(planes: Hyperplanes, dimensions: int) -> np.ndarray:
-    return np.random.default_rng([planes.seed, dimensions]).standard_normal((planes.tables * planes.bits, dimensions))
+    places = placed.drop("signature").schema.toNullable().toDDL()
+    suspects = stage(map_groups(placed.groupBy(*_TILE), partial(_screen_tile, planes), places))
+    tiles = suspects.rows.join(vectors.drop("least_id"), "node").join(signed.rows.drop("buckets"), "node")
+    verify = partial(_verify_tile, planes, threshold)
+    found = stage(map_groups(tiles.groupBy(*_TILE), verify, "node long, root long, links long"))
+    for staged in (signed, crowded, suspects):
+        staged.discard()
+    return found
 
 
 def _matrix(embeddings: pa.ListArray) -> np.ndarray:
@@ -137,26 +127,46 @@ def _matrix(embeddings: pa.ListArray) -> np.ndarray:
 
 
 def _hash_signs(planes: Hyperplanes, tables: range, embeddings: pa.ListArray) -> Columns:
-    lengths = pc.list_value_length(embeddings).to_numpy()
-    buckets = np.empty((len(embeddings), len(tables)), np.int64)
+    """Each vector's signature and buckets. Vectors of another length have other buckets."""
+    lengths, bounds = pc.list_value_length(embeddings).to_numpy().astype(np.int64), np.arange(len(embeddings) + 1)
+    signatures = np.empty((len(embeddings), SIGNATURE_WORDS), np.uint64)
     for length in np.unique(lengths):
-        buckets[lengths == length] = planes.buckets(_matrix(embeddings.filter(lengths == length)), tables)
-    return {"buckets": as_lists(buckets.ravel(), np.arange(len(embeddings) + 1) * len(tables))}
+        signatures[lengths == length] = planes.signatures(_matrix(embeddings.filter(lengths == length)))
+    buckets = planes.buckets(signatures, tables) | lengths[:, None] << planes.bits
+    return {
+        "signature": pack(signatures.ravel(), bounds * SIGNATURE_WORDS),
+        "buckets": as_lists(buckets.ravel(), bounds * len(tables)),
+    }
 
 
-def _verify_tile(planes: Hyperplanes, threshold: float, tile: pa.Table) -> Columns:
+def _candidates(planes: Hyperplanes, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The two row numbers of each pair that this tile, and no other, must verify."""
     table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
+    signatures, block = unpack(tile["signature"], np.uint64)[0].reshape(len(tile), -1), tile["block"].to_numpy()
+    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    lefts, rights = planes.candidates(signatures[left], signatures[right], table)
+    is_wanted = (lefts < rights) | (low != high)
+    return left[lefts[is_wanted]], right[rights[is_wanted]]
+
+
+def _screen_tile(planes: Hyperplanes, tile: pa.Table) -> Columns:
+    is_suspect = np.zeros(len(tile), bool)
+    for rows in _candidates(planes, tile):
+        is_suspect[rows] = True
+    suspects = tile.drop_columns("signature").filter(is_suspect)
+    return dict(zip(suspects.column_names, suspects.columns))
+
+
+def _verify_tile(planes: Hyperplanes, threshold: float, tile: pa.Table) -> Columns:
     nodes, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
     vectors = _matrix(tile["embedding"].combine_chunks())
     squares = np.einsum("ij,ij->i", vectors, vectors)
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    is_close = vectors[left] @ vectors[right].T / np.sqrt(np.outer(squares[left], squares[right])) >= threshold
-    pairs = np.nonzero(np.triu(is_close, 1) if low == high else is_close)
-    left, right = left[pairs[0]], right[pairs[1]]
-    if len(left):
-        for earlier in planes.buckets(vectors, range(table)).T:
-            is_new = earlier[left] != earlier[right]
-            left, right = left[is_new], right[is_new]
+    on_left, on_right = block == block.min(), block == block.max()
+    cosines = vectors[on_left] @ vectors[on_right].T
+    cosines /= np.sqrt(np.outer(squares[on_left], squares[on_right]))
+    left, right = _candidates(planes, tile)
+    is_close = cosines[(np.cumsum(on_left) - 1)[left], (np.cumsum(on_right) - 1)[right]] >= threshold
+    left, right = left[is_close], right[is_close]
 
     links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
     root_of = dict(zip(*spanning_links(nodes, left, right)))

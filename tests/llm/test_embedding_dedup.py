@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from lakemover.llm import embedding_dedup
-from lakemover.llm.embedding_dedup import Hyperplanes, cluster_embeddings
+from lakemover.llm.embedding_dedup import BUCKET_ROWS, cluster_embeddings
+from lakemover.llm.hyperplanes import Hyperplanes
 from tests.llm.corpus import SPREAD_OUT, least_reachable
 from tests.support import bag, session_settings
 
@@ -36,13 +37,26 @@ def test_links_and_components_equal_brute_force_across_tiles_and_passes(spark, f
         assert bag(found) == brute_force(vectors)
 
 
-@pytest.mark.parametrize("corpus_size", [10**3, 10**5, 10**7])
+@pytest.mark.parametrize("corpus_size", [10**3, 10**5, 10**7, 10**9])
 def test_planned_tables_reach_their_recall_at_the_threshold(corpus_size):
-    planes, dice = Hyperplanes.plan(corpus_size, 0.9, 0.99), np.random.default_rng(2)
+    planes, dice = Hyperplanes.plan(corpus_size / BUCKET_ROWS, 0.9, 0.99), np.random.default_rng(2)
     axes = np.linalg.qr(dice.standard_normal((2000, 64, 2))).Q
-    one, other = axes[:, :, 0], axes @ [0.9, math.sqrt(1 - 0.9**2)]
+    one, other = map(planes.signatures, (axes[:, :, 0], axes @ [0.9, math.sqrt(1 - 0.9**2)]))
     tables = range(planes.tables)
-    assert (planes.buckets(one, tables) == planes.buckets(other, tables)).any(axis=1).mean() > 0.98
+    meet = (planes.buckets(one, tables) == planes.buckets(other, tables)).any(axis=1)
+    assert (meet & (np.bitwise_count(one ^ other).sum(axis=1) <= planes.max_distance)).mean() > 0.98
+
+
+def test_a_near_copy_is_a_candidate_in_one_table_and_unrelated_vectors_in_none():
+    planes, dice = Hyperplanes.plan(4, 0.9, 0.999), np.random.default_rng(3)
+    originals = dice.standard_normal((300, 64))
+    signatures = planes.signatures(np.concatenate([originals, originals[:50] + 0.2 * dice.standard_normal((50, 64))]))
+    pairs = []
+    for table, buckets in enumerate(planes.buckets(signatures, range(planes.tables)).T):
+        for rows in (np.flatnonzero(buckets == bucket) for bucket in set(buckets)):
+            left, right = planes.candidates(signatures[rows], signatures[rows], table)
+            pairs += zip(rows[left[left < right]], rows[right[left < right]])
+    assert sorted(pairs) == [(no, 300 + no) for no in range(50)]
 
 
 def test_odd_vectors_and_ids_and_clashing_columns(frame):
