@@ -86,6 +86,10 @@ class Parquet(TableFormat):
         rows.write.parquet(folder, partitionBy=self.partition_by, compression=self.compression)
         return StoredFiles(folder, column_list(rows.schema), partition_by=self.partition_by)
 
+    def append(self, rows: DataFrame, folder: str) -> None:
+        """Add rows of the same columns to a folder that `write` has filled and that no table reads yet."""
+        rows.write.parquet(folder, mode="append", partitionBy=self.partition_by, compression=self.compression)
+
 
 @dataclass(frozen=True, kw_only=True)
 class _Text(TableFormat):

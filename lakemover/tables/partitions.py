@@ -9,13 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from lakemover import storage
 from lakemover.functions.predicates import is_among
 from lakemover.functions.sql_text import named
-from lakemover.operators.frames import stage
 from lakemover.tables.formats import NULL_PARTITION, Parquet
 from lakemover.tables.table import Table
 
 
 def replace_rows(table: Table, stale: Column, fresh: DataFrame) -> None:
-    """Replace the rows of a Parquet table for which `stale` is true by `fresh`, which is read once.
+    """Replace a Parquet table's rows for which `stale` is true by `fresh`, which is read and written once.
 
     An unpartitioned table is rewritten and switched as a whole. In a partitioned one, each touched
     partition is switched by itself, so after a stop the same call can simply be made again.
@@ -26,16 +25,16 @@ def replace_rows(table: Table, stale: Column, fresh: DataFrame) -> None:
         table.save(kept.unionByName(fresh), "overwrite")
         return
 
-    fetched = stage(fresh)
-    changing = current.where(stale).select(named(key)).union(fetched.rows.select(named(key))).distinct()
-    touched = [value for (value,) in changing.select(named(key).cast("string")).collect()]
-    layout, rows = Parquet(key), kept.where(is_among(current.schema[key], touched)).unionByName(fetched.rows)
+    layout, outdated = Parquet(key), current.where(stale).select(named(key).cast("string")).distinct()
+    touched = {NULL_PARTITION if value is None else value for (value,) in outdated.collect()}
     with table.drafting() as folder:
-        layout.write(layout.arrange(rows), folder)
-    replaced = {NULL_PARTITION if value is None else value for value in touched}
-    untouched = {value: place for value, place in table.files().partitions.items() if value not in replaced}
+        # The empty union gives the fresh rows the table's order and types of columns.
+        layout.write(layout.arrange(current.limit(0).unionByName(fresh)), folder)
+        touched |= partitions_in(table.spark, folder).keys()
+        in_touched = is_among(current.schema[key], [None if value == NULL_PARTITION else value for value in touched])
+        layout.append(layout.arrange(kept.where(in_touched)), folder)
+    untouched = {value: place for value, place in table.files().partitions.items() if value not in touched}
     table.switch_partitions(untouched | partitions_in(table.spark, folder))
-    fetched.discard()
 
 
 def partitions_in(spark: SparkSession, folder: str) -> dict[str, str]:
