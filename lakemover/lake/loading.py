@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemover.functions.aggregates import exact_total
@@ -24,9 +24,14 @@ def reset_databases(lake: Lake, databases: Sequence[str]) -> None:
         lake.database(database).create()
 
 
+def month_of(day: Column) -> Column:
+    """The first day of the month of a date or timestamp."""
+    return F.trunc(day, "month")
+
+
 def with_month(rows: DataFrame, day: str, month: str) -> DataFrame:
-    """Add a column `month` with the first day of the month of the date or timestamp `day`."""
-    return rows.withColumn(month, F.trunc(named(day), "month"))
+    """Add a column `month` with the `month_of` the column `day`."""
+    return rows.withColumn(month, month_of(named(day)))
 
 
 def load_by_month(rows: DataFrame, table: Table, day: str, month: str, mode: WriteMode = "create") -> int:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemover.functions.aggregates import exact_total
@@ -13,42 +13,73 @@ from lakemover.functions.predicates import is_among
 from lakemover.functions.sql_text import named, quote_text
 from lakemover.lake.quarantine import REASON
 from lakemover.operators.fingerprints import fingerprint_bags
-from lakemover.operators.frames import stage
+from lakemover.operators.frames import local_frame, stage
 from lakemover.reconcile.bags import compare_fingerprints, differing_days
 from lakemover.tables import Parquet, Table
+from lakemover.tables.formats import NULL_PARTITION
 from lakemover.tables.partitions import replace_rows
 
 # The table property that holds the mark of a catch-up until it has finished.
 _OPEN_MARK = "lakemover.catch_up.mark"
 
+# The partition that a moment belongs to. A later moment never belongs to an earlier one.
+PartitionOf = Callable[[Column], Column]
+
 
 class RepairFailed(Exception):
     """A repaired table still differs from its source."""
 
 
-def catch_up(target: Table, source: DataFrame, recorded_at: str, overlap: timedelta = timedelta(days=7)) -> str | None:
+def catch_up(
+    target: Table,
+    source: DataFrame,
+    recorded_at: str,
+    overlap: timedelta = timedelta(days=7),
+    partition_of: PartitionOf | None = None,
+) -> str | None:
     """Reload the tail of a keyless table, and return the mark from which it was reloaded.
 
     The mark is the table's latest `recorded_at` less `overlap`, the time that a row may take to arrive.
-    It is stored until the reload has finished, so a retry after a stop reloads the same tail.
+    It is stored until the reload has finished, so a retry after a stop reloads the same tail. If the table is
+    partitioned by `partition_of(recorded_at)`, such as `lake.loading.month_of`, no earlier partition is read.
     """
     spark, mark = target.spark, target.properties().get(_OPEN_MARK)
     if mark is None:
-        mark = target.read().agg((F.max(named(recorded_at)) - F.lit(overlap)).cast("string")).first()[0] or ""
+        since = (F.max(named(recorded_at)) - F.lit(overlap)).cast("string")
+        mark = _last_partition(target).agg(since).first()[0] if partition_of else None
+        mark = mark or target.read().agg(since).first()[0] or ""
         spark.sql(f"ALTER TABLE {target.sql_name} SET TBLPROPERTIES ('{_OPEN_MARK}' = {quote_text(mark)})")
-    reload_from(target, source, recorded_at, mark or None)
+    reload_from(target, source, recorded_at, mark or None, partition_of)
     spark.sql(f"ALTER TABLE {target.sql_name} UNSET TBLPROPERTIES IF EXISTS ('{_OPEN_MARK}')")
     return mark or None
 
 
-def reload_from(target: Table, source: DataFrame, recorded_at: str, mark: str | None) -> None:
+def reload_from(
+    target: Table, source: DataFrame, recorded_at: str, mark: str | None, partition_of: PartitionOf | None = None
+) -> None:
     """Replace the rows recorded at or after the mark by the source's. Without a mark, add all the source's rows."""
     stamp = named(recorded_at)
     if mark is None:
         replace_rows(target, stamp.isNotNull(), source)
-    else:
-        in_tail = stamp >= F.lit(mark).cast(source.schema[recorded_at].dataType)
-        replace_rows(target, in_tail, source.where(in_tail))
+        return
+    since = F.lit(mark).cast(source.schema[recorded_at].dataType)
+    in_late_partition = named(_partition_key(target)) >= partition_of(since) if partition_of else F.lit(True)
+    replace_rows(target, (stamp >= since) & in_late_partition, source.where(stamp >= since))
+
+
+def _partition_key(table: Table) -> str:
+    if (key := table.partition_column()) is None:
+        raise ValueError(f"{table.sql_name} has no partitions")
+    return key
+
+
+def _last_partition(table: Table) -> DataFrame:
+    """The rows of the partition with the greatest value, which the catalog knows without opening a file."""
+    rows = table.read()
+    key = rows.schema[_partition_key(table)]
+    values = [(value,) for value in table.files().partitions if value != NULL_PARTITION]
+    greatest = F.max(F.col("value").cast(key.dataType)).cast("string")
+    return rows.where(is_among(key, [*local_frame(table.spark, values, "value string").agg(greatest).first()]))
 
 
 def repair_days(target: Table, source: DataFrame, day: str, totals: Sequence[str] = ()) -> DataFrame:

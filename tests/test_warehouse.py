@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakemover import Parquet, row_counts
 from lakemover.errors import ProtectedData
+from lakemover.lake.loading import load_by_month, month_of, with_month
 from lakemover.tables import Table
 from lakemover.tables.partitions import replace_rows
 from lakemover.warehouse import large_values, refresh
@@ -60,6 +61,23 @@ def test_catch_up_that_stopped_after_its_newest_partition_loses_nothing(frame, t
     assert_same_rows(table.read(), source)
 
 
+def test_catch_up_opens_no_file_of_an_earlier_month(frame, table):
+    def notes(*rows):
+        return frame("note string, at timestamp_ntz", *[(note, day and datetime(2024, *day)) for note, day in rows])
+
+    stays, tail = [("early", (1, 5)), ("before", (9, 20)), ("undated", None)], [("late", (9, 28)), ("new", (11, 1))]
+    load_by_month(notes(*stays, ("withdrawn", (9, 29)), ("withdrawn", (10, 2))), table, "at", "month")
+    (january,) = [path for path in local_files(table) if path.parent.name == "month=2024-01-01"]
+    content = january.read_bytes()
+    # Damage that is made up for the test, and fails any read of the file.
+    january.write_bytes(bytes(len(content)))
+
+    source = with_month(notes(("changed", (1, 5)), *tail), "at", "month")
+    assert refresh.catch_up(table, source, "at", partition_of=month_of) == "2024-09-25 00:00:00"
+    january.write_bytes(content)
+    assert_same_rows(table.read().drop("month"), notes(*stays, *tail))
+
+
 def test_repair_makes_the_table_equal_and_a_second_one_touches_nothing(frame, table, layout):
     source = frame(ENTRIES, entry("same", 1), entry("once", 2), entry("absent", 3), entry(None, None))
     stale = [entry("same", 1), entry("once", 2), entry("once", 2), entry("withdrawn", 4), entry("null", None)]
