@@ -16,6 +16,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakemover import storage
 from lakemover.errors import ProtectedData, TableExists, confirm_count
@@ -119,10 +120,16 @@ class Table:
             storage.discard_folder(self.spark, previous.location)
 
     def point_at(self, files: StoredFiles) -> StoredFiles | None:
-        """Point the table at finished files without deleting any, and return those it had."""
+        """Point the table at finished files without deleting any, and return those it had.
+
+        An unpartitioned table that keeps its columns, or is Parquet and gains some at the end, never leaves the
+        catalog. A stop between the two steps of the latter shows the earlier rows, with nulls in the new columns.
+        """
         entry = self._droppable_entry() if self.exists() else {}
         previous = self._files_in(entry) if "location" in entry else None
-        if previous and not files.partition_by and replace(previous, location=files.location) == files:
+        if previous and not files.partition_by and (added := _added_columns(previous, files)) is not None:
+            if added:
+                self.spark.sql(f"ALTER TABLE {self.sql_name} ADD COLUMNS ({formats.column_list(added)})")
             self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {quote_text(files.location)}")
             return previous
         self.unregister()
@@ -233,6 +240,16 @@ def database_location(spark: SparkSession, database: str) -> str:
     return unquote(spark.catalog.getDatabase(quote_name(database)).locationUri)
 
 
+def _added_columns(previous: StoredFiles, files: StoredFiles) -> list[T.StructField] | None:
+    """The columns to append to an entry for `previous` so that it can read `files`; None if more has changed."""
+    if replace(previous, location=files.location, columns=files.columns) != files:
+        return None
+    if previous.columns == files.columns:
+        return []
+    old, new = (T.StructType.fromDDL(one.columns).fields for one in (previous, files))
+    return new[len(old) :] if files.provider == "parquet" and new[: len(old)] == old else None
+
+
 def _partition_column(entry: dict) -> str | None:
     return next(iter(entry.get("partition_columns", [])), None)
 

@@ -41,6 +41,22 @@ def test_overwrite_replaces_rows_and_columns_even_from_the_table_itself(spark, t
     assert not first.exists()
 
 
+def test_table_that_gains_a_column_stays_readable_if_the_switch_is_killed(spark, frame, table, monkeypatch):
+    def killed_at_the_switch(statement, run=spark.sql):
+        if "LOCATION" in statement:
+            raise SystemExit
+        return run(statement)
+
+    table.save(frame("id int", (1,)))
+    wider = frame("id int, `new one` array<string>", (2, ["x"]))
+    with monkeypatch.context() as patched, pytest.raises(SystemExit):
+        patched.setattr(spark, "sql", killed_at_the_switch)
+        table.save(wider, "overwrite")
+    assert table.read().collect() == [(1, None)]
+    table.save(wider, "overwrite")
+    assert_same_rows(table.read(), wider)
+
+
 def test_failed_write_leaves_the_earlier_table_and_no_files(spark, lake, table):
     table.save(spark.range(3))
     failing = spark.range(100, numPartitions=1).select(F.when(F.col("id") < 99, 1).otherwise(F.raise_error("lost")))
