@@ -1,7 +1,7 @@
 """Loading a table while setting aside, in a second table, the rows that do not fit.
 
 Both tables come from one pass over the input, so a live source is read once. They are registered
-only after their files have been counted and found to add up to that input.
+only after their files have been counted and found to add up to that input, unless the caller counts them.
 """
 
 from __future__ import annotations
@@ -45,11 +45,13 @@ def load_text_table(
     text: DelimitedText = DelimitedText(),
     types: TypeProfile = "native",
     mode: WriteMode = "create",
+    recount: bool = True,
 ) -> Sorted:
     """Write rows as delimited text of the given types.
 
     Rows that the text would corrupt go to the quarantine unchanged and unconverted, with the reason.
-    Its files are JSON lines, which the same text writer can produce.
+    Its files are JSON lines, which the same text writer can produce. A caller that goes on to copy and
+    count the table can do without the `recount`, which decompresses all the text once more.
     """
     table.require_writable(mode)
     checked, schema = rows.withColumn(REASON, text.unsafe_reason(rows.schema)), convert_schema(rows, types).schema
@@ -60,6 +62,7 @@ def load_text_table(
         text.writer,
         _Side(table, lambda folder: text.describe(folder, schema, is_sound=True)),
         _Side(quarantine, lambda folder: StoredFiles(folder, column_list(checked.schema), "json", EXACT_JSON)),
+        recount,
     )
 
 
@@ -90,14 +93,19 @@ def _routed(rows: DataFrame, is_kept: Column, *values: Column) -> DataFrame:
 
 
 def _write_both_sides(
-    routed: DataFrame, writer: Callable[[DataFrame], DataFrameWriter], kept: _Side, rejected: _Side
+    routed: DataFrame,
+    writer: Callable[[DataFrame], DataFrameWriter],
+    kept: _Side,
+    rejected: _Side,
+    recount: bool = True,
 ) -> Sorted:
     spark, seen = routed.sparkSession, Observation()
+    counted = routed.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(_IS_KEPT).alias("kept"))
     with kept.table.drafting() as folder:
-        writer(routed.observe(seen, F.count(F.lit(1)).alias("rows"))).partitionBy(_IS_KEPT).save(folder)
+        writer(counted).partitionBy(_IS_KEPT).save(folder)
         kept_files = kept.describe(storage.own_subfolder(spark, folder, f"{_IS_KEPT}=true"))
         rejected_files = rejected.describe(storage.own_subfolder(spark, folder, f"{_IS_KEPT}=false"))
-        counts = Sorted(kept_files.count(spark), rejected_files.count(spark))
+        counts = Sorted(kept_files.count(spark) if recount else seen.get["kept"], rejected_files.count(spark))
         confirm_count(f"{kept.table.sql_name} and its quarantine", sum(counts), seen.get["rows"])
     rejected.table.adopt(rejected_files)
     kept.table.adopt(kept_files)

@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task sorts its rows only once it has this many files open, so a table and its quarantine need no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
