@@ -23,12 +23,12 @@ _DOCUMENT = ["doc_id", "version"]
 _BLANKS = " \t\n\x0b\x0c\r"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 20) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 20) -> DataFrame:
     """Delete from each `text` the runs of lines that also start at an earlier place in the corpus.
 
-    A run counts if it has `min_lines` lines or `min_chars` characters, so a short line such as a closing
-    bracket goes only with its neighbours. Places are ordered by `doc_id` and then by line, so repeats within
-    a document go too. Lines are split at `\\n` and compared exactly, but for collisions of 64-bit hashes.
+    A run counts if it has `min_lines` lines or `min_chars` characters, so by default every repeated line
+    goes, however short. Places are ordered by `doc_id` and then by line, so repeats within a document go
+    too. Lines are split at `\\n` and compared exactly, but for collisions of 64-bit hashes.
     Blank lines neither count nor interrupt a run, and go only from inside one.
 
     Adds `removed_lines` and `removed_runs`, an array of `(line, end, source_id, source_line)` with line

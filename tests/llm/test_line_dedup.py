@@ -62,6 +62,11 @@ def test_a_long_run_is_reported_whole_with_its_source(frame):
     assert result[2].removed_runs == [(3, 19_998, 1, 6)]
 
 
+def test_a_short_line_goes_without_repeated_neighbours(frame):
+    docs = [(no, f"Home\nstory {no}\n\nShare this") for no in range(4)]
+    assert bag(remove_repeated_lines(frame(DOCS, *docs)).drop("removed_runs")) == brute_force(docs, 1, 0)
+
+
 def test_null_and_repeated_ids_and_clashing_columns(frame):
     line = "a line that is long enough alone"
     rows = [(None, line), (4, line), (4, line), (5, f"{line}\nown"), (5, f"{line}\nown"), (5, "another"), (6, None)]

@@ -54,6 +54,12 @@ def test_each_stage_takes_odd_rows_and_no_rows(spark, frame, tmp_path, name, app
     assert apply(spark, docs.limit(0), str(tmp_path)).collect() == []
 
 
+def test_a_short_footer_stays_only_in_its_first_document(spark, frame, tmp_path):
+    docs = frame(DOCUMENTS, *[(no, f"story {no}\nShare this", "xx", "web", 18) for no in range(3)])
+    result = corpus_pipeline.delete_repeated_lines(spark, docs, str(tmp_path))
+    assert sorted(row.text for row in result.collect()) == ["story 0\nShare this", "story 1", "story 2"]
+
+
 def test_without_labels_only_texts_without_a_letter_are_rejected(spark, frame, tmp_path):
     docs = frame(DOCUMENTS, *[(no, text, None, None, None) for no, text in enumerate(["word", "12", None])])
     assert [row.text for row in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()] == ["word"]
