@@ -1,6 +1,6 @@
 """Joining the seeds that documents share, and chaining the matches of each pair of documents.
 
-Seeds are the minimizers among a text's word k-mers: in every `seed_words` consecutive k-mers, the one with
+Seeds are the minimizers among a text's word k-mers: in every `spacing` consecutive k-mers, the one with
 the least hash. Equal passages thus pick equal seeds, and the seeds leave no word between them uncovered.
 Every place of a seed is joined with the first place of that seed in the corpus, so a passage that a
 million documents hold gives a million matches per seed, and not their square.
@@ -37,6 +37,7 @@ class SeedChains(HashExchange):
     min_words: int
     gap_cost: float
     max_gap: int
+    spacing: int
 
     question = {"hash": "u8", "doc_id": "i8", "start": "i4"}
     reply = {"number": "i4", "doc_id": "i8", "start": "i4", "source_id": "i8", "source_start": "i4"}
@@ -67,7 +68,7 @@ class SeedChains(HashExchange):
             later[name][has_earlier] = replies[name][at]
         matches = {name: np.concatenate([later[name], replies[name]]).astype(np.int64) for name in _MATCH}
         anchors = self._promising(self._anchors(take(matches, matches["doc_id"] != matches["source_id"])))
-        chains = list(self._chains(anchors))
+        chains = list(self._chains(self._thinned(anchors)))
         names = [field.split()[0] for field in self.result_schema.split(", ")]
         return {name: [chain[no] for chain in chains] for no, name in enumerate(names)}
 
@@ -77,36 +78,11 @@ class SeedChains(HashExchange):
         kmers = mix(window_hashes(words.hashes(), self.seed_words))
         rows = np.repeat(np.arange(len(docs)), words.counts)
         words_left = words.offsets[1:][rows] - np.arange(len(kmers))
-        places = _minimizers(kmers, words_left >= self.seed_words, self.seed_words)
+        places = _minimizers(kmers, words_left >= self.seed_words, self.spacing)
         places = places[np.argsort(kmers[places], kind="stable")]
-        long_hashes, long_places = self._long_seeds(kmers, rows, words_left, places)
-        # Where a phrase repeats on end, one place of a seed within the reach of an alignment is enough.
-        places = places[opens_run(kmers[places], rows[places], (places - words.offsets[rows[places]]) // self._reach)]
-        hashes, places = np.append(kmers[places], long_hashes), np.append(places, long_places)
-        order = np.argsort(hashes, kind="stable")
-        row = rows[places[order]]
-        start = (places[order] - words.offsets[row]).astype(np.int32)
-        return {"hash": hashes[order], "doc_id": docs["doc_id"].to_numpy()[row], "start": start}
-
-    def _long_seeds(
-        self, kmers: np.ndarray, rows: np.ndarray, words_left: np.ndarray, places: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes and places of further seeds, wherever the seed at one of `places` goes on recurring.
-
-        The first place of such a seed may lie in a run too short to align with. These seeds tile a whole
-        window of `min_words` and hash all of it, so they meet only in a text that has that window.
-        """
-        opens = opens_run(kmers[places], rows[places])
-        opens[1:] |= np.diff(places) > self._reach
-        last = places[np.roll(opens, -1)][np.cumsum(opens) - 1]
-        places = places[(last - places >= self._reach) & (words_left[places] >= self.min_words)]
-        steps = np.minimum(np.arange(0, self.min_words, self.seed_words), self.min_words - self.seed_words)
-        windows = np.zeros(len(places), np.uint64)
-        for step in steps:
-            windows = mix(windows + kmers[places + step])
-        is_last = np.roll(opens_run(windows, rows[places]), -1)
-        kept = opens_run(windows, rows[places], words_left[places] // self._reach) | is_last
-        return mix(windows[kept, None] + steps.astype(np.uint64)).ravel(), (places[kept, None] + steps).ravel()
+        row = rows[places]
+        start = (places - words.offsets[row]).astype(np.int32)
+        return {"hash": kmers[places], "doc_id": docs["doc_id"].to_numpy()[row], "start": start}
 
     @property
     def _reach(self) -> int:
@@ -121,6 +97,14 @@ class SeedChains(HashExchange):
         opens[1:] |= np.diff(matches["start"]) > self.seed_words
         return {**take(matches, opens), "end": matches["start"][np.roll(opens, -1)] + self.seed_words}
 
+    def _thinned(self, anchors: Arrays) -> Arrays:
+        """Where a phrase repeats on end, the first and the last of equal anchors within reach span the others."""
+        keys = [anchors[name] for name in ("doc_id", "source_id", "source_start")]
+        keys += [anchors["end"] - anchors["start"], anchors["start"] // self._reach]
+        order = np.lexsort((anchors["start"], *keys))
+        opens = opens_run(*[key[order] for key in keys])
+        return take(anchors, order[opens | np.roll(opens, -1)])
+
     def _promising(self, anchors: Arrays) -> Arrays:
         """Drop anchors, such as those of a stock phrase, that with all their neighbours span too few words."""
         anchors = take(anchors, np.lexsort((anchors["start"], anchors["doc_id"])))

@@ -51,7 +51,10 @@ def remove_repeated_passages(
         raise ValueError("seed_words must be from 1 to min_words")
     carried = Carried(docs, "doc_id", "text")
     known = carried.rows.where(F.col("doc_id").isNotNull())
-    chains = stage(SeedChains(seed_words, min_words, gap_cost, max_gap).run(known)).rows
+    # The first place of a short seed may hold only part of a passage. That of a whole window holds all of it.
+    exact = stage(SeedChains(min_words, min_words, gap_cost, max_gap, 1).run(known)).rows
+    fuzzy = stage(SeedChains(seed_words, min_words, gap_cost, max_gap, seed_words).run(known)).rows
+    chains = exact.unionByName(fuzzy)
 
     # Both joins with the documents are by id, so they share one shuffle of the texts.
     cited = known.join(chains.select(F.col("source_id").alias("doc_id")).distinct(), "doc_id", "left_semi")

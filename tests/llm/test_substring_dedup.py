@@ -109,6 +109,16 @@ def test_a_phrase_repeated_on_end_is_cut_although_its_first_document_has_only_a_
     assert [result[no].removed_words for no in range(len(runs))] == [0, 0, 50, 137, 0, 0, 0, 90]
 
 
+def test_exact_repeats_are_cut_although_all_their_parts_first_occur_elsewhere(frame):
+    prose, texts = Prose(8), []
+    for _ in range(20):
+        passage = prose.words(50)
+        texts += [passage[1:-1], *[prose.words(20) + passage + prose.words(20) for _ in range(2)]]
+        texts[-3] += prose.words(20) + passage[-6:] + prose.words(20) + passage[:6]
+    result = by_id(remove_repeated_passages(frame(DOCS, *enumerate(map(" ".join, texts))).repartition(3)))
+    assert [result[no].removed_words for no in range(len(texts))] == [0, 0, 50] * 20
+
+
 def test_null_and_repeated_ids_and_clashing_columns(frame):
     text, other = Prose(5).text(70), Prose(6).text(70)
     rows = [(None, text), (4, text), (4, text), (5, text), (5, text), (5, other), (5, "short"), (6, None)]
