@@ -122,6 +122,11 @@ def align_chain(words: list, source: list, chain: Sequence[Anchor], min_identity
             parts += [(low, worst), (worst + 1, high)]
 
 
+def source_reach(words: int) -> int:
+    """More words of a source than an extension over so many words can read before its score has dropped."""
+    return words + (words + _MAX_DROP) // (1 + _EDIT_COST) + 2
+
+
 def edit_distance(one: list, other: list) -> int:
     """The fewest insertions, deletions and replacements of words that turn one list into the other."""
     last = len(other) - len(one)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 from lakemover.llm.arrays import mix, offsets_of, opens_run, runs_of
-from lakemover.llm.chaining import Anchor, chain_anchors
+from lakemover.llm.chaining import Anchor, chain_anchors, source_reach
 from lakemover.llm.exchange import Arrays, HashExchange, take
 from lakemover.llm.tasks import Columns
 from lakemover.llm.words import Words, window_hashes
@@ -24,13 +24,16 @@ _POSITION_MASK = np.uint64((1 << 32) - 1)
 _PLACE = ("doc_id", "start")
 _MATCH = (*_PLACE, "source_id", "source_start")
 
+# The later places of the seeds in a block, and the number of words in each of its documents.
+_Memo = tuple[Arrays, dict[int, int]]
+
 
 @dataclass(frozen=True)
 class SeedChains(HashExchange):
     """Gives a row for each chain that may be part of a passage of `min_words`.
 
-    A row names the excerpt of the source that an alignment may need, and has the anchors as a flat list of
-    triples, with their source positions counted within that excerpt.
+    A row has the anchors as a flat list of triples, and bounds the excerpt of the source that an alignment
+    can reach before the document ends.
     """
 
     seed_words: int
@@ -41,16 +44,18 @@ class SeedChains(HashExchange):
 
     question = {"hash": "u8", "doc_id": "i8", "start": "i4"}
     reply = {"number": "i4", "doc_id": "i8", "start": "i4", "source_id": "i8", "source_start": "i4"}
-    result_schema = "doc_id long, source_id long, matched int, excerpt_start int, excerpt_words int, anchors array<int>"
+    result_schema = "doc_id long, source_id long, excerpt_start int, excerpt_end int, anchors array<int>"
 
-    def ask(self, docs: pa.RecordBatch) -> Iterator[tuple[Arrays, Arrays]]:
+    def ask(self, docs: pa.RecordBatch) -> Iterator[tuple[Arrays, _Memo]]:
         """Ask about the first place of each seed in the block, and keep its other places as the memo."""
-        seeds = self._seeds(docs)
+        words, doc_ids = Words.split(docs["text"]), docs["doc_id"].to_numpy()
+        seeds = self._seeds(words, doc_ids)
         is_first = opens_run(seeds["hash"])
         firsts, number = take(seeds, is_first), np.cumsum(is_first, dtype=np.int32)[~is_first] - 1
         later = {name: seeds[name][~is_first] for name in _PLACE}
         sources = {"source_id": firsts["doc_id"][number], "source_start": firsts["start"][number]}
-        yield firsts, {"number": number, **later, **sources}
+        word_counts = dict(sorted(zip(doc_ids.tolist(), words.counts.tolist())))
+        yield firsts, ({"number": number, **later, **sources}, word_counts)
 
     def answer(self, questions: Arrays) -> Arrays:
         opens = opens_run(questions["hash"])
@@ -60,7 +65,8 @@ class SeedChains(HashExchange):
         matches = {**shared, "source_id": shared["doc_id"][first], "source_start": shared["start"][first]}
         return take(matches, first != np.arange(len(first)))
 
-    def finish(self, later: Arrays, replies: Arrays) -> Columns:
+    def finish(self, memo: _Memo, replies: Arrays) -> Columns:
+        later, word_counts = memo
         replies = take(replies, np.argsort(replies["number"]))
         has_earlier = np.isin(later["number"], replies["number"])
         at = np.searchsorted(replies["number"], later["number"][has_earlier])
@@ -68,21 +74,20 @@ class SeedChains(HashExchange):
             later[name][has_earlier] = replies[name][at]
         matches = {name: np.concatenate([later[name], replies[name]]).astype(np.int64) for name in _MATCH}
         anchors = self._promising(self._anchors(take(matches, matches["doc_id"] != matches["source_id"])))
-        chains = list(self._chains(self._thinned(anchors)))
+        chains = list(self._chains(self._thinned(anchors), word_counts))
         names = [field.split()[0] for field in self.result_schema.split(", ")]
         return {name: [chain[no] for chain in chains] for no, name in enumerate(names)}
 
-    def _seeds(self, docs: pa.RecordBatch) -> Arrays:
+    def _seeds(self, words: Words, doc_ids: np.ndarray) -> Arrays:
         """The `hash`, `doc_id` and `start` of each seed, sorted by these."""
-        words = Words.split(docs["text"])
         kmers = mix(window_hashes(words.hashes(), self.seed_words))
-        rows = np.repeat(np.arange(len(docs)), words.counts)
+        rows = np.repeat(np.arange(len(doc_ids)), words.counts)
         words_left = words.offsets[1:][rows] - np.arange(len(kmers))
         places = _minimizers(kmers, words_left >= self.seed_words, self.spacing)
         places = places[np.argsort(kmers[places], kind="stable")]
         row = rows[places]
         start = (places - words.offsets[row]).astype(np.int32)
-        return {"hash": kmers[places], "doc_id": docs["doc_id"].to_numpy()[row], "start": start}
+        return {"hash": kmers[places], "doc_id": doc_ids[row], "start": start}
 
     @property
     def _reach(self) -> int:
@@ -116,7 +121,7 @@ class SeedChains(HashExchange):
         least_span = min(self.min_words // 2, self.min_words - 2 * (self.seed_words - 1))
         return take(anchors, np.repeat(reach[first + sizes - 1] - start[first] >= least_span, sizes))
 
-    def _chains(self, anchors: Arrays) -> Iterator[tuple]:
+    def _chains(self, anchors: Arrays, word_counts: dict[int, int]) -> Iterator[tuple]:
         anchors = take(anchors, np.lexsort((anchors["source_id"], anchors["doc_id"])))
         lengths = anchors["end"] - anchors["start"]
         triples = list(map(Anchor, anchors["start"].tolist(), anchors["source_start"].tolist(), lengths.tolist()))
@@ -124,10 +129,9 @@ class SeedChains(HashExchange):
         pairs = np.column_stack([anchors["doc_id"][starts], anchors["source_id"][starts], starts, starts + sizes])
         for doc_id, source_id, low, high in pairs.tolist():
             for chain in chain_anchors(triples[low:high], self.gap_cost, self.max_gap):
-                begin = max(0, chain[0].source_start - min(self.min_words, 2 * chain[0].start))
-                size = chain[-1].source_end + self.min_words - begin
-                flat = [value for one in chain for value in (one.start, one.source_start - begin, one.length)]
-                yield doc_id, source_id, sum(flat[2::3]), begin, size, flat
+                begin = max(0, chain[0].source_start - source_reach(chain[0].start))
+                end = chain[-1].source_end + source_reach(word_counts[doc_id] - chain[-1].end)
+                yield doc_id, source_id, begin, end, [value for anchor in chain for value in anchor]
 
 
 def _minimizers(kmers: np.ndarray, is_usable: np.ndarray, width: int) -> np.ndarray:

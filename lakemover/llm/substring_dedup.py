@@ -1,7 +1,7 @@
 """Cutting passages that repeat, exactly or nearly, what earlier documents hold: seed, chain, align.
 
-`SeedChains` finds the chains of shared seeds. Each chain then fetches an excerpt of its source and goes
-to its document, where it is aligned word by word. Nothing is cut on the evidence of a hash alone.
+`SeedChains` finds the chains of shared seeds. They fetch all of their source that they can reach and go
+to their document, where they are aligned word by word. Nothing is cut on the evidence of a hash alone.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, starmap
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -56,16 +56,12 @@ def remove_repeated_passages(
     fuzzy = stage(SeedChains(seed_words, min_words, gap_cost, max_gap, seed_words).run(known)).rows
     chains = exact.unionByName(fuzzy)
 
-    # Both joins with the documents are by id, so they share one shuffle of the texts.
-    cited = known.join(chains.select(F.col("source_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sources = cited.select(F.col("doc_id").cast("long").alias("source_id"), words_of(text_or_empty()).alias("words"))
-    excerpt = F.array_join(F.slice("words", F.col("excerpt_start") + 1, F.col("excerpt_words")), " ").cast("binary")
-    evidence = (
-        join_lookup(chains, sources, ["source_id"])
-        .select("doc_id", F.struct("matched", "source_id", "anchors", excerpt.alias("excerpt")).alias("chain"))
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list("chain"), asc=False).alias("chains"))
+    pairs = chains.groupBy("doc_id", "source_id").agg(
+        F.min("excerpt_start").alias("excerpt_start"),
+        F.max("excerpt_end").alias("excerpt_end"),
+        F.collect_set("anchors").alias("anchors"),
     )
+    evidence = _evidence(stage(pairs).rows, known)
     cut = block_function(
         docs.sparkSession, partial(_cut_block, min_words, min_identity), f"text string, passages {_PASSAGES}"
     )
@@ -83,6 +79,21 @@ def remove_repeated_passages(
     )
 
 
+def _evidence(chains: DataFrame, known: DataFrame) -> DataFrame:
+    """`(doc_id, chains)`, each with the words of its source from `excerpt_start` up to `excerpt_end`."""
+    # All joins with the documents are by id, so they share one shuffle of the texts.
+    cited = known.join(chains.select(F.col("source_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sources = cited.select(F.col("doc_id").cast("long").alias("source_id"), words_of(text_or_empty()).alias("words"))
+    words = F.slice("words", F.col("excerpt_start") + 1, F.col("excerpt_end") - F.col("excerpt_start"))
+    excerpt = F.array_join(words, " ").cast("binary")
+    return (
+        join_lookup(chains, sources, ["source_id"])
+        .select("doc_id", F.struct("source_id", "anchors", "excerpt_start", excerpt.alias("excerpt")).alias("chain"))
+        .groupBy("doc_id")
+        .agg(F.collect_list("chain").alias("chains"))
+    )
+
+
 @dataclass
 class _Passage:
     start: int
@@ -108,16 +119,24 @@ def _cut_block(min_words: int, min_identity: float, texts: pa.Array, chains: pa.
     return {"text": results, "passages": reports}
 
 
-def _alignments(words: list[bytes], chains: pa.StructArray, min_identity: float) -> Iterator[tuple[Alignment, int]]:
+def _alignments(words: list[bytes], pairs: pa.StructArray, min_identity: float) -> Iterator[tuple[Alignment, int]]:
     """Align the chains from the best down, skipping those that lie within what is aligned already."""
     covered = bytearray(len(words))
-    for no, flat in enumerate(chains.field("anchors").to_numpy(zero_copy_only=False)):
-        anchors = list(starmap(Anchor, batched(flat.tolist(), 3)))
+    for _, source_id, anchors, source in sorted(_chains(pairs), reverse=True):
         if covered.find(0, anchors[0].start, anchors[-1].end) < 0:
             continue
-        for found in align_chain(words, chains[no]["excerpt"].as_py().split(), anchors, min_identity):
+        for found in align_chain(words, source, anchors, min_identity):
             covered[found.start : found.end] = b"\x01" * (found.end - found.start)
-            yield found, chains[no]["source_id"].as_py()
+            yield found, source_id
+
+
+def _chains(pairs: pa.StructArray) -> Iterator[tuple[int, int, list[Anchor], list[bytes]]]:
+    """The matched words, source id, anchors and excerpt of each chain, with source positions within the excerpt."""
+    for pair in pairs.to_pylist():
+        source, begin = pair["excerpt"].split(), pair["excerpt_start"]
+        for flat in pair["anchors"]:
+            anchors = [Anchor(start, at - begin, length) for start, at, length in batched(flat, 3)]
+            yield sum(flat[2::3]), pair["source_id"], anchors, source
 
 
 def _unite(alignments: list[tuple[Alignment, int]]) -> list[_Passage]:

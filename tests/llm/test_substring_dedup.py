@@ -119,6 +119,15 @@ def test_exact_repeats_are_cut_although_all_their_parts_first_occur_elsewhere(fr
     assert [result[no].removed_words for no in range(len(texts))] == [0, 0, 50] * 20
 
 
+def test_a_fuzzy_copy_is_followed_far_beyond_its_seeds(frame):
+    prose = Prose(9)
+    passage, copy = prose.words(1000), []
+    for at in range(0, 1000, 4):
+        copy += passage[at : at + 4] + prose.words(0 if 470 < at < 530 or at == 996 else 1)
+    texts = [f"{prose.text(80)} {' '.join(words)} {prose.text(80)}" for words in (passage, copy)]
+    assert by_id(remove_repeated_passages(frame(DOCS, *enumerate(texts))))[1].removed_words == len(copy)
+
+
 def test_null_and_repeated_ids_and_clashing_columns(frame):
     text, other = Prose(5).text(70), Prose(6).text(70)
     rows = [(None, text), (4, text), (4, text), (5, text), (5, text), (5, other), (5, "short"), (6, None)]
