@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, product, starmap
 from typing import NamedTuple
 
 # An extension gains 1 for a matched word and pays this for an edit, and ends once it is so far below its best.
-_EDIT_COST = 2
-_MAX_DROP = 8
+EDIT_COST = 2
+MAX_DROP = 8
 
 _NOTHING = (float("-inf"), -1)
 
@@ -37,6 +38,17 @@ class Alignment(NamedTuple):
     end: int
     edits: int
 
+    @property
+    def length(self) -> int:
+        return self.end - self.start
+
+    def has_identity(self, least: float) -> bool:
+        return self.length - self.edits >= least * self.length
+
+    def extended(self, back: tuple[int, int], on: tuple[int, int]) -> Alignment:
+        """This alignment with a further `(words, edits)` at either end."""
+        return Alignment(self.start - back[0], self.end + on[0], back[1] + self.edits + on[1])
+
 
 class PrefixMaxima:
     """A Fenwick tree that gives the greatest `(value, item)` at or below a key, in logarithmic time."""
@@ -93,10 +105,13 @@ def chain_anchors(anchors: Sequence[Anchor], gap_cost: float, max_gap: int) -> l
     return chains
 
 
-def align_chain(words: list, source: list, chain: Sequence[Anchor], min_identity: float) -> Iterator[Alignment]:
+def align_chain(
+    words: list, source: list, chain: Sequence[Anchor], min_identity: float, min_words: int = 0
+) -> Iterator[Alignment]:
     """Check the anchors against the words, align the gaps between them and extend both ends.
 
-    An alignment with too many edits is split at its worst gap, and the parts are judged alone.
+    An alignment with too many edits is split at its worst gap, and the parts are judged alone. One whose
+    best ends fall short of `min_words` takes further ones, if `min_identity` allows.
     """
     chain = [one for one in chain if words[one.start : one.end] == source[one.source_start : one.source_end]]
     chain = [one for one in chain if one.end <= len(words)]
@@ -110,10 +125,16 @@ def align_chain(words: list, source: list, chain: Sequence[Anchor], min_identity
         first, last = chain[low], chain[high]
         behind = source[chain[low - 1].source_end if low else 0 : first.source_start][::-1]
         ahead = source[last.source_end : chain[high + 1].source_start if high < len(gaps) else None]
-        back, back_edits = _extend(words[max(0, first.start - 2 * len(behind)) : first.start][::-1], behind)
-        on, on_edits = _extend(words[last.end : last.end + 2 * len(ahead)], ahead)
-        found = Alignment(first.start - back, last.end + on, back_edits + sum(gaps[low:high]) + on_edits)
-        if found.end - found.start - found.edits >= min_identity * (found.end - found.start):
+        before = words[max(0, first.start - 2 * len(behind)) : first.start][::-1]
+        after = words[last.end : last.end + 2 * len(ahead)]
+        core = Alignment(first.start, last.end, sum(gaps[low:high]))
+        found = core.extended(_extend(before, behind), _extend(after, ahead))
+        if found.length < min_words or (low == high and not found.has_identity(min_identity)):
+            spare = max(0, math.ceil((1 - min_identity) * min_words) - core.edits)
+            others = starmap(core.extended, product(_ends(before, behind, spare), _ends(after, ahead, spare)))
+            passages = [one for one in others if one.length >= min_words and one.has_identity(min_identity)]
+            found = max(passages, key=lambda one: one.length - (1 + EDIT_COST) * one.edits, default=found)
+        if found.has_identity(min_identity):
             yield found
         elif low == high:
             yield Alignment(first.start, first.end, 0)
@@ -122,9 +143,15 @@ def align_chain(words: list, source: list, chain: Sequence[Anchor], min_identity
             parts += [(low, worst), (worst + 1, high)]
 
 
+def excerpt_bounds(chain: Sequence[Anchor], words: int) -> tuple[int, int]:
+    """The part of its source that a chain can reach in a document of so many words."""
+    first, last = chain[0], chain[-1]
+    return max(0, first.source_start - source_reach(first.start)), last.source_end + source_reach(words - last.end)
+
+
 def source_reach(words: int) -> int:
     """More words of a source than an extension over so many words can read before its score has dropped."""
-    return words + (words + _MAX_DROP) // (1 + _EDIT_COST) + 2
+    return words + (words + MAX_DROP) // (1 + EDIT_COST) + 2
 
 
 def edit_distance(one: list, other: list) -> int:
@@ -138,14 +165,24 @@ def _extend(words: list, source: list) -> tuple[int, int]:
     best, outcome = 0, (0, 0)
     for edits, front in enumerate(_fronts(words, source)):
         aligned, taken = max((reach + min(diagonal, 0), reach) for diagonal, reach in front.items())
-        score = aligned - (1 + _EDIT_COST) * edits
+        score = aligned - (1 + EDIT_COST) * edits
         if score > best:
             best, outcome = score, (taken, edits)
-        if score < best - _MAX_DROP or aligned == min(len(words), len(source)):
+        if score < best - MAX_DROP or aligned == min(len(words), len(source)):
             break
     return outcome
 
 
+def _ends(words: list, source: list, most_edits: int) -> Iterator[tuple[int, int]]:
+    """The `(words, edits)` of ever longer alignments of the lists' beginnings that end in a matched word."""
+    longest = -1
+    for edits, front in zip(range(most_edits + 1), _fronts(words, source)):
+        matched = [at for shift, at in front.items() if at > max(0, -shift) and words[at - 1] == source[at + shift - 1]]
+        if (taken := max(matched, default=0)) > longest:
+            longest = taken
+            yield taken, edits
+
+
 def _fronts(one: list, other: list) -> Iterator[dict[int, int]]:
     """For 0, 1, 2... edits, how far into `one` each diagonal reaches (Ukkonen, 1985)."""
     size, other_size, front = len(one), len(other), {0: 0}

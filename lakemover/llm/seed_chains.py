@@ -1,7 +1,6 @@
 """Joining the seeds that documents share, and chaining the matches of each pair of documents.
 
-Seeds are the minimizers among a text's word k-mers: in every `spacing` consecutive k-mers, the one with
-the least hash. Equal passages thus pick equal seeds, and the seeds leave no word between them uncovered.
+Every word k-mer of a text is a seed, so any unchanged run of `seed_words` in a copy holds one.
 Every place of a seed is joined with the first place of that seed in the corpus, so a passage that a
 million documents hold gives a million matches per seed, and not their square.
 """
@@ -15,12 +14,11 @@ import numpy as np
 import pyarrow as pa
 
 from lakemover.llm.arrays import mix, offsets_of, opens_run, runs_of
-from lakemover.llm.chaining import Anchor, chain_anchors, source_reach
+from lakemover.llm.chaining import Anchor, chain_anchors, excerpt_bounds
 from lakemover.llm.exchange import Arrays, HashExchange, take
 from lakemover.llm.tasks import Columns
 from lakemover.llm.words import Words, window_hashes
 
-_POSITION_MASK = np.uint64((1 << 32) - 1)
 _PLACE = ("doc_id", "start")
 _MATCH = (*_PLACE, "source_id", "source_start")
 
@@ -40,7 +38,6 @@ class SeedChains(HashExchange):
     min_words: int
     gap_cost: float
     max_gap: int
-    spacing: int
 
     question = {"hash": "u8", "doc_id": "i8", "start": "i4"}
     reply = {"number": "i4", "doc_id": "i8", "start": "i4", "source_id": "i8", "source_start": "i4"}
@@ -73,7 +70,7 @@ class SeedChains(HashExchange):
         for name in ("source_id", "source_start"):
             later[name][has_earlier] = replies[name][at]
         matches = {name: np.concatenate([later[name], replies[name]]).astype(np.int64) for name in _MATCH}
-        anchors = self._promising(self._anchors(take(matches, matches["doc_id"] != matches["source_id"])))
+        anchors = self._anchors(take(matches, matches["doc_id"] != matches["source_id"]))
         chains = list(self._chains(self._thinned(anchors), word_counts))
         names = [field.split()[0] for field in self.result_schema.split(", ")]
         return {name: [chain[no] for chain in chains] for no, name in enumerate(names)}
@@ -83,7 +80,7 @@ class SeedChains(HashExchange):
         kmers = mix(window_hashes(words.hashes(), self.seed_words))
         rows = np.repeat(np.arange(len(doc_ids)), words.counts)
         words_left = words.offsets[1:][rows] - np.arange(len(kmers))
-        places = _minimizers(kmers, words_left >= self.seed_words, self.spacing)
+        places = np.flatnonzero(words_left >= self.seed_words)
         places = places[np.argsort(kmers[places], kind="stable")]
         row = rows[places]
         start = (places - words.offsets[row]).astype(np.int32)
@@ -110,17 +107,6 @@ class SeedChains(HashExchange):
         opens = opens_run(*[key[order] for key in keys])
         return take(anchors, order[opens | np.roll(opens, -1)])
 
-    def _promising(self, anchors: Arrays) -> Arrays:
-        """Drop anchors, such as those of a stock phrase, that with all their neighbours span too few words."""
-        anchors = take(anchors, np.lexsort((anchors["start"], anchors["doc_id"])))
-        shift = np.cumsum(opens_run(anchors["doc_id"])) << 32
-        start, reach = anchors["start"] + shift, np.maximum.accumulate(anchors["end"] + shift)
-        cluster = offsets_of(start[1:] - reach[:-1] > self.max_gap)[: len(start)]
-        first, sizes = runs_of(cluster)
-        # Seeds may leave the outermost words of a passage uncovered.
-        least_span = min(self.min_words // 2, self.min_words - 2 * (self.seed_words - 1))
-        return take(anchors, np.repeat(reach[first + sizes - 1] - start[first] >= least_span, sizes))
-
     def _chains(self, anchors: Arrays, word_counts: dict[int, int]) -> Iterator[tuple]:
         anchors = take(anchors, np.lexsort((anchors["source_id"], anchors["doc_id"])))
         lengths = anchors["end"] - anchors["start"]
@@ -129,17 +115,5 @@ class SeedChains(HashExchange):
         pairs = np.column_stack([anchors["doc_id"][starts], anchors["source_id"][starts], starts, starts + sizes])
         for doc_id, source_id, low, high in pairs.tolist():
             for chain in chain_anchors(triples[low:high], self.gap_cost, self.max_gap):
-                begin = max(0, chain[0].source_start - source_reach(chain[0].start))
-                end = chain[-1].source_end + source_reach(word_counts[doc_id] - chain[-1].end)
+                begin, end = excerpt_bounds(chain, word_counts[doc_id])
                 yield doc_id, source_id, begin, end, [value for anchor in chain for value in anchor]
-
-
-def _minimizers(kmers: np.ndarray, is_usable: np.ndarray, width: int) -> np.ndarray:
-    """The places, in order, whose hash is the least usable one of some `width` consecutive places."""
-    keys = kmers << 32 | np.arange(len(kmers), dtype=np.uint64)
-    keys[~is_usable] = unusable = np.iinfo(np.uint64).max
-    padded = np.pad(keys, width - 1, constant_values=unusable)
-    least = padded[width - 1 :].copy()
-    for shift in range(width - 1):
-        np.minimum(least, padded[shift : shift + len(least)], out=least)
-    return (least[opens_run(least) & (least != unusable)] & _POSITION_MASK).astype(np.int64)

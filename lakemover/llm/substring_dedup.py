@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemover.llm.chain_screen import MIN_PART_WORDS, screen_chains, sketch_words
 from lakemover.llm.chaining import Alignment, Anchor, align_chain
 from lakemover.llm.columns import Carried, text_or_empty, words_of
 from lakemover.llm.seed_chains import SeedChains
@@ -31,7 +32,7 @@ def remove_repeated_passages(
     docs: DataFrame,
     min_words: int = 50,
     min_identity: float = 0.8,
-    seed_words: int = 8,
+    seed_words: int = 5,
     gap_cost: float = 0.1,
     max_gap: int = 40,
 ) -> DataFrame:
@@ -40,7 +41,7 @@ def remove_repeated_passages(
     A passage is an unbroken stretch of `min_words` or more that aligns with one or several earlier
     documents, in each of which at least `min_identity` of the words stay unchanged. Whitespace does not
     matter. A chain may skip `max_gap` words, at `gap_cost` each. An exact copy always has seeds; a fuzzy one
-    is found through those of its unchanged runs that hold one, which every run of `2 * seed_words - 1` does.
+    is aligned with the first holder of each of its unchanged runs of `seed_words`.
 
     Adds `removed_words` and `passages`, an array of `(start, end, words, edits, source_ids)` with code
     points of the original text. Null and empty texts stay as they are. A row with a null id stays as it is
@@ -52,16 +53,20 @@ def remove_repeated_passages(
     carried = Carried(docs, "doc_id", "text")
     known = carried.rows.where(F.col("doc_id").isNotNull())
     # The first place of a short seed may hold only part of a passage. That of a whole window holds all of it.
-    exact = stage(SeedChains(min_words, min_words, gap_cost, max_gap, 1).run(known)).rows
-    fuzzy = stage(SeedChains(seed_words, min_words, gap_cost, max_gap, seed_words).run(known)).rows
-    chains = exact.unionByName(fuzzy)
-
-    pairs = chains.groupBy("doc_id", "source_id").agg(
+    exact = stage(SeedChains(min_words, min_words, gap_cost, max_gap).run(known))
+    fuzzy = stage(SeedChains(seed_words, min_words, gap_cost, max_gap).run(known))
+    sketches = stage(sketch_words(known))
+    chains = screen_chains(exact.rows.unionByName(fuzzy.rows), sketches.rows, min_words, min_identity)
+    by_pair = chains.groupBy("doc_id", "source_id").agg(
         F.min("excerpt_start").alias("excerpt_start"),
         F.max("excerpt_end").alias("excerpt_end"),
         F.collect_set("anchors").alias("anchors"),
     )
-    evidence = _evidence(stage(pairs).rows, known)
+    pairs = stage(by_pair)
+    for staged in (exact, fuzzy, sketches):
+        staged.discard()
+
+    evidence = _evidence(pairs.rows, known)
     cut = block_function(
         docs.sparkSession, partial(_cut_block, min_words, min_identity), f"text string, passages {_PASSAGES}"
     )
@@ -81,7 +86,7 @@ def remove_repeated_passages(
 
 def _evidence(chains: DataFrame, known: DataFrame) -> DataFrame:
     """`(doc_id, chains)`, each with the words of its source from `excerpt_start` up to `excerpt_end`."""
-    # All joins with the documents are by id, so they share one shuffle of the texts.
+    # Both joins with the documents are by id, so they share one shuffle of the texts.
     cited = known.join(chains.select(F.col("source_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sources = cited.select(F.col("doc_id").cast("long").alias("source_id"), words_of(text_or_empty()).alias("words"))
     words = F.slice("words", F.col("excerpt_start") + 1, F.col("excerpt_end") - F.col("excerpt_start"))
@@ -106,7 +111,7 @@ def _cut_block(min_words: int, min_identity: float, texts: pa.Array, chains: pa.
     results, reports = [None] * len(texts), [None] * len(texts)
     for row in pc.indices_nonzero(texts.is_valid()).to_pylist():
         text = texts[row].as_py()
-        aligned = _alignments(text.encode().split(), chains[row].values, min_identity)
+        aligned = _alignments(text.encode().split(), chains[row].values, min_words, min_identity)
         passages = [one for one in _unite(sorted(aligned)) if one.end - one.start >= min_words]
         if passages:
             starts, ends = _word_bounds(text)
@@ -119,15 +124,19 @@ def _cut_block(min_words: int, min_identity: float, texts: pa.Array, chains: pa.
     return {"text": results, "passages": reports}
 
 
-def _alignments(words: list[bytes], pairs: pa.StructArray, min_identity: float) -> Iterator[tuple[Alignment, int]]:
+def _alignments(
+    words: list[bytes], pairs: pa.StructArray, min_words: int, min_identity: float
+) -> Iterator[tuple[Alignment, int]]:
     """Align the chains from the best down, skipping those that lie within what is aligned already."""
     covered = bytearray(len(words))
     for _, source_id, anchors, source in sorted(_chains(pairs), reverse=True):
         if covered.find(0, anchors[0].start, anchors[-1].end) < 0:
             continue
-        for found in align_chain(words, source, anchors, min_identity):
-            covered[found.start : found.end] = b"\x01" * (found.end - found.start)
-            yield found, source_id
+        least = min(MIN_PART_WORDS, min_words)
+        for found in align_chain(words, source, anchors, min_identity, min_words):
+            if found.length >= least:
+                covered[found.start : found.end] = b"\x01" * (found.end - found.start)
+                yield found, source_id
 
 
 def _chains(pairs: pa.StructArray) -> Iterator[tuple[int, int, list[Anchor], list[bytes]]]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import cache
 from itertools import pairwise
 
@@ -128,6 +129,20 @@ def test_a_fuzzy_copy_is_followed_far_beyond_its_seeds(frame):
     assert by_id(remove_repeated_passages(frame(DOCS, *enumerate(texts))))[1].removed_words == len(copy)
 
 
+def test_short_copies_with_many_edits_are_found(frame):
+    prose, texts = Prose(10), []
+    shapes = [(50, 5), (50, 10), (60, 6), (60, 9), (60, 12), (100, 10), (100, 15), (100, 20)]
+    for size, edits in shapes:
+        for _ in range(100):
+            passage, changed = prose.words(size), prose.sample(range(3, size - 3), edits)
+            texts += [passage, [prose.text(1) if at in changed else word for at, word in enumerate(passage)]]
+    docs = [(no, f"{prose.text(20)} {' '.join(words)} {prose.text(20)}") for no, words in enumerate(texts)]
+    cut = by_id(remove_repeated_passages(frame(DOCS, *docs)).where("removed_words > 0"))
+    found = Counter(shapes[no // 200] for no in cut)
+    assert all(no % 2 for no in cut)
+    assert all(found[shape] >= 90 for shape in shapes), found
+
+
 def test_null_and_repeated_ids_and_clashing_columns(frame):
     text, other = Prose(5).text(70), Prose(6).text(70)
     rows = [(None, text), (4, text), (4, text), (5, text), (5, text), (5, other), (5, "short"), (6, None)]
