@@ -70,7 +70,8 @@ class SeedChains(HashExchange):
         for name in ("source_id", "source_start"):
             later[name][has_earlier] = replies[name][at]
         matches = {name: np.concatenate([later[name], replies[name]]).astype(np.int64) for name in _MATCH}
-        anchors = self._anchors(take(matches, matches["doc_id"] != matches["source_id"]))
+        is_apart = matches["start"] - matches["source_start"] >= self.min_words
+        anchors = self._anchors(take(matches, (matches["doc_id"] != matches["source_id"]) | is_apart))
         chains = list(self._chains(self._thinned(anchors), word_counts))
         names = [field.split()[0] for field in self.result_schema.split(", ")]
         return {name: [chain[no] for chain in chains] for no, name in enumerate(names)}

@@ -1,4 +1,4 @@
-"""Cutting passages that repeat, exactly or nearly, what earlier documents hold: seed, chain, align.
+"""Cutting passages that repeat, exactly or nearly, what earlier text holds: seed, chain, align.
 
 `SeedChains` finds the chains of shared seeds. They fetch all of their source that they can reach and go
 to their document, where they are aligned word by word. Nothing is cut on the evidence of a hash alone.
@@ -36,16 +36,17 @@ def remove_repeated_passages(
     gap_cost: float = 0.1,
     max_gap: int = 40,
 ) -> DataFrame:
-    """Cut from each `text` the passages that documents with a lesser `doc_id` hold.
+    """Cut from each `text` the passages that documents with a lesser `doc_id` hold, or that it held before.
 
     A passage is an unbroken stretch of `min_words` or more that aligns with one or several earlier
     documents, in each of which at least `min_identity` of the words stay unchanged. Whitespace does not
     matter. A chain may skip `max_gap` words, at `gap_cost` each. An exact copy always has seeds; a fuzzy one
-    is aligned with the first holder of each of its unchanged runs of `seed_words`.
+    is aligned with the first holder of each of its unchanged runs of `seed_words`. A repeat within one
+    text must have `min_words` by itself, and start at least that many words after its source.
 
     Adds `removed_words` and `passages`, an array of `(start, end, words, edits, source_ids)` with code
     points of the original text. Null and empty texts stay as they are. A row with a null id stays as it is
-    and is nobody's source, and rows that share an id are not compared with each other. Other columns pass
+    and is nobody's source, and rows that share an id count as versions of one document. Other columns pass
     through, and columns with the names of the results are replaced.
     """
     if not 0 < seed_words <= min_words:
@@ -72,7 +73,7 @@ def remove_repeated_passages(
     )
     judged = (
         known.join(evidence, "doc_id", "left")
-        .withColumn("cut", cut(F.when(F.col("chains").isNotNull(), text_or_empty()), "chains"))
+        .withColumn("cut", cut(F.when(F.col("chains").isNotNull(), text_or_empty()), "doc_id", "chains"))
         .unionByName(carried.rows.where(F.col("doc_id").isNull()), allowMissingColumns=True)
     )
     passages = F.coalesce("cut.passages", F.array())
@@ -107,11 +108,11 @@ class _Passage:
     source_ids: set[int]
 
 
-def _cut_block(min_words: int, min_identity: float, texts: pa.Array, chains: pa.Array) -> Columns:
+def _cut_block(min_words: int, min_identity: float, texts: pa.Array, doc_ids: pa.Array, chains: pa.Array) -> Columns:
     results, reports = [None] * len(texts), [None] * len(texts)
     for row in pc.indices_nonzero(texts.is_valid()).to_pylist():
-        text = texts[row].as_py()
-        aligned = _alignments(text.encode().split(), chains[row].values, min_words, min_identity)
+        doc_id, text = int(doc_ids[row].as_py()), texts[row].as_py()
+        aligned = _alignments(doc_id, text.encode().split(), chains[row].values, min_words, min_identity)
         passages = [one for one in _unite(sorted(aligned)) if one.end - one.start >= min_words]
         if passages:
             starts, ends = _word_bounds(text)
@@ -125,14 +126,14 @@ def _cut_block(min_words: int, min_identity: float, texts: pa.Array, chains: pa.
 
 
 def _alignments(
-    words: list[bytes], pairs: pa.StructArray, min_words: int, min_identity: float
+    doc_id: int, words: list[bytes], pairs: pa.StructArray, min_words: int, min_identity: float
 ) -> Iterator[tuple[Alignment, int]]:
     """Align the chains from the best down, skipping those that lie within what is aligned already."""
     covered = bytearray(len(words))
     for _, source_id, anchors, source in sorted(_chains(pairs), reverse=True):
         if covered.find(0, anchors[0].start, anchors[-1].end) < 0:
             continue
-        least = min(MIN_PART_WORDS, min_words)
+        least = min_words if source_id == doc_id else min(MIN_PART_WORDS, min_words)
         for found in align_chain(words, source, anchors, min_identity, min_words):
             if found.length >= least:
                 covered[found.start : found.end] = b"\x01" * (found.end - found.start)

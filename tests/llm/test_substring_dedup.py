@@ -99,7 +99,7 @@ def test_passage_at_the_end_of_a_very_long_text_and_endless_repetition(frame):
     long = Prose(4).words(200_000)
     docs = frame(DOCS, (1, " ".join(long)), (2, " ".join(long[-60:])), (3, "so " * 5000), (4, "so " * 3000))
     removed = remove_repeated_passages(docs).select("doc_id", "removed_words")
-    assert dict(removed.collect()) == {1: 0, 2: 60, 3: 0, 4: 3000}
+    assert dict(removed.collect()) == {1: 0, 2: 60, 3: 4950, 4: 3000}
 
 
 def test_a_phrase_repeated_on_end_is_cut_although_its_first_document_has_only_a_short_run(frame):
@@ -143,6 +143,15 @@ def test_short_copies_with_many_edits_are_found(frame):
     assert all(found[shape] >= 90 for shape in shapes), found
 
 
+def test_a_passage_that_repeats_within_one_text_stays_once(frame):
+    prose = Prose(11)
+    passage, short, between = prose.text(50), prose.text(49), prose.text(30)
+    docs = frame(DOCS, (1, f"{passage} {between} {passage}"), (2, f"{short} {prose.text(30)} {short}"))
+    result = by_id(remove_repeated_passages(docs))
+    assert result[1].text == f"{passage} {between} " and result[1].passages[0].source_ids == [1]
+    assert result[2].passages == []
+
+
 def test_null_and_repeated_ids_and_clashing_columns(frame):
     text, other = Prose(5).text(70), Prose(6).text(70)
     rows = [(None, text), (4, text), (4, text), (5, text), (5, text), (5, other), (5, "short"), (6, None)]
