@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemover.llm.columns import Carried, has_word
@@ -24,6 +24,11 @@ from lakemover.operators.frames import stage_only
 # A document is in none of the corpus's languages if the best of them knows less than this share of its n-grams.
 MIN_LANGUAGE_SCORE = 0.4
 
+# A shared alphabet alone gives about half of the score, so a document also needs this part of what unseen texts
+# of its language reach. Short texts scatter more, and get the slack divided by the root of their length.
+MIN_PART_OF_USUAL_SCORE = 0.75
+SHORT_TEXT_SLACK = 0.8
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are in none of them.
@@ -31,7 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts without a letter go. If no document is labelled there is nothing to judge by, and all others stay.
     """
     carried, filters = Carried(docs, "text"), train_filters(docs)
-    is_accepted = F.col("score") >= MIN_LANGUAGE_SCORE if filters.languages else F.col("text").rlike(r"\p{L}")
+    is_accepted = F.col("score") >= _least_score(docs) if filters.languages else F.col("text").rlike(r"\p{L}")
     return carried.restore(identify_languages(carried.rows, filters).where(is_accepted))
 
 
@@ -77,6 +82,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _least_score(docs: DataFrame) -> Column:
+    """The score that a `text` needs for its `lang_pred`, set by a fifth of the labelled texts that is held out."""
+    labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
+    held_out = F.xxhash64("text") % 5 == 0
+    judged = identify_languages(labelled.where(held_out), train_filters(labelled.where(~held_out)))
+    means = judged.where("lang = lang_pred").groupBy("lang").agg(F.round(F.avg("score"), 3)).collect()
+    usual = F.coalesce(*[F.when(F.col("lang_pred") == lang, mean) for lang, mean in means], F.lit(0.0))
+    slack = SHORT_TEXT_SLACK / F.sqrt(F.greatest(F.length("text"), F.lit(1)))
+    return F.greatest(MIN_PART_OF_USUAL_SCORE * usual - slack, F.lit(MIN_LANGUAGE_SCORE))
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs

@@ -60,6 +60,20 @@ def test_a_short_footer_stays_only_in_its_first_document(spark, frame, tmp_path)
     assert sorted(row.text for row in result.collect()) == ["story 0\nShare this", "story 1", "story 2"]
 
 
+def test_unlearned_languages_of_a_known_alphabet_are_rejected(spark, frame, test_data):
+    # These sentences in Dutch, Italian, Indonesian and Finnish are made up for the test.
+    foreign = [
+        "De gemeente heeft gisteren besloten dat de oude brug over de rivier volgend jaar wordt vervangen.",
+        "Il consiglio comunale ha deciso ieri che il vecchio ponte sul fiume sarà sostituito il prossimo anno.",
+        "Pemerintah kota kemarin memutuskan bahwa jembatan tua di atas sungai akan diganti tahun depan.",
+        "Kaupunginvaltuusto päätti eilen, että joen ylittävä vanha silta korvataan ensi vuonna uudella.",
+    ]
+    known = spark.read.parquet(f"{test_data}/sf0.1/documents.parquet")
+    docs = known.unionByName(frame(DOCUMENTS, *[(-1, text, None, "web", len(text)) for text in foreign]))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(test_data))
+    assert bag(kept.select("doc_id")) == bag(known.select("doc_id"))
+
+
 def test_without_labels_only_texts_without_a_letter_are_rejected(spark, frame, tmp_path):
     docs = frame(DOCUMENTS, *[(no, text, None, None, None) for no, text in enumerate(["word", "12", None])])
     assert [row.text for row in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()] == ["word"]
