@@ -45,8 +45,9 @@ def screen_chains(chains: DataFrame, sketches: DataFrame, min_words: int, min_id
     sides = [F.substring("sketch", at, _MARGIN) for at in (start, start + _MARGIN + length)]
     flanked = sources.withColumn("sides", F.concat(*sides)).withColumn("sides", F.expr(f"rpad(sides, {2 * _MARGIN})"))
     chain = F.struct("source_id", "excerpt_start", "excerpt_end", "anchors", "sides")
-    grouped = flanked.select("doc_id", chain.alias("chain")).repartition("doc_id").groupBy("doc_id")
-    rows = sketches.withColumnRenamed("sketch", "text").join(grouped.agg(F.collect_list("chain").alias("all")), "doc_id")
+    dealt = flanked.select("doc_id", chain.alias("chain")).repartition("doc_id")
+    grouped = dealt.groupBy("doc_id").agg(F.collect_list("chain").alias("all"))
+    rows = sketches.withColumnRenamed("sketch", "text").join(grouped, "doc_id")
     return map_blocks(rows, partial(_screen_block, min_words, min_identity), SeedChains.result_schema)
 
 
@@ -63,7 +64,7 @@ def _screen_block(min_words: int, min_identity: float, docs: pa.RecordBatch) ->
     sides = unpack(chains.field("sides"), np.uint8)[0].reshape(-1, 2, _MARGIN)
     windows = sliding_window_view(sketch, _MARGIN)
     # Of rows that share an id, one may be shorter than the chains of another.
-    before, after = [windows[np.minimum(bounds[rows] + at, len(windows) - 1)] for at in (start, start + _MARGIN + length)]
+    before, after = windows[np.minimum(bounds[rows] + [start, start + _MARGIN + length], len(windows) - 1)]
     back, back_matches = _extension_bounds(before[:, ::-1], sides[:, 0, ::-1])
     on, on_matches = _extension_bounds(after, sides[:, 1])
 

@@ -22,10 +22,11 @@ from lakemover.llm.chaining import Alignment, Anchor, align_chain
 from lakemover.llm.columns import Carried, text_or_empty, words_of
 from lakemover.llm.seed_chains import SeedChains
 from lakemover.llm.tasks import Columns, block_function
-from lakemover.operators.frames import stage
+from lakemover.operators.frames import Staged, stage
 from lakemover.operators.joins import join_lookup
 
 _PASSAGES = "array<struct<start long, end long, words long, edits long, source_ids array<long>>>"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def remove_repeated_passages(
@@ -54,8 +55,8 @@ def remove_repeated_passages(
     carried = Carried(docs, "doc_id", "text")
     known = carried.rows.where(F.col("doc_id").isNotNull())
     # The first place of a short seed may hold only part of a passage. That of a whole window holds all of it.
-    exact = stage(SeedChains(min_words, min_words, gap_cost, max_gap).run(known))
-    fuzzy = stage(SeedChains(seed_words, min_words, gap_cost, max_gap).run(known))
+    exact = _stage_and_free(SeedChains(min_words, min_words, gap_cost, max_gap).run(known))
+    fuzzy = _stage_and_free(SeedChains(seed_words, min_words, gap_cost, max_gap).run(known))
     sketches = stage(sketch_words(known))
     chains = screen_chains(exact.rows.unionByName(fuzzy.rows), sketches.rows, min_words, min_identity)
     by_pair = chains.groupBy("doc_id", "source_id").agg(
@@ -63,7 +64,7 @@ def remove_repeated_passages(
         F.max("excerpt_end").alias("excerpt_end"),
         F.collect_set("anchors").alias("anchors"),
     )
-    pairs = stage(by_pair)
+    pairs = _stage_and_free(by_pair)
     for staged in (exact, fuzzy, sketches):
         staged.discard()
 
@@ -85,6 +86,18 @@ def remove_repeated_passages(
     )
 
 
+def _stage_and_free(rows: DataFrame) -> Staged:
+    """Stage rows, and have Spark free their shuffles at once, as these are larger than the corpus."""
+    conf = rows.sparkSession.conf
+    previous = conf.get(_FREE_SHUFFLES)
+    conf.set(_FREE_SHUFFLES, "true")
+    try:
+        return stage(rows)
+    finally:
+        if previous != "true":
+            conf.set(_FREE_SHUFFLES, previous)
+
+
 def _evidence(chains: DataFrame, known: DataFrame) -> DataFrame:
     """`(doc_id, chains)`, each with the words of its source from `excerpt_start` up to `excerpt_end`."""
     # Both joins with the documents are by id, so they share one shuffle of the texts.
