@@ -1,6 +1,7 @@
 """What ownership, foreign keys and view definitions mean for the order and extent of a migration.
 
 `objects` is a catalog as `Source.tables` gives it, plus `depends_on`, a list of (databasename, tablename).
+Joins on its names are shuffled: they take many times more room in memory than Spark expects from their files.
 """
 
 from __future__ import annotations
@@ -50,7 +51,8 @@ def load_waves(objects: DataFrame) -> DataFrame:
     """Give each table and view a wave after those of all its dependencies; null on or behind a cycle."""
     nodes, links = _table_graph(objects)
     direct = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("direct"))
-    return nodes.join(direct.join(graphs.longest_chains(links), "node"), "node", "left").select(
+    chains = direct.join(graphs.longest_chains(links).hint("merge"), "node")
+    return nodes.join(chains.hint("merge"), "node", "left").select(
         "node.*",
         F.coalesce("direct", F.lit(0)).alias("direct_dependencies"),
         F.when(F.col("direct").isNull(), 0).otherwise(F.col("chain")).alias("wave"),
@@ -60,12 +62,12 @@ def load_waves(objects: DataFrame) -> DataFrame:
 def cutover_groups(objects: DataFrame) -> DataFrame:
     """Group the tables and views that dependencies tie together, and name each group by its least member."""
     nodes, links = _table_graph(objects)
-    members = nodes.join(graphs.connected_components(links), "node", "left")
+    members = nodes.join(graphs.connected_components(links).hint("merge"), "node", "left")
     members = stage(members.withColumn("root", F.coalesce("root", "node"))).rows
     groups = members.groupBy("root").agg(
         F.count(F.lit(1)).alias("group_size"), F.count_distinct("node.database_name").alias("group_databases")
     )
-    return join_lookup(members, groups, ["root"]).select(
+    return join_lookup(members, groups, ["root"], may_broadcast=False).select(
         "node.*",
         F.col("root.database_name").alias("group_database"),
         F.col("root.table_name").alias("group_table"),
@@ -91,7 +93,7 @@ def _table_graph(objects: DataFrame) -> tuple[DataFrame, DataFrame]:
     loadable = objects.where(F.col("table_kind").isin(BASE_TABLE, VIEW))
     nodes = loadable.select(_node().alias("node")).distinct()
     links = _dependencies(loadable).where(F.col("src") != F.col("dst"))
-    return nodes, stage(join_lookup(links, nodes.withColumnRenamed("node", "dst"), ["dst"])).rows
+    return nodes, stage(join_lookup(links, nodes.withColumnRenamed("node", "dst"), ["dst"], may_broadcast=False)).rows
 
 
 def _object_states(objects: DataFrame, external: DataFrame) -> DataFrame:

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from lakemover.operators.frames import Staged, read_together, stage
 from lakemover.operators.joins import join_lookup
 
+# A pass broadcasts no more rows than this. Names compress so well that the size of their files is no
+# measure of a broadcast, and a loop would collect one in every pass.
+BROADCAST_ROWS = 50_000
+
 
 def shortest_paths(links: DataFrame) -> DataFrame:
     """`(src, dst, depth)` for every two different nodes that links lead between.
@@ -22,11 +26,11 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     """
     distinct_ends = F.col("src") != F.col("dst")
     direct = links.select("src", "dst", F.lit(1).alias("depth")).where(distinct_ends).distinct()
-    paths, known = stage(direct, longest=F.max("depth")), 1
+    paths, known = _stage_counted(direct, longest=F.max("depth")), 1
     while paths.measures["longest"] == known:
         heads = paths.rows.where(F.col("depth") == known).select("src", F.col("dst").alias("via"))
         tails = paths.rows.select(F.col("src").alias("via"), "dst", (F.col("depth") + known).alias("depth"))
-        longer = join_lookup(heads, tails, ["via"]).drop("via").where(distinct_ends)
+        longer = join_lookup(heads, tails, ["via"], may_broadcast=_is_small(paths)).drop("via").where(distinct_ends)
         merged = paths.rows.unionByName(longer).groupBy("src", "dst").agg(F.min("depth").alias("depth"))
         paths, known = _advance(paths, merged, longest=F.max("depth")), known * 2
     return paths.rows
@@ -60,11 +64,13 @@ def longest_chains(links: DataFrame) -> DataFrame:
     and nodes; in return, levels of nodes with several unsettled links take one pass each.
     """
     measures = {"open": F.count("dst"), "retired": F.count_if("retired")}
-    state = stage(links.select("src", "dst", F.lit(1).alias("length"), F.lit(False).alias("retired")), **measures)
+    direct = links.select("src", "dst", F.lit(1).alias("length"), F.lit(False).alias("retired"))
+    state = _stage_counted(direct, **measures)
     with_retired, open_before = [], None
     while state.measures["open"] not in (0, open_before):
         previous, open_before = state, state.measures["open"]
-        state = stage(_skip_simple_nodes(previous.rows.where("NOT retired").drop("retired")), **measures)
+        active = previous.rows.where("NOT retired").drop("retired")
+        state = _stage_counted(_skip_simple_nodes(active, _is_small(previous)), **measures)
         if previous.measures["retired"]:
             with_retired.append(previous)
         else:
@@ -82,20 +88,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     downward = links.where(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("root")
     )
-    state = stage(downward.distinct(), moved=F.count(F.lit(1)))
+    state = _stage_counted(downward.distinct(), moved=F.count(F.lit(1)))
     while state.measures["moved"]:
-        lifted = _advance(state, _large_star(state.rows), moved=F.count_if("moved"))
-        state = _advance(lifted, _small_star(lifted.rows), moved=F.count_if("moved"))
+        lifted = _advance(state, _large_star(state.rows, _is_small(state)), moved=F.count_if("moved"))
+        state = _advance(lifted, _small_star(lifted.rows, _is_small(lifted)), moved=F.count_if("moved"))
     return state.rows.select("node", "root")
 
 
+def _stage_counted(rows: DataFrame, **measures: Column) -> Staged:
+    return stage(rows, row_count=F.count(F.lit(1)), **measures)
+
+
+def _is_small(*parts: Staged) -> bool:
+    return sum(part.measures["row_count"] for part in parts) <= BROADCAST_ROWS
+
+
 def _advance(previous: Staged, rows: DataFrame, **measures: Column) -> Staged:
-    following = stage(rows, **measures)
+    following = _stage_counted(rows, **measures)
     previous.discard()
     return following
 
 
-def _skip_simple_nodes(state: DataFrame) -> DataFrame:
+def _skip_simple_nodes(state: DataFrame, may_broadcast: bool) -> DataFrame:
     """Settle rows that point at a finished node, and jump over nodes with a single open row."""
     is_open = F.col("dst").isNotNull()
     targets = (
@@ -119,7 +133,8 @@ def _skip_simple_nodes(state: DataFrame) -> DataFrame:
         .when(F.col("open_rows") == 1, F.array(settled, bound(F.col("next"), F.col("next_length"))))
         .otherwise(F.array(settled))
     )
-    advanced = join_lookup(state.where(is_open), targets, ["dst"], "left").select("src", F.inline(bounds))
+    joined = join_lookup(state.where(is_open), targets, ["dst"], "left", may_broadcast)
+    advanced = joined.select("src", F.inline(bounds))
     # A settled row stays in the loop while its node is at either end of an open row, which these rows mark.
     marks = state.where(is_open).select(F.explode(F.array("src", "dst")).alias("src"), F.lit(True).alias("is_mark"))
     return (
@@ -132,19 +147,19 @@ def _skip_simple_nodes(state: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, may_broadcast: bool) -> DataFrame:
     """Point each link past its root, at that root's least neighbour."""
     least = links.groupBy("node").agg(F.min("root").alias("least")).withColumnRenamed("node", "root")
-    return join_lookup(links.select("node", "root"), least, ["root"], "left").select(
+    return join_lookup(links.select("node", "root"), least, ["root"], "left", may_broadcast).select(
         "node", F.coalesce("least", "root").alias("root"), F.col("least").isNotNull().alias("moved")
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, may_broadcast: bool) -> DataFrame:
     """Keep each node's link to its least root, and hang its other roots on that one."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
     is_other = F.col("root") != F.col("least")
-    rehung = join_lookup(links, least, ["node"]).select(
+    rehung = join_lookup(links, least, ["node"], may_broadcast=may_broadcast).select(
         F.when(is_other, F.col("root")).otherwise(F.col("node")).alias("node"),
         F.col("least").alias("root"),
         (F.col("moved") | is_other).alias("moved"),

@@ -40,16 +40,23 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Literal["inner", "left"] = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join `rows` to a `lookup` that has one or a few rows per key. Both must give the keys the same types.
 
     A lookup within the session's broadcast limit is broadcast. Otherwise a scan of the key columns
     alone finds the hot keys, and one salted join spreads their rows over all tasks. Adaptive execution
     alone would not split a hot key where an aggregation on the join key precedes or follows the join.
+    Without `may_broadcast`, neither side is broadcast, however small Spark takes it to be.
     """
     keys = list(keys)
-    if fits_broadcast(lookup):
+    if not may_broadcast:
+        lookup = lookup.hint("merge")
+    elif fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
     key_hash = F.xxhash64(*map(named, keys))
