@@ -26,8 +26,9 @@ def view_readiness(objects: DataFrame, external: DataFrame) -> DataFrame:
     """For each view, the base tables under it through any number of views, and whether all are in the lake."""
     states = stage(_object_states(objects, external)).rows
     views = states.where(F.col("state") == "view").select(F.col("node").alias("src"))
-    reads = _dependencies(objects).join(views, "src", "left_semi")
-    links = stage(join_lookup(reads, states.withColumnRenamed("node", "dst"), ["dst"], "left")).rows
+    reads = _dependencies(objects).join(views.hint("merge"), "src", "left_semi")
+    targets = states.withColumnRenamed("node", "dst")
+    links = stage(join_lookup(reads, targets, ["dst"], "left", may_broadcast=False)).rows
 
     leads_on = F.col("state").eqNullSafe("view")
     end = F.struct("dst", F.coalesce("state", F.lit("unresolved")).alias("state")).alias("label")
@@ -106,4 +107,5 @@ def _object_states(objects: DataFrame, external: DataFrame) -> DataFrame:
     )
     in_lake = external.select("schemaname", "tablename").distinct().withColumn("in_lake", F.lit(True))
     state = F.when(~F.col("is_table"), "view").when(F.col("in_lake"), "arrived").otherwise("absent")
-    return kinds.join(in_lake, ["schemaname", "tablename"], "left").select(_node().alias("node"), state.alias("state"))
+    joined = kinds.join(in_lake.hint("merge"), ["schemaname", "tablename"], "left")
+    return joined.select(_node().alias("node"), state.alias("state"))

@@ -42,14 +42,16 @@ def inherit_labels(links: DataFrame, labels: DataFrame) -> DataFrame:
     In a pass, each link hands on the labels of its end and then skips that end, unless it has several
     links. Only new pairs are written, so what is stored never exceeds the answer and the links.
     """
-    known = [stage(labels.select("src", "label").distinct(), size=F.count("src"))]
-    state = stage(links.select("src", "dst").distinct(), size=F.count("src"))
+    known = [_stage_counted(labels.select("src", "label").distinct(), size=F.count("src"))]
+    state = _stage_counted(links.select("src", "dst").distinct(), size=F.count("src"))
     while state.measures["size"] and known[-1].measures["size"]:
-        pairs = read_together(known)
-        handed = join_lookup(state.rows, pairs.withColumnRenamed("src", "dst"), ["dst"]).select("src", "label")
-        known.append(stage(handed.distinct().join(pairs, ["src", "label"], "left_anti"), size=F.count("src")))
+        pairs, are_few = read_together(known), _is_small(*known)
+        handed = join_lookup(state.rows, pairs.withColumnRenamed("src", "dst"), ["dst"], may_broadcast=are_few)
+        handed = handed.select("src", "label").distinct()
+        new = handed.join(pairs if are_few else pairs.hint("merge"), ["src", "label"], "left_anti")
+        known.append(_stage_counted(new, size=F.count("src")))
         ends = state.rows.groupBy("src").agg(F.expr("if(count(dst) = 1, max(dst), src) AS next"))
-        skipped = join_lookup(state.rows, ends.withColumnRenamed("src", "dst"), ["dst"])
+        skipped = join_lookup(state.rows, ends.withColumnRenamed("src", "dst"), ["dst"], may_broadcast=_is_small(state))
         state = _advance(state, skipped.selectExpr("src", "next AS dst").distinct(), size=F.count("src"))
     state.discard()
     return read_together(known)

@@ -55,3 +55,9 @@ def test_ownership_chains_of_a_large_catalog(spark, shuffled_bag):
     databases = spark.range(DATABASES).selectExpr("concat('d', id) AS database_name", owner)
     found = dependencies.ownership_chains(databases).select("owner_name", "depth")
     assert shuffled_bag(found) == {("root", 1): 1, ("d0", 1): DATABASES - 1, ("root", 2): DATABASES - 1}
+
+
+def test_view_readiness_of_a_large_catalog(objects, frame, shuffled_bag):
+    external = frame("schemaname string, tablename string", ("d7_ext", "o0"))
+    found = dependencies.view_readiness(objects, external).select("base_tables", "absent_tables", "is_ready")
+    assert shuffled_bag(found) == {(1, 0, True): 2, (1, 1, False): 2 * DATABASES - 2}
