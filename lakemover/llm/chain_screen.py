@@ -8,27 +8,32 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemover.llm.arrays import offsets_of, pack, runs_of, unpack
+from lakemover.llm.arrays import mix, offsets_of, opens_run, pack, ranges, runs_of, unpack
 from lakemover.llm.chaining import EDIT_COST, MAX_DROP, source_reach
 from lakemover.llm.columns import text_or_empty
+from lakemover.llm.exchange import Arrays, HashExchange, take
 from lakemover.llm.seed_chains import SeedChains
 from lakemover.llm.tasks import Columns, map_blocks
 from lakemover.llm.words import Words
-from lakemover.operators.joins import join_lookup
 
 # A shorter alignment is a phrase that texts share by chance, and must not lengthen a passage beside it.
 MIN_PART_WORDS = 8
 
 # The words compared on either side of an anchor. A chain that might go on beyond them is always kept.
 _MARGIN = 48
+_PIECE, _SIDES = np.dtype((np.void, _MARGIN)), np.dtype((np.void, 2 * _MARGIN))
+
+# The documents of a block that have chains, and the number of each chain's question.
+_Memo = tuple[pa.RecordBatch, np.ndarray]
 
 
 def sketch_words(docs: DataFrame) -> DataFrame:
@@ -40,15 +45,63 @@ def sketch_words(docs: DataFrame) -> DataFrame:
 
 def screen_chains(chains: DataFrame, sketches: DataFrame, min_words: int, min_identity: float) -> DataFrame:
     """The chains that may span `min_words` once extended, alone or together with their neighbours."""
-    sources = join_lookup(chains, sketches.withColumnRenamed("doc_id", "source_id"), ["source_id"])
-    start, length = F.col("anchors")[1] + 1, F.col("anchors")[2]
-    sides = [F.substring("sketch", at, _MARGIN) for at in (start, start + _MARGIN + length)]
-    flanked = sources.withColumn("sides", F.concat(*sides)).withColumn("sides", F.expr(f"rpad(sides, {2 * _MARGIN})"))
-    chain = F.struct("source_id", "excerpt_start", "excerpt_end", "anchors", "sides")
-    dealt = flanked.select("doc_id", chain.alias("chain")).repartition("doc_id")
-    grouped = dealt.groupBy("doc_id").agg(F.collect_list("chain").alias("all"))
-    rows = sketches.withColumnRenamed("sketch", "text").join(grouped, "doc_id")
-    return map_blocks(rows, partial(_screen_block, min_words, min_identity), SeedChains.result_schema)
+    chain = F.struct("source_id", "excerpt_start", "excerpt_end", "anchors")
+    grouped = chains.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(chain).alias("all"))
+    rows = sketches.withColumnRenamed("sketch", "text").join(grouped.hint("merge"), "doc_id", "left")
+    sketch_bytes = sketches.agg(F.sum(F.octet_length("sketch"))).first()[0] or 0
+    return ChainScreen(min_words, min_identity).run_on(rows, sketch_bytes + _SIDES.itemsize * chains.count())
+
+
+@dataclass(frozen=True)
+class ChainScreen(HashExchange):
+    """Screens `all` the chains of documents whose `text` is their sketch.
+
+    A block hands each sketch to the shard that owns its id, in pieces: the questions of `length` 0. Its other
+    questions ask for the two sides of an anchor in a source, once for all the chains that begin with it.
+    """
+
+    min_words: int
+    min_identity: float
+
+    question = {"hash": "u8", "start": "i4", "length": "i4", "piece": _PIECE.str}
+    reply = {"number": "i4", "sides": _SIDES.str}
+    result_schema = SeedChains.result_schema
+
+    def ask(self, docs: pa.RecordBatch) -> Iterator[tuple[Arrays, _Memo]]:
+        chained = docs.filter(docs["all"].is_valid())
+        chains = chained["all"].flatten()
+        _, start, length = _first_anchors(chains)
+        places = {"length": length, "start": start, "hash": mix(chains.field("source_id").to_numpy())}
+        order = np.lexsort(tuple(places.values()))
+        is_new = opens_run(*take(places, order).values())
+        wanted, pieces = {**take(places, order[is_new]), "piece": np.zeros(is_new.sum(), _PIECE)}, _pieces(docs)
+        questions = {name: np.concatenate([wanted[name], pieces[name]]) for name in self.question}
+        questions = take(questions, np.argsort(questions["hash"], kind="stable"))
+        numbers = np.empty(len(order), np.int32)
+        numbers[order] = np.flatnonzero(questions["length"])[np.cumsum(is_new) - 1]
+        yield questions, (chained, numbers)
+
+    def answer(self, questions: Arrays) -> Arrays:
+        pieces, wanted = take(questions, questions["length"] == 0), take(questions, questions["length"] > 0)
+        pieces = take(pieces, np.lexsort((pieces["number"], pieces["block"], pieces["hash"])))
+        firsts = np.flatnonzero(pieces["start"] == 0)
+        bounds = np.append(firsts, len(pieces["start"])) * _MARGIN
+        asking, source = _equal_pairs(wanted["hash"], pieces["hash"][firsts])
+        wanted = take(wanted, asking)
+        # A window that passes the end of a sketch reads the zeros with which the next one begins.
+        windows = sliding_window_view(np.append(pieces["piece"].view(np.uint8), np.zeros(_MARGIN, np.uint8)), _MARGIN)
+        starts = np.column_stack([wanted["start"], wanted["start"] + _MARGIN + wanted["length"]])
+        sides = windows[np.minimum(bounds[source, None] + starts, bounds[source + 1, None])]
+        return {"block": wanted["block"], "number": wanted["number"], "sides": sides.ravel().view(_SIDES)}
+
+    def finish(self, memo: _Memo, replies: Arrays) -> Columns:
+        docs, numbers = memo
+        if not len(replies["number"]):
+            return {field.split()[0]: [] for field in self.result_schema.split(", ")}
+        order = np.argsort(replies["number"])
+        answered, at = _equal_pairs(numbers, replies["number"][order])
+        sides = replies["sides"][order[at]].view(np.uint8).reshape(-1, 2, _MARGIN)
+        return _screen_block(self.min_words, self.min_identity, docs, answered, sides)
 
 
 def _sketch_block(docs: pa.RecordBatch) -> Iterator[Columns]:
@@ -56,12 +109,37 @@ def _sketch_block(docs: pa.RecordBatch) -> Iterator[Columns]:
     yield {"doc_id": docs["doc_id"], "sketch": pack((words.hashes() % 255 + 1).astype(np.uint8), words.offsets)}
 
 
-def _screen_block(min_words: int, min_identity: float, docs: pa.RecordBatch) -> Iterator[Columns]:
+def _pieces(docs: pa.RecordBatch) -> Arrays:
+    """The sketches in whole pieces. What is left over belongs to the margin."""
     sketch, bounds = unpack(docs["text"], np.uint8)
-    chains, rows = docs["all"].flatten(), np.repeat(np.arange(len(docs)), docs["all"].value_lengths().to_numpy())
+    counts = np.diff(bounds) // _MARGIN
+    rows, start = np.repeat(np.arange(len(docs)), counts), ranges(np.zeros_like(counts), counts) * _MARGIN
+    piece = sliding_window_view(sketch, _MARGIN)[bounds[rows] + start].ravel().view(_PIECE)
+    hashes = mix(docs["doc_id"].to_numpy())
+    return {"hash": hashes[rows], "start": start, "length": np.zeros_like(start), "piece": piece}
+
+
+def _first_anchors(chains: pa.StructArray) -> list[np.ndarray]:
+    """The start, the start in the source and the length of the first anchor of each chain."""
     anchors = chains.field("anchors")
-    start, source_start, length = [anchors.values.to_numpy()[anchors.offsets.to_numpy()[:-1] + no] for no in range(3)]
-    sides = unpack(chains.field("sides"), np.uint8)[0].reshape(-1, 2, _MARGIN)
+    return [pc.list_element(anchors, no).to_numpy() for no in range(3)]
+
+
+def _equal_pairs(values: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions in both arrays of every pair of equal values. The second array must be sorted."""
+    low = np.searchsorted(ordered, values)
+    counts = np.searchsorted(ordered, values, "right") - low
+    return np.repeat(np.arange(len(values)), counts), ranges(low, counts)
+
+
+def _screen_block(
+    min_words: int, min_identity: float, docs: pa.RecordBatch, answered: np.ndarray, sides: np.ndarray
+) -> Columns:
+    """Screen the block's chains at the positions `answered`, each against its `sides` in the source."""
+    sketch, bounds = unpack(docs["text"], np.uint8)
+    chains = docs["all"].flatten().take(answered)
+    rows = np.repeat(np.arange(len(docs)), docs["all"].value_lengths().to_numpy())[answered]
+    anchors, (start, source_start, length) = chains.field("anchors"), _first_anchors(chains)
     windows = sliding_window_view(sketch, _MARGIN)
     # Of rows that share an id, one may be shorter than the chains of another.
     before, after = windows[np.minimum(bounds[rows] + [start, start + _MARGIN + length], len(windows) - 1)]
@@ -79,7 +157,7 @@ def _screen_block(min_words: int, min_identity: float, docs: pa.RecordBatch) ->
     place = (rows << 34) + start
     kept = kept[_joint_spans((place - back)[kept], (place + length + on)[kept]) >= min_words]
     begin, end = source_start - source_reach(back), source_start + length + source_reach(on)
-    yield {
+    return {
         "doc_id": docs["doc_id"].take(rows[kept]),
         "source_id": chains.field("source_id").take(kept),
         "excerpt_start": np.maximum(chains.field("excerpt_start").to_numpy(), begin)[kept],

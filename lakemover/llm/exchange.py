@@ -13,6 +13,7 @@ import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,10 @@ class HashExchange(ABC):
     reply: Mapping[str, str]
     result_schema: str
 
+    # Whether a cell holds the first bytes of all its numbers, then their second bytes, and so on. The high
+    # bytes of ids, positions and sorted hashes then form long runs, which the shuffle's compression removes.
+    by_byte = False
+
     @abstractmethod
     def ask(self, docs: pa.RecordBatch) -> Iterator[tuple[Arrays, object]]:
         """The questions of a block, sorted by their array `hash`, and a memo for `finish`; or those of its parts."""
@@ -56,13 +61,13 @@ class HashExchange(ABC):
     def run(self, docs: DataFrame) -> DataFrame:
         """Run the exchange over the `doc_id` and `text` of all documents."""
         text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        shards = max(2 * shuffle_partitions(docs.sparkSession), math.ceil(text_bytes / SHARD_TEXT_BYTES))
+        return self.run_on(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")), text_bytes)
+
+    def run_on(self, docs: DataFrame, size: int) -> DataFrame:
+        """Run the exchange in shards for `size` bytes. `ask` sees all columns, among them `doc_id` and `text`."""
+        shards = max(2 * shuffle_partitions(docs.sparkSession), math.ceil(size / SHARD_TEXT_BYTES))
         # A retried task must cut and number its blocks as before, in whatever order its rows arrive.
-        ordered = (
-            docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-            .sortWithinPartitions("doc_id", "text")
-            .withColumn("row", F.monotonically_increasing_id())
-        )
+        ordered = docs.sortWithinPartitions("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
         asked = map_blocks(ordered, partial(self._send, shards), _cells("shard int, first long", self.question))
         answered = map_groups(asked.groupBy("shard"), self._reply, _cells("", self.reply))
         return map_groups(answered.groupBy("block"), self._receive, self.result_schema)
@@ -78,17 +83,17 @@ class HashExchange(ABC):
                 "first": bounds[:-1],
                 "block": np.full(len(starts) + 1, block),
                 "memo": [None] * len(starts) + [pickle.dumps(memo)],
-                **_packed(questions, self.question, bounds),
+                **self._packed(questions, self.question, bounds),
             }
 
     def _reply(self, cells: pa.Table) -> Columns:
-        hashes, bounds = unpack(cells["hash"], np.uint64)
+        _, bounds = unpack(cells["hash"], np.uint64)
         questions = {
-            **_unpacked(cells, self.question),
+            **self._unpacked(cells, self.question),
             "block": np.repeat(cells["block"].to_numpy(), np.diff(bounds)),
             "number": ranges(cells["first"].to_numpy(), np.diff(bounds)),
         }
-        replies = self.answer(take(questions, np.argsort(hashes)))
+        replies = self.answer(take(questions, np.argsort(questions["hash"])))
         replies = take(replies, np.argsort(replies["block"], kind="stable"))
         starts, _ = runs_of(replies["block"])
         memos = cells.select(["block", "memo"]).drop_null()
@@ -96,11 +101,25 @@ class HashExchange(ABC):
         return {
             "block": np.append(replies["block"][starts], memos["block"].to_numpy()),
             "memo": [None] * len(starts) + memos["memo"].to_pylist(),
-            **_packed(replies, self.reply, bounds),
+            **self._packed(replies, self.reply, bounds),
         }
 
     def _receive(self, cells: pa.Table) -> Columns:
-        return self.finish(pickle.loads(cells["memo"].drop_null()[0].as_py()), _unpacked(cells, self.reply))
+        return self.finish(pickle.loads(cells["memo"].drop_null()[0].as_py()), self._unpacked(cells, self.reply))
+
+    def _packed(self, arrays: Arrays, types: Mapping[str, str], bounds: np.ndarray) -> Columns:
+        columns = {}
+        for name, dtype in types.items():
+            values = arrays[name].astype(dtype, copy=False)
+            columns[name] = pack(_transposed(values, bounds, (-1, values.itemsize)) if self.by_byte else values, bounds)
+        return columns
+
+    def _unpacked(self, cells: pa.Table, types: Mapping[str, str]) -> Arrays:
+        arrays = {}
+        for name, dtype in types.items():
+            values, bounds = unpack(cells[name], dtype)
+            arrays[name] = _transposed(values, bounds, (values.itemsize, -1)) if self.by_byte else values
+        return arrays
 
 
 def take(arrays: Arrays, rows: np.ndarray) -> dict[str, np.ndarray]:
@@ -112,9 +131,10 @@ def _cells(address: str, types: Mapping[str, str]) -> str:
     return ", ".join(filter(None, [address, "block long, memo binary", *[f"`{name}` binary" for name in types]]))
 
 
-def _packed(arrays: Arrays, types: Mapping[str, str], bounds: np.ndarray) -> Columns:
-    return {name: pack(arrays[name].astype(dtype, copy=False), bounds) for name, dtype in types.items()}
-
-
-def _unpacked(cells: pa.Table, types: Mapping[str, str]) -> Arrays:
-    return {name: unpack(cells[name], dtype)[0] for name, dtype in types.items()}
+def _transposed(values: np.ndarray, bounds: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """Read the bytes of each part of `values` as a matrix of this shape, and transpose it."""
+    flat = np.ascontiguousarray(values).view(np.uint8)
+    result = np.empty_like(flat)
+    for low, high in pairwise(np.unique(bounds * values.itemsize).tolist()):
+        result[low:high].reshape(shape[::-1])[:] = flat[low:high].reshape(shape).T
+    return result.view(values.dtype)

@@ -42,6 +42,7 @@ class SeedChains(HashExchange):
     question = {"hash": "u8", "doc_id": "i8", "start": "i4"}
     reply = {"number": "i4", "doc_id": "i8", "start": "i4", "source_id": "i8", "source_start": "i4"}
     result_schema = "doc_id long, source_id long, excerpt_start int, excerpt_end int, anchors array<int>"
+    by_byte = True
 
     def ask(self, docs: pa.RecordBatch) -> Iterator[tuple[Arrays, _Memo]]:
         """Ask about the first place of each seed in the block, and keep its other places as the memo."""

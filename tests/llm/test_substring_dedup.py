@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from functools import cache
 from itertools import pairwise
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lakemover.llm.chain_screen import screen_chains, sketch_words
 from lakemover.llm.chaining import Anchor, align_chain, chain_anchors, edit_distance
+from lakemover.llm.seed_chains import SeedChains
 from lakemover.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import DOCS, ODD_TEXTS, SPREAD_OUT, Prose, by_id, words_in
-from tests.support import bag, session_settings
+from tests.support import bag, physical_plan, session_settings
 
 LETTERS = st.lists(st.sampled_from("abc"), max_size=12)
 ANCHORS = st.sets(st.builds(Anchor, st.integers(0, 80), st.integers(0, 80), st.integers(1, 9)), min_size=1, max_size=25)
@@ -152,6 +157,26 @@ def test_a_passage_that_repeats_within_one_text_stays_once(frame):
     assert result[2].passages == []
 
 
+def test_a_seed_takes_under_12_bytes_in_a_compressed_shuffle(monkeypatch):
+    monkeypatch.setattr("pyspark.TaskContext.get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    prose = Prose(12)
+    docs = pa.record_batch({"doc_id": range(500), "text": [prose.text(204) for _ in range(500)], "row": range(500)})
+    (cells,) = SeedChains(5, 50, 0.1, 40)._send(50, docs)
+    sent = b"".join(cell for name in SeedChains.question for cell in cells[name].to_pylist())
+    assert len(pa.compress(sent, "lz4")) < 12 * 500 * 200
+
+
+def test_chance_chains_are_screened_out_without_a_joined_row_for_each(frame):
+    prose = Prose(13)
+    source = prose.words(200)
+    texts = [source, source[70:130], *[prose.words(30) + source[100:105] + prose.words(30) for _ in range(1500)]]
+    sketches = sketch_words(frame(DOCS, *enumerate(map(" ".join, texts))))
+    chains = frame(SeedChains.result_schema, *[(no, 0, 0, 200, [30, 100, 5]) for no in range(1, len(texts))])
+    kept = screen_chains(chains, sketches, 50, 0.8)
+    assert re.findall(r"Join \[(\w+)", physical_plan(kept)) == ["doc_id"]
+    assert bag(kept.select("doc_id", "source_id", "anchors")) == {(1, 0, (30, 100, 5)): 1}
+
+
 def test_null_and_repeated_ids_and_clashing_columns(frame):
     text, other = Prose(5).text(70), Prose(6).text(70)
     rows = [(None, text), (4, text), (4, text), (5, text), (5, text), (5, other), (5, "short"), (6, None)]
